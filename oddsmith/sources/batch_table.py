@@ -1,0 +1,73 @@
+"""Parquet tables that grow by numbered batches, so that writing a batch again changes nothing."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from oddsmith.functions.sql import listed
+from oddsmith.operators.frames import conform, derive, local_table
+from oddsmith.schema import Layout, ddl
+from oddsmith.sources.filesystem import FileSystem, replacing
+
+# Every so many batches a keyed table is written in full, so a read never merges more than these.
+SNAPSHOT_INTERVAL = 32
+
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """One folder for each batch, numbered from 0 without gaps.
+
+    Without a ``key`` the table is the union of its batches. With one, a batch's rows replace all
+    earlier rows of the same key, so an upsert writes only what it changes. Keys are never null.
+    """
+
+    path: str
+    layout: Layout
+    key: Sequence[str] = ()
+
+    def next_batch(self, spark: SparkSession) -> int:
+        """The number after that of the last completely written batch."""
+        files = FileSystem(spark, self.path)
+        names = [name for name in files.children(self.path) if name.startswith("batch=")]
+        last = max((int(name.removeprefix("batch=")) for name in names), default=0)
+        return last + files.exists(f"{self._folder(last)}/_SUCCESS")
+
+    def read(
+        self, spark: SparkSession, before: int | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The table as it stood before a batch, or now.
+
+        ``matching`` keeps the rows that agree with one of its rows. In a keyed table its columns
+        must be part of the key.
+        """
+        end = self.next_batch(spark) if before is None else before
+        if end == 0:
+            return local_table(spark, [], self.layout)
+        start = (end - 1) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL if self.key else 0
+        reader = spark.read.schema(f"{ddl(self.layout)}, batch bigint").option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, range(start, end)))
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if self.key and end - start > 1:
+            age = f"rank() OVER (PARTITION BY {listed(self.key)} ORDER BY batch DESC)"
+            rows = derive(rows, age=age).where("age = 1")
+        return conform(rows, self.layout)
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch, in place of any earlier attempt at it, and return the rows written.
+
+        When a snapshot is due, those are all rows of the table.
+        """
+        spark, rows = rows.sparkSession, conform(rows, self.layout)
+        if self.key and batch > 0 and batch % SNAPSHOT_INTERVAL == 0:
+            unchanged = self.read(spark, before=batch).join(rows, list(self.key), "left_anti")
+            rows = rows.unionByName(unchanged)
+        with replacing(spark, self._folder(batch)) as target:
+            rows.write.options(**_MARK_SUCCESS).parquet(target)
+        return spark.read.schema(ddl(self.layout)).parquet(self._folder(batch))
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
