@@ -1,6 +1,7 @@
 """Reading labels, numbers and missing values out of untidy text."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from oddsmith.functions.sql import literal, one_of
 
@@ -38,15 +39,21 @@ def null_if_missing(text: str) -> str:
     return f"IF({is_present(text)}, {text}, NULL)"
 
 
+def upper(text: str) -> str:
+    """The text in upper case. ASCII avoids Spark's ``upper``, whose first use takes seconds."""
+    in_ascii = f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"IF(length({text}) < octet_length({text}), upper({text}), {in_ascii})"
+
+
 def tidy_label(text: str) -> str:
     """Strip, drop the empty spellings, and only then upper-case: ``none`` gives ``NONE``."""
-    return f"IF({one_of(strip(text), EMPTY_LABELS)}, NULL, upper({strip(text)}))"
+    return f"IF({one_of(strip(text), EMPTY_LABELS)}, NULL, {upper(strip(text))})"
 
 
 def known_label(text: str, classes: Sequence[str]) -> str:
     """The class that the text names, ignoring case and surrounding white space; else null."""
-    tidy = f"upper({strip(text)})"
-    return f"IF({one_of(tidy, classes)}, {tidy}, NULL)"
+    position = f"int(array_position({literal(list(classes))}, {upper(strip(text))}))"
+    return f"IF({one_of(text, classes)}, {text}, get({literal(list(classes))}, {position} - 1))"
 
 
 def is_number(text: str) -> str:

@@ -15,7 +15,7 @@ from oddsmith.operators.frames import aggregate, conform, local_table
 from oddsmith.operators.profiling import source_quality
 from oddsmith.schema import CLASSES, KEY, LABEL, SOURCES
 from oddsmith.session import concurrently
-from oddsmith.sources.csv_files import append_aligned, read_csv_text, write_csv
+from oddsmith.sources.csv_files import append_aligned, read_csv_strictly, read_csv_text, write_csv
 from oddsmith.sources.filesystem import FileSystem, is_stored
 from oddsmith.sources.scratch import checkpoint
 from oddsmith.sources.workspace import Workspace
@@ -32,9 +32,7 @@ def verify_sources(workspace: Workspace, warn_pct: float = 10.0) -> DataFrame:
 
     def verify(name: str) -> tuple:
         try:
-            cells = null_missing(read_csv_text(spark, f"{workspace.raw}/{name}"))
-            if not cells.columns:
-                raise MissingInputError("no header")
+            cells = null_missing(read_csv_strictly(spark, f"{workspace.raw}/{name}"))
             return name, *source_quality(cells, warn_pct).collect()[0]
         except (MissingInputError, *SPARK_ERRORS) as error:
             log.error("source %s is unreadable: %s", name, error)

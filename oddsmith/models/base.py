@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from oddsmith.errors import TrainingError
 from oddsmith.functions.probability import class_index, proba_names
 from oddsmith.functions.sql import array, quoted
-from oddsmith.models.blocks import Blocks, Selector, every_row, rows_in, to_arrow, to_numpy
+from oddsmith.models.blocks import (
+    Blocks,
+    Selector,
+    every_row,
+    partitions_for,
+    rows_in,
+    to_arrow,
+    to_numpy,
+)
 from oddsmith.operators.frames import derive, project
 from oddsmith.operators.labels import attach_class_weights, class_counts
 from oddsmith.operators.profiling import robust_features
@@ -82,7 +90,8 @@ class Examples:
 
     def split(self, test_share: float, folds: int, seed: int = SEED) -> tuple[DataFrame, "Examples"]:
         """All rows with their ``split`` and ``fold``, and the training part as examples."""
-        rows = checkpoint(stratified_split(self.rows, None, test_share, folds, seed))
+        dealt = stratified_split(self.rows, None, test_share, folds, seed)
+        rows = checkpoint(dealt.repartition(partitions_for(dealt, self.n)))
         training = rows.where("split = 'train'")
         return rows, replace(self, rows=training, counts=class_counts(training))
 

@@ -73,6 +73,16 @@ class OneBlock:
         return list(measure(self.block))
 
 
+def partitions_for(df: DataFrame, n_rows: int) -> int:
+    """How many tasks should share numerical work on ``n_rows`` rows.
+
+    Spark sizes tasks by bytes, which leaves cores idle when each row takes much computing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS))
+    return max(2, worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))
+
+
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"block": [pickle.dumps(to_block(batch))]})
@@ -86,9 +96,7 @@ class Blocks:
     """
 
     def __init__(self, df: DataFrame, n_rows: int) -> None:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS))
-        partitions = max(2, worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))
+        partitions = partitions_for(df, n_rows)
         packed = df.repartition(partitions).mapInArrow(_pack, "block binary")
         self._depth = math.ceil(math.log(partitions, _MERGE_FAN_IN))
         self._superseded = []

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from oddsmith.functions.sql import literal, struct
-from oddsmith.functions.text import known_label, strip
+from oddsmith.functions.text import known_label
 from oddsmith.functions.times import parse_time
 from oddsmith.operators.frames import aggregate, derive, explode_rows, project
 from oddsmith.operators.ordering import number_rows
@@ -75,7 +75,7 @@ def wrong_scores(fixtures: DataFrame) -> DataFrame:
             WHEN home_goals < away_goals THEN 'A'
             WHEN home_goals = away_goals THEN 'D'
         END""",
-        finished=f"upper({strip('status')}) = 'FT'",
+        finished=f"{known_label('status', ['FT'])} IS NOT NULL",
     )
     issues = {
         "NEGATIVE_GOALS": "count_if(home_goals < 0 OR away_goals < 0)",

@@ -48,9 +48,11 @@ class Slices:
     def summarize(self, rows: DataFrame, **aggregates: str) -> DataFrame:
         """Aggregates for each slice of the groups that span several.
 
-        A cut divides at most one group, so the result has at most two rows for each slice.
+        A cut divides at most one group, so the result has at most two rows for each cut.
         """
         summaries = aggregate(rows, [SLICE, *self.by], **aggregates)
+        if self.rows.rdd.getNumPartitions() <= 1:
+            return summaries.where("false")
         counted = derive(summaries, _slices=f"count(*) OVER {self.across(ALL_ROWS)}")
         return counted.where("_slices > 1").drop("_slices")
 

@@ -7,16 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmith.jobs import maintenance
 from oddsmith.operators import fixtures, labels, splits
 from oddsmith.operators.frames import aggregate, conform, derive
+from oddsmith.operators.profiling import table_shapes
 from oddsmith.plans.inputs import AS_OF, FOCUS_LEAGUE, with_csv_sources
 from oddsmith.schema import FEATURE_TABLE, KEY, LABEL, ODDS
 from oddsmith.session import concurrently
 from oddsmith.settings import SEED
-from oddsmith.sources.catalog import read_table
+from oddsmith.sources.catalog import read_source_tables, read_table
 from oddsmith.sources.csv_files import read_csv_text
 
 _TEAMS = ("home_team_id", "away_team_id")
 
 
+def source_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the row count and the columns of each of the six match sources."""
+    return table_shapes(read_source_tables(spark, data_dir))
+
+
+def verify_source_folder(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, warn_pct: float = 10.0
+) -> DataFrame:
+    """Say how large and how complete each CSV working copy of the six match sources is."""
+    return maintenance.verify_sources(with_csv_sources(spark, data_dir, workspace), warn_pct)
+
+
 def trim_sources(
     spark: SparkSession, data_dir: str, workspace: str | None = None, cutoff: int = 1055
 ) -> DataFrame:

@@ -3,8 +3,10 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsmith.errors import SPARK_ERRORS, MissingInputError
+from oddsmith.functions.sql import listed
 from oddsmith.sources.filesystem import is_stored, replacing
 
 
@@ -27,7 +29,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     ``df`` may read from ``path``; a stop at any point loses nothing.
     """
     with replacing(df.sparkSession, path) as target:
-        df.write.parquet(target, partitionBy=list(partition_by) or None)
+        _by_folder(df, partition_by).write.parquet(target, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -40,6 +42,13 @@ def rewrite_parquet(
 
 def write_periods(df: DataFrame, path: str, *period: str) -> None:
     """Store ``df`` in one folder for each period, replacing only the periods that it holds."""
-    # Rebalancing gives a small period one file and splits a large one over several tasks.
-    writer = df.hint("rebalance", *period).write.option("partitionOverwriteMode", "dynamic")
+    writer = _by_folder(df, period).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(period))
+
+
+def _by_folder(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Even tasks for a partitioned write: a small folder gets one file and a large one many."""
+    if not partition_by:
+        return df
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(tasks, *partition_by, F.expr(f"xxhash64({listed(df.columns)})"))
