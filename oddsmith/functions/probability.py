@@ -68,17 +68,6 @@ def one_hot(index: str, n_classes: int) -> list[str]:
     return [f"double({index} = {position})" for position in range(n_classes)]
 
 
-def normalize(values: Sequence[str]) -> list[str]:
-    """Each value divided by their sum; equal shares where that sum is 0."""
-    whole, even = total(values), double(1 / len(values))
-    return [f"IF({whole} = 0, {even}, {value} / {whole})" for value in values]
-
-
-def clip_normalize(p: Sequence[str], low: float = 1e-6, high: float = 1 - 1e-6) -> list[str]:
-    """Probabilities kept away from 0 and 1, then made to sum to 1."""
-    return normalize([clip(value, low, high) for value in p])
-
-
 def softmax(scores: Sequence[str]) -> list[str]:
     """Log scores as probabilities. The largest is subtracted first, so none overflows."""
     weights = [f"exp({score} - {largest(scores)})" for score in scores]

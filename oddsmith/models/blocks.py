@@ -4,6 +4,7 @@ import math
 import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 from typing import Any, Protocol
 
 import numpy as np
@@ -83,9 +84,9 @@ def partitions_for(df: DataFrame, n_rows: int) -> int:
     return max(2, worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({"block": [pickle.dumps(to_block(batch))]})
+def _pack(per_block: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in batched(batches, per_block):
+        yield pa.record_batch({"block": [pickle.dumps(to_block(pa.Table.from_batches(group)))]})
 
 
 class Blocks:
@@ -95,9 +96,10 @@ class Blocks:
     spill to disk, and those of a lost executor are rebuilt from the table.
     """
 
-    def __init__(self, df: DataFrame, n_rows: int) -> None:
+    def __init__(self, df: DataFrame, n_rows: int, batches_per_block: int = 1) -> None:
         partitions = partitions_for(df, n_rows)
-        packed = df.repartition(partitions).mapInArrow(_pack, "block binary")
+        pack = partial(_pack, batches_per_block)
+        packed = df.repartition(partitions).mapInArrow(pack, "block binary")
         self._depth = math.ceil(math.log(partitions, _MERGE_FAN_IN))
         self._superseded = []
         self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block))

@@ -14,6 +14,7 @@ from oddsmith.functions.sql import array, literal, struct
 from oddsmith.models.base import apply_in_tasks
 from oddsmith.models.isotonic import IsotonicMap, fit_isotonic
 from oddsmith.models.sigmoid import SigmoidMap, fit_sigmoid, sigmoid
+from oddsmith.operators.forecasts import normalize
 from oddsmith.operators.frames import aggregate, derive, explode_rows, project, union_all
 from oddsmith.operators.metrics import evaluate
 from oddsmith.operators.ordering import running_max, window, with_row_ids
@@ -83,8 +84,7 @@ def apply_calibration(
         )
     else:
         mapped = _through_joined_knots(forecasts, maps, model, classes)
-    shares = pr.normalize(pr.probabilities(classes))
-    return derive(mapped, **dict(zip(pr.proba_names(classes), shares)))
+    return normalize(mapped, classes)
 
 
 def _through_sigmoids(

@@ -64,7 +64,8 @@ def fit_team_strengths(
     if len(few_teams) > max_teams_to_ship:
         return _fit_by_joins(meetings, teams, bases, tolerance)
     few_teams = few_teams.sort_by("team_id")
-    with Blocks(meetings, sum(venue.n_rows for venue in venues)) as blocks:
+    # A block's sums are as long as the list of teams, so blocks should be long too.
+    with Blocks(meetings, sum(venue.n_rows for venue in venues), batches_per_block=50) as blocks:
         blocks.update(partial(_indexed, few_teams["team_id"].to_numpy()))
         start = np.concatenate([bases, np.zeros(2 * len(few_teams))])
         attack, defence = np.split(_lbfgs(partial(_evaluate, blocks), start, tolerance)[2:], 2)
@@ -101,22 +102,23 @@ def _evaluate(blocks: Blocks, parameters: np.ndarray) -> tuple[float, np.ndarray
 def _lbfgs(evaluate: Callable, point: np.ndarray, tolerance: float) -> np.ndarray:
     """L-BFGS with backtracking, preconditioned by the Hessian's diagonal (Nocedal, 1980)."""
     objective, gradient, curvature = evaluate(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
+    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_MEMORY)
     for _ in range(_MAX_PASSES):
         step, shares = -gradient, []
-        for moved, turned in reversed(history):
-            shares.append(moved @ step / (moved @ turned))
-            step = step - shares[-1] * turned
-        step = step / curvature
-        for (moved, turned), share in zip(history, reversed(shares)):
-            step = step + (share - turned @ step / (moved @ turned)) * moved
+        for moved, turned, along in reversed(history):
+            shares.append(np.einsum("i,i", moved, step) / along)
+            step -= shares[-1] * turned
+        step /= curvature
+        for (moved, turned, along), share in zip(history, reversed(shares)):
+            step += (share - np.einsum("i,i", turned, step) / along) * moved
         if np.abs(step).max() < tolerance / 10:
             return point + step
 
         while (trial := evaluate(point + step))[0] > objective + 1e-12 * abs(objective):
             step = step / 2
-        if step @ (trial[1] - gradient) > 0:
-            history.append((step, trial[1] - gradient))
+        turned = trial[1] - gradient
+        if (along := step @ turned) > 0:
+            history.append((step, turned, along))
         point, (objective, gradient, curvature) = point + step, trial
     raise TrainingError("the team strengths did not converge")
 

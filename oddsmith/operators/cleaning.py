@@ -19,13 +19,13 @@ MAX_MISSING_TO_FILL = 0.95
 SCORE_COLUMNS = ("home_goals", "away_goals")
 
 
-def null_missing(df: DataFrame) -> DataFrame:
-    """Turn NaN, and text that is a missing marker, into null."""
-    cleaned = {}
-    for name, kind in df.dtypes:
-        if kind == "string":
+def null_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Turn NaN, and text that is a missing marker, into null, in the given columns or in all."""
+    kinds, cleaned = dict(df.dtypes), {}
+    for name in kinds if columns is None else columns:
+        if kinds[name] == "string":
             cleaned[name] = text.null_if_missing(quoted(name))
-        elif kind in ("double", "float"):
+        elif kinds[name] in ("double", "float"):
             cleaned[name] = f"nanvl({quoted(name)}, NULL)"
     return derive(df, **cleaned)
 

@@ -9,7 +9,8 @@ from oddsmith.errors import MissingInputError
 from oddsmith.functions.numeric import is_finite
 from oddsmith.functions.sql import quoted, total
 from oddsmith.operators.cleaning import coerce_key, null_missing
-from oddsmith.operators.frames import aggregate, derive, join_groups, project, union_all
+from oddsmith.operators.frames import aggregate, derive, project, union_all
+from oddsmith.operators.skew import hot_keys, salted_join
 from oddsmith.schema import INVERSE_ODDS, KEY, measures_of
 
 log = logging.getLogger(__name__)
@@ -25,25 +26,40 @@ def build_features(
 
     Repeated keys multiply rows. A null key keeps its base row and matches nothing, unless
     ``match_null_keys`` is set. A source without the key is skipped, and a column that both sides of
-    a join have gets the suffixes ``_x`` and ``_y``. All joins share the key, so each source is
-    shuffled at most once.
+    a join have gets the suffixes ``_x`` and ``_y``. All joins share the key, so unless a hot key
+    has to be salted, each source is shuffled at most once.
     """
     if base not in sources or key not in sources[base].columns:
         raise MissingInputError(f"source {base} is absent, empty or lacks {key}")
-    joined = coerce_key(sources[base], key)
-    for name, side in sources.items():
-        if name == base:
-            continue
-        if key not in side.columns:
+    tables = []
+    for name in dict.fromkeys([base, *sources]):
+        if key in sources[name].columns:
+            tables.append(coerce_key(sources[name], key))
+        else:
             log.warning("source %s lacks %s and is skipped", name, key)
-            continue
-        joined, side = _without_clashes(joined, coerce_key(side, key), key)
-        joined = join_groups(joined, side, [key]) if match_null_keys else joined.join(side, key, "left")
+
+    if match_null_keys:
+        stand_ins = {"_keyless": f"{quoted(key)} IS NULL", key: f"coalesce({quoted(key)}, 0)"}
+        joined = _join_all([derive(table, **stand_ins) for table in tables], [key, "_keyless"])
+        joined = derive(joined, **{key: f"IF(_keyless, NULL, {quoted(key)})"}).drop("_keyless")
+    else:
+        joined = _join_all(tables, [key])
     return inverse_odds(null_missing(joined))
 
 
-def _without_clashes(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    clashes = (set(left.columns) & set(right.columns)) - {key}
+def _join_all(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    joined, sides = tables[0], [side.where(f"{quoted(keys[0])} IS NOT NULL") for side in tables[1:]]
+    hot, *hot_in_sides = hot_keys([joined, *sides], keys)
+    for side, hot_in_side in zip(sides, hot_in_sides):
+        joined = salted_join(*_without_clashes(joined, side, keys), keys, "left", hot, hot_in_side)
+        hot |= hot_in_side
+    return joined
+
+
+def _without_clashes(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    clashes = (set(left.columns) & set(right.columns)) - set(keys)
     if not clashes:
         return left, right
     return (

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from oddsmith.errors import MissingInputError
 from oddsmith.functions import probability as pr
-from oddsmith.functions.numeric import is_finite
-from oddsmith.functions.sql import all_of, double, lookup, one_of
+from oddsmith.functions.numeric import clip, is_finite
+from oddsmith.functions.sql import all_of, double, lookup, one_of, quoted, total
 from oddsmith.operators.fixtures import results
 from oddsmith.operators.frames import aggregate, derive, project
 from oddsmith.schema import CLASSES, KEY
@@ -86,6 +86,19 @@ def prediction_table(forecasts: DataFrame, fixtures: DataFrame) -> DataFrame:
     )
 
 
+def normalize(df: DataFrame, classes: Sequence[str] = CLASSES, prefix: str = "proba") -> DataFrame:
+    """Divide each row's probabilities by their sum; they become equal where that sum is 0."""
+    names, even = pr.proba_names(classes, prefix), double(1 / len(classes))
+    shares = {name: f"IF(_sum = 0, {even}, {quoted(name)} / _sum)" for name in names}
+    return derive(derive(df, _sum=total(map(quoted, names))), **shares).drop("_sum")
+
+
+def clip_normalize(df: DataFrame, classes: Sequence[str] = CLASSES, floor: float = 1e-6) -> DataFrame:
+    """Keep probabilities at least ``floor`` away from 0 and 1, then make them sum to 1."""
+    clipped = {name: clip(quoted(name), floor, 1 - floor) for name in pr.proba_names(classes)}
+    return normalize(derive(df, **clipped), classes)
+
+
 def normalize_forecasts(forecasts: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Make every forecast safe to take logarithms of, and add its top class and that class's lead.
 
@@ -108,7 +121,7 @@ def normalize_forecasts(forecasts: DataFrame, classes: Sequence[str] = CLASSES)
     ]
     started = derive(sourced, **dict(zip(names, starts)))
     return derive(
-        derive(started, **dict(zip(names, pr.clip_normalize(p)))),
+        clip_normalize(started, classes),
         y_pred_label=pr.class_label(pr.argmax(p), classes),
         confidence=pr.largest(p),
         top_gap=pr.top_gap(p),

@@ -171,19 +171,23 @@ def robust_features(df: DataFrame, columns: Sequence[str], max_missing: float =
 
 def approx_distinct(value: str) -> str:
     """An aggregate: distinct values by HyperLogLog, with a standard error below 1%."""
-    return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({value}), 14))"
+    return f"hll_sketch_estimate(hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), 14))"
 
 
 def sketch_features(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The range, approximate distinct count and approximate quantiles of each column's finite values."""
-    sketched = aggregate(
-        melt(df, by, columns).where(is_finite("value")),
-        [*by, "feature"],
-        n_values="count(*)",
-        min_value="min(value)",
-        max_value="max(value)",
-        approx_distinct=approx_distinct("value"),
-        quantiles="percentile_approx(value, array(0.05, 0.5, 0.95), 1000)",
-    )
+    """The range, approximate distinct count and approximate quantiles of the finite values."""
+    finite = project(df, *by, **{name: finite_or_null(quoted(name)) for name in columns})
+    sketches = {
+        name: struct(
+            feature=literal(name),
+            n_values=f"count({value})",
+            min_value=f"min({value})",
+            max_value=f"max({value})",
+            approx_distinct=approx_distinct(value),
+            quantiles=f"percentile_approx({value}, array(0.05, 0.5, 0.95), 1000)",
+        )
+        for name, value in zip(columns, map(quoted, columns))
+    }
+    sketched = explode_rows(aggregate(finite, by, **sketches), by, map(quoted, columns))
     quantiles = {"p05": "quantiles[0]", "p50": "quantiles[1]", "p95": "quantiles[2]"}
-    return derive(sketched, **quantiles).drop("quantiles")
+    return derive(sketched.where("n_values > 0"), **quantiles).drop("quantiles")

@@ -5,11 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# By default Spark leaves a hot join key unsplit when splitting it would cost another shuffle,
-# which is the case in every chain of joins on the match id.
-BATCH_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+BATCH_DEFAULTS = {
+    # Split a skewed join partition even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets any method longer than this, so a wide stage runs faster in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 # Streams remember the ids they have seen, which is more state than a heap should hold.
 STREAM_DEFAULTS = {
@@ -46,6 +49,16 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which is huge where it has nothing to go by."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 

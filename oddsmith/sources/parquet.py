@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.errors import SPARK_ERRORS, MissingInputError
 from oddsmith.functions.sql import listed
+from oddsmith.session import shuffle_partitions
 from oddsmith.sources.filesystem import is_stored, replacing
 
 
@@ -50,5 +51,5 @@ def _by_folder(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Even tasks for a partitioned write: a small folder gets one file and a large one many."""
     if not partition_by:
         return df
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(df.sparkSession)
     return df.repartitionByRange(tasks, *partition_by, F.expr(f"xxhash64({listed(df.columns)})"))

@@ -10,6 +10,7 @@ from oddsmith.operators import quotes
 from oddsmith.schema import KEY, TABLES
 from oddsmith.settings import FRESHNESS
 from oddsmith.sources.batch_table import BatchTable
+from oddsmith.sources.scratch import checkpoint
 from oddsmith.streaming.monitor import Monitor
 
 _LINE = {KEY: "bigint", "bookmaker": "string", "selection": "string"}
@@ -90,4 +91,4 @@ class ValueAlerts(Monitor):
         return BatchTable(self.workspace.table("value_alerts"), layout)
 
     def _alert(self, fresh: DataFrame, batch: int) -> None:
-        self._alerts.write(quotes.value_alerts(fresh, self.forecasts), batch)
+        self._alerts.write(quotes.value_alerts(checkpoint(fresh), self.forecasts), batch)

@@ -101,12 +101,10 @@ def test_the_first_class_wins_a_tie(apply):
     assert apply(array(probability.one_hot("v", 3)), [1], "int") == [[0.0, 1.0, 0.0]]
 
 
-def test_softmax_ignores_a_common_shift_and_clipping_keeps_the_sum(apply):
+def test_softmax_ignores_a_common_shift(apply):
     p = ["v[0]", "v[1]", "v[2]"]
     plain, shifted = apply(array(probability.softmax(p)), [[0, 1, 2], [900, 901, 902]], "array<double>")
     assert plain == shifted == pytest.approx(np.exp([0, 1, 2]) / np.exp([0, 1, 2]).sum())
-    (clipped,) = apply(array(probability.clip_normalize(p)), [[-1, 0, 60]], "array<double>")
-    assert min(clipped) > 0 and sum(clipped) == pytest.approx(1)
 
 
 def test_prices_stay_within_their_limits(apply):

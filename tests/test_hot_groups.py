@@ -7,7 +7,8 @@ from itertools import accumulate
 import duckdb
 import pytest
 
-from oddsmith.operators import admission, gate, ordering, quotes, risk
+from oddsmith.operators import admission, gate, ordering, quotes, risk, skew
+from oddsmith.operators.features import build_features
 from oddsmith.operators.frames import local_table
 from oddsmith.plans import calibration_sql, quotes_sql, risk_sql
 from oddsmith.settings import RiskLimits
@@ -57,6 +58,31 @@ def test_a_hot_group_is_spread_evenly(spark):
     assert slices.summarize(slices.rows, n="count(*)").count() <= 2 * (len(sizes) - 1)
 
 
+@pytest.mark.parametrize("match_null_keys", [False, True])
+def test_salting_hot_keys_of_any_source_changes_no_row(spark, monkeypatch, match_null_keys):
+    def source(name: str, keys: list):
+        rows = [(key, number % 50) for number, key in enumerate(keys)]
+        return local_table(spark, rows, {"match_id": "bigint", name: "int"})
+
+    sources = {
+        "fixtures": source("a", [1] * 90 + [None] * 60 + [4] * 30 + list(range(10))),
+        "odds": source("b", [2] * 90 + [None] * 30 + [4] * 30 + [99] * 30 + [1, 1, 3]),
+        "weather": source("c", [2, 2, 5]),
+    }
+    plain = build_features(sources, match_null_keys=match_null_keys).toArrow()
+    for name, value in (("HOT_ROWS", 20), ("SAMPLE_SHARE", 1.0), ("SMALL_TABLE_BYTES", 0)):
+        monkeypatch.setattr(skew, name, value)
+    assert list(map(len, skew.hot_keys(list(sources.values()), ["match_id"]))) == [3, 4, 0]
+    assert_same_rows(build_features(sources, match_null_keys=match_null_keys), plain)
+
+
+def test_a_hot_key_of_exact_copies_is_joined_by_many_tasks(spark):
+    facts = spark.range(2_000_000, numPartitions=8).selectExpr("IF(id % 2 = 0, id, -1) AS key")
+    joined = skew.look_up(facts, spark.range(-1, 5).toDF("key").hint("merge"), ["key"])
+    sizes = dict(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+    assert sum(sizes.values()) == 1_000_003 and max(sizes.values()) < 400_000
+
+
 def test_running_sums_carry_over_cuts_also_in_the_null_group(spark):
     rng = random.Random(0)
     rows = [(rng.choice([None, None, "a", str(at)]), at, rng.randint(-5, 5)) for at in range(400)]

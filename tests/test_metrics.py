@@ -50,6 +50,11 @@ def test_confusion_keeps_zeros_and_macro_f1_counts_absent_classes(spark):
     assert (report["D"], report["macro avg"]) == pytest.approx((0, 7 / 18))
 
 
+def test_clipped_probabilities_are_positive_and_sum_to_one(spark):
+    _, *clipped = forecasts.clip_normalize(local_table(spark, [(0, -1, 0, 60)], FORECAST)).first()
+    assert min(clipped) > 0 and sum(clipped) == pytest.approx(1)
+
+
 def test_the_two_pick_rules(spark):
     cases = {
         (0.10, 0.20, 0.70): ("H", 0.70, "H"),
