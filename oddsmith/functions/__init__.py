@@ -1,6 +1,6 @@
 """Scalar expressions, written as Spark SQL text.
 
 Each function takes SQL expressions (a plain column name is one) and returns an expression for
-``selectExpr``, ``where`` or ``pyspark.sql.functions.expr``. Text reaches the JVM in one call however
-large the expression is, where a ``Column`` tree takes several calls for each node.
+``selectExpr``, ``where`` or ``pyspark.sql.functions.expr``. Text reaches the JVM in one call
+however large the expression is, where a ``Column`` tree takes several calls for each node.
 """

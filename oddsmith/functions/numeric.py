@@ -18,9 +18,9 @@ def clip(value: str, low: float, high: float) -> str:
     return f"IF({value} IS NULL, NULL, least(greatest({value}, {double(low)}), {double(high)}))"
 
 
-def comparable(value: str) -> str:
-    """The value to nine places, so that summation order cannot flip a threshold or a ranking."""
-    return f"round({value}, 9)"
+def comparable(value: str, places: int = 9) -> str:
+    """The value rounded, so that the last bits of a double cannot flip a threshold or a ranking."""
+    return f"(rint(({value}) * 1e{places}) / 1e{places})"
 
 
 def rounded_ratio(part: str, whole: str, scale: int) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from oddsmith.functions.numeric import clip
+from oddsmith.functions.numeric import clip, comparable
 from oddsmith.functions.sql import double, total
 
 
@@ -17,7 +17,7 @@ def book_sum(odds: Sequence[str]) -> str:
 
 
 def implied_probability(price: str, odds: Sequence[str]) -> str:
-    """The probability that ``price`` implies once the margin is taken out of ``odds`` in proportion."""
+    """The probability that ``price`` implies, less its share of the margin in ``odds``."""
     return f"(1D / {price} / {book_sum(odds)})"
 
 
@@ -42,4 +42,4 @@ def slippage_bps(offered: str, taken: str) -> str:
 
 def slipped(bps: str, limit: float) -> str:
     """True above the limit. Rounding keeps 2.00 filled at 1.99 at exactly 50 basis points."""
-    return f"(round({bps}, 6) > {double(limit)})"
+    return f"({comparable(bps, 6)} > {double(limit)})"

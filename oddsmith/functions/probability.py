@@ -75,7 +75,7 @@ def softmax(scores: Sequence[str]) -> list[str]:
 
 
 def log_loss(p: Sequence[str], truth: str) -> str:
-    """Minus the log of the true class's probability, clipped so that a certain miss still counts."""
+    """Minus the log of the true class's probability, clipped so that a certain miss counts."""
     return f"(-ln({clip(nth(truth, p), EPSILON, 1 - EPSILON)}))"
 
 
@@ -88,9 +88,9 @@ def squared_error(p: Sequence[str], truth: str) -> str:
 def confidence_bin(confidence: str, bins: int, *, closed: bool) -> str:
     """The number of the equal-width bin that holds a confidence.
 
-    Bin ``i`` starts at the double ``i * (1 / bins)``, which is not always where
-    ``floor(confidence * bins)`` changes: with ten bins 0.3 lies just below its edge. A confidence of
-    1 belongs to the last bin if that is ``closed`` and otherwise gets the extra number ``bins``.
+    Bin ``i`` starts at the double ``i * (1 / bins)``, which is not always where ``floor(confidence
+    * bins)`` changes: with ten bins 0.3 lies just below its edge. A confidence of 1 belongs to the
+    last bin if that is ``closed`` and otherwise gets the extra number ``bins``.
     """
     require_range("bins", bins, 2, 100)
     nearest_edge = f"int({confidence} * {bins} + 0.5D)"

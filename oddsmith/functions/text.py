@@ -67,7 +67,7 @@ def is_plain_integer(text: str) -> str:
 
 
 def to_double(text: str, *, infinities: bool = False) -> str:
-    """The number that the text spells, else null. Spark's own cast also takes ``1d`` or ``0x1p3``."""
+    """The number that the text spells, else null. Spark's own cast would also take ``1d``."""
     accepted = f"{is_number(text)} OR {text} RLIKE {_INFINITY}" if infinities else is_number(text)
     return f"IF({accepted}, try_cast({text} AS double), NULL)"
 

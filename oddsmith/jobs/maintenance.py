@@ -4,13 +4,13 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from oddsmith.errors import SPARK_ERRORS, MissingInputError
 from oddsmith.functions.sql import literal
-from oddsmith.functions.text import known_label, to_whole_number
+from oddsmith.functions.text import known_label
 from oddsmith.operators.cleaning import coerce_key, null_missing
-from oddsmith.operators.fixtures import continue_keys
+from oddsmith.operators.fixtures import continue_keys, filter_key_cutoff
 from oddsmith.operators.frames import aggregate, conform, local_table
 from oddsmith.operators.profiling import source_quality
 from oddsmith.schema import CLASSES, KEY, LABEL, SOURCES
@@ -56,23 +56,20 @@ def trim_sources(
     A source that is absent, lacks the key or fails is logged and left as it was.
     """
 
+    def census(cells: DataFrame) -> Row:
+        counts = {"n": "count(*)", "keyless": f"count_if({KEY} IS NULL)", "largest": f"max({KEY})"}
+        return aggregate(coerce_key(cells), [], **counts).collect()[0]
+
     def trim(source: str) -> tuple | None:
+        path = workspace.source(source)
         try:
-            cells = read_csv_text(workspace.spark, workspace.source(source))
+            cells = read_csv_text(workspace.spark, path)
             if KEY not in cells.columns:
                 raise MissingInputError(f"it lacks {KEY}")
-            counts = aggregate(
-                coerce_key(cells),
-                [],
-                rows_before="count(*)",
-                rows_after=f"count_if({KEY} <= {cutoff})",
-                null_keys=f"count_if({KEY} IS NULL)",
-                max_match_id=f"max(IF({KEY} <= {cutoff}, {KEY}, NULL))",
-            ).collect()[0]
-            if counts.rows_after < counts.rows_before:
-                kept = cells.where(f"{to_whole_number(KEY)} <= {cutoff}")
-                write_csv(kept, workspace.source(source))
-            return source, *counts
+            before = census(cells)
+            write_csv(filter_key_cutoff(cells, cutoff), path)
+            after = census(read_csv_text(workspace.spark, path))
+            return source, before.n, after.n, before.keyless, after.largest
         except (MissingInputError, OSError, *SPARK_ERRORS) as error:
             log.warning("source %s is not trimmed: %s", source, error)
             return None
@@ -87,8 +84,8 @@ def append_matches(
 ) -> DataFrame:
     """Give new matches the next free ids, append them to each target, and return them with the ids.
 
-    Ids continue from the stored fixtures, which are written last: a run that stops before that
-    gives out the same ids when it is repeated.
+    Ids continue from the stored fixtures, which are written last. A run that stops before that
+    gives out the same ids when it is repeated, so at worst an earlier target gets exact copies.
     """
     spark, fixtures = workspace.spark, workspace.source("fixtures")
     existing = coerce_key(read_csv_text(spark, fixtures)) if is_stored(spark, fixtures) else None

@@ -12,7 +12,7 @@ from oddsmith.jobs.training import EVALUATION_SUMMARY, PREDICTIONS
 from oddsmith.operators import confusion, metrics
 from oddsmith.operators.cleaning import coerce
 from oddsmith.operators.forecasts import classes_of, ensure_labels
-from oddsmith.operators.frames import aggregate, derive, project
+from oddsmith.operators.frames import derive, local_table, observe, project
 from oddsmith.operators.picks import DRAW, pick_draw_rule
 from oddsmith.schema import CLASSES
 from oddsmith.session import concurrently
@@ -64,20 +64,20 @@ def make_picks(workspace: Workspace, rule: PickRule = PickRule()) -> DataFrame:
     """Store the predictions with the draw rule's picks, and report how the picks fared."""
     log.info("picking with min_conf %s and margin %s", rule.min_conf, rule.margin)
     predictions, summary = _with_outcome_columns(workspace)
-    picks = checkpoint(pick_draw_rule(predictions, rule))
-
-    matrix, indexes = confusion.Confusion("pick"), range(len(CLASSES))
-    decisions = project(picks, y_true=class_index("y_true_label"), pick=class_index("pick_label"))
-    scores = project(
-        aggregate(decisions, [], **matrix.cells()),
+    picks = pick_draw_rule(predictions, rule)
+
+    matrix, indexes = confusion.Confusion("_pick", truth="_truth"), range(len(CLASSES))
+    decided = derive(picks, _truth=class_index("y_true_label"), _pick=class_index("pick_label"))
+    observed, cells = observe(decided, **matrix.cells())
+    write_csv(observed.drop("_truth", "_pick"), workspace.report("picks.csv"))
+    counts = cells.get
+    scored = project(
+        local_table(workspace.spark, [counts.values()], dict.fromkeys(counts, "bigint")),
         confusion=array(array(matrix.cell(true, pick) for pick in indexes) for true in indexes),
         macro_f1=matrix.macro_f1(),
         accuracy=matrix.accuracy(),
         draws=matrix.times_chosen(DRAW),
-    )
-    (scored,), _ = concurrently(
-        workspace.spark, scores.collect, lambda: write_csv(picks, workspace.report("picks.csv"))
-    )
+    ).first()
     report = {"rule": vars(rule), "model": summary, "classes": CLASSES, "picks": scored.asDict()}
     log.info("made the picks: %s", report)
     write_document(workspace.spark, workspace.report("picks_summary.json"), report)

@@ -88,7 +88,9 @@ class Examples:
         weighted = attach_class_weights(self.rows, self.counts)
         return replace(self, rows=weighted.drop("label_index", "class_count"))
 
-    def split(self, test_share: float, folds: int, seed: int = SEED) -> tuple[DataFrame, "Examples"]:
+    def split(
+        self, test_share: float, folds: int, seed: int = SEED
+    ) -> tuple[DataFrame, "Examples"]:
         """All rows with their ``split`` and ``fold``, and the training part as examples."""
         dealt = stratified_split(self.rows, None, test_share, folds, seed)
         rows = checkpoint(dealt.repartition(partitions_for(dealt, self.n)))
@@ -100,7 +102,7 @@ class Examples:
         return "class_weight" if "class_weight" in self.rows.columns else "1D"
 
     def blocks(self, **extra: str) -> Blocks:
-        """The examples as blocks of ``x``, the class index ``y``, ``weight``, ``fold`` and extras."""
+        """Blocks of ``x``, the class index ``y``, ``weight``, ``fold`` and any extra columns."""
         columns = project(
             self.rows,
             x=feature_array(self.features),

@@ -90,7 +90,7 @@ def _pack(per_block: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 class Blocks:
-    """The rows of a non-empty table, spread evenly over the executors until the ``with`` block ends.
+    """The rows of a non-empty table, held evenly by the executors until ``with`` ends.
 
     This is an RDD because a pass needs nothing from the planner and runs dozens of times. Blocks
     spill to disk, and those of a lost executor are rebuilt from the table.

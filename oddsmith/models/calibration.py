@@ -31,7 +31,8 @@ def fit_maps(points: DataFrame, by: Sequence[str], method: str) -> DataFrame:
     """Fit a map for each group of ``score``, ``hit`` and ``weight`` rows."""
     if method not in METHODS:
         raise ValueError(f"the calibration method must be one of {METHODS}, not {method!r}")
-    tallies = aggregate(points, [*by, "score"], hits="sum(IF(hit, weight, 0D))", weight="sum(weight)")
+    sums = {"hits": "sum(IF(hit, weight, 0D))", "weight": "sum(weight)"}
+    tallies = aggregate(points, [*by, "score"], **sums)
     return fit_isotonic(tallies, by) if method == "isotonic" else fit_sigmoid(tallies, by)
 
 
@@ -69,8 +70,8 @@ def apply_calibration(
 ) -> DataFrame:
     """Replace the probabilities of usable forecasts by calibrated ones that sum to 1.
 
-    Forecasts of a ``model`` without maps are left out. Isotonic maps go to every task if they have at
-    most ``max_knots`` knots in all, and are otherwise applied by an as-of join.
+    Forecasts of a ``model`` without maps are left out. Isotonic maps go to every task if they have
+    at most ``max_knots`` knots in all, and are otherwise applied by an as-of join.
     """
     if method == "sigmoid":
         mapped = _through_sigmoids(forecasts, maps, model, classes)
@@ -141,10 +142,13 @@ def _through_joined_knots(
     return rows.drop(*pr.proba_names(classes)).join(mapped, "row_id").select(*forecasts.columns)
 
 
-def choose_calibrator(training: DataFrame, held_out: DataFrame, model: str = "model_name") -> DataFrame:
+def choose_calibrator(
+    training: DataFrame, held_out: DataFrame, model: str = "model_name"
+) -> DataFrame:
     """Fit both methods on one set of settled forecasts and score them on another.
 
-    ``chosen`` marks each model's lower calibration error, then its lower Brier score, then isotonic.
+    ``chosen`` marks each model's lower calibration error, then its lower Brier score, then
+    isotonic.
     """
 
     def calibrated(method: str) -> DataFrame:

@@ -20,7 +20,7 @@ from oddsmith.models.blocks import (
 )
 from oddsmith.operators.frames import aggregate, join_groups, local_table, union_all
 from oddsmith.schema import Layout, ddl
-from oddsmith.sources.scratch import checkpoint
+from oddsmith.sources.scratch import checkpoint, materialize
 
 # Fits one model for each selector and describes each as a row.
 Fit = Callable[[Rows, Sequence[Selector]], list[tuple]]
@@ -50,7 +50,7 @@ def fit_by_group(
         local_table(spark, _fit_spread(rows, keys, wave, fit), {**keys, **layout})
         for wave in batched(large.toLocalIterator(), LARGE_GROUPS_PER_WAVE)
     ]
-    small = join_groups(rows, large, by, "left_anti") if fitted else rows
+    small = join_groups(rows, materialize(large), by, "left_anti") if fitted else rows
     schema = StructType.fromDDL(ddl({**keys, **layout}))
     arrow_schema = to_arrow_schema(schema)
 

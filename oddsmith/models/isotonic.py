@@ -53,11 +53,12 @@ def fit_isotonic(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
         if pooled := [pool_adjacent_violators(batch, by) for batch in batches]:
             yield pool_adjacent_violators(pd.concat(pooled), by)
 
-    def finish(steps: pd.DataFrame) -> pd.DataFrame:
-        return pool_adjacent_violators(steps.sort_values("low"), by)
-
     steps = project(tallies, *by, low="score", high="score", hits="hits", weight="weight")
-    layout = ddl(dict(steps.dtypes))
-    ordered = steps.repartitionByRange(*by, "low").sortWithinPartitions(*by, "low")
-    final = ordered.mapInPandas(pool_partition, layout).groupBy(*by).applyInPandas(finish, layout)
-    return project(final, *by, score="explode(array_distinct(array(low, high)))", value="hits / weight")
+
+    def pool(partitioned: DataFrame) -> DataFrame:
+        ordered = partitioned.sortWithinPartitions(*by, "low")
+        return ordered.mapInPandas(pool_partition, ddl(dict(steps.dtypes)))
+
+    final = pool(pool(steps.repartitionByRange(*by, "low")).repartition(*by))
+    ends = "explode(array_distinct(array(low, high)))"
+    return project(final, *by, score=ends, value="hits / weight")

@@ -1,9 +1,10 @@
 """A Poisson score model with an attack and a defence strength for every team (Maher, 1982).
 
-A side's goal rate is ``exp(base + attack - defence)``, with one base for home sides and one for away
-sides. The fit minimises the Poisson loss plus half the squared strengths. The number of parameters
-grows with the teams, so there are two ways to the same optimum: while the strengths are few enough to
-send to every task, L-BFGS on gradients summed in passes; beyond that, sweeps of joins.
+A side's goal rate is ``exp(base + attack - defence)``, with one base for home sides and one for
+away sides. The fit minimises the Poisson loss plus half the squared strengths. The number of
+parameters grows with the teams, so there are two ways to the same optimum: while the strengths are
+few enough to send to every task, L-BFGS on gradients summed in passes; beyond that, sweeps of
+joins.
 """
 
 import math
@@ -23,7 +24,12 @@ from oddsmith.schema import KEY
 from oddsmith.session import concurrently
 from oddsmith.sources.scratch import checkpoint
 
-STRENGTH_LAYOUT = {"team_id": "bigint", "n_matches": "bigint", "attack": "double", "defence": "double"}
+STRENGTH_LAYOUT = {
+    "team_id": "bigint",
+    "n_matches": "bigint",
+    "attack": "double",
+    "defence": "double",
+}
 MAX_TEAMS_TO_SHIP = 200_000
 
 _MAX_PASSES = 2000
@@ -40,7 +46,7 @@ def scored_matches(fixtures: DataFrame) -> DataFrame:
 def fit_team_strengths(
     matches: DataFrame, tolerance: float = 1e-7, max_teams_to_ship: int = MAX_TEAMS_TO_SHIP
 ) -> DataFrame:
-    """Each team's matches, ``attack`` and ``defence``; no rows if home or away sides never score."""
+    """Each team's matches, ``attack`` and ``defence``; none if home or away sides never score."""
     spark = matches.sparkSession
     sides = [
         struct(venue="0", scorer="home_team_id", conceder="away_team_id", goals="home_goals"),
@@ -54,9 +60,11 @@ def fit_team_strengths(
             goals="sum(double(goals))",
         )
     )
-    teams = aggregate(meetings, ["scorer"], n_matches="sum(n)").withColumnRenamed("scorer", "team_id")
+    teams = aggregate(project(meetings, "n", team_id="scorer"), ["team_id"], n_matches="sum(n)")
     venues = aggregate(meetings, ["venue"], n_rows="count(*)", mean="sum(goals) / sum(n)")
-    venues, few_teams = concurrently(spark, venues.collect, teams.limit(max_teams_to_ship + 1).toArrow)
+    venues, few_teams = concurrently(
+        spark, venues.collect, teams.limit(max_teams_to_ship + 1).toArrow
+    )
     if not venues or not all(venue.mean for venue in venues):
         return local_table(spark, [], STRENGTH_LAYOUT)
 
@@ -69,14 +77,16 @@ def fit_team_strengths(
         blocks.update(partial(_indexed, few_teams["team_id"].to_numpy()))
         start = np.concatenate([bases, np.zeros(2 * len(few_teams))])
         attack, defence = np.split(_lbfgs(partial(_evaluate, blocks), start, tolerance)[2:], 2)
-    return spark.createDataFrame(pa.table([*few_teams.columns, attack, defence], [*STRENGTH_LAYOUT]))
+    strengths = pa.table([*few_teams.columns, attack, defence], list(STRENGTH_LAYOUT))
+    return spark.createDataFrame(strengths)
 
 
 def _indexed(team_ids: np.ndarray, block: Block) -> Block:
     """Where each meeting's base, attack and defence stand in the vector of parameters."""
     attack = 2 + np.searchsorted(team_ids, block["scorer"])
     defence = 2 + len(team_ids) + np.searchsorted(team_ids, block["conceder"])
-    return {"at": np.array([block["venue"], attack, defence]), "n": block["n"], "goals": block["goals"]}
+    at = np.array([block["venue"], attack, defence])
+    return {"at": at, "n": block["n"], "goals": block["goals"]}
 
 
 def _terms(parameters: np.ndarray, block: Block) -> list[np.ndarray]:
@@ -149,7 +159,9 @@ def _sweep(
 ) -> tuple[DataFrame, np.ndarray, float]:
     """Update one kind of strength, then the bases; also returns the largest change."""
     team, rival, sign, rival_effect = (
-        ("scorer", "conceder", 1, "-defence") if own == "attack" else ("conceder", "scorer", -1, "attack")
+        ("scorer", "conceder", 1, "-defence")
+        if own == "attack"
+        else ("conceder", "scorer", -1, "attack")
     )
     faced = meetings.join(project(strengths, **{rival: "team_id"}, effect=rival_effect), rival)
     sums = {}
@@ -158,7 +170,7 @@ def _sweep(
         sums[f"goals_{venue}"] = f"sum(IF(venue = {venue}, goals, 0D))"
     totals = aggregate(faced, [team], **sums).withColumnRenamed(team, "team_id")
 
-    exposure = " + ".join(f"exposure_{v} * {double(math.exp(base))}" for v, base in enumerate(bases))
+    exposure = " + ".join(f"exposure_{v} * exp({double(base)})" for v, base in enumerate(bases))
     expected = f"(({exposure}) * exp({sign} * {own}))"
     newton = f"({sign} * (goals_0 + goals_1 - {expected}) - {own}) / ({expected} + 1)"
     change = f"greatest(least({double(relaxation)} * {newton}, 0.5D), -0.5D)"

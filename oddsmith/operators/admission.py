@@ -1,9 +1,9 @@
 """Enforcing the limit on open positions when refused positions take no slot.
 
-Each decision depends on all earlier ones, so no window can express it. What does carry over is tiny:
-the closing times of the few occupied slots. The ledger is cut into ordered slices that are walked in
-parallel. Where a cut divides an account, the slots at the start of its later parts are first guessed
-and then corrected until every part starts from what the part before it left.
+Each decision depends on all earlier ones, so no window can express it. What does carry over is
+tiny: the closing times of the few occupied slots. The ledger is cut into ordered slices that are
+walked in parallel. Where a cut divides an account, the slots at the start of its later parts are
+first guessed and then corrected until every part starts from what the part before it left.
 """
 
 import heapq
@@ -106,7 +106,7 @@ def _starting_slots(slices: Slices, limit: int) -> dict[Part, Slots]:
         if not changed:
             return starts
         slice_numbers, accounts = map(set, zip(*changed))
-        rows = slices.rows.where(f"{one_of(SLICE, slice_numbers)} AND {one_of('account_id', accounts)}")
+        rows = slices.rows.where(one_of(SLICE, slice_numbers)).where(one_of("account_id", accounts))
         ends = _in_order(rows).mapInArrow(
             partial(_slots_left, starts=changed, limit=limit),
             "part array<bigint>, slots array<bigint>",

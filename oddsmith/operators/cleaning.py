@@ -8,8 +8,8 @@ from pyspark.sql.types import NumericType
 
 from oddsmith.functions import text
 from oddsmith.functions.numeric import finite_or_null
-from oddsmith.functions.sql import double, quoted
-from oddsmith.operators.frames import aggregate, derive, melt, project
+from oddsmith.functions.sql import double, literal, quoted, struct
+from oddsmith.operators.frames import aggregate, derive, explode_rows, melt, project
 from oddsmith.operators.ordering import order_statistics
 from oddsmith.schema import INVERSE_ODDS, KEY, LABEL, Layout
 
@@ -31,7 +31,7 @@ def null_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def coerce(df: DataFrame, layout: Layout) -> DataFrame:
-    """Bring columns to the given types. Junk becomes null, as does a fraction in an integer column."""
+    """Bring columns to the given types. Junk becomes null, as does a fraction among integers."""
     current = dict(df.dtypes)
 
     def converted(name: str, kind: str) -> str:
@@ -120,14 +120,19 @@ def approx_fill_values(
 
     A median's rank is off by at most ``1 / accuracy`` of the values.
     """
-    sketched = aggregate(
-        melt(df, [], columns),
-        ["feature"],
-        n_values="count(value)",
-        n_missing="count_if(value IS NULL)",
-        median=f"percentile_approx(value, 0.5, {accuracy})",
-    )
-    fillable = f"n_missing > 0 AND n_missing / (n_missing + n_values) < {double(max_missing)}"
+    sketches = {
+        name: struct(
+            feature=literal(name),
+            n_values=f"count({value})",
+            n_missing=f"count_if({value} IS NULL)",
+            median=f"percentile_approx(double({value}), 0.5, {accuracy})",
+        )
+        for name, value in zip(columns, map(quoted, columns))
+    }
+    side_by_side = aggregate(null_missing(df, columns), [], **sketches)
+    sketched = explode_rows(side_by_side, [], map(quoted, columns))
+    missing_share = "try_divide(n_missing, n_missing + n_values)"
+    fillable = f"n_missing > 0 AND {missing_share} < {double(max_missing)}"
     return project(
         sketched,
         "feature",
@@ -158,7 +163,7 @@ class Repair:
 
     @classmethod
     def learn(cls, features: DataFrame, max_missing: float = MAX_MISSING_TO_FILL) -> "Repair":
-        """Profile a table. A measure is filled if it has gaps, but less than ``max_missing`` of it."""
+        """Profile a table. A measure is filled if less than ``max_missing`` of it is missing."""
         table = _with_numeric_odds(features)
         inverses = [INVERSE_ODDS[odds] for odds in INVERSE_ODDS if odds in table.columns]
         candidates = {f"_rebuilt_{name}": _rebuilt_inverse(name) for name in inverses}

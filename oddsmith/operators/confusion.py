@@ -18,13 +18,14 @@ def _ratio(part: str, whole: str) -> str:
 
 @dataclass(frozen=True)
 class Confusion:
-    """Aggregates that count ``y_true`` against a column of chosen indexes, and scores over them.
+    """Aggregates that count true against chosen class indexes, and scores over those counts.
 
     Every class counts, also one that never occurs, and 0/0 is 0.
     """
 
     chosen: str
     n_classes: int = len(CLASSES)
+    truth: str = "y_true"
 
     @property
     def _indexes(self) -> range:
@@ -37,9 +38,9 @@ class Confusion:
     def cells(self) -> dict[str, str]:
         """The aggregates of all counts, row by row of the matrix."""
         return {
-            self.cell(true, chosen): f"count_if(y_true = {true} AND {self.chosen} = {chosen})"
+            self.cell(true, choice): f"count_if({self.truth} = {true} AND {self.chosen} = {choice})"
             for true in self._indexes
-            for chosen in self._indexes
+            for choice in self._indexes
         }
 
     def n(self) -> str:

@@ -76,7 +76,7 @@ def inverse_odds(df: DataFrame) -> DataFrame:
 
 
 def completeness(sides: Mapping[str, DataFrame]) -> DataFrame:
-    """For each match in a side source, the share of the sources' measures that it has a value of."""
+    """For each match in a side source, the share of the sources' measures that it has."""
     measures = measures_of(*sides)
 
     def flags(names: Sequence[str]) -> str:

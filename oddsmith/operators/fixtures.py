@@ -4,8 +4,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from oddsmith.functions.sql import literal, struct
-from oddsmith.functions.text import known_label
+from oddsmith.functions.sql import literal, quoted, struct
+from oddsmith.functions.text import known_label, to_whole_number
 from oddsmith.functions.times import parse_time
 from oddsmith.operators.frames import aggregate, derive, explode_rows, project
 from oddsmith.operators.ordering import number_rows
@@ -38,7 +38,7 @@ def results(fixtures: DataFrame) -> DataFrame:
 
 
 def recent_window(fixtures: DataFrame, league: str, as_of: datetime, weeks: int = 3) -> DataFrame:
-    """One league's rows that kicked off in the given number of weeks up to and including ``as_of``."""
+    """One league's rows that kicked off in the ``weeks`` up to and including ``as_of``."""
     start = as_of - timedelta(weeks=weeks)
     # Valid dates sort as text, and a range on the text lets the scan skip whole row groups.
     first_day, day_after = start - timedelta(days=1), as_of + timedelta(days=2)
@@ -51,6 +51,12 @@ def recent_window(fixtures: DataFrame, league: str, as_of: datetime, weeks: int
     )
 
 
+def filter_key_cutoff(df: DataFrame, cutoff: int, key: str = KEY) -> DataFrame:
+    """The rows, unchanged, whose key is a whole number of at most ``cutoff``."""
+    is_text = dict(df.dtypes)[key] == "string"
+    return df.where(f"{to_whole_number(quoted(key)) if is_text else quoted(key)} <= {cutoff}")
+
+
 def continue_keys(
     new: DataFrame, existing: DataFrame | None, key: str = KEY, order: str = "entry_id"
 ) -> DataFrame:

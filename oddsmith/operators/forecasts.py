@@ -93,7 +93,9 @@ def normalize(df: DataFrame, classes: Sequence[str] = CLASSES, prefix: str = "pr
     return derive(derive(df, _sum=total(map(quoted, names))), **shares).drop("_sum")
 
 
-def clip_normalize(df: DataFrame, classes: Sequence[str] = CLASSES, floor: float = 1e-6) -> DataFrame:
+def clip_normalize(
+    df: DataFrame, classes: Sequence[str] = CLASSES, floor: float = 1e-6
+) -> DataFrame:
     """Keep probabilities at least ``floor`` away from 0 and 1, then make them sum to 1."""
     clipped = {name: clip(quoted(name), floor, 1 - floor) for name in pr.proba_names(classes)}
     return normalize(derive(df, **clipped), classes)
@@ -111,7 +113,8 @@ def normalize_forecasts(forecasts: DataFrame, classes: Sequence[str] = CLASSES)
         forecasts,
         origin=f"""CASE
             WHEN {all_of(map(is_finite, p))} THEN 'probabilities'
-            WHEN size(raw_scores) = {len(classes)} AND {all_of(map(is_finite, scores))} THEN 'scores'
+            WHEN size(raw_scores) = {len(classes)} AND {all_of(map(is_finite, scores))}
+                THEN 'scores'
             ELSE 'none'
         END""",
     )

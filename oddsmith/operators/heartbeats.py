@@ -1,8 +1,8 @@
 """Silences and unbroken stretches in the heartbeats of data feeds.
 
-Beats are first condensed into *spans*, one for each feed and stretch of time as long as the timeout.
-No silence fits inside a span, so windows run over spans, whose number depends on the time covered
-and not on how often a feed beats or repeats itself.
+Beats are first condensed into *spans*, one for each feed and stretch of time as long as the
+timeout. No silence fits inside a span, so windows run over spans, whose number depends on the time
+covered and not on how often a feed beats or repeats itself.
 """
 
 from datetime import datetime, timedelta

@@ -28,7 +28,8 @@ def score_rows(forecasts: DataFrame, classes: Sequence[str] = CLASSES) -> DataFr
         "loss": pr.log_loss(p, "y_true"),
         "squared_error": pr.squared_error(p, "y_true"),
     }
-    return derive(forecasts, **{name: f"IF({scorable}, {sql}, NULL)" for name, sql in scores.items()})
+    if_settled = {name: f"IF({scorable}, {sql}, NULL)" for name, sql in scores.items()}
+    return derive(forecasts, **if_settled)
 
 
 def gap_names(bins: int = ECE_BINS) -> list[str]:
@@ -170,7 +171,10 @@ def period_metrics(
     """The metrics of each day and each week, with the latest arrival among their forecasts."""
     rows = once(settled(forecasts), *by, "kickoff_utc", "logged_at", "y_true")
     days = tally(
-        derive(rows, day=day_of("kickoff_utc")), [*by, "day"], bins=bins, data_cutoff="max(logged_at)"
+        derive(rows, day=day_of("kickoff_utc")),
+        [*by, "day"],
+        bins=bins,
+        data_cutoff="max(logged_at)",
     )
     grains = [
         struct(grain="'day'", period_start="day"),

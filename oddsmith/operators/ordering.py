@@ -36,6 +36,11 @@ class Slices:
         ranged = df.repartitionByRange(*map(quoted, [*by, *order]))
         # The cuts come from a sample; the checkpoint makes every reader see the same ones.
         self.rows = checkpoint(derive(ranged, **{SLICE: "spark_partition_id()"}))
+        self.count = max(self.rows.rdd.getNumPartitions(), 1)
+
+    def for_windows(self) -> DataFrame:
+        """The rows with a task for each slice. A window's own hashing would give some several."""
+        return self.rows.repartitionById(self.count, SLICE) if self.count > 1 else self.rows
 
     def within(self, frame: str) -> str:
         """A window over the rows that a group has in one slice."""
@@ -51,7 +56,7 @@ class Slices:
         A cut divides at most one group, so the result has at most two rows for each cut.
         """
         summaries = aggregate(rows, [SLICE, *self.by], **aggregates)
-        if self.rows.rdd.getNumPartitions() <= 1:
+        if self.count == 1:
             return summaries.where("false")
         counted = derive(summaries, _slices=f"count(*) OVER {self.across(ALL_ROWS)}")
         return counted.where("_slices > 1").drop("_slices")
@@ -73,7 +78,7 @@ def running_sum(
     """Add the sum of a non-null ``value`` up to each row, and optionally the group's ``total``."""
     slices = Slices(df, by, order)
     rows = slices.carry(
-        slices.rows,
+        slices.for_windows(),
         slices.summarize(slices.rows, subtotal=f"sum({value})"),
         _before=f"sum(subtotal) OVER {slices.across(BEFORE_HERE)}",
         _total=f"sum(subtotal) OVER {slices.across(ALL_ROWS)}",
@@ -90,7 +95,7 @@ def running_max(
     """Add the largest non-null ``value`` up to each row."""
     slices = Slices(df, by, order)
     rows = slices.carry(
-        slices.rows,
+        slices.for_windows(),
         slices.summarize(slices.rows, largest=f"max({value})"),
         _before=f"max(largest) OVER {slices.across(BEFORE_HERE)}",
     )
@@ -106,7 +111,7 @@ def number_rows(
 
 
 def with_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
-    """Add an id that tells copies apart. It is checkpointed, so a retried task sees the same ids."""
+    """Add an id that tells copies apart, checkpointed so that a retried task sees the same ids."""
     return checkpoint(derive(df, **{name: "monotonically_increasing_id()"}))
 
 

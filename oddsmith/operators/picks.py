@@ -76,7 +76,7 @@ def pick_margin_rule(forecasts: DataFrame, rule: PickRule = PickRule()) -> DataF
 def picks_summary(
     forecasts: DataFrame, by: Sequence[str] = (), rule: PickRule = PickRule()
 ) -> DataFrame:
-    """Accuracy, macro F1 and draws of the draw rule's picks beside those of the plain predictions."""
+    """Accuracy, macro F1 and draws of the draw rule's picks and of the plain predictions."""
     picks, predictions = Confusion("pick"), Confusion("y_pred")
     decided = _with_pick(with_predictions(forecasts), rule)
     counted = aggregate(decided, by, n="count(*)", **picks.cells(), **predictions.cells())

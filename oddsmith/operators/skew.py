@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from oddsmith.functions.sql import listed, one_of
 from oddsmith.operators.frames import aggregate, derive, project, union_all
-from oddsmith.session import estimated_bytes, shuffle_partitions
+from oddsmith.session import estimated_bytes, is_broadcast, shuffle_partitions
 from oddsmith.settings import SEED
 
 HOT_ROWS = 50_000
@@ -72,12 +72,16 @@ def salted_join(
     right, left = salt("_right_salt", hot_right, derive(right, _partner="true"), left)
     joined = left.join(right, [*keys, *salts], how)
     # A key that is hot on the right has partners, so a repeated row that met none is not a result.
-    return joined.where(f"_partner OR NOT {one_of(_hash_of(keys), hot_right)}").drop(*salts, "_partner")
+    is_result = f"_partner OR NOT {one_of(_hash_of(keys), hot_right)}"
+    return joined.where(is_result).drop(*salts, "_partner")
 
 
-def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join facts, among which any key may be hot, to a table with one row for each key."""
-    return salted_join(facts, table, keys, how, *hot_keys([facts], keys))
+    hot = () if is_broadcast(table) else hot_keys([facts], keys)[0]
+    return salted_join(facts, table, keys, how, hot)
 
 
 def _hash_of(keys: Sequence[str]) -> str:

@@ -86,10 +86,11 @@ def learn_scales(training: DataFrame, columns: Sequence[str]) -> Scales:
 
 
 def standardize(df: DataFrame, scales: Scales) -> DataFrame:
-    """Centre and scale columns. Anything not finite becomes null, as does a column without a scale."""
+    """Centre and scale columns. Anything not finite becomes null, as does an unscaled column."""
     scaled = dict.fromkeys(scales, "double(NULL)")
     for name, scale in scales.items():
         if scale is not None:
             mean, deviation = scale
-            scaled[name] = f"({finite_or_null(quoted(name))} - {double(mean)}) * {double(1 / deviation)}"
+            centred = f"{finite_or_null(quoted(name))} - {double(mean)}"
+            scaled[name] = f"({centred}) * {double(1 / deviation)}"
     return derive(df, **scaled)

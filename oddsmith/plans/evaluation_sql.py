@@ -82,7 +82,8 @@ SELECT model_name, league, true_label,
     count(*) FILTER (truth = true_label AND predicted = 'A') AS pred_a,
     count(*) FILTER (truth = true_label AND predicted = 'D') AS pred_d,
     count(*) FILTER (truth = true_label AND predicted = 'H') AS pred_h
-FROM scored, unnest(['A', 'D', 'H']) AS classes(true_label) GROUP BY model_name, league, true_label"""
+FROM scored, unnest(['A', 'D', 'H']) AS classes(true_label)
+GROUP BY model_name, league, true_label"""
 
 CLASSIFICATION_REPORT = f"""
 WITH {SCORED}, counts AS (

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,8 @@ def fit_league_models(
 ) -> DataFrame:
     """Fit and store a logistic model for every league, whatever its size, and score each fit."""
     examples = _repaired_examples(spark, data_dir, "league")
-    models = learner.fit_groups(examples, ["league"]).where("league IS NOT NULL")
+    in_a_league = replace(examples, rows=examples.rows.where("league IS NOT NULL"))
+    models = learner.fit_groups(in_a_league, ["league"])
     stored = write_parquet(models, Workspace.at(spark, workspace).table("league_models"))
     return stored.select("league", "n", "n_classes", "objective", "log_loss")
 

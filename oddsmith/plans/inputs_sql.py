@@ -92,7 +92,8 @@ FEATURES = f"""features AS MATERIALIZED (
     )
 )"""
 
-# DuckDB may answer a range test from a file's statistics, which leave NaN out, so NaN is tested too.
+# DuckDB may answer a range test from a file's statistics, which leave NaN out, so NaN is tested
+# too.
 IN_RANGE = """proba_a BETWEEN 0 AND 1 AND proba_d BETWEEN 0 AND 1 AND proba_h BETWEEN 0 AND 1
     AND NOT isnan(proba_a + proba_d + proba_h)"""
 TOP = "greatest(proba_a, proba_d, proba_h)"

@@ -27,7 +27,8 @@ VERIFY_SOURCE_FOLDER = " UNION ALL ".join(
         CASE WHEN missing_pct < 10 THEN 'OK' ELSE 'WARNING' END AS status
     FROM (UNPIVOT (
         SELECT count(*) AS records, count(CASE
-            WHEN coalesce(COLUMNS(*)::VARCHAR, '') IN {MARKERS} OR COLUMNS(*)::VARCHAR = '-nan' THEN 1
+            WHEN coalesce(COLUMNS(*)::VARCHAR, '') IN {MARKERS} THEN 1
+            WHEN COLUMNS(*)::VARCHAR = '-nan' THEN 1
         END)
         FROM {table}
     ) ON COLUMNS(* EXCLUDE records) INTO NAME column_name VALUE n_missing)

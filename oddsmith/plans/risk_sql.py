@@ -1,4 +1,4 @@
-"""The results of the risk queries in DuckDB's SQL, position against position where that is plain."""
+"""The results of the risk queries in DuckDB's SQL."""
 
 from oddsmith.plans.inputs_sql import AS_OF, PRICED
 
@@ -70,7 +70,8 @@ WITH RECURSIVE queue AS MATERIALIZED (
         [closing FOR closing IN list_append(held, walk.closed_at)[:8] IF closing > queue.opened_at]
     FROM walk JOIN queue ON queue.account_id = walk.account_id AND queue.turn = walk.turn + 1
 )
-SELECT position_id, account_id, len(held)::INT AS open_before, len(held) < 8 AS admitted FROM walk"""
+SELECT position_id, account_id, len(held)::INT AS open_before, len(held) < 8 AS admitted
+FROM walk"""
 
 DAILY_RISK_REPORT = f"""
 WITH opened AS (

@@ -47,7 +47,7 @@ class BatchTable:
         if end == 0:
             return local_table(spark, [], self.layout)
         start = (end - 1) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL if self.key else 0
-        reader = spark.read.schema(f"{ddl(self.layout)}, batch bigint").option("basePath", self.path)
+        reader = spark.read.schema(f"{ddl(self.layout)}, batch bigint").options(basePath=self.path)
         rows = reader.parquet(*map(self._folder, range(start, end)))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")

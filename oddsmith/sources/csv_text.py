@@ -105,4 +105,5 @@ def typed_rows(parsed: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     rows = located.selectExpr(*keep, "at", "posexplode(data_rows) AS (row_index, cells)")
     cells = {name: f"get(cells, at.{quoted(name)})" for name in layout}
     values = {name: readers[kind](quoted(name)) for name, kind in layout.items()}
-    return project(project(rows, *keep, row_no="row_index + 1L", **cells), *keep, "row_no", **values)
+    texts = project(rows, *keep, row_no="row_index + 1L", **cells)
+    return project(texts, *keep, "row_no", **values)

@@ -33,3 +33,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, whose true size guides later joins."""
+    path = fresh_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

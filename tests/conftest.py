@@ -57,6 +57,14 @@ def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace.at(spark, str(tmp_path))
 
 
+@pytest.fixture
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Have Spark plan its joins as it does for large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def many_slices(spark: SparkSession) -> Iterator[None]:
     """Keep Spark from merging small partitions, so that even small groups span several slices."""

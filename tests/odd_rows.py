@@ -9,6 +9,7 @@ FIRST_ID = 9_000_000
 KICKOFF = datetime(2025, 10, 5, 2, 30)
 AS_OF = datetime(2026, 1, 19)
 TICK = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 LEAGUE = "O'Odd \\ League/${env:HOME}"
 
@@ -24,7 +25,7 @@ _DATES = (
     f" {KICKOFF}",
     KICKOFF.isoformat(),
 )
-_LABELS = ("H", "\N{IDEOGRAPHIC SPACE}a\n", "NULL", " None ", "none", "\N{LATIN SMALL LETTER E WITH ACUTE}")
+_LABELS = ("H", "\N{IDEOGRAPHIC SPACE}a\n", "NULL", " None ", "none", "é")
 _VENUES = ('a "b", c\r\nd', "\\", " ", "#1", "\r", "n/a", "x" * 5000)
 _PROBABILITIES = (
     (0.3, 0.3, 0.4),
@@ -51,7 +52,7 @@ _FILES = (
     ("odds.csv", f'{_ODDS_HEADER}\n1,"2""'),
     ("odds.csv", f"{_ODDS_HEADER}\n1,2,3,4,"),
     ("odds.csv", "\N{ZERO WIDTH NO-BREAK SPACE}\n"),
-    ("fixtures.csv", 'venue_name,match_id\n"a\r\n\nb ""c""",9007199254740993.0\n5" gate,12.5\n \n""'),
+    ("fixtures.csv", 'status,match_id\n"a\r\n\nb ""c""",9007199254740993.0\n5" gate,12.5\n \n""'),
     ("fixtures.csv", "match_id,home_goals\n9223372036854775807,9223372036854775808\n-0,1e-1"),
     ("Odds.csv", ",\n,"),
     ("readme.txt", None),
@@ -75,8 +76,8 @@ ODD_ROWS = {
     ]
     + [{"match_id": FIRST_ID + 99, "league": "One Match", "match_outcome": "D"}],
     "odds": [
-        {"match_id": FIRST_ID + number // 2, "odds_1_last": home, "odds_x_last": x, "odds_2_last": 4.0}
-        for number, (home, x) in enumerate(product((2.0, 2.0, 1.0, inf, -2.0, nan), (3.0, 3.5, 0.0)))
+        {"match_id": FIRST_ID + number // 2, "odds_1_last": h, "odds_x_last": x, "odds_2_last": 4.0}
+        for number, (h, x) in enumerate(product((2.0, 2.0, 1.0, inf, -2.0, nan), (3.0, 3.5, 0.0)))
     ],
     "weather": [
         {"match_id": FIRST_ID, "temperature_celsius": -0.0, "conditions": "null"},
@@ -154,7 +155,7 @@ ODD_ROWS = {
         )
     ],
     "heartbeats": [
-        {"feed_id": FIRST_ID + feed, "beat_at": AS_OF - timedelta(seconds=back), "received_at": AS_OF}
+        {"feed_id": FIRST_ID + feed, "beat_at": AS_OF - back * SECOND, "received_at": AS_OF}
         for feed, beats in enumerate(((0, 60, 120.000001, 60), (60,), (60.5, -1), (-5,)))
         for back in beats
     ],

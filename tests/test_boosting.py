@@ -72,7 +72,8 @@ def test_partitioning_and_lost_caches_do_not_change_the_model(spark, monkeypatch
 def test_a_fold_learns_nothing_from_the_labels_of_another(spark):
     settings, rows = Boosting(rounds=20), interacting(400, 0)
     relabeled = rows.assign(label=rows.label.where(rows.fold == 0, "A"))
-    before, after = (settings.fit_folds(examples_of(spark, r), [[0], [1]]) for r in (rows, relabeled))
+    before = settings.fit_folds(examples_of(spark, rows), [[0], [1]])
+    after = settings.fit_folds(examples_of(spark, relabeled), [[0], [1]])
     assert np.array_equal(before[0].trees.leaves, after[0].trees.leaves)
     assert not np.array_equal(before[1].trees.leaves, after[1].trees.leaves)
 

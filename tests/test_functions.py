@@ -73,14 +73,15 @@ def test_labels_are_emptied_before_they_are_upper_cased(apply):
 
 
 def test_only_real_times_in_the_exact_layout_are_parsed(apply):
-    wrong = ["2025-11-31 15:00:00", "2025-10-05", "2025-10-05 24:00:00", "0000-01-01 00:00:00", "TBD"]
+    wrong = ["2025-11-31 15:00:00", "2025-10-05", "2025-10-05 24:00:00", "0000-01-01 00:00:00", "?"]
     parsed = apply(times.parse_time("v"), ["2025-10-05 02:30:00", *wrong])
     assert parsed == [datetime(2025, 10, 5, 2, 30)] + [None] * len(wrong)
 
 
 def test_ratios_round_half_to_even(apply):
     pairs = [(part, whole) for whole in (7, 16, 32, 800, 20_000) for part in range(8)]
-    rounded = apply(numeric.rounded_ratio("v[0]", "v[1]", 10_000), [*pairs, (0, 0)], "array<bigint>")
+    ratio = numeric.rounded_ratio("v[0]", "v[1]", 10_000)
+    rounded = apply(ratio, [*pairs, (0, 0)], "array<bigint>")
     assert rounded == [round(Fraction(10_000 * part, whole)) for part, whole in pairs] + [None]
 
 
@@ -103,7 +104,8 @@ def test_the_first_class_wins_a_tie(apply):
 
 def test_softmax_ignores_a_common_shift(apply):
     p = ["v[0]", "v[1]", "v[2]"]
-    plain, shifted = apply(array(probability.softmax(p)), [[0, 1, 2], [900, 901, 902]], "array<double>")
+    scores = [[0, 1, 2], [900, 901, 902]]
+    plain, shifted = apply(array(probability.softmax(p)), scores, "array<double>")
     assert plain == shifted == pytest.approx(np.exp([0, 1, 2]) / np.exp([0, 1, 2]).sum())
 
 

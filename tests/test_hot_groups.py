@@ -76,10 +76,10 @@ def test_salting_hot_keys_of_any_source_changes_no_row(spark, monkeypatch, match
     assert_same_rows(build_features(sources, match_null_keys=match_null_keys), plain)
 
 
-def test_a_hot_key_of_exact_copies_is_joined_by_many_tasks(spark):
+def test_a_hot_key_of_exact_copies_is_joined_by_many_tasks(spark, no_broadcasts):
     facts = spark.range(2_000_000, numPartitions=8).selectExpr("IF(id % 2 = 0, id, -1) AS key")
-    joined = skew.look_up(facts, spark.range(-1, 5).toDF("key").hint("merge"), ["key"])
-    sizes = dict(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+    joined = skew.look_up(facts, spark.range(-1, 5).toDF("key"), ["key"])
+    sizes = dict(joined.selectExpr("spark_partition_id() task").groupBy("task").count().collect())
     assert sum(sizes.values()) == 1_000_003 and max(sizes.values()) < 400_000
 
 
@@ -98,7 +98,7 @@ def test_running_sums_carry_over_cuts_also_in_the_null_group(spark):
 
 def test_order_statistics_are_exact(spark):
     rng = random.Random(0)
-    groups = {"wide": [rng.random() for _ in range(501)], "tied": [1.0] * 90 + [2.0] * 30, "one": [3.0]}
+    groups = {"wide": [rng.random() for _ in range(501)], "tied": [1] * 90 + [2] * 30, "one": [3]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     found = ordering.order_statistics(
         local_table(spark, rows, {"key": "string", "value": "double"}),

@@ -99,7 +99,8 @@ def test_merged_odds_ignore_order_repeats_and_a_stop(spark, workspace, monkeypat
     odds.merge(older)
     current = odds.read().select("match_id", "odds_1_last", "file_id", "n_files")
     assert sorted(current.collect()) == [(7, None, 1, 2), (9, 6.0, 2, 1)]
-    assert sorted(odds.set_aside().collect()) == [(1, 3, "no usable match id"), (3, None, "no header")]
+    assert set(odds.set_aside().collect()) == {(1, 3, "no usable match id"), (3, None, "no header")}
+    assert odds.set_aside().count() == 2
 
 
 def test_stored_labels_take_their_classes_from_the_summary(workspace):

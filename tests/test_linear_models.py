@@ -102,7 +102,8 @@ def test_calibrated_leave_out_needs_an_example_for_each_fold(spark):
 
 def test_the_backtest_refits_every_week(spark, data, database):
     dated = f"SELECT *, {LABEL} AS label, {monday(KICKOFF)} AS week FROM ({BUILD_FEATURES})"
-    rows, features = database.sql(dated).df().dropna(subset=["label", "week"]), [*PRE_MATCH_MEASURES]
+    rows = database.sql(dated).df().dropna(subset=["label", "week"])
+    features = list(PRE_MATCH_MEASURES)
     found = {row[0]: row[1:] for row in fitting.walk_forward_backtest(spark, data).collect()}
     for week, test in rows.groupby("week"):
         train = rows[(rows.week < week) & (rows.week >= week - timedelta(21))]
@@ -120,7 +121,8 @@ def test_poisson_rates_meet_the_likelihood_equations(spark, data, database):
     rates = fitting.fit_poisson_goals(spark, data).toPandas()
     examples = database.sql("""
         SELECT * FROM (SELECT DISTINCT match_id, home_goals, away_goals FROM fixtures) JOIN (
-            SELECT match_id, avg(home_overall_rating) FILTER (isfinite(home_overall_rating)) AS home,
+            SELECT match_id,
+                avg(home_overall_rating) FILTER (isfinite(home_overall_rating)) AS home,
                 avg(away_overall_rating) FILTER (isfinite(away_overall_rating)) AS away
             FROM squads GROUP BY match_id
         ) USING (match_id) WHERE home + away IS NOT NULL""").df()
@@ -149,7 +151,8 @@ def assert_team_optimum(matches: pd.DataFrame, strengths: pd.DataFrame, toleranc
     home, away = (strengths.index.get_indexer(matches[f"{s}_team_id"]) for s in ("home", "away"))
     assert list(strengths.n_matches) == list(np.bincount([*home, *away]))
     slopes = strengths[["attack", "defence"]].to_numpy().copy()
-    for scorer, conceder, goals in ((home, away, matches.home_goals), (away, home, matches.away_goals)):
+    sides = ((home, away, matches.home_goals), (away, home, matches.away_goals))
+    for scorer, conceder, goals in sides:
         rate = np.exp(strengths.attack.to_numpy()[scorer] - strengths.defence.to_numpy()[conceder])
         excess = rate * goals.sum() / rate.sum() - goals
         slopes[:, 0] += np.bincount(scorer, excess, len(slopes))

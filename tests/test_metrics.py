@@ -106,7 +106,7 @@ def test_one_selection_of_a_story_is_kept_unless_prices_disagree(spark):
     kickoff = datetime(2025, 8, 9, 15)
     # Matches 1 to 4 all back team 7; match 5 backs its opponent, and match 6 has no known teams.
     sides = {1: (7, 11, "H"), 2: (12, 7, "A"), 3: (7, 13, "H"), 4: (7, 14, "H"), 5: (7, 15, "A")}
-    teams = [{"match_id": m, "home_team_id": h, "away_team_id": a} for m, (h, a, _) in sides.items()]
+    teams = [{"match_id": m, "home_team_id": s[0], "away_team_id": s[1]} for m, s in sides.items()]
     backed = {match: side[2] for match, side in sides.items()} | {6: "D"}
     selections = local_table(
         spark,

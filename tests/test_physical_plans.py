@@ -8,14 +8,12 @@ from oddsmith.plans.index import QUERIES
 
 
 @pytest.fixture
-def plan_of(spark, small_data, capsys):
+def plan_of(spark, small_data, capsys, no_broadcasts):
     def explain(name: str) -> str:
         QUERIES[name](spark, small_data).explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return explain
 
 
 @pytest.mark.parametrize(

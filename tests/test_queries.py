@@ -43,7 +43,8 @@ def test_cards_equal_their_sql_and_are_stored_by_week(spark, data, database, wor
     assert_same_rows(spark.read.parquet(workspace.table("cards")).select(*cards.columns), cards)
 
     empty_weeks = database.sql(f"""
-        SELECT model_name, league, date_trunc('week', kickoff_utc)::DATE AS week_start FROM forecasts
+        SELECT model_name, league, date_trunc('week', kickoff_utc)::DATE AS week_start
+        FROM forecasts
         EXCEPT SELECT model_name, league, week_start FROM ({market_sql.CARDS_WITHOUT_NOTES})""")
     reported = spark.read.parquet(workspace.report("weeks_without_cards"))
     assert_same_rows(reported, empty_weeks.to_arrow_table())

@@ -29,7 +29,8 @@ def test_csv_keeps_every_text_and_number(spark, workspace):
 
 
 def test_missing_markers_do_not_turn_numbers_into_text(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("match_id,shots,x.g,name,unused\n12.0,NA,1,None,\nm12,7,2.5,b,\n")
+    content = "match_id,shots,x.g,name,unused\n12.0,NA,1,None,\nm12,7,2.5,b,\n"
+    (tmp_path / "t.csv").write_text(content)
     table = csv_files.read_csv(spark, str(tmp_path / "t.csv"), {"match_id": "bigint"})
     assert [kind for _, kind in table.dtypes] == ["bigint", "bigint", "double", "string", "double"]
     assert table.collect() == [(12, None, 1.0, None, None), (None, 7, 2.5, "b", None)]
@@ -61,7 +62,9 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, workspace):
         parquet.rewrite_parquet(
             spark, workspace.features, lambda df: df.where("assert_true(id < 4) IS NULL")
         )
-    doubled = parquet.rewrite_parquet(spark, workspace.features, lambda df: df.selectExpr("2 * id id"))
+    doubled = parquet.rewrite_parquet(
+        spark, workspace.features, lambda df: df.selectExpr("2 * id AS id")
+    )
     assert column(doubled, "id", "id") == [0, 2, 4, 6, 8]
 
 

@@ -43,11 +43,14 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAMED)
-def test_shuffled_rows_and_a_crash_change_nothing(spark, data, database, tmp_path, monkeypatch, name):
+def test_shuffled_rows_and_a_crash_change_nothing(
+    spark, data, database, tmp_path, monkeypatch, name
+):
     for table in {STREAMED[name], "forecasts"}:
         rows, folder = pq.read_table(Path(data, f"{table}.parquet")), tmp_path / f"{table}.parquet"
         folder.mkdir()
-        for part, chosen in enumerate(np.array_split(np.random.default_rng(0).permutation(len(rows)), 2)):
+        shuffled = np.random.default_rng(0).permutation(len(rows))
+        for part, chosen in enumerate(np.array_split(shuffled, 2)):
             pq.write_table(rows.take(chosen), folder / f"{part}.parquet")
     query, write = getattr(monitors, name), BatchTable.write
 

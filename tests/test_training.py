@@ -81,7 +81,8 @@ def test_from_features_to_picks(spark, data, repaired, workspace):
     summary = document(workspace.report("picks_summary.json"))
     assert summary["model"]["calibration"] == {"enabled": True, "method": "isotonic", "cv": 10}
     assert np.sum(summary["picks"]["confusion"]) == summary["model"]["n_samples"] == len(found)
-    assert spark.read.parquet(workspace.report("reliability_curve")).toPandas().n.sum() == len(found)
+    curve = spark.read.parquet(workspace.report("reliability_curve")).toPandas()
+    assert curve.n.sum() == len(found)
 
 
 def test_upcoming_forecasts_follow_the_odds(spark, data, repaired):
@@ -100,7 +101,9 @@ def test_the_ensemble_is_tested_on_weeks_that_change_nothing(spark, data, worksp
 
     rows = filter_labeled(dated(inputs.feature_rows(spark, data)))
     later = f"kickoff_utc >= TIMESTAMP_NTZ '{inputs.TRAINING_END}'"
-    altered = derive(rows, label=f"IF({later}, 'D', label)", home_goals=f"IF({later}, 9, home_goals)")
+    altered = derive(
+        rows, label=f"IF({later}, 'D', label)", home_goals=f"IF({later}, 9, home_goals)"
+    )
     refitted = fit_ensemble(altered, inputs.VALIDATION_START, inputs.TRAINING_END)
     assert np.array_equal(refitted.boosted.trees.leaves, saved.boosted.trees.leaves)
     assert [m.a for m in refitted.maps] == pytest.approx([m.a for m in saved.maps])
