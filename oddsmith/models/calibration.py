@@ -18,6 +18,7 @@ from oddsmith.operators.forecasts import normalize
 from oddsmith.operators.frames import aggregate, derive, explode_rows, project, union_all
 from oddsmith.operators.metrics import evaluate
 from oddsmith.operators.ordering import running_max, window, with_row_ids
+from oddsmith.operators.skew import look_up
 from oddsmith.schema import CLASSES
 from oddsmith.session import concurrently
 
@@ -96,7 +97,7 @@ def _through_sigmoids(
         for index, label in enumerate(classes)
         for name in ("a", "b")
     }
-    joined = forecasts.join(aggregate(maps, [model], **parameters), model)
+    joined = look_up(forecasts, aggregate(maps, [model], **parameters), [model])
     mapped = [sigmoid(p, f"a_{i}", f"b_{i}") for i, p in enumerate(pr.probabilities(classes))]
     return derive(joined, **dict(zip(pr.proba_names(classes), mapped))).drop(*parameters)
 

@@ -4,7 +4,8 @@ from collections.abc import Callable, Sequence
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,7 +21,7 @@ from oddsmith.models.blocks import (
 )
 from oddsmith.operators.frames import aggregate, join_groups, local_table, union_all
 from oddsmith.schema import Layout, ddl
-from oddsmith.sources.scratch import checkpoint, materialize
+from oddsmith.sources.scratch import checkpoint
 
 # Fits one model for each selector and describes each as a row.
 Fit = Callable[[Rows, Sequence[Selector]], list[tuple]]
@@ -46,11 +47,17 @@ def fit_by_group(
     keys = {name: dict(df.dtypes)[name] for name in by}
     large = aggregate(rows, by, n_rows="count(*)").where(f"n_rows > {task_rows}")
 
-    fitted = [
-        local_table(spark, _fit_spread(rows, keys, wave, fit), {**keys, **layout})
-        for wave in batched(large.toLocalIterator(), LARGE_GROUPS_PER_WAVE)
-    ]
-    small = join_groups(rows, materialize(large), by, "left_anti") if fitted else rows
+    small, fitted = rows, []
+    for wave in batched(large.toLocalIterator(), LARGE_GROUPS_PER_WAVE):
+        numbered = [(*group[:-1], number) for number, group in enumerate(wave)]
+        numbers = F.broadcast(local_table(spark, numbered, {**keys, "group_no": "int"}))
+        members = join_groups(rows, numbers, by, "inner").drop(*by)
+        with Blocks(members, sum(group.n_rows for group in wave)) as blocks:
+            results = fit(blocks, [rows_in("group_no", [number]) for number in range(len(wave))])
+        described = [(*group[:-1], *result) for group, result in zip(wave, results)]
+        fitted.append(local_table(spark, described, {**keys, **layout}))
+        small = join_groups(small, numbers, by, "left_anti")
+
     schema = StructType.fromDDL(ddl({**keys, **layout}))
     arrow_schema = to_arrow_schema(schema)
 
@@ -60,12 +67,3 @@ def fit_by_group(
         return pa.Table.from_pylist([dict(zip(arrow_schema.names, values))], arrow_schema)
 
     return union_all([small.groupBy(*by).applyInArrow(fit_in_task, schema), *fitted])
-
-
-def _fit_spread(rows: DataFrame, keys: Layout, groups: Sequence[Row], fit: Fit) -> list[tuple]:
-    numbered = [(*group[:-1], number) for number, group in enumerate(groups)]
-    numbers = local_table(rows.sparkSession, numbered, {**keys, "group_no": "int"})
-    members = join_groups(rows, numbers, list(keys), "inner").drop(*keys)
-    with Blocks(members, sum(group.n_rows for group in groups)) as blocks:
-        results = fit(blocks, [rows_in("group_no", [number]) for number in range(len(groups))])
-    return [(*group[:-1], *result) for group, result in zip(groups, results)]

@@ -11,12 +11,13 @@ from oddsmith.functions.numeric import finite_or_null
 from oddsmith.functions.sql import double, literal, quoted, struct
 from oddsmith.operators.frames import aggregate, derive, explode_rows, melt, project
 from oddsmith.operators.ordering import order_statistics
-from oddsmith.schema import INVERSE_ODDS, KEY, LABEL, Layout
+from oddsmith.schema import INVERSE_ODDS, KEY, LABEL, SCORE_COLUMNS, Layout
 
 MAX_MISSING_TO_FILL = 0.95
 
-# The score decides the label, so it is never filled and never a feature.
-SCORE_COLUMNS = ("home_goals", "away_goals")
+_REBUILT_INVERSES = {
+    name: f"IF(nanvl({odds}, 0D) > 0, 1D / {odds}, NULL)" for odds, name in INVERSE_ODDS.items()
+}
 
 
 def null_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -165,25 +166,31 @@ class Repair:
     def learn(cls, features: DataFrame, max_missing: float = MAX_MISSING_TO_FILL) -> "Repair":
         """Profile a table. A measure is filled if less than ``max_missing`` of it is missing."""
         table = _with_numeric_odds(features)
-        inverses = [INVERSE_ODDS[odds] for odds in INVERSE_ODDS if odds in table.columns]
-        candidates = {f"_rebuilt_{name}": _rebuilt_inverse(name) for name in inverses}
+        inverses = {name: odds for odds, name in INVERSE_ODDS.items() if odds in table.columns}
+        candidates = {f"_rebuilt_{name}": _REBUILT_INVERSES[name] for name in inverses}
         n_rows, present = count_values(derive(table, **candidates))
-        if_rebuilt = {name: present.pop(f"_rebuilt_{name}") for name in inverses}
 
-        rebuilt = tuple(name for name in inverses if not present.get(name) and if_rebuilt[name])
-        present.update({name: if_rebuilt[name] for name in rebuilt})
-        table = derive(table, **{name: _rebuilt_inverse(name) for name in rebuilt})
+        rebuilt = []
+        for name, odds in inverses.items():
+            if_rebuilt = present.pop(f"_rebuilt_{name}")
+            if if_rebuilt and not present.get(name):
+                rebuilt.append(name)
+                present[name] = if_rebuilt
+            elif name in present and not present[odds]:
+                # An inverse goes with its odds, however many values it has.
+                present[name] = 0
+        table = derive(table, **{name: _REBUILT_INVERSES[name] for name in rebuilt})
 
         gappy = [name for name in measured_columns(table) if present[name] < n_rows]
         fillable = [name for name in gappy if (n_rows - present[name]) / n_rows < max_missing]
         medians = dict(exact_medians(table, fillable).collect()) if fillable else {}
         dropped = tuple(name for name, count in present.items() if n_rows and not count)
-        return cls(n_rows, rebuilt, dropped, medians)
+        return cls(n_rows, tuple(rebuilt), dropped, medians)
 
     def apply(self, features: DataFrame) -> DataFrame:
         """The repaired table, with every measure as a double."""
         table = _with_numeric_odds(features)
-        table = derive(table, **{name: _rebuilt_inverse(name) for name in self.rebuilt})
+        table = derive(table, **{name: _REBUILT_INVERSES[name] for name in self.rebuilt})
         table = fill_missing(table.drop(*self.dropped), self.medians)
         return coerce_numeric(table, measured_columns(table))
 
@@ -196,8 +203,3 @@ def repair_features(features: DataFrame, max_missing: float = MAX_MISSING_TO_FIL
 
 def _with_numeric_odds(features: DataFrame) -> DataFrame:
     return coerce_numeric(features, [odds for odds in INVERSE_ODDS if odds in features.columns])
-
-
-def _rebuilt_inverse(inverse: str) -> str:
-    odds = inverse.removesuffix("_inv")
-    return f"IF(nanvl({odds}, 0D) > 0, 1D / {odds}, NULL)"

@@ -8,12 +8,18 @@ from oddsmith.functions.sql import literal
 from oddsmith.functions.times import parse_time
 from oddsmith.jobs import features as jobs
 from oddsmith.operators import diagnostics, profiling, splits
-from oddsmith.operators.cleaning import SCORE_COLUMNS
 from oddsmith.operators.fixtures import dated
 from oddsmith.operators.frames import conform, project
 from oddsmith.operators.labels import filter_labeled
 from oddsmith.plans.inputs import TRAINING_END, feature_rows, with_csv_sources, with_feature_table
-from oddsmith.schema import FEATURE_TABLE, KEY, MEASURES, MODEL_FEATURES, REPAIRED_FEATURE_TABLE
+from oddsmith.schema import (
+    FEATURE_TABLE,
+    KEY,
+    MEASURES,
+    MODEL_FEATURES,
+    REPAIRED_FEATURE_TABLE,
+    SCORE_COLUMNS,
+)
 from oddsmith.sources.parquet import read_parquet, write_parquet
 from oddsmith.sources.scratch import checkpoint
 from oddsmith.sources.workspace import Workspace

@@ -16,13 +16,20 @@ from oddsmith.models.boosting import Boosting
 from oddsmith.models.ensemble import fit_ensemble
 from oddsmith.models.logistic import Logistic
 from oddsmith.models.store import load_model, save_model
-from oddsmith.operators.cleaning import SCORE_COLUMNS
 from oddsmith.operators.fixtures import dated
 from oddsmith.operators.frames import aggregate, conform, derive, local_table, project
 from oddsmith.operators.labels import filter_labeled
 from oddsmith.operators.metrics import evaluate
 from oddsmith.plans import inputs
-from oddsmith.schema import CLASSES, KEY, LABEL, MODEL_FEATURES, PRE_MATCH_MEASURES, measures_of
+from oddsmith.schema import (
+    CLASSES,
+    KEY,
+    LABEL,
+    MODEL_FEATURES,
+    PRE_MATCH_MEASURES,
+    SCORE_COLUMNS,
+    measures_of,
+)
 from oddsmith.settings import GateLimits
 from oddsmith.sources.catalog import read_table
 from oddsmith.sources.documents import write_document

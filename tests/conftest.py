@@ -22,7 +22,9 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs end before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         # A zone with daylight saving shows up any expression that depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Sydney",
     }

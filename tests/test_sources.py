@@ -30,7 +30,7 @@ def test_csv_keeps_every_text_and_number(spark, workspace):
 
 def test_missing_markers_do_not_turn_numbers_into_text(spark, tmp_path):
     content = "match_id,shots,x.g,name,unused\n12.0,NA,1,None,\nm12,7,2.5,b,\n"
-    (tmp_path / "t.csv").write_text(content)
+    (tmp_path / "t.csv").write_text(content, encoding="utf-8-sig", newline="\r\n")
     table = csv_files.read_csv(spark, str(tmp_path / "t.csv"), {"match_id": "bigint"})
     assert [kind for _, kind in table.dtypes] == ["bigint", "bigint", "double", "string", "double"]
     assert table.collect() == [(12, None, 1.0, None, None), (None, 7, 2.5, "b", None)]
