@@ -57,7 +57,11 @@ class Solution:
             return
         gradient = terms[1 : size + 1] + penalty * self.trial
         self.hessian = terms[size + 1 :].reshape(size, size) + np.diag(penalty)
-        step = -np.linalg.lstsq(self.hessian, gradient)[0]
+        if penalty.any():
+            step = -np.linalg.solve(self.hessian, gradient)
+        else:
+            # Without a penalty the Hessian may be singular; then take the shortest step.
+            step = -np.linalg.lstsq(self.hessian, gradient)[0]
         self.parameters, self.objective, self.trial = self.trial, objective, self.trial + step
         if np.abs(step).max(initial=0) < STEP_TOLERANCE:
             # So near the optimum the quadratic model is exact, and the last step needs no pass.

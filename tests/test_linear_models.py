@@ -94,6 +94,16 @@ def test_near_exact_leave_one_out_on_the_tables(spark, small_data):
         assert errors.min() < 2 / len(rows)
 
 
+def test_one_step_stays_within_the_tighter_tolerance_of_a_larger_table(spark, data, database):
+    rows, features = brute_force.examples_of(database.sql(REPAIR_FEATURES).df())
+    found = fitting.leave_one_out_logistic(spark, data).toPandas().set_index("match_id")
+    for i, match_id in rows.match_id.drop_duplicates(keep=False).sample(10, random_state=0).items():
+        others = rows.drop(i)
+        model = brute_force.Logistic(others[features].to_numpy(), others.match_outcome)
+        target = model.probabilities(rows.loc[[i], features].to_numpy())
+        assert np.allclose(found.loc[[match_id], proba_names()], target, 0, 2 / len(rows))
+
+
 def test_calibrated_leave_out_needs_an_example_for_each_fold(spark):
     _, examples = toy_examples(spark, 30)
     with pytest.raises(TrainingError):

@@ -118,6 +118,8 @@ def test_the_weekly_run_publishes_audited_cards(spark, data, workspace):
 
     report = document(workspace.report(f"weekly_run/{inputs.AS_OF.date()}.json"))
     assert report["cards"] == {"found": len(cards), "released": cards.released.sum()}
+    assert report["recalibration"]["better"] and report["closing_line"]["positions"] > 0
+    assert "temperature_celsius" in report["drift"]["features"]
     audit = AuditLog(spark, workspace.audit).read().toPandas()
     assert set(audit.run_id) == {report["run_id"]}
     logged = audit.what.value_counts()
