@@ -54,26 +54,18 @@ def salted_join(
     The rows of a hot key are salted by the partition that they come from, which also divides exact
     copies, and their partners on the other side are repeated for every salt.
     """
-    salts, partitions = [], shuffle_partitions(left.sparkSession)
-
-    def salt(name: str, hot: Collection[int], divided: DataFrame, repeated: DataFrame) -> tuple:
-        salts.append(name)
-        n_salts = f"IF({one_of(_hash_of(keys), hot)}, {partitions}, 1)"
-        return (
-            derive(divided, **{name: f"spark_partition_id() % {n_salts}"}),
-            repeated.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {name}"),
-        )
-
+    on = list(keys)
     if hot_left:
-        left, right = salt("_left_salt", hot_left, left, right)
-    if not hot_right:
-        return left.join(right, [*keys, *salts], how).drop(*salts)
-
-    right, left = salt("_right_salt", hot_right, derive(right, _partner="true"), left)
-    joined = left.join(right, [*keys, *salts], how)
-    # A key that is hot on the right has partners, so a repeated row that met none is not a result.
-    is_result = f"_partner OR NOT {one_of(_hash_of(keys), hot_right)}"
-    return joined.where(is_result).drop(*salts, "_partner")
+        left, right = _salt(left, right, keys, hot_left, "_left_salt")
+        on.append("_left_salt")
+    if hot_right:
+        right, left = _salt(derive(right, _partner="true"), left, keys, hot_right, "_right_salt")
+        on.append("_right_salt")
+    joined = left.join(right, on, how)
+    if hot_right:
+        # A key that is hot on the right has partners, so a repeated row that met none is no result.
+        joined = joined.where(f"_partner OR NOT {one_of(_hash_of(keys), hot_right)}")
+    return joined.drop("_left_salt", "_right_salt", "_partner")
 
 
 def look_up(
@@ -84,5 +76,15 @@ def look_up(
     return salted_join(facts, table, keys, how, hot)
 
 
+def _salt(
+    divided: DataFrame, repeated: DataFrame, keys: Sequence[str], hot: Collection[int], name: str
+) -> tuple[DataFrame, DataFrame]:
+    n_salts = f"IF({one_of(_hash_of(keys), hot)}, {shuffle_partitions(divided.sparkSession)}, 1)"
+    return (
+        derive(divided, **{name: f"spark_partition_id() % {n_salts}"}),
+        repeated.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {name}"),
+    )
+
+
 def _hash_of(keys: Sequence[str]) -> str:
     return f"xxhash64({listed(keys)})"

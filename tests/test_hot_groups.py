@@ -62,7 +62,7 @@ def test_a_hot_group_is_spread_evenly(spark):
 def test_salting_hot_keys_of_any_source_changes_no_row(spark, monkeypatch, match_null_keys):
     def source(name: str, keys: list):
         rows = [(key, number % 50) for number, key in enumerate(keys)]
-        return local_table(spark, rows, {"match_id": "bigint", name: "int"})
+        return local_table(spark, rows, {"match_id": "bigint", name: "int"}).repartition(3)
 
     sources = {
         "fixtures": source("a", [1] * 90 + [None] * 60 + [4] * 30 + list(range(10))),
