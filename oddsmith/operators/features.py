@@ -1,7 +1,7 @@
 """Joining the match sources into one wide feature table."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,7 @@ from oddsmith.functions.numeric import is_finite
 from oddsmith.functions.sql import quoted, total
 from oddsmith.operators.cleaning import coerce_key, null_missing
 from oddsmith.operators.frames import aggregate, derive, project, union_all
-from oddsmith.operators.skew import hot_keys, salted_join
+from oddsmith.operators.skew import left_join_all
 from oddsmith.schema import INVERSE_ODDS, KEY, measures_of
 
 log = logging.getLogger(__name__)
@@ -25,47 +25,35 @@ def build_features(
     """Left-join every other source to ``base``, null the missing markers and add inverse odds.
 
     Repeated keys multiply rows. A null key keeps its base row and matches nothing, unless
-    ``match_null_keys`` is set. A source without the key is skipped, and a column that both sides of
-    a join have gets the suffixes ``_x`` and ``_y``. All joins share the key, so unless a hot key
-    has to be salted, each source is shuffled at most once.
+    ``match_null_keys`` is set. A source without the key is skipped, and a column that two sources
+    have gets the suffix ``_x`` in the earlier and ``_y`` in the later.
     """
     if base not in sources or key not in sources[base].columns:
         raise MissingInputError(f"source {base} is absent, empty or lacks {key}")
     tables = []
     for name in dict.fromkeys([base, *sources]):
-        if key in sources[name].columns:
-            tables.append(coerce_key(sources[name], key))
-        else:
+        if key not in sources[name].columns:
             log.warning("source %s lacks %s and is skipped", name, key)
+            continue
+        table = coerce_key(sources[name], key)
+        taken = {column for earlier in tables for column in earlier.columns} - {key}
+        if clashes := taken.intersection(table.columns):
+            tables = [_suffixed(earlier, clashes, "_x") for earlier in tables]
+            table = _suffixed(table, clashes, "_y")
+        tables.append(table)
 
     if match_null_keys:
         stand_ins = {"_keyless": f"{quoted(key)} IS NULL", key: f"coalesce({quoted(key)}, 0)"}
-        joined = _join_all([derive(table, **stand_ins) for table in tables], [key, "_keyless"])
+        tables = [derive(table, **stand_ins) for table in tables]
+        joined = left_join_all(tables[0], tables[1:], [key, "_keyless"])
         joined = derive(joined, **{key: f"IF(_keyless, NULL, {quoted(key)})"}).drop("_keyless")
     else:
-        joined = _join_all(tables, [key])
+        joined = left_join_all(tables[0], tables[1:], [key])
     return inverse_odds(null_missing(joined))
 
 
-def _join_all(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    joined, sides = tables[0], [side.where(f"{quoted(keys[0])} IS NOT NULL") for side in tables[1:]]
-    hot, *hot_in_sides = hot_keys([joined, *sides], keys)
-    for side, hot_in_side in zip(sides, hot_in_sides):
-        joined = salted_join(*_without_clashes(joined, side, keys), keys, "left", hot, hot_in_side)
-        hot |= hot_in_side
-    return joined
-
-
-def _without_clashes(
-    left: DataFrame, right: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    clashes = (set(left.columns) & set(right.columns)) - set(keys)
-    if not clashes:
-        return left, right
-    return (
-        left.withColumnsRenamed({name: f"{name}_x" for name in clashes}),
-        right.withColumnsRenamed({name: f"{name}_y" for name in clashes}),
-    )
+def _suffixed(df: DataFrame, columns: Collection[str], suffix: str) -> DataFrame:
+    return df.withColumnsRenamed({name: name + suffix for name in columns})
 
 
 def inverse_odds(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from oddsmith.functions.sql import listed, one_of
+from oddsmith.functions.sql import all_of, listed, one_of, quoted
 from oddsmith.operators.frames import aggregate, derive, project, union_all
 from oddsmith.session import estimated_bytes, is_broadcast, shuffle_partitions
 from oddsmith.settings import SEED
@@ -56,10 +56,12 @@ def salted_join(
     """
     on = list(keys)
     if hot_left:
-        left, right = _salt(left, right, keys, hot_left, "_left_salt")
+        left = _divide(left, keys, hot_left, "_left_salt")
+        right = _repeat(right, keys, hot_left, "_left_salt")
         on.append("_left_salt")
     if hot_right:
-        right, left = _salt(derive(right, _partner="true"), left, keys, hot_right, "_right_salt")
+        left = _repeat(left, keys, hot_right, "_right_salt")
+        right = _divide(derive(right, _partner="true"), keys, hot_right, "_right_salt")
         on.append("_right_salt")
     joined = left.join(right, on, how)
     if hot_right:
@@ -76,14 +78,36 @@ def look_up(
     return salted_join(facts, table, keys, how, hot)
 
 
-def _salt(
-    divided: DataFrame, repeated: DataFrame, keys: Sequence[str], hot: Collection[int], name: str
-) -> tuple[DataFrame, DataFrame]:
-    n_salts = f"IF({one_of(_hash_of(keys), hot)}, {shuffle_partitions(divided.sparkSession)}, 1)"
-    return (
-        derive(divided, **{name: f"spark_partition_id() % {n_salts}"}),
-        repeated.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {name}"),
-    )
+def left_join_all(base: DataFrame, sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Left-join several tables on the same keys; any of them may have hot keys.
+
+    Unless a side has one, every table is shuffled at most once: all joins share the base's salt.
+    """
+    sides = [side.where(all_of(f"{quoted(key)} IS NOT NULL" for key in keys)) for side in sides]
+    hot, *hot_in_sides = hot_keys([base, *sides], keys)
+    if hot and not any(hot_in_sides):
+        joined = _divide(base, keys, hot, "_salt")
+        for side in sides:
+            joined = joined.join(_repeat(side, keys, hot, "_salt"), [*keys, "_salt"], "left")
+        return joined.drop("_salt")
+
+    joined = base
+    for side, hot_in_side in zip(sides, hot_in_sides):
+        joined = salted_join(joined, side, keys, "left", hot, hot_in_side)
+        hot |= hot_in_side
+    return joined
+
+
+def _divide(df: DataFrame, keys: Sequence[str], hot: Collection[int], salt: str) -> DataFrame:
+    return derive(df, **{salt: f"spark_partition_id() % {_n_salts(df, keys, hot)}"})
+
+
+def _repeat(df: DataFrame, keys: Sequence[str], hot: Collection[int], salt: str) -> DataFrame:
+    return df.selectExpr("*", f"explode(sequence(0, {_n_salts(df, keys, hot)} - 1)) AS {salt}")
+
+
+def _n_salts(df: DataFrame, keys: Sequence[str], hot: Collection[int]) -> str:
+    return f"IF({one_of(_hash_of(keys), hot)}, {shuffle_partitions(df.sparkSession)}, 1)"
 
 
 def _hash_of(keys: Sequence[str]) -> str:

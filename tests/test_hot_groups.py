@@ -76,6 +76,18 @@ def test_salting_hot_keys_of_any_source_changes_no_row(spark, monkeypatch, match
     assert_same_rows(build_features(sources, match_null_keys=match_null_keys), plain)
 
 
+def test_joins_on_a_hot_base_share_one_salt_and_one_shuffle(spark, no_broadcasts, capsys):
+    hot = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE id END AS key"
+    base = spark.range(2_000_000, numPartitions=8).selectExpr(hot)
+    sides = [spark.range(4).selectExpr("id AS key", f"id + {n} AS side_{n}") for n in range(3)]
+    joined = skew.left_join_all(base, sides, ["key"])
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "_salt" in plan and plan.count("Exchange") == 4
+    totals = joined.selectExpr("count(*)", "count(side_0)", "sum(side_2)").first()
+    assert totals == (2_000_000, 500_002, 1_500_009)
+
+
 def test_a_hot_key_of_exact_copies_is_joined_by_many_tasks(spark, no_broadcasts):
     facts = spark.range(2_000_000, numPartitions=8).selectExpr("IF(id % 2 = 0, id, -1) AS key")
     joined = skew.look_up(facts, spark.range(-1, 5).toDF("key"), ["key"])
