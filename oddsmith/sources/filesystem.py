@@ -1,7 +1,7 @@
 """Path operations on the cluster's file system, and replacing a path without losing it.
 
-Nothing here deletes anything. A replaced table moves to ``_versions`` beside it, which Spark's
-readers ignore and a retention rule may clear.
+A replaced table is never deleted. It moves to ``_versions`` beside it, which Spark's readers ignore
+and a retention rule may clear.
 """
 
 import posixpath
@@ -41,6 +41,10 @@ class FileSystem:
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        """Delete a folder and all in it. Only for a folder that the caller has made itself."""
+        self._fs.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))

@@ -3,9 +3,12 @@
 import re
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmith.sources.filesystem import FileSystem
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -37,6 +40,30 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, whose true size guides later joins."""
-    path = fresh_folder(df.sparkSession, "table")
+    return _stored(df, fresh_folder(df.sparkSession, "table"))
+
+
+class Scratch:
+    """The intermediate tables of one job, in a new folder that goes when the ``with`` block ends.
+
+    What must outlive the block is stored with :func:`materialize` instead.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = fresh_folder(spark, "scratch")
+        self._files = FileSystem(spark, self._folder)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._files.remove(self._folder)
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once, as :func:`materialize` does."""
+        return _stored(df, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
