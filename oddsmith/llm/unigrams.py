@@ -1,0 +1,120 @@
+"""An exact add-one unigram model, the baseline that an n-gram model has to beat.
+
+A vocabulary grows with its corpus, so it is not sent to the tasks whole. Only the most frequent
+words are. The others are joined, and since they are all rare, that join has no crowded key.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from oddsmith.functions.sql import double
+from oddsmith.llm.ragged import CHUNK_BYTES, as_lists, list_sums, offsets_of, text_chunks
+from oddsmith.llm.tables import identified_texts
+from oddsmith.llm.words import Words
+from oddsmith.operators.frames import aggregate, project
+from oddsmith.sources.scratch import Scratch, materialize
+
+# So many words of at most so many bytes, with their counts, stay under 40 MB.
+SHARED_WORDS = 500_000
+_SHARED_WORD_BYTES = 64
+
+_CHUNK_BYTES = 8 * CHUNK_BYTES
+
+
+@dataclass(frozen=True)
+class UnigramModel:
+    """A stored table of each ``word`` with its count ``n``, and the totals of the corpus.
+
+    The end mark of a text counts as a token and as a type. ``spectrum`` has a row for each count
+    that occurs, from the highest down, with the number of words that have it. There are at most
+    ``sqrt(2 * n_tokens)`` such counts.
+    """
+
+    counts: DataFrame
+    n_texts: int
+    spectrum: np.ndarray
+
+    @property
+    def n_tokens(self) -> int:
+        """How many tokens the corpus has."""
+        return int(self.spectrum.prod(axis=1).sum()) + self.n_texts
+
+    @property
+    def n_types(self) -> int:
+        """How many distinct tokens the corpus has."""
+        return int(self.spectrum[:, 1].sum()) + (self.n_texts > 0)
+
+    def count_beyond(self, n_words: int) -> int:
+        """The lowest count that at most ``n_words`` words exceed."""
+        counts, words = self.spectrum.T
+        return int(counts[words.cumsum() > n_words].max(initial=0))
+
+
+def fit_unigrams(docs: DataFrame) -> UnigramModel:
+    """Count the words, with A to Z in lower case, of every row's whole ``text``; null is empty."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            words = Words.lower_cased(chunk["text"])
+            vocabulary = words.vocabulary.cast(pa.binary())
+            yield pa.record_batch({"word": vocabulary, "n": np.bincount(words.codes)})
+
+    tallies = docs.select("text").mapInArrow(count, "word binary, n bigint")
+    counts = materialize(aggregate(tallies, ["word"], n="sum(n)"))
+    spectrum = aggregate(counts, ["n"], words="count(*)").toArrow().sort_by([("n", "descending")])
+    return UnigramModel(counts, docs.count(), np.column_stack(spectrum.columns))
+
+
+def score_unigrams(
+    docs: DataFrame, model: UnigramModel, shared_words: int = SHARED_WORDS
+) -> DataFrame:
+    """For each document: ``doc_id``, ``n_tokens``, ``n_known`` and ``base_score``.
+
+    The score is the sum of ``log10((c + 1) / (N + V + 1))`` over the tokens, where the corpus has
+    the token c times among N tokens of V types. Texts of any length count whole, and a null or
+    empty one is a single end mark. Rows without an id are left out, and a repeated id counts once,
+    with its greatest text.
+    """
+    is_shared = f"n > {model.count_beyond(shared_words)} AND length(word) <= {_SHARED_WORD_BYTES}"
+    shared = docs.sparkSession.sparkContext.broadcast(model.counts.where(is_shared).toArrow())
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, known_counts = (column.combine_chunks() for column in shared.value.columns)
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            words = Words.lower_cased(chunk["text"])
+            vocabulary = words.vocabulary.cast(pa.binary())
+            counts = known_counts.take(pc.index_in(vocabulary, known)).fill_null(0).to_numpy()
+            is_rare = (counts == 0)[words.codes]
+            rare_offsets = offsets_of(list_sums(is_rare, words.offsets))
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"],
+                    "n_words": words.lengths,
+                    "logs": list_sums(np.log10(counts + 1)[words.codes], words.offsets),
+                    "n_rare": np.diff(rare_offsets),
+                    "rare": as_lists(vocabulary.take(words.codes[is_rare]), rare_offsets),
+                }
+            )
+
+    schema = "doc_id bigint, n_words bigint, logs double, n_rare bigint, rare array<binary>"
+    with Scratch(docs.sparkSession) as scratch:
+        partly = scratch.table(identified_texts(docs).mapInArrow(look_up, schema))
+        rare = project(partly, "doc_id", word="explode(rare)")
+        found = rare.join(model.counts.where(f"NOT ({is_shared})"), "word")
+        rest = aggregate(found, ["doc_id"], n_found="count(*)", rare_logs="sum(log10(n + 1))")
+        end_log = double(math.log10(model.n_texts + 1))
+        total_log = double(math.log10(model.n_tokens + model.n_types + 1))
+        scores = project(
+            partly.join(rest, "doc_id", "left"),
+            "doc_id",
+            n_tokens="n_words + 1",
+            n_known=f"n_words - n_rare + coalesce(n_found, 0) + {int(model.n_texts > 0)}",
+            base_score=f"logs + coalesce(rare_logs, 0) + {end_log} - (n_words + 1) * {total_log}",
+        )
+        return materialize(scores)
