@@ -25,7 +25,6 @@ from oddsmith.llm.ragged import (
     list_sums,
     offsets_of,
     owners,
-    portions,
     text_chunks,
     text_sizes,
 )
