@@ -4,7 +4,6 @@ import math
 import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched
 from typing import Any, Protocol
 
 import numpy as np
@@ -12,6 +11,8 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from oddsmith.sources.scratch import enable_checkpoints
+
 # Some rows, column by column. An array column is a matrix, and null is NaN.
 Block = dict[str, np.ndarray]
 # Marks the rows of a block that belong to one fit.
@@ -20,6 +21,7 @@ Selector = Callable[[Block], np.ndarray | slice]
 MIN_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 500_000
 _MERGE_FAN_IN = 32
+_UPDATES_PER_CHECKPOINT = 20
 
 
 class Rows(Protocol):
@@ -28,6 +30,9 @@ class Rows(Protocol):
     def reduce(self, measure: Callable[[Block], Sequence], merge: Callable = np.add) -> list:
         """Measure every block and merge the resulting lists position by position."""
 
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace every block by a changed one."""
+
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column as a vector, or as a matrix if it holds arrays of one length."""
@@ -73,6 +78,10 @@ class OneBlock:
         """Measure the block; there is nothing to merge."""
         return list(measure(self.block))
 
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace the block by a changed one."""
+        self.block = change(self.block)
+
 
 def partitions_for(df: DataFrame, n_rows: int) -> int:
     """How many tasks should share numerical work on ``n_rows`` rows.
@@ -84,24 +93,24 @@ def partitions_for(df: DataFrame, n_rows: int) -> int:
     return max(2, worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
-def _pack(per_block: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in batched(batches, per_block):
-        yield pa.record_batch({"block": [pickle.dumps(to_block(pa.Table.from_batches(group)))]})
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"block": [pickle.dumps(to_block(batch))]})
 
 
 class Blocks:
     """The rows of a non-empty table, held evenly by the executors until ``with`` ends.
 
     This is an RDD because a pass needs nothing from the planner and runs dozens of times. Blocks
-    spill to disk, and those of a lost executor are rebuilt from the table.
+    spill to disk, and those of a lost executor are rebuilt from the table or the last checkpoint.
     """
 
-    def __init__(self, df: DataFrame, n_rows: int, batches_per_block: int = 1) -> None:
+    def __init__(self, df: DataFrame, n_rows: int) -> None:
+        enable_checkpoints(df.sparkSession)
         partitions = partitions_for(df, n_rows)
-        pack = partial(_pack, batches_per_block)
-        packed = df.repartition(partitions).mapInArrow(pack, "block binary")
+        packed = df.repartition(partitions).mapInArrow(_pack, "block binary")
         self._depth = math.ceil(math.log(partitions, _MERGE_FAN_IN))
-        self._superseded = []
+        self._superseded, self._n_updates = [], 0
         self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -124,6 +133,22 @@ class Blocks:
         """Replace every block by a changed one, which the next pass computes and caches."""
         self._superseded.append(self._blocks)
         self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._n_updates += 1
+        if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
+
+    def fit_apart(
+        self, fit: Callable[[Rows, Sequence[Selector]], list], selectors: Sequence[Selector]
+    ) -> list:
+        """Fit each selection in a task of its own. The caller checks that all rows fit in one."""
+
+        def fit_one(numbered: tuple[int, Iterable[Block]]) -> list:
+            number, blocks = numbered[0], list(numbered[1])
+            whole = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
+            return fit(OneBlock(whole), [selectors[number]])
+
+        copies = self._blocks.flatMap(lambda block: enumerate([block] * len(selectors)))
+        return copies.groupByKey(len(selectors), int).flatMap(fit_one).collect()
 
     def _release(self) -> None:
         while self._superseded:

@@ -1,4 +1,4 @@
-"""The boosted model: exact on a stump, accurate on held-out rows, and the same on any cluster."""
+"""The boosted model: equal to a plain booster, accurate, and the same on any cluster."""
 
 from dataclasses import replace
 
@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 
 from oddsmith.errors import TrainingError
-from oddsmith.models import blocks
+from oddsmith.models import blocks, boosting
 from oddsmith.models.base import Examples
-from oddsmith.models.boosting import Boosting
+from oddsmith.models.boosting import Boosting, rows_of_round
 from oddsmith.models.store import load_model, save_model
+from tests.brute_force import softmax
 
 FEATURES = ["a", "b", "noise"]
 
@@ -32,7 +33,7 @@ def examples_of(spark, rows: pd.DataFrame, features=FEATURES) -> Examples:
 def test_one_stump_takes_the_best_split_and_a_newton_step(spark):
     rows = pd.DataFrame({"a": [1.0, 2, 3, 4] * 25, "b": np.arange(100.0) // 4, "fold": 0})
     rows["label"] = np.where(rows.a > 1, "H", "A")
-    settings = Boosting(rounds=1, rate=0.1, depth=1, subsample=1.0, feature_share=1.0)
+    settings = Boosting(rounds=1, rate=0.1, depth=1, subsample=1.0)
     model = settings.fit(examples_of(spark, rows, ["a", "b"]))
 
     away_steps = np.array([25 * 0.75, 75 * -0.25]) / (np.array([25, 75]) * 0.25 * 0.75 + 1) / 2
@@ -40,6 +41,43 @@ def test_one_stump_takes_the_best_split_and_a_newton_step(spark):
     assert np.allclose(model.scores(np.array([[1.0, 0], [2.0, 0]])), expected, 0, 1e-5)
 
 
+def plain_tree(splits: list, rows: np.ndarray, sampled: np.ndarray, gradients, depth: int):
+    """Each row's step from a tree that tries every split on the rows themselves."""
+    weight, residuals, curvatures = gradients
+    own = rows & sampled
+    if depth == 0:
+        step = 2 / 3 * residuals[own].sum(axis=0) / (curvatures[own].sum(axis=0) + 1)
+        return np.outer(rows, step)
+
+    def gain(right: np.ndarray) -> float:
+        sides = [own & right, own & ~right]
+        if not all(side.any() for side in sides):
+            return -2 if right.any() else -1
+        return round(sum((residuals[s].sum(axis=0) ** 2).sum() / weight[s].sum() for s in sides), 9)
+
+    best = max(splits, key=gain)
+    return sum(plain_tree(splits, rows & s, sampled, gradients, depth - 1) for s in (best, ~best))
+
+
+def test_every_round_equals_that_of_a_plain_sequential_booster(spark):
+    settings, rows = Boosting(rounds=12, bins=8), interacting(900, 0)
+    rows.loc[::3, "label"] = np.random.default_rng(1).choice(["A", "D", "H"], 300)
+    examples = examples_of(spark, rows).balanced()
+    model = settings.fit(examples)
+
+    rows = examples.rows.selectExpr("*", f"{settings.draw(FEATURES)} AS draw").toPandas()
+    x, weight = rows[FEATURES].to_numpy(), rows[["class_weight"]].to_numpy()
+    truth = rows[["label"]].to_numpy() == np.array(model.classes)
+    splits = [v > edge for v, edges in zip(x.T, model.edges) for edge in (-np.inf, *edges, np.inf)]
+    scores = np.log(np.full(truth.shape, 1 / 3))
+    for round_no in range(settings.rounds):
+        p, sampled = softmax(scores), rows_of_round(round_no, 0.9, rows.draw.to_numpy())
+        gradients = weight, (truth - p) * weight, p * (1 - p) * weight
+        scores += settings.rate * plain_tree(splits, np.ones(900, bool), sampled, gradients, 3)
+        assert sampled.mean() == pytest.approx(0.9, abs=0.04)
+    assert np.allclose(model.scores(x), scores, 0, 1e-4)
+
+
 def test_it_learns_interactions_and_survives_storage(spark, workspace):
     model, test = Boosting().fit(examples_of(spark, interacting(3000, 0))), interacting(1000, 1)
     p = model.probabilities(test[FEATURES].to_numpy())
@@ -53,8 +91,8 @@ def test_it_learns_interactions_and_survives_storage(spark, workspace):
 
 
 def test_partitioning_and_lost_caches_do_not_change_the_model(spark, monkeypatch):
-    settings, rows = Boosting(rounds=12, rounds_per_pass=2), interacting(400, 0)
-    first = settings.fit(examples_of(spark, rows))
+    settings, rows = Boosting(rounds=8), interacting(400, 0)
+    first = settings.fit_folds(examples_of(spark, rows), [None, [0]])
 
     reduce = blocks.Blocks.reduce
 
@@ -64,9 +102,11 @@ def test_partitioning_and_lost_caches_do_not_change_the_model(spark, monkeypatch
         return reduce(self, *arguments)
 
     monkeypatch.setattr(blocks.Blocks, "reduce", reduce_after_losing_every_cache)
+    monkeypatch.setattr(boosting, "ONE_TASK_ROWS", 0)
+    monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 3)
     monkeypatch.setattr(blocks, "MAX_PARTITION_ROWS", 80)
-    second = settings.fit(examples_of(spark, rows[::-1]))
-    assert np.array_equal(first.trees.leaves, second.trees.leaves)
+    second = settings.fit_folds(examples_of(spark, rows[::-1]), [None, [0]])
+    assert np.array_equal([m.trees.leaves for m in first], [m.trees.leaves for m in second])
 
 
 def test_a_fold_learns_nothing_from_the_labels_of_another(spark):
