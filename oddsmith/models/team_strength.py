@@ -1,28 +1,30 @@
 """A Poisson score model with an attack and a defence strength for every team (Maher, 1982).
 
 A side's goal rate is ``exp(base + attack - defence)``, with one base for home sides and one for
-away sides. The fit minimises the Poisson loss plus half the squared strengths. The number of
-parameters grows with the teams, so there are two ways to the same optimum: while the strengths are
-few enough to send to every task, L-BFGS on gradients summed in passes; beyond that, sweeps of
-joins.
+away sides. The fit minimises the Poisson loss plus half the squared strengths. The parameters grow
+with the teams, so they stay in a table. Given the defences the attacks do not affect each other,
+and the other way round, so the fit alternates over-relaxed Newton steps on all of one kind.
 """
 
 import math
-from collections import deque
-from collections.abc import Callable
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from oddsmith.errors import TrainingError
-from oddsmith.functions.sql import double, struct
-from oddsmith.models.blocks import Block, Blocks
-from oddsmith.operators.frames import aggregate, derive, explode_rows, local_table, project
+from oddsmith.functions.sql import double, struct, total
+from oddsmith.models.blocks import partitions_for
+from oddsmith.operators.frames import (
+    aggregate,
+    derive,
+    explode_rows,
+    local_table,
+    observe,
+    project,
+    union_all,
+)
 from oddsmith.schema import KEY
-from oddsmith.session import concurrently
-from oddsmith.sources.scratch import checkpoint
+from oddsmith.sources.scratch import Scratch, materialize
 
 STRENGTH_LAYOUT = {
     "team_id": "bigint",
@@ -30,10 +32,9 @@ STRENGTH_LAYOUT = {
     "attack": "double",
     "defence": "double",
 }
-MAX_TEAMS_TO_SHIP = 200_000
 
-_MAX_PASSES = 2000
-_MEMORY = 30
+_MAX_SWEEPS = 2000
+_VENUES = ("at_home", "away")
 
 
 def scored_matches(fixtures: DataFrame) -> DataFrame:
@@ -43,146 +44,102 @@ def scored_matches(fixtures: DataFrame) -> DataFrame:
     return fixtures.where(f"{KEY} IS NOT NULL AND {valid}").select(*columns).distinct()
 
 
-def fit_team_strengths(
-    matches: DataFrame, tolerance: float = 1e-7, max_teams_to_ship: int = MAX_TEAMS_TO_SHIP
-) -> DataFrame:
-    """Each team's matches, ``attack`` and ``defence``; none if home or away sides never score."""
-    spark = matches.sparkSession
-    sides = [
-        struct(venue="0", scorer="home_team_id", conceder="away_team_id", goals="home_goals"),
-        struct(venue="1", scorer="away_team_id", conceder="home_team_id", goals="away_goals"),
-    ]
-    meetings = checkpoint(
-        aggregate(
-            explode_rows(matches, [], sides),
-            ["venue", "scorer", "conceder"],
-            n="count(*)",
-            goals="sum(double(goals))",
-        )
-    )
-    teams = aggregate(project(meetings, "n", team_id="scorer"), ["team_id"], n_matches="sum(n)")
-    venues = aggregate(meetings, ["venue"], n_rows="count(*)", mean="sum(goals) / sum(n)")
-    venues, few_teams = concurrently(
-        spark, venues.collect, teams.limit(max_teams_to_ship + 1).toArrow
-    )
-    if not venues or not all(venue.mean for venue in venues):
-        return local_table(spark, [], STRENGTH_LAYOUT)
-
-    bases = np.log([venue.mean for venue in sorted(venues)])
-    if len(few_teams) > max_teams_to_ship:
-        return _fit_by_joins(meetings, teams, bases, tolerance)
-    few_teams = few_teams.sort_by("team_id")
-    # A block's sums are as long as the list of teams, so blocks should be long too.
-    with Blocks(meetings, sum(venue.n_rows for venue in venues), batches_per_block=50) as blocks:
-        blocks.update(partial(_indexed, few_teams["team_id"].to_numpy()))
-        start = np.concatenate([bases, np.zeros(2 * len(few_teams))])
-        attack, defence = np.split(_lbfgs(partial(_evaluate, blocks), start, tolerance)[2:], 2)
-    strengths = pa.table([*few_teams.columns, attack, defence], list(STRENGTH_LAYOUT))
-    return spark.createDataFrame(strengths)
-
-
-def _indexed(team_ids: np.ndarray, block: Block) -> Block:
-    """Where each meeting's base, attack and defence stand in the vector of parameters."""
-    attack = 2 + np.searchsorted(team_ids, block["scorer"])
-    defence = 2 + len(team_ids) + np.searchsorted(team_ids, block["conceder"])
-    at = np.array([block["venue"], attack, defence])
-    return {"at": at, "n": block["n"], "goals": block["goals"]}
-
-
-def _terms(parameters: np.ndarray, block: Block) -> list[np.ndarray]:
-    at, signs = block["at"], np.array([1.0, 1.0, -1.0])
-    log_rate = signs @ parameters[at]
-    expected = block["n"] * np.exp(np.minimum(log_rate, 300))
-    slopes = np.outer(signs, expected - block["goals"])
-    return [
-        expected.sum() - block["goals"] @ log_rate,
-        np.bincount(at.ravel(), slopes.ravel(), len(parameters)),
-        np.bincount(at.ravel(), np.tile(expected, 3), len(parameters)),
-    ]
-
-
-def _evaluate(blocks: Blocks, parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The objective, its gradient and the diagonal of its Hessian."""
-    penalized = np.arange(len(parameters)) >= 2
-    strengths = parameters * penalized
-    loss, gradient, curvature = blocks.reduce(partial(_terms, parameters))
-    return loss + strengths @ strengths / 2, gradient + strengths, curvature + penalized
-
-
-def _lbfgs(evaluate: Callable, point: np.ndarray, tolerance: float) -> np.ndarray:
-    """L-BFGS with backtracking, preconditioned by the Hessian's diagonal (Nocedal, 1980)."""
-    objective, gradient, curvature = evaluate(point)
-    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_MEMORY)
-    for _ in range(_MAX_PASSES):
-        step, shares = -gradient, []
-        for moved, turned, along in reversed(history):
-            shares.append(np.einsum("i,i", moved, step) / along)
-            step -= shares[-1] * turned
-        step /= curvature
-        for (moved, turned, along), share in zip(history, reversed(shares)):
-            step += (share - np.einsum("i,i", turned, step) / along) * moved
-        if np.abs(step).max() < tolerance / 10:
-            return point + step
-
-        while (trial := evaluate(point + step))[0] > objective + 1e-12 * abs(objective):
-            step = step / 2
-        turned = trial[1] - gradient
-        if (along := step @ turned) > 0:
-            history.append((step, turned, along))
-        point, (objective, gradient, curvature) = point + step, trial
-    raise TrainingError("the team strengths did not converge")
-
-
-def _fit_by_joins(
-    meetings: DataFrame, teams: DataFrame, bases: np.ndarray, tolerance: float
-) -> DataFrame:
-    """Alternate over-relaxed Newton steps on all attacks and on all defences.
+def fit_team_strengths(matches: DataFrame, tolerance: float = 5e-7) -> DataFrame:
+    """Each team's matches, ``attack`` and ``defence``; none if home or away sides never score.
 
-    Given the defences the attacks do not affect each other, and the other way round. The relaxation
-    is Young's optimum for a team with the mean number of goals.
+    The fit ends when no strength has a slope above the ``tolerance``. The pairs of teams are
+    partitioned once, and a step shuffles only strengths and sums by team.
     """
-    mean_goals = meetings.agg({"goals": "sum"}).collect()[0][0] / teams.count()
-    relaxation = 2 / (1 + math.sqrt(1 - (mean_goals / (mean_goals + 1)) ** 2))
-    strengths = derive(teams, attack="0D", defence="0D")
-    for sweep in range(_MAX_PASSES):
-        largest = 0.0
-        for own in ("attack", "defence"):
-            strengths, bases, change = _sweep(meetings, strengths, bases, own, relaxation)
-            largest = max(largest, change)
-        if largest < tolerance:
-            return strengths
-    raise TrainingError(f"the team strengths did not converge in {sweep + 1} sweeps")
-
-
-def _sweep(
-    meetings: DataFrame, strengths: DataFrame, bases: np.ndarray, own: str, relaxation: float
+
+    def side(own: str, other: str) -> str:
+        return struct(
+            team_id=f"{own}_team_id",
+            rival=f"{other}_team_id",
+            is_home=str(own == "home"),
+            scored=f"double({own}_goals)",
+            conceded=f"double({other}_goals)",
+        )
+
+    spark = matches.sparkSession
+    with Scratch(spark) as scratch:
+        both = [side("home", "away"), side("away", "home")]
+        sides = scratch.table(explode_rows(matches, [], both))
+        venues = aggregate(sides, ["is_home"], n="count(*)", mean="avg(scored)").collect()
+        if not venues or not all(venue.mean for venue in venues):
+            return local_table(spark, [], STRENGTH_LAYOUT)
+
+        goals = {
+            "scored": "sum(scored)",
+            "conceded": "sum(conceded)",
+            "scored_at_home": "sum(IF(is_home, scored, 0D))",
+            "scored_away": "sum(IF(is_home, 0D, scored))",
+        }
+        teams = scratch.table(aggregate(sides, ["team_id"], n_matches="count(*)", **goals))
+        counts = dict(zip(_VENUES, ("count_if(is_home)", "count_if(NOT is_home)")))
+        pairs = aggregate(sides, ["rival", "team_id"], **counts)
+        tasks = partitions_for(pairs, venues[0].n)
+        pairs = pairs.repartition(tasks, "rival").sortWithinPartitions("rival").persist()
+        try:
+            bases = np.log([venue.mean for venue in sorted(venues, reverse=True)])
+            fitted = _relax(pairs, teams, bases, tolerance, scratch)
+            return materialize(project(fitted, *STRENGTH_LAYOUT))
+        finally:
+            pairs.unpersist()
+
+
+def _relax(
+    pairs: DataFrame, teams: DataFrame, bases: np.ndarray, tolerance: float, scratch: Scratch
+) -> DataFrame:
+    """Sweep until converged, with Young's relaxation for the team that a typical goal is from."""
+    (goals,) = aggregate(teams, [], goals="sum(scored * scored) / sum(scored)").first()
+    relaxation = 2 / (1 + math.sqrt(1 - (goals / (goals + 1)) ** 2))
+    teams = derive(teams, attack="0D", defence="0D")
+    for _ in range(_MAX_SWEEPS):
+        teams, bases, attack_slope = _step(pairs, teams, bases, "attack", relaxation, scratch)
+        teams, bases, defence_slope = _step(pairs, teams, bases, "defence", relaxation, scratch)
+        if max(attack_slope, defence_slope) < tolerance:
+            return teams
+    raise TrainingError(f"the team strengths did not converge in {_MAX_SWEEPS} sweeps")
+
+
+def _step(
+    pairs: DataFrame,
+    teams: DataFrame,
+    bases: np.ndarray,
+    own: str,
+    relaxation: float,
+    scratch: Scratch,
 ) -> tuple[DataFrame, np.ndarray, float]:
-    """Update one kind of strength, then the bases; also returns the largest change."""
-    team, rival, sign, rival_effect = (
-        ("scorer", "conceder", 1, "-defence")
+    """Update one kind of strength, then the bases; also returns the steepest slope before that."""
+    # A team scores at the home base when it plays at home, and concedes at it when it is away.
+    sign, goals, effect, venues = (
+        (1, "scored", "-defence", _VENUES)
         if own == "attack"
-        else ("conceder", "scorer", -1, "attack")
+        else (-1, "conceded", "attack", _VENUES[::-1])
+    )
+    faced = pairs.join(project(teams, rival="team_id", factor=f"exp({effect})"), "rival")
+    exposures = project(faced, "team_id", **{venue: f"{venue} * factor" for venue in venues})
+    gathered = aggregate(
+        union_all([teams, exposures]),
+        ["team_id"],
+        **{name: f"max({name})" for name in teams.columns if name != "team_id"},
+        **{venue: f"sum({venue})" for venue in venues},
+    )
+    exposure = total(f"{venue} * {double(rate)}" for venue, rate in zip(venues, np.exp(bases)))
+    expected = f"({exposure} * exp({sign} * {own}))"
+    slope = f"({own} - {sign} * ({goals} - {expected}))"
+    change = f"greatest(least({double(relaxation)} * {slope} / ({expected} + 1), 0.5D), -0.5D)"
+    # The slope of a team with very many goals is known only as well as their sum can be rounded.
+    certain = f"abs({slope}) - 1e-12D * {goals}"
+    moved, seen = observe(
+        derive(gathered, slope=certain, **{own: f"{own} - {change}"}),
+        **{venue: f"sum({venue} * exp({sign} * {own}))" for venue in venues},
+        **{f"goals_{venue}": f"sum(scored_{base})" for venue, base in zip(venues, _VENUES)},
+        mean=f"avg({own})",
+        steepest="max(slope)",
     )
-    faced = meetings.join(project(strengths, **{rival: "team_id"}, effect=rival_effect), rival)
-    sums = {}
-    for venue in (0, 1):
-        sums[f"exposure_{venue}"] = f"sum(IF(venue = {venue}, n * exp(effect), 0D))"
-        sums[f"goals_{venue}"] = f"sum(IF(venue = {venue}, goals, 0D))"
-    totals = aggregate(faced, [team], **sums).withColumnRenamed(team, "team_id")
-
-    exposure = " + ".join(f"exposure_{v} * exp({double(base)})" for v, base in enumerate(bases))
-    expected = f"(({exposure}) * exp({sign} * {own}))"
-    newton = f"({sign} * (goals_0 + goals_1 - {expected}) - {own}) / ({expected} + 1)"
-    change = f"greatest(least({double(relaxation)} * {newton}, 0.5D), -0.5D)"
-    joined = strengths.join(totals, "team_id")
-    updated = checkpoint(derive(joined, change=change, **{own: f"{own} + {change}"}))
-
-    best_bases = {
-        f"base_{v}": f"ln(sum(goals_{v}) / sum(exposure_{v} * exp({sign} * {own})))" for v in (0, 1)
-    }
-    *bases, mean, largest = aggregate(
-        updated, [], **best_bases, mean=f"avg({own})", largest="max(abs(change))"
-    ).collect()[0]
+    stored, sums = scratch.table(moved), seen.get
     # Moving the mean strength into the bases changes no rate and lowers the penalty.
-    centred = derive(project(updated, *STRENGTH_LAYOUT), **{own: f"{own} - {double(mean)}"})
-    return centred, np.array(bases) + sign * mean, largest
+    centred = derive(stored.select(teams.columns), **{own: f"{own} - {double(sums['mean'])}"})
+    best = np.log([sums[f"goals_{venue}"] / sums[venue] for venue in venues])
+    return centred, best + sign * sums["mean"], sums["steepest"]

@@ -49,15 +49,19 @@ def test_logistic_coefficients_stand_at_the_optimum(spark, data, database, works
     assert np.allclose(saved.probabilities(x), expected.probabilities(x), 0, 1e-8)
 
 
-def test_every_league_gets_its_own_optimum(spark, data, database):
+def test_every_league_gets_its_own_optimum(spark, data, database, workspace):
     rows, features = brute_force.examples_of(database.sql(REPAIR_FEATURES).df())
-    found = {row.league: row[1:] for row in fitting.fit_league_models(spark, data).collect()}
+    fits = fitting.fit_league_models(spark, data, workspace.root)
+    found = {row.league: row[1:] for row in fits.collect()}
+    stored = {r.league: r for r in spark.read.parquet(workspace.table("league_models")).collect()}
     assert set(found) == set(rows.league.dropna()) and found["One Match"] == (1, 1, None, None)
     for league, own in rows.groupby("league"):
         if (n_classes := own.match_outcome.nunique()) > 1:
             model = brute_force.Logistic(own[features].to_numpy(), own.match_outcome)
             expected = (len(own), n_classes, model.objective, model.log_loss)
             assert found[league] == pytest.approx(expected, rel=1e-7)
+            weights = np.column_stack([stored[league].intercepts, stored[league].coefficients])
+            assert np.allclose(weights.T, model.weights, 0, 1e-6)
 
 
 def test_a_group_spread_over_tasks_gets_the_model_that_one_task_finds(spark):
@@ -179,11 +183,11 @@ def test_team_strengths_have_no_slope_left(spark, data, database):
     assert_team_optimum(matches.df().dropna().astype(int), found, 1e-6)
 
 
-def test_too_many_teams_to_ship_are_fitted_by_joins(spark):
+def test_teams_that_never_meet_and_sides_that_never_score(spark):
     scores = [(1, 2, 2, 0), (2, 3, 1, 1), (3, 1, 0, 2), (1, 2, 1, 0), (4, 5, 0, 0)]
     names = ("match_id", "home_team_id", "away_team_id", "home_goals", "away_goals")
     fixtures = [dict(zip(names, (number, *score))) for number, score in enumerate(scores)]
     matches = team_strength.scored_matches(table_of(spark, "fixtures", fixtures))
-    joined = team_strength.fit_team_strengths(matches, tolerance=1e-3, max_teams_to_ship=2)
-    assert_team_optimum(matches.toPandas(), joined.toPandas(), 5e-3)
+    fitted = team_strength.fit_team_strengths(matches)
+    assert_team_optimum(matches.toPandas(), fitted.toPandas(), 1e-6)
     assert team_strength.fit_team_strengths(matches.where("away_goals = 0")).isEmpty()
