@@ -15,7 +15,7 @@ from oddsmith.operators.frames import aggregate, conform, local_table
 from oddsmith.operators.profiling import source_quality
 from oddsmith.schema import CLASSES, KEY, LABEL, SOURCES
 from oddsmith.session import concurrently
-from oddsmith.sources.csv_files import append_aligned, read_csv_strictly, read_csv_text, write_csv
+from oddsmith.sources.csv_files import append_aligned, read_csv_text, refusing_long_rows, write_csv
 from oddsmith.sources.filesystem import FileSystem, is_stored
 from oddsmith.sources.scratch import checkpoint
 from oddsmith.sources.workspace import Workspace
@@ -26,13 +26,16 @@ log = logging.getLogger(__name__)
 def verify_sources(workspace: Workspace, warn_pct: float = 10.0) -> DataFrame:
     """Profile every CSV source as a table of its own and append the verdicts to the report.
 
-    An unreadable source gets the status ERROR and does not stop the others.
+    A source without a header, with an unclosed quote or with a row longer than its header gets the
+    status ERROR and does not stop the others.
     """
     spark = workspace.spark
 
     def verify(name: str) -> tuple:
         try:
-            cells = null_missing(read_csv_strictly(spark, f"{workspace.raw}/{name}"))
+            cells = null_missing(read_csv_text(spark, f"{workspace.raw}/{name}"))
+            if not cells.columns:
+                raise MissingInputError("it has no header")
             return name, *source_quality(cells, warn_pct).collect()[0]
         except (MissingInputError, *SPARK_ERRORS) as error:
             log.error("source %s is unreadable: %s", name, error)
@@ -53,7 +56,7 @@ def trim_sources(
 ) -> DataFrame:
     """Rewrite sources to the rows whose match id is at most ``cutoff``, and report the counts.
 
-    A source that is absent, lacks the key or fails is logged and left as it was.
+    A source that is absent, is broken or lacks the key is logged and left as it was.
     """
 
     def census(cells: DataFrame) -> Row:
@@ -79,13 +82,14 @@ def trim_sources(
     return local_table(workspace.spark, filter(None, trimmed), {"source_name": "string", **counts})
 
 
+@refusing_long_rows()
 def append_matches(
     entries: DataFrame, workspace: Workspace, targets: Sequence[str] = ("odds", "fixtures")
 ) -> DataFrame:
     """Give new matches the next free ids, append them to each target, and return them with the ids.
 
     Ids continue from the stored fixtures, which are written last. A run that stops before that
-    gives out the same ids when it is repeated, so at worst an earlier target gets exact copies.
+    gives out the same ids when it is repeated, and then leaves out the rows that it had added.
     """
     spark, fixtures = workspace.spark, workspace.source("fixtures")
     existing = coerce_key(read_csv_text(spark, fixtures)) if is_stored(spark, fixtures) else None
@@ -93,7 +97,7 @@ def append_matches(
     for target in targets:
         path = workspace.source(target)
         rows = numbered if is_stored(spark, path) else conform(numbered, SOURCES[target])
-        append_aligned(rows, path)
+        append_aligned(rows, path, once_per=KEY)
     if LABEL in numbered.columns:
         label = known_label(LABEL, CLASSES)
         counts = {name: f"count_if({label} = {literal(name)})" for name in CLASSES}

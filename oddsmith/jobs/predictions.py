@@ -17,7 +17,7 @@ from oddsmith.operators.picks import DRAW, pick_draw_rule
 from oddsmith.schema import CLASSES
 from oddsmith.session import concurrently
 from oddsmith.settings import PickRule
-from oddsmith.sources.csv_files import read_csv_text, write_csv
+from oddsmith.sources.csv_files import read_csv_text, refusing_long_rows, write_csv
 from oddsmith.sources.documents import read_summary, write_document
 from oddsmith.sources.parquet import write_parquet
 from oddsmith.sources.scratch import checkpoint
@@ -34,6 +34,7 @@ def read_predictions(workspace: Workspace) -> DataFrame:
     return coerce(cells, {**indexes, **probabilities})
 
 
+@refusing_long_rows()
 def ensure_stored_labels(workspace: Workspace) -> DataFrame:
     """Add the label columns that the stored predictions lack, and return them as now stored.
 
@@ -60,6 +61,7 @@ def _with_outcome_columns(workspace: Workspace) -> tuple[DataFrame, dict]:
     return derive(labeled, **dict.fromkeys(unseen, "0D")), summary
 
 
+@refusing_long_rows()
 def make_picks(workspace: Workspace, rule: PickRule = PickRule()) -> DataFrame:
     """Store the predictions with the draw rule's picks, and report how the picks fared."""
     log.info("picking with min_conf %s and margin %s", rule.min_conf, rule.margin)

@@ -45,6 +45,17 @@ def _cells(line: str) -> str:
     )"""
 
 
+def leaves_quote_open(line: str) -> str:
+    """Whether a line that starts outside quotes ends inside them."""
+    return f"({line} NOT RLIKE {literal(_WELL_QUOTED)})"
+
+
+def has_more_cells(row: str, n: int) -> str:
+    """Whether the text of a row has more than ``n`` cells."""
+    pattern = rf"\A[\r\n]*+(?:{_CELL},){{{n}}}"
+    return f"({row} RLIKE {literal(pattern)})"
+
+
 def once_per_file(files: DataFrame, **expressions: str) -> DataFrame:
     """Add columns that are costly to compute.
 

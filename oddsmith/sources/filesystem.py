@@ -28,6 +28,10 @@ class FileSystem:
         """Whether ``path`` is a single file."""
         return self._fs.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def children(self, path: str) -> list[str]:
         """The sorted names in a folder; none if it is absent."""
         if not self.exists(path):
@@ -88,13 +92,13 @@ def is_stored(spark: SparkSession, path: str) -> bool:
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a free location whose content stands at ``path`` once the block ends without error.
 
-    The old content stays in place while the block runs, so the block may read it.
+    The old content stays in place while the block runs, so the block may read it. Nothing stands at
+    ``path`` half written, not even its first version.
     """
     files = FileSystem(spark, path)
-    if not _recover(files, path):
-        yield path
-        return
+    is_replacement = _recover(files, path)
     version = f"{_versions_of(path)}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     yield f"{version}.new"
-    files.move(path, f"{version}.old")
+    if is_replacement:
+        files.move(path, f"{version}.old")
     files.move(f"{version}.new", path)
