@@ -84,4 +84,4 @@ def audit_gate_decisions(
     audit = AuditLog(spark, Workspace.at(spark, workspace).audit)
     for run_id, entries in (("run-1", backfill), ("run-2", decisions), ("run-2", decisions)):
         audit.record(entries, run_id, once_per=("who", "what", "ref"))
-    return audit.read().where("what = 'calibration_gate'")
+    return audit.read().where("what = 'calibration_gate'").drop("reason")

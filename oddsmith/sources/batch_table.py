@@ -1,6 +1,6 @@
 """Parquet tables that grow by numbered batches, so that writing a batch again changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +56,10 @@ class BatchTable:
             rows = derive(rows, age=age).where("age = 1")
         return conform(rows, self.layout)
 
+    def read_batches(self, spark: SparkSession, batches: Iterable[int]) -> DataFrame:
+        """The rows that the given batches wrote."""
+        return spark.read.schema(ddl(self.layout)).parquet(*map(self._folder, batches))
+
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch, in place of any earlier attempt at it, and return the rows written.
 
@@ -67,7 +71,7 @@ class BatchTable:
             rows = rows.unionByName(unchanged)
         with replacing(spark, self._folder(batch)) as target:
             rows.write.options(**_MARK_SUCCESS).parquet(target)
-        return spark.read.schema(ddl(self.layout)).parquet(self._folder(batch))
+        return self.read_batches(spark, [batch])
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

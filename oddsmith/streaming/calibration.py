@@ -30,7 +30,7 @@ class GateMonitor(Monitor):
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of forecasts."""
-        distinct = self._once(settled(stream), FORECAST_KEY, "logged_at")
+        distinct = self._once(settled(stream), FORECAST_KEY)
         verdicts = gate.calibration_gate(distinct, self.limits)
         return [self._for_each_batch(verdicts, "gate_states", self._revise)]
 

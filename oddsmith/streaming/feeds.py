@@ -29,7 +29,7 @@ class HeartbeatMonitor(Monitor):
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of heartbeats."""
         beats = stream.where(f"beat_at <= {literal(self.as_of)}") if self.as_of else stream
-        distinct = self._once(beats, ["feed_id", "beat_at"], "received_at")
+        distinct = self._once(beats, ["feed_id", "beat_at"])
         return [self._for_each_batch(distinct, "heartbeat_stretches", self._extend)]
 
     def result(self) -> DataFrame:

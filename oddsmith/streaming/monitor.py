@@ -20,14 +20,14 @@ class Monitor(ABC):
     With ``every`` unset, a started monitor works through what has arrived and stops; otherwise it
     looks for new rows at that interval.
 
-    To count a repeat once, a monitor remembers the ids that it has seen, by default for ever. On a
-    live feed whose repeats come within a known time, ``forget_after`` bounds that memory. It is
-    measured on the arrival time, so rows must then come in order of arrival, give or take as much.
+    To count a repeat once, a monitor remembers the ids that it has seen, for ``forget_after``
+    from the batch that first brought them, or for ever if that is None. The time is the monitor's
+    own and not the rows', so no row is ever too late to count.
     """
 
     workspace: Workspace
     every: timedelta | None = field(default=None, kw_only=True)
-    forget_after: timedelta | None = field(default=None, kw_only=True)
+    forget_after: timedelta | None = field(default=timedelta(days=30), kw_only=True)
 
     @property
     def spark(self) -> SparkSession:
@@ -53,10 +53,10 @@ class Monitor(ABC):
                 query.stop()
         return self.result()
 
-    def _once(self, stream: DataFrame, key: Sequence[str], arrival: str) -> DataFrame:
+    def _once(self, stream: DataFrame, key: Sequence[str]) -> DataFrame:
         if self.forget_after is None:
             return stream.dropDuplicates(list(key))
-        timed = derive(stream, arrived=f"timestamp({arrival})")
+        timed = derive(stream, arrived="current_timestamp()")
         marked = timed.withWatermark("arrived", _duration(self.forget_after))
         return marked.dropDuplicatesWithinWatermark(list(key)).drop("arrived")
 

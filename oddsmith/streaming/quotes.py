@@ -25,7 +25,7 @@ class QuoteBoard(Monitor):
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of quotes."""
         accepted, rejected = (
-            self._once(choose(stream, self.freshness), ["quote_id"], "received_at")
+            self._once(choose(stream, self.freshness), ["quote_id"])
             for choose in (quotes.fresh_quotes, quotes.rejected_quotes)
         )
         return [
@@ -71,7 +71,7 @@ class ValueAlerts(Monitor):
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of quotes."""
-        fresh = self._once(quotes.fresh_quotes(stream, self.freshness), ["quote_id"], "received_at")
+        fresh = self._once(quotes.fresh_quotes(stream, self.freshness), ["quote_id"])
         return [self._for_each_batch(fresh, "value_alerts", self._alert)]
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from oddsmith.sources.catalog import read_table, table_path
 from oddsmith.sources.filesystem import FileSystem, is_stored, replacing
 from oddsmith.sources.workspace import Workspace
 
+MAX_BATCH_BYTES = 8 * 2**30
 _FILES_PER_BATCH = 4
 
 
@@ -16,11 +17,14 @@ def replay_table(workspace: Workspace, data_dir: str, name: str, batches: int =
     """An input table as a stream whose present rows take about ``batches`` micro-batches.
 
     A stream advances by whole files. A folder is read where it lies, with any files added later. A
-    single file is first cut into several in the workspace, in its stored order and only once.
+    single file is first cut into several in the workspace, in its stored order and only once. A
+    large table takes more batches, so that they stay at about ``MAX_BATCH_BYTES``.
     """
     spark, folder = workspace.spark, table_path(data_dir, name)
     table = read_table(spark, data_dir, name)
-    if FileSystem(spark, folder).is_file(folder):
+    files = FileSystem(spark, folder)
+    batches = max(batches, math.ceil(files.size(folder) / MAX_BATCH_BYTES))
+    if files.is_file(folder):
         folder, files_per_batch = workspace.table(f"replayed_{name}"), _FILES_PER_BATCH
         if not is_stored(spark, f"{folder}/_SUCCESS"):
             rows_per_file = math.ceil(table.count() / (batches * files_per_batch))

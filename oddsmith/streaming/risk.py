@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from oddsmith.functions.sql import literal
 from oddsmith.operators import risk
-from oddsmith.operators.frames import derive, observe
+from oddsmith.operators.frames import derive
 from oddsmith.settings import RiskLimits
 from oddsmith.sources.batch_table import BatchTable
 from oddsmith.streaming.monitor import Monitor
@@ -21,7 +20,8 @@ class DrawdownMonitor(Monitor):
 
     A late settlement can move or withdraw a stop, so every account day that a batch touches is
     worked out again from a stored ledger. That ledger is a table and not Spark's per-key state,
-    because one account's day may be too large for one task.
+    because one account's day may be too large for one task. A calendar tells which batches hold
+    each day, so a batch reads only those, however long the ledger has grown.
     """
 
     limits: RiskLimits = RiskLimits()
@@ -45,6 +45,11 @@ class DrawdownMonitor(Monitor):
         }
         return BatchTable(self.workspace.table("settlements"), layout)
 
+    @property
+    def _calendar(self) -> BatchTable:
+        layout = {"risk_day": "date", "held_in": "bigint"}
+        return BatchTable(self.workspace.table("settlement_days"), layout, ["risk_day"])
+
     @property
     def _days(self) -> BatchTable:
         layout = {
@@ -57,11 +62,14 @@ class DrawdownMonitor(Monitor):
         return BatchTable(self.workspace.table("drawdown_stops"), layout, risk.ACCOUNT_DAY)
 
     def _settle(self, settled: DataFrame, batch: int) -> None:
-        observed, seen = observe(settled, first_day="min(unix_date(risk_day))")
-        touched = self._ledger.write(observed, batch).select(*risk.ACCOUNT_DAY).distinct()
-        # The bound on the day lets the scan skip the ledger's older files by their statistics.
-        recent = f"risk_day >= date_from_unix_date({literal(seen.get['first_day'])})"
-        affected = self._ledger.read(self.spark, batch + 1, matching=touched).where(recent)
+        touched = self._ledger.write(settled, batch).select(*risk.ACCOUNT_DAY).distinct()
+        dates = touched.select("risk_day").distinct()
+        earlier = self._calendar.read(self.spark, batch, matching=dates)
+        holding = {batch, *(row.held_in for row in earlier.select("held_in").distinct().collect())}
+        self._calendar.write(earlier.union(derive(dates, held_in=str(batch))), batch)
+
+        ledger = self._ledger.read_batches(self.spark, holding)
+        affected = ledger.join(touched, list(risk.ACCOUNT_DAY), "left_semi")
         days = derive(
             risk.daily_drawdown(affected, self.limits),
             position_id="stop_position_id",

@@ -11,8 +11,8 @@ from oddsmith.errors import SPARK_ERRORS, MissingInputError
 from oddsmith.operators.frames import local_table
 from oddsmith.sources import batch_table, csv_files, documents, parquet
 from oddsmith.sources.audit import AUDIT_LAYOUT, AuditLog
-from oddsmith.sources.filesystem import FileSystem
-from oddsmith.sources.scratch import shared_folder
+from oddsmith.sources.filesystem import FileSystem, is_stored
+from oddsmith.sources.scratch import Scratch, materialize, shared_folder
 from tests.support import assert_same_rows, column
 
 
@@ -36,6 +36,53 @@ def test_missing_markers_do_not_turn_numbers_into_text(spark, tmp_path):
     assert table.collect() == [(12, None, 1.0, None, None), (None, 7, 2.5, "b", None)]
 
 
+# Files that are broken on purpose, and sound ones that look much like them.
+@pytest.mark.parametrize(
+    ("rows", "readable"),
+    [
+        ('1,"never closed\n', False),
+        ('1,"a\nb"\n2,"c""', False),
+        ("1,2,3\n", False),
+        ("1,2,\n", False),
+        ('1,"a\nb",,4\n', False),
+        ('1,5" tall\n', True),
+        ('"a,b"\n', True),
+        ('"a\n' + "b,c,d\n" * 300 + '""e""\n","f\ng"\n', True),
+    ],
+    ids=range(8),
+)
+def test_a_broken_file_is_refused_however_it_is_split(spark, tmp_path, rows, readable):
+    session, path = spark.newSession(), tmp_path / "t.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    path.write_text("x,y\n" + '0,"q"\n' * 200 + rows + "9,9\n" * 200)
+    if readable:
+        assert csv_files.read_csv_text(session, str(path)).count() == 401
+    else:
+        with pytest.raises(MissingInputError), csv_files.refusing_long_rows():
+            csv_files.read_csv_text(session, str(path)).count()
+
+
+def test_a_file_without_line_breaks_in_its_cells_is_read_by_many_tasks(spark, tmp_path):
+    session, path = spark.newSession(), tmp_path / "t.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    path.write_text("x,y\n" + '0,"a,b"\n' * 300)
+    assert csv_files.read_csv_text(session, str(path)).rdd.getNumPartitions() > 3
+
+
+def test_a_first_write_that_fails_leaves_no_table(spark, workspace):
+    with pytest.raises(SPARK_ERRORS):
+        failing = spark.range(5).where("assert_true(id < 4) IS NULL")
+        parquet.write_parquet(failing, workspace.features)
+    assert not is_stored(spark, workspace.features)
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.table(spark.range(3))
+        lasting, file = materialize(passing), passing.inputFiles()[0]
+    assert lasting.count() == 3 and not FileSystem(spark, file).exists(file)
+
+
 def test_only_required_sources_must_exist(spark, tmp_path):
     with pytest.raises(MissingInputError):
         csv_files.read_sources(spark, str(tmp_path))
@@ -108,7 +155,7 @@ def test_summaries_come_back_and_have_a_default(spark, workspace):
 
 
 def test_a_resumed_run_logs_only_what_is_missing(spark, workspace):
-    rows = [(None, "model", "gate", ref, "OK", datetime(2026, 1, 5)) for ref in "abc"]
+    rows = [(None, "model", "gate", ref, "OK", datetime(2026, 1, 5), None) for ref in "abc"]
     entries, audit = local_table(spark, rows, AUDIT_LAYOUT), AuditLog(spark, workspace.audit)
     audit.record(entries.limit(1), "first")
     audit.record(entries, "first")

@@ -95,6 +95,22 @@ def test_a_late_win_withdraws_a_stop(workspace, deliver):
     assert deliver(monitor, "bet_positions", [settled(2, 1)]).isEmpty()
 
 
+def test_a_batch_of_settlements_reads_only_the_batches_of_its_days(workspace, deliver, monkeypatch):
+    read, opened = BatchTable.read_batches, []
+
+    def watch(table, spark, batches):
+        if table.path.endswith("settlements"):
+            opened.append(set(batches))
+        return read(table, spark, batches)
+
+    monkeypatch.setattr(BatchTable, "read_batches", watch)
+    for number, day in enumerate((0, 1, 0)):
+        loss = {"account_id": 1, "position_id": number, "profit_cents": -100}
+        loss |= {"bankroll_cents": 10_000, "closed_at": NOON + timedelta(days=day)}
+        stops = deliver(DrawdownMonitor(workspace), "bet_positions", [loss])
+    assert opened[-1] == {0, 2} and column(stops, "position_id") == [2]
+
+
 def test_a_late_beat_joins_two_stretches(workspace, deliver):
     def beats(*seconds: int) -> list[dict]:
         return [{"feed_id": 1, "beat_at": NOON + timedelta(seconds=s)} for s in seconds]
@@ -106,7 +122,7 @@ def test_a_late_beat_joins_two_stretches(workspace, deliver):
     assert joined.select("n_beats", "timed_out").collect() == [(3, False)]
 
 
-def test_a_running_board_with_bounded_memory_quarantines_with_reasons(workspace, deliver):
+def test_a_board_with_bounded_memory_quarantines_and_counts_late_rows(workspace, deliver):
     def quote(quote_id: int, hours_ago: int, odds: float, selection: str = "H") -> dict:
         line = {"match_id": 1, "bookmaker": "b", "selection": selection, "received_at": NOON}
         quoted_at = NOON - timedelta(hours=hours_ago)
@@ -119,3 +135,7 @@ def test_a_running_board_with_bounded_memory_quarantines_with_reasons(workspace,
     assert board.select("n_quotes", "open_odds", "last_odds").collect() == [(2, 3.0, 2.0)]
     reasons = column(monitor.quarantined(), "reason", "quote_id")
     assert reasons == ["stale", "invalid odds", "unknown selection"]
+
+    overdue = quote(6, 2_000, 4.0)
+    board = deliver(monitor, "odds_quotes", [overdue | {"received_at": overdue["quoted_at"]}])
+    assert board.select("n_quotes", "open_odds").collect() == [(3, 4.0)]
