@@ -92,8 +92,8 @@ class Examples:
         self, test_share: float, folds: int, seed: int = SEED
     ) -> tuple[DataFrame, "Examples"]:
         """All rows with their ``split`` and ``fold``, and the training part as examples."""
-        dealt = stratified_split(self.rows, None, test_share, folds, seed)
-        rows = checkpoint(dealt.repartition(partitions_for(dealt, self.n)))
+        tasks = partitions_for(self.rows, self.n)
+        rows = checkpoint(stratified_split(self.rows, None, test_share, folds, seed, tasks))
         training = rows.where("split = 'train'")
         return rows, replace(self, rows=training, counts=class_counts(training))
 
@@ -140,6 +140,10 @@ class Classifier:
         """One probability for each row and class."""
         return softmax(self.scores(x))
 
+    def predict(self, df: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add the probabilities to a table that has the features, under the given names."""
+        return apply_in_tasks(df, self.probabilities, [feature_array(self.features)], names)
+
 
 class Learner(Protocol):
     """Settings that can fit classifiers."""
@@ -171,6 +175,4 @@ def predict_proba(
     model: Classifier, df: DataFrame, prefix: str = "proba", classes: Sequence[str] = ()
 ) -> DataFrame:
     """Add the model's probability columns, and zeros for any of ``classes`` that it never saw."""
-    names = proba_names(model.classes, prefix)
-    scored = apply_in_tasks(df, model.probabilities, [feature_array(model.features)], names)
-    return with_all_classes(scored, classes, prefix)
+    return with_all_classes(model.predict(df, proba_names(model.classes, prefix)), classes, prefix)

@@ -4,6 +4,8 @@ Each decision depends on all earlier ones, so no window can express it. What doe
 tiny: the closing times of the few occupied slots. The ledger is cut into ordered slices that are
 walked in parallel. Where a cut divides an account, the slots at the start of its later parts are
 first guessed and then corrected until every part starts from what the part before it left.
+
+An account that never asks for more slots than it has is refused nothing, and is not walked at all.
 """
 
 import heapq
@@ -18,7 +20,9 @@ from oddsmith.functions.sql import one_of
 from oddsmith.functions.times import epoch_micros
 from oddsmith.operators.frames import project
 from oddsmith.operators.ordering import SLICE, Slices
+from oddsmith.operators.risk import concurrent_positions
 from oddsmith.settings import RiskLimits
+from oddsmith.sources.scratch import materialize
 
 # An account's rows within one slice, as (slice, account).
 Part = tuple[int, int]
@@ -117,8 +121,16 @@ def _starting_slots(slices: Slices, limit: int) -> dict[Part, Slots]:
 
 def enforce_position_limit(positions: DataFrame, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """For each position, the admitted ones still open before it, and whether it is ``admitted``."""
+    counted = concurrent_positions(positions, limits)
+    crowded = materialize(counted.where("breach").select("account_id").distinct())
+    unhindered = project(
+        counted.join(crowded, "account_id", "left_anti"),
+        "position_id",
+        "account_id",
+        open_before="int(open_count - 1)",
+    )
     timed = project(
-        positions,
+        positions.join(crowded, "account_id", "left_semi"),
         "position_id",
         "account_id",
         opened=epoch_micros("opened_at"),
@@ -130,4 +142,4 @@ def enforce_position_limit(positions: DataFrame, limits: RiskLimits = RiskLimits
         partial(_decide, starts=_starting_slots(slices, limit), limit=limit),
         "position_id bigint, account_id bigint, open_before int",
     )
-    return decided.selectExpr("*", f"open_before < {limit} AS admitted")
+    return decided.union(unhindered).selectExpr("*", f"open_before < {limit} AS admitted")

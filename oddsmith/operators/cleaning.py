@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from oddsmith.functions import text
-from oddsmith.functions.numeric import finite_or_null
+from oddsmith.functions.numeric import clip, finite_or_null
 from oddsmith.functions.sql import double, literal, quoted, struct
 from oddsmith.operators.frames import aggregate, derive, explode_rows, melt, project
 from oddsmith.operators.ordering import order_statistics
@@ -98,15 +98,19 @@ def has_value(name: str, kind: str) -> str:
     return f"({value} IS NOT NULL)"
 
 
-def drop_empty_columns(df: DataFrame) -> DataFrame:
-    """Drop the columns without any value. A table without rows keeps its columns."""
-    n_rows, present = count_values(df)
-    return df.drop(*(name for name, count in present.items() if n_rows and not count))
+def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 2_000) -> DataFrame:
+    """``feature`` and ``median``: the middle value, or the mean of the middle two.
 
-
-def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``feature`` and ``median``: the middle value, or the mean of the middle two."""
-    values = melt(df, [], columns)
+    A sketch, whose ranks are off by at most ``1 / accuracy``, first brackets each median. Clipping
+    a column to its bracket leaves the median as it is, and turns nearly all values into the two
+    bounds. Tasks only count those, so just the values inside the bracket are shuffled and sorted.
+    """
+    numbers = {name: f"nanvl(double({quoted(name)}), NULL)" for name in columns}
+    shares = literal([0.5 - 4 / accuracy, 0.5 + 4 / accuracy])
+    sketches = {n: f"percentile_approx({x}, {shares}, {accuracy})" for n, x in numbers.items()}
+    brackets = zip(numbers.items(), aggregate(df, [], **sketches).first())
+    clipped = {name: clip(x, *bracket) if bracket else x for (name, x), bracket in brackets}
+    values = melt(project(df, **clipped), [], columns)
     middles = order_statistics(values, ["feature"], low="(n + 1) DIV 2", high="n DIV 2 + 1")
     return project(middles, "feature", median="nanvl(low / 2 + high / 2, NULL)")
 

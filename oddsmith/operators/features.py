@@ -11,7 +11,7 @@ from oddsmith.functions.sql import quoted, total
 from oddsmith.operators.cleaning import coerce_key, null_missing
 from oddsmith.operators.frames import aggregate, derive, project, union_all
 from oddsmith.operators.skew import left_join_all
-from oddsmith.schema import INVERSE_ODDS, KEY, measures_of
+from oddsmith.schema import INVERSE_ODDS, KEY, PRE_MATCH_MEASURES, measures_of
 
 log = logging.getLogger(__name__)
 
@@ -64,11 +64,17 @@ def inverse_odds(df: DataFrame) -> DataFrame:
 
 
 def completeness(sides: Mapping[str, DataFrame]) -> DataFrame:
-    """For each match in a side source, the share of the sources' measures that it has."""
-    measures = measures_of(*sides)
+    """For each match in a side source, its ``share`` of all measures and of the pre-match ones."""
+    measures = list(dict.fromkeys([*measures_of(*sides), *PRE_MATCH_MEASURES]))
 
     def flags(names: Sequence[str]) -> str:
         return total(f"IF({is_finite(quoted(n))}, {1 << measures.index(n)}L, 0L)" for n in names)
 
     seen = union_all(project(df, KEY, flags=flags(measures_of(name))) for name, df in sides.items())
-    return aggregate(seen, [KEY], completeness=f"bit_count(bit_or(flags)) / {len(measures)}")
+    early = sum(1 << measures.index(name) for name in PRE_MATCH_MEASURES)
+    return aggregate(
+        seen,
+        [KEY],
+        share=f"bit_count(bit_or(flags)) / {len(measures)}",
+        pre_match_share=f"bit_count(bit_or(flags) & {early}) / {len(PRE_MATCH_MEASURES)}",
+    )

@@ -89,6 +89,21 @@ def running_sum(
     return derive(rows, **sums).drop(SLICE, "_before", "_total")
 
 
+def running_sums(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], **values: str
+) -> DataFrame:
+    """Add the sums of several non-null values up to each row, under the given names."""
+    slices = Slices(df, by, order)
+    subtotals = slices.summarize(slices.rows, **{name: f"sum({v})" for name, v in values.items()})
+    before = {f"_{name}": f"sum({name}) OVER {slices.across(BEFORE_HERE)}" for name in values}
+    sums = {
+        name: f"coalesce(_{name}, 0) + sum({value}) OVER {slices.within(UP_TO_HERE)}"
+        for name, value in values.items()
+    }
+    rows = slices.carry(slices.for_windows(), subtotals, **before)
+    return derive(rows, **sums).drop(SLICE, *before)
+
+
 def running_max(
     df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:

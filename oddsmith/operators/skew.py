@@ -1,114 +1,103 @@
 """Joins in which one key may hold a large part of a table.
 
-Adaptive execution splits a hot key only once its partition is very large, and never on the right of
-a left join. Here the hot keys are found first, from a sample, and only their rows are salted. The
-sample decides how the work is spread and has no effect on the result.
+Adaptive execution splits a join partition whose *input* is too large, and that is all that a lookup
+needs. It cannot see that a few hundred copies of a key in each of several tables multiply to
+millions of rows, and it undoes a partitioning that another step wants to share. For those two cases
+keys are counted exactly first, and the counts stay in a table.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from oddsmith.functions.sql import all_of, listed, one_of, quoted
-from oddsmith.operators.frames import aggregate, derive, project, union_all
-from oddsmith.session import estimated_bytes, is_broadcast, shuffle_partitions
-from oddsmith.settings import SEED
+from oddsmith.functions.sql import all_of, array, quoted, total
+from oddsmith.operators.frames import aggregate, derive, join_groups, project, union_all
+from oddsmith.operators.ordering import with_row_ids
+from oddsmith.session import shuffle_partitions
+from oddsmith.sources.scratch import materialize
 
+# A key that makes more rows than this is divided into parts of about this size.
 HOT_ROWS = 50_000
-SAMPLE_SHARE = 0.01
-MAX_HOT_KEYS = 1000
 
-# A table of at most this size cannot overload a task, whatever its keys.
-SMALL_TABLE_BYTES = 8 * 2**20
 
-
-def hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[set[int]]:
-    """For each table, the hashes of its hot keys, all found in one query.
-
-    Should there be more than ``MAX_HOT_KEYS``, the lighter ones are left to adaptive execution.
-    """
-    found: list[set[int]] = [set() for _ in tables]
-    samples = [
-        project(table.sample(SAMPLE_SHARE, SEED), table_no=str(number), key=_hash_of(keys))
-        for number, table in enumerate(tables)
-        if estimated_bytes(table) > SMALL_TABLE_BYTES
-    ]
-    if samples:
-        counts = aggregate(union_all(samples), ["table_no", "key"], n="count(*)")
-        heavy = counts.where(f"n > {HOT_ROWS * SAMPLE_SHARE}").orderBy("n", ascending=False)
-        for row in heavy.take(MAX_HOT_KEYS):
-            found[row.table_no].add(row.key)
-    return found
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    hot_left: Collection[int],
-    hot_right: Collection[int] = (),
+def look_up(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that spreads each side's hot keys over all shuffle partitions.
+    """Join facts, among which any key may be hot, to a table with one row for each key.
 
-    The rows of a hot key are salted by the partition that they come from, which also divides exact
-    copies, and their partners on the other side are repeated for every salt.
+    Spark splits a join only if both sides come straight from a shuffle. The table is often an
+    aggregate that is already partitioned by the keys, so it is rebalanced first.
     """
-    on = list(keys)
-    if hot_left:
-        left = _divide(left, keys, hot_left, "_left_salt")
-        right = _repeat(right, keys, hot_left, "_left_salt")
-        on.append("_left_salt")
-    if hot_right:
-        left = _repeat(left, keys, hot_right, "_right_salt")
-        right = _divide(derive(right, _partner="true"), keys, hot_right, "_right_salt")
-        on.append("_right_salt")
-    joined = left.join(right, on, how)
-    if hot_right:
-        # A key that is hot on the right has partners, so a repeated row that met none is no result.
-        joined = joined.where(f"_partner OR NOT {one_of(_hash_of(keys), hot_right)}")
-    return joined.drop("_left_salt", "_right_salt", "_partner")
+    return facts.join(table.hint("rebalance"), list(keys), how)
 
 
-def look_up(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+def look_up_distinct(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str
 ) -> DataFrame:
-    """Join facts, among which any key may be hot, to a table with one row for each key."""
-    hot = () if is_broadcast(table) else hot_keys([facts], keys)[0]
-    return salted_join(facts, table, keys, how, hot)
-
+    """Left-join the distinct facts to a table with one row a key, shuffling the facts only once.
 
-def left_join_all(base: DataFrame, sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Left-join several tables on the same keys; any of them may have hot keys.
-
-    Unless a side has one, every table is shuffled at most once: all joins share the base's salt.
+    A hot key is salted by ``row_id``, which copies share, so both steps use the same partitions.
     """
-    sides = [side.where(all_of(f"{quoted(key)} IS NOT NULL" for key in keys)) for side in sides]
-    hot, *hot_in_sides = hot_keys([base, *sides], keys)
-    if hot and not any(hot_in_sides):
-        joined = _divide(base, keys, hot, "_salt")
-        for side in sides:
-            joined = joined.join(_repeat(side, keys, hot, "_salt"), [*keys, "_salt"], "left")
-        return joined.drop("_salt")
-
-    joined = base
-    for side, hot_in_side in zip(sides, hot_in_sides):
-        joined = salted_join(joined, side, keys, "left", hot, hot_in_side)
-        hot |= hot_in_side
-    return joined
+    counts = aggregate(facts, keys, _salts=f"ceil(count(*) / {HOT_ROWS})")
+    hot, on = materialize(counts.where("_salts > 1")), list(keys)
+    salt = f"pmod(xxhash64({quoted(row_id)}), coalesce(_salts, 1))"
+    divided = derive(facts.join(hot, on, "left"), _salt=salt).drop("_salts")
+    every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1))"
+    repeated = derive(table.join(hot, on, "left"), _salt=every_salt).drop("_salts")
+    distinct = divided.repartition(*on, "_salt").distinct()
+    return distinct.join(repeated, [*on, "_salt"], "left").drop("_salt")
 
 
-def _divide(df: DataFrame, keys: Sequence[str], hot: Collection[int], salt: str) -> DataFrame:
-    return derive(df, **{salt: f"spark_partition_id() % {_n_salts(df, keys, hot)}"})
+def left_join_all(base: DataFrame, sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Left-join several tables on the same keys, each shuffled once. A key may repeat in any."""
+    keyed = all_of(f"{quoted(key)} IS NOT NULL" for key in keys)
+    tables = [base, *(side.where(keyed) for side in sides)]
+    hot = _hot_keys(tables, keys)
+    if not sides or hot.count() == 0:
+        return _chain(tables, keys)
+    hot = materialize(hot)
+    cool = [join_groups(table, hot, keys, "left_anti") for table in tables]
+    return _chain(cool, keys).unionByName(_join_in_cells(tables, hot, keys))
+
+
+def _chain(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    joined, *sides = tables
+    for side in sides:
+        joined = joined.join(side, list(on), "left")
+    return joined
 
 
-def _repeat(df: DataFrame, keys: Sequence[str], hot: Collection[int], salt: str) -> DataFrame:
-    return df.selectExpr("*", f"explode(sequence(0, {_n_salts(df, keys, hot)} - 1)) AS {salt}")
+def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The keys whose counts multiply to too many rows, with the ``_parts`` for each table.
 
+    A table's n rows of a key are cut into parts of ``n ** power`` rows, with the one power at which
+    a part of each table makes ``HOT_ROWS`` together.
+    """
+    named = union_all(project(table, *keys, _table=str(i)) for i, table in enumerate(tables))
+    logs = [f"ln(greatest(count_if(_table = {i}), 1))" for i in range(len(tables))]
+    power = f"ln({HOT_ROWS}) / greatest({total(logs)}, ln({HOT_ROWS}))"
+    parts = array(f"bigint(round(exp({log} * (1 - {power}))))" for log in logs)
+    return aggregate(named, keys, _parts=parts).where("array_max(_parts) > 1")
 
-def _n_salts(df: DataFrame, keys: Sequence[str], hot: Collection[int]) -> str:
-    return f"IF({one_of(_hash_of(keys), hot)}, {shuffle_partitions(df.sparkSession)}, 1)"
 
+def _join_in_cells(tables: Sequence[DataFrame], hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the hot keys on a grid, with a cell for each choice of one part from every table.
 
-def _hash_of(keys: Sequence[str]) -> str:
-    return f"xxhash64({listed(keys)})"
+    A row goes to all the cells of its part. Parts follow stored row ids, so copies and neighbours
+    are divided too, and a retried task divides them as before.
+    """
+    on, placed = [*keys, "_cell"], []
+    for i, table in enumerate(tables):
+        rows = with_row_ids(join_groups(table, hot, keys, "inner"), "_row")
+        others = " * ".join(f"_parts[{j}]" for j in range(len(tables)) if j != i)
+        stride = f"({' * '.join(f'_parts[{j}]' for j in range(i)) or 1})"
+        part = f"pmod(_row + (_row >> 33), _parts[{i}])"
+        cells = derive(
+            derive(rows, _other=f"explode(sequence(0L, {others} - 1))"),
+            _cell=f"(_other DIV {stride} * _parts[{i}] + {part}) * {stride} + _other % {stride}",
+        )
+        marked = project(cells, *table.columns, "_cell", **{f"_parts_{i}": "_parts"})
+        placed.append(marked.repartition(shuffle_partitions(table.sparkSession), *map(quoted, on)))
+    # A side that has several parts has partners, so meeting none in an empty part is no result.
+    met = all_of(f"(_parts_{i} IS NOT NULL OR _parts_0[{i}] = 1)" for i in range(len(tables)))
+    return _chain(placed, on).where(met).drop("_cell", *(f"_parts_{i}" for i in range(len(tables))))

@@ -4,17 +4,21 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddsmith.functions.numeric import finite_or_null, is_finite
 from oddsmith.functions.sql import double, exact, listed, quoted
 from oddsmith.functions.times import week_of
 from oddsmith.operators.frames import aggregate, derive, melt, project
-from oddsmith.operators.ordering import number_rows, with_row_ids
+from oddsmith.operators.ordering import ALL_ROWS, BEFORE_HERE, number_rows, window
+from oddsmith.session import shuffle_partitions
 from oddsmith.settings import SEED, require_range
 
 # Each column's mean and deviation; None for a column that had no finite value.
 Scales = Mapping[str, tuple[float, float] | None]
 
+_BUCKETS_PER_TASK = 16
+
 
 def stratified_split(
     labeled: DataFrame,
@@ -22,6 +26,7 @@ def stratified_split(
     test_share: float = 0.333,
     folds: int = 5,
     seed: int = SEED,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``split`` and ``fold``, keeping the class shares exact in the hold-out and in every fold.
 
@@ -29,19 +34,42 @@ def stratified_split(
     ``test_share`` of it, rounded half up, is held out and the rest is dealt to the folds in turn.
     The hash is of the unique ``key``, or of the whole row if there is none, so the result does not
     depend on row order or partitioning.
+
+    Equal ranges of the hash are counted first, so the rows are shuffled only once, to be ranked
+    within their range. The counts are as many as the classes times the ranges of all ``tasks``.
     """
     require_range("test_share", test_share, 0, 1)
     require_range("folds", folds, 1)
-    drawn = derive(labeled, draw=f"xxhash64({seed}, {listed(key or labeled.columns)})")
-    if key is None:
-        drawn = with_row_ids(drawn, "_copy")
-    ranked = number_rows(drawn, ["label"], ["draw", *(key or ["_copy"])], "_rank", total="_size")
+    tasks, identity = tasks or shuffle_partitions(labeled.sparkSession), key or labeled.columns
+    draw = f"xxhash64({seed}, {listed(identity)})"
+    bits = (tasks * _BUCKETS_PER_TASK).bit_length()
+    drawn = derive(labeled, draw=draw, _bucket=f"{draw} >> {64 - bits}")
+    bucket = ["label", "_bucket"]
+    offsets = project(
+        aggregate(drawn, bucket, n="count(*)"),
+        *bucket,
+        _before=f"coalesce(sum(n) OVER {window(['label'], ['_bucket'], BEFORE_HERE)}, 0)",
+        _size=f"sum(n) OVER {window(['label'], ['_bucket'], ALL_ROWS)}",
+    )
+    placed = drawn.repartition(tasks, *bucket).join(F.broadcast(offsets), bucket)
+    rank = f"_before + row_number() OVER {window(bucket, ['draw', *identity])}"
+    ranked = project(placed, *labeled.columns, "draw", "_size", _rank=rank)
     held_out = f"bigint(floor(_size * {exact(test_share)} + 0.5))"
     return derive(
         ranked,
         split=f"IF(_rank <= {held_out}, 'test', 'train')",
         fold=f"IF(_rank <= {held_out}, NULL, int((_rank - {held_out} - 1) % {folds}))",
-    ).drop("_rank", "_size", "_copy")
+    ).drop("_rank", "_size")
+
+
+def ordered_folds(labeled: DataFrame, order: Sequence[str], folds: int) -> DataFrame:
+    """Add ``fold``: each class is cut into equal runs, in an order whose first column may be null.
+
+    Those nulls come last.
+    """
+    marked = derive(labeled, _last=f"{quoted(order[0])} IS NULL")
+    ranked = number_rows(marked, ["label"], ["_last", *order], "_rank", total="_size")
+    return project(ranked, *labeled.columns, fold=f"int({folds} * (_rank - 1) DIV _size)")
 
 
 def weeks_present(df: DataFrame, time: str) -> list[date]:

@@ -2,6 +2,7 @@
 
 from oddsmith.plans.calibration_sql import GATE_STATES
 from oddsmith.plans.inputs_sql import (
+    AS_OF,
     PRICED,
     SCORED_ONCE,
     TRUTH,
@@ -11,7 +12,7 @@ from oddsmith.plans.inputs_sql import (
     losses,
     monday,
 )
-from oddsmith.schema import ODDS, SIDE_SOURCES, SOURCE_TABLES, measures_of
+from oddsmith.schema import ODDS, PRE_MATCH_MEASURES, SIDE_SOURCES, SOURCE_TABLES, measures_of
 
 _FULL_BOOK = " AND ".join(PRICED.format(name) for name in ODDS)
 _BOOK_SUM = "1 / odds_1_last + 1 / odds_x_last + 1 / odds_2_last"
@@ -65,10 +66,12 @@ history AS (
     JOIN scored USING (model_name, league) WHERE kickoff_utc < week_start
     GROUP BY model_name, league, week_start
 ), known AS (
-    SELECT match_id, count(DISTINCT feature) / 16 AS share FROM ({_SIDE_VALUES})
-    WHERE isfinite(value) GROUP BY match_id
+    SELECT match_id, count(DISTINCT feature) / 16 AS share,
+        count(DISTINCT feature) FILTER (feature IN {PRE_MATCH_MEASURES}) / 8 AS early_share
+    FROM ({_SIDE_VALUES}) WHERE isfinite(value) GROUP BY match_id
 )
-SELECT match_id, model_name, coalesce(n, 0) AS n, past_ece, coalesce(share, 0) AS completeness,
+SELECT match_id, model_name, coalesce(n, 0) AS n, past_ece,
+    coalesce(CASE WHEN kickoff_utc < {AS_OF} THEN share ELSE early_share END, 0) AS completeness,
     100 * (1 - past_ece) * completeness AS confidence
 FROM weekly LEFT JOIN history USING (model_name, league, week_start)
 LEFT JOIN known USING (match_id)"""

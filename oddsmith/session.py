@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 BATCH_DEFAULTS = {
     # Split a skewed join partition even where that costs another shuffle.
@@ -20,6 +20,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Old ids can wait for the next batch of rows to be forgotten.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 _APPLICATION_SETTINGS = {
@@ -54,17 +56,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's estimate of a table's size, which is huge where it has nothing to go by."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_broadcast(df: DataFrame) -> bool:
-    """Whether Spark finds a table small enough to send to every task that joins it."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 

@@ -11,8 +11,9 @@ from oddsmith.operators import admission, gate, ordering, quotes, risk, skew
 from oddsmith.operators.features import build_features
 from oddsmith.operators.frames import local_table
 from oddsmith.plans import calibration_sql, quotes_sql, risk_sql
+from oddsmith.plans.quotes import open_close_last_odds
 from oddsmith.settings import RiskLimits
-from tests.support import assert_same_rows, table_of
+from tests.support import assert_same_rows, column, table_of
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -70,29 +71,45 @@ def test_salting_hot_keys_of_any_source_changes_no_row(spark, monkeypatch, match
         "weather": source("c", [2, 2, 5]),
     }
     plain = build_features(sources, match_null_keys=match_null_keys).toArrow()
-    for name, value in (("HOT_ROWS", 20), ("SAMPLE_SHARE", 1.0), ("SMALL_TABLE_BYTES", 0)):
-        monkeypatch.setattr(skew, name, value)
-    assert list(map(len, skew.hot_keys(list(sources.values()), ["match_id"]))) == [3, 4, 0]
+    monkeypatch.setattr(skew, "HOT_ROWS", 20)
     assert_same_rows(build_features(sources, match_null_keys=match_null_keys), plain)
 
 
-def test_joins_on_a_hot_base_share_one_salt_and_one_shuffle(spark, no_broadcasts, capsys):
-    hot = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE id END AS key"
-    base = spark.range(2_000_000, numPartitions=8).selectExpr(hot)
-    sides = [spark.range(4).selectExpr("id AS key", f"id + {n} AS side_{n}") for n in range(3)]
-    joined = skew.left_join_all(base, sides, ["key"])
-    joined.explain()
-    plan = capsys.readouterr().out
-    assert "_salt" in plan and plan.count("Exchange") == 4
-    totals = joined.selectExpr("count(*)", "count(side_0)", "sum(side_2)").first()
-    assert totals == (2_000_000, 500_002, 1_500_009)
+def task_sizes(joined) -> list[int]:
+    return column(joined.selectExpr("spark_partition_id() task").groupBy("task").count(), "count")
 
 
-def test_a_hot_key_of_exact_copies_is_joined_by_many_tasks(spark, no_broadcasts):
-    facts = spark.range(2_000_000, numPartitions=8).selectExpr("IF(id % 2 = 0, id, -1) AS key")
-    joined = skew.look_up(facts, spark.range(-1, 5).toDF("key"), ["key"])
-    sizes = dict(joined.selectExpr("spark_partition_id() task").groupBy("task").count().collect())
-    assert sum(sizes.values()) == 1_000_003 and max(sizes.values()) < 400_000
+def test_copies_that_multiply_are_joined_by_many_tasks(spark):
+    keys = spark.range(1_200).selectExpr("IF(id < 200, -1, id) AS key", "id")
+    base, *sides = (keys.withColumnRenamed("id", name) for name in "abc")
+    sizes = task_sizes(skew.left_join_all(base, sides, ["key"]))
+    assert sum(sizes) == 200**3 + 1_000 and max(sizes) < 2 * sum(sizes) / 8
+
+
+def test_a_hot_key_and_null_keys_from_one_partition_are_joined_by_many_tasks(spark, no_broadcasts):
+    base = spark.range(600_000, numPartitions=1).selectExpr("IF(id < 100000, 1L, NULL) AS key")
+    side = spark.range(40).selectExpr("1L AS key", "id")
+    joined = skew.left_join_all(base, [side], ["key"])
+    sizes = task_sizes(joined)
+    assert sum(sizes) == 4_500_000 and max(sizes) < 2 * sum(sizes) / 8
+    assert max(task_sizes(joined.where("key IS NULL"))) < 250_000
+
+
+def test_a_lookup_in_an_aggregate_lets_spark_split_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for limit in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{limit}", "1k")
+    facts = session.range(2_000_000, numPartitions=8).selectExpr("IF(id < 5, id, -1) AS key")
+    table = session.range(-1, 5).selectExpr("id % 9 AS key").groupBy("key").count()
+    sizes = task_sizes(skew.look_up(facts, table.drop("count"), ["key"]))
+    assert sum(sizes) == 2_000_000 and max(sizes) < 400_000
+
+
+def test_salting_the_quotes_of_a_hot_match_changes_no_line(spark, data, database, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 100)
+    expected = database.sql(quotes_sql.OPEN_CLOSE_LAST_ODDS).to_arrow_table()
+    assert_same_rows(open_close_last_odds(spark, data), expected)
 
 
 def test_running_sums_carry_over_cuts_also_in_the_null_group(spark):

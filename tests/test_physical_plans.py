@@ -42,5 +42,17 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "venue_name" not in plan + plan_of("screen_features")
 
 
+def test_quotes_are_shuffled_once_for_both_their_repeats_and_their_join(spark, small_data, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    QUERIES["open_close_last_odds"](session, small_data).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and len(re.findall(r"\) Exchange\nInput.*quote_id", plan)) == 1
+
+
+def test_a_split_shuffles_its_rows_once(plan_of):
+    assert len(re.findall(r"\) Exchange\nInput.*draw", plan_of("stratified_split"))) == 1
+
+
 def test_the_top_cards_are_cut_before_the_shuffle(plan_of):
     assert "row_number(), 3, Partial" in plan_of("card_precision")
