@@ -120,7 +120,7 @@ def _through_joined_knots(
     along = window(group, ["score"])
     slope = f"(lead(value) OVER {along} - value) / (lead(score) OVER {along} - score)"
     sloped = derive(knots, slope=f"coalesce({slope}, 0D)")
-    flat_start = aggregate(knots, group, score="-1D", value="min(value)", slope="0D")
+    flat_start = aggregate(knots, group, score="-1e300D", value="min(value)", slope="0D")
     segments = project(
         union_all([sloped, flat_start]), *group, "score", segment="struct(score, value, slope)"
     )

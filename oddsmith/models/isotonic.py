@@ -2,7 +2,8 @@
 
 Pooling adjacent violators inside any contiguous range of scores never has to be undone. So the
 distinct scores are range-partitioned and pooled in parallel, and only the pooled steps of a group
-meet in one task. Their number grows like the cube root of the rows.
+meet in one task. Their number typically grows like the cube root of the rows. Since their rates are
+distinct fractions, n unweighted rows can never give more than about n ** (2 / 3).
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame
 from oddsmith.operators.frames import project
 from oddsmith.schema import ddl
 
+_SWEEPS = 32
+
 
 @dataclass(frozen=True)
 class IsotonicMap:
@@ -27,18 +30,54 @@ class IsotonicMap:
         return np.interp(scores, self.knots, self.values)
 
 
-def pool_adjacent_violators(steps: pd.DataFrame, by: Sequence[str]) -> pd.DataFrame:
-    """Merge neighbouring steps of a group until their hit rates rise. The steps come in order."""
-    group = steps.groupby(list(by), sort=False, dropna=False).ngroup().to_numpy()
-    first = np.arange(len(steps))
-    hits, weight = steps["hits"].to_numpy(), steps["weight"].to_numpy()
-    while True:
+def _pool(
+    group: np.ndarray, hits: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The position at which each pooled step begins, its hits and its weight, in linear time.
+
+    Merging all violators at once is fast, but may uncover only one new violator each time. So after
+    a fixed number of such sweeps, one pass with a stack does the rest.
+    """
+    first = np.arange(len(group))
+    for _ in range(_SWEEPS):
         rate = hits / weight
         rises = (rate[1:] > rate[:-1]) | (group[first[1:]] != group[first[:-1]])
         if rises.all():
-            break
+            return first, hits, weight
         starts = np.flatnonzero(np.append(True, rises))
         first, hits, weight = first[starts], *(np.add.reduceat(v, starts) for v in (hits, weight))
+
+    stack: list[tuple[int, float, float]] = []
+    for start, won, seen in zip(first.tolist(), hits.tolist(), weight.tolist()):
+        while stack:
+            earlier, earlier_won, earlier_seen = stack[-1]
+            if group[earlier] != group[start] or earlier_won / earlier_seen < won / seen:
+                break
+            start, won, seen = stack.pop()[0], won + earlier_won, seen + earlier_seen
+        stack.append((start, won, seen))
+    return tuple(map(np.array, zip(*stack)))
+
+
+def map_each(scores: np.ndarray, hits: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Fit a map to each row of scores and hits, and apply it to that row's one asked score."""
+    order = scores.argsort(axis=1)
+    scores, hits = (np.take_along_axis(values, order, axis=1) for values in (scores, hits))
+    width = scores.shape[1]
+    distinct = np.flatnonzero(np.diff(scores, prepend=-np.inf))
+    tied_hits = np.add.reduceat(hits.ravel(), distinct)
+    first, won, seen = _pool(distinct // width, tied_hits, np.diff(distinct, append=scores.size))
+
+    rank = (scores <= asked[:, None]).sum(axis=1)
+    around = width * np.arange(len(asked)) + np.clip([rank - 1, rank], 0, width - 1)
+    low, high = scores.ravel()[around]
+    below, above = (won / seen)[np.searchsorted(distinct[first], around, "right") - 1]
+    return below + (above - below) * (asked - low) / np.where(high > low, high - low, 1.0)
+
+
+def pool_adjacent_violators(steps: pd.DataFrame, by: Sequence[str]) -> pd.DataFrame:
+    """Merge neighbouring steps of a group until their hit rates rise. The steps come in order."""
+    group = steps.groupby(list(by), sort=False, dropna=False).ngroup().to_numpy()
+    first, hits, weight = _pool(group, steps["hits"].to_numpy(), steps["weight"].to_numpy())
     last = np.append(first[1:], len(steps)) - 1
     return steps.iloc[first].assign(high=steps["high"].to_numpy()[last], hits=hits, weight=weight)
 
