@@ -1,14 +1,17 @@
 """The Spark session and the data that tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from oddsmith.schema import TABLES, ddl
 from oddsmith.session import build_session
 from oddsmith.sources.workspace import Workspace
 from tests.odd_rows import ODD_ROWS
@@ -54,6 +57,21 @@ def database(data: str):
     return duckdb_over(data)
 
 
+@pytest.fixture
+def folder_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Store rows as input tables in a new folder. The tables that are not given are empty."""
+
+    def store(**tables: Iterable[dict]) -> str:
+        folder = tmp_path_factory.mktemp("rows")
+        for name, layout in TABLES.items():
+            schema = to_arrow_schema(StructType.fromDDL(ddl(layout)))
+            rows = pa.Table.from_pylist(list(tables.get(name, [])), schema)
+            pq.write_table(rows, folder / f"{name}.parquet")
+        return str(folder)
+
+    return store
+
+
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace.at(spark, str(tmp_path))

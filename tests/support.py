@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
@@ -10,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.operators.frames import local_table
-from oddsmith.schema import TABLES
+from oddsmith.schema import SOURCES, TABLES
+from oddsmith.settings import FRESHNESS
 
 
 def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
@@ -19,6 +21,23 @@ def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping[str, Any]])
     return local_table(spark, [[row.get(column) for column in layout] for row in rows], layout)
 
 
+def drop_of(drop_id: int, delivered_at: datetime, league: str = "l") -> dict[str, dict]:
+    """By source, the made-up files of a drop that just passes the data gate."""
+    return {
+        source: {
+            "file_id": 10 * drop_id + number,
+            "drop_id": drop_id,
+            "file_name": f"{source}.csv",
+            "extracted_at": delivered_at - FRESHNESS,
+            "delivered_at": delivered_at,
+            "content": "{}\n{}\n".format(
+                ",".join(layout), ",".join(league if name == "league" else "1" for name in layout)
+            ),
+        }
+        for number, (source, layout) in enumerate(SOURCES.items())
+    }
+
+
 def column(df: DataFrame, name: str, order_by: str | None = None) -> list:
     """The values of a column, in the table's order or in that of another column."""
     return [row[name] for row in (df.orderBy(order_by) if order_by else df).collect()]

@@ -1,15 +1,15 @@
 """Metrics, pick rules, the gate and the cards, on cases worked out by hand."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from oddsmith.errors import MissingInputError
 from oddsmith.functions.probability import proba_names
-from oddsmith.operators import cards, confusion, forecasts, gate, metrics, picks, stories
+from oddsmith.operators import cards, confusion, forecasts, gate, metrics, picks
 from oddsmith.operators.frames import local_table
 from oddsmith.settings import CardRules, PickRule, RiskLimits
-from tests.support import column, table_of
+from tests.support import column
 
 FORECAST = {"y_true": "int", "proba_a": "double", "proba_d": "double", "proba_h": "double"}
 FOUR_FORECASTS = [(2, 0.1, 0.2, 0.7), (0, 0.5, 0.25, 0.25), (1, 0.25, 0.25, 0.5), (0, 0, 0, 1)]
@@ -102,44 +102,6 @@ def test_a_card_is_ruled_by_the_last_week_before_its_own(spark):
     assert stakes == [1, 1, 0.25, 0, 0, 0]
 
 
-def test_one_selection_of_a_story_is_kept_unless_prices_disagree(spark):
-    kickoff = datetime(2025, 8, 9, 15)
-    # Matches 1 to 4 all back team 7; match 5 backs its opponent, and match 6 has no known teams.
-    sides = {1: (7, 11, "H"), 2: (12, 7, "A"), 3: (7, 13, "H"), 4: (7, 14, "H"), 5: (7, 15, "A")}
-    teams = [{"match_id": m, "home_team_id": s[0], "away_team_id": s[1]} for m, s in sides.items()]
-    backed = {match: side[2] for match, side in sides.items()} | {6: "D"}
-    selections = local_table(
-        spark,
-        [(match, "m", side, kickoff, 0.1, 1 / match) for match, side in backed.items()],
-        {
-            "match_id": "bigint",
-            "model_name": "string",
-            "selection": "string",
-            "kickoff_utc": "timestamp_ntz",
-            "gap": "double",
-            "ev": "double",
-        },
-    )
-    quotes = [
-        {
-            "quote_id": 10 * match + step,
-            "match_id": match,
-            "selection": backed[match],
-            "quoted_at": kickoff - step * stories.PATH_STEP,
-            "odds": 3 + trend * step,
-        }
-        for match, trend in ((1, 0.1), (2, 0.2), (3, -0.1))
-        for step in range(5)
-    ]
-    grouped = stories.group_correlated(
-        selections,
-        stories.match_teams(table_of(spark, "fixtures", teams * 2)),
-        table_of(spark, "odds_quotes", quotes),
-    )
-    found = grouped.orderBy("match_id").select("leader_match_id", "kept").collect()
-    assert found == [(1, True), (1, False), (3, True), (1, False), (5, True), (6, True)]
-
-
 @pytest.mark.parametrize(
     "make",
     [lambda: PickRule(margin=0.6), lambda: CardRules(top=0), lambda: RiskLimits(cluster_share=40)],

@@ -1,6 +1,7 @@
 """The training jobs from end to end: held-out accuracy, what they store, and how they fail."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from oddsmith.errors import MissingInputError, TrainingError
 from oddsmith.functions.probability import proba_names
 from oddsmith.jobs import training as jobs
+from oddsmith.jobs import weekly
 from oddsmith.models.boosting import Boosting
 from oddsmith.models.ensemble import fit_ensemble
 from oddsmith.models.store import load_model
@@ -18,10 +20,12 @@ from oddsmith.operators.labels import filter_labeled
 from oddsmith.operators.picks import pick_draw_rule
 from oddsmith.plans import fitting, inputs, market, training
 from oddsmith.plans.features_sql import REPAIR_FEATURES
+from oddsmith.settings import CardRules, GateLimits
 from oddsmith.sources.audit import AuditLog
+from oddsmith.sources.catalog import read_table
 from oddsmith.sources.parquet import write_parquet
 from tests.brute_force import examples_of, loss_against_shares
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, drop_of, table_of
 
 P = proba_names()
 FEW_ROUNDS = Boosting(rounds=2)
@@ -63,6 +67,15 @@ def test_the_main_model_and_its_recalibration(spark, data, repaired, workspace):
     assert set(document(workspace.report("calibration_summary.json"))["log_loss"]) == {"raw", "cal"}
 
 
+def test_recalibration_and_leave_out_evaluation_cover_every_example(spark, small_data):
+    both = training.recalibrate_model(spark, small_data, boosting=Boosting(rounds=40)).toPandas()
+    assert loss_against_shares(both.label, both[proba_names(prefix="cal")]) < 0.8
+    left_out = training.leave_out_evaluation(spark, small_data).toPandas()
+    assert loss_against_shares(left_out.y_true_label, left_out[P]) < 0.9
+    assert sorted(left_out.y_true_label) == sorted(both.label)
+    assert (left_out[P].to_numpy().argmax(axis=1) == left_out.y_pred).all()
+
+
 def test_the_baseline(spark, data, workspace):
     found = training.train_baseline(spark, data, workspace.root).toPandas()
     test = found[found.split == "test"]
@@ -98,6 +111,11 @@ def test_the_ensemble_is_tested_on_weeks_that_change_nothing(spark, data, worksp
     assert loss_against_shares(found.label, found[P]) < 0.92
     saved = load_model(spark, workspace.model("ensemble"))
     assert set(found.poisson_weight) == {saved.poisson_weight}
+    summary = document(workspace.report("ensemble_summary.json"))
+    truth = found.label.to_numpy()[:, None] == np.array(["A", "D", "H"])
+    assert summary["metrics"]["brier"] == pytest.approx(((found[P].to_numpy() - truth) ** 2).mean())
+    within = summary["metrics"]["ece"] <= 0.03 and summary["metrics"]["brier"] <= 0.19
+    assert (summary["n"], summary["accepted"]) == (len(found), within)
 
     rows = filter_labeled(dated(inputs.feature_rows(spark, data)))
     later = f"kickoff_utc >= TIMESTAMP_NTZ '{inputs.TRAINING_END}'"
@@ -120,12 +138,33 @@ def test_the_weekly_run_publishes_audited_cards(spark, data, workspace):
     assert report["cards"] == {"found": len(cards), "released": cards.released.sum()}
     assert report["recalibration"]["better"] and report["closing_line"]["positions"] > 0
     assert "temperature_celsius" in report["drift"]["features"]
+    assert report["sources"]["odds"].keys() == {"records", "missing_pct", "age_hours"}
+    assert report["features"]["home_xg"].keys() == {"max_correlation", "max_leakage", "outliers"}
+    assert report["features"]["all"] == {"n_features": 16}
     audit = AuditLog(spark, workspace.audit).read().toPandas()
     assert set(audit.run_id) == {report["run_id"]}
     logged = audit.what.value_counts()
     assert (logged["card"], logged["data_gate"]) == (len(cards), report["data"]["drops"])
 
 
+def test_the_weekly_run_releases_cards_only_as_far_as_their_data_allows(spark, data, workspace):
+    # One league gets a sound drop. The pulls behind all other deliveries are made a month old.
+    tables = {name: read_table(spark, data, name) for name in weekly.INPUTS}
+    sound = drop_of(10**9, inputs.AS_OF - timedelta(microseconds=1), inputs.FOCUS_LEAGUE)
+    stale = derive(tables["raw_files"], extracted_at="delivered_at - INTERVAL 30 DAYS")
+    tables["raw_files"] = stale.union(table_of(spark, "raw_files", sound.values()))
+    settings = {"gate_limits": GateLimits(1, 1), "rules": CardRules(min_confidence=0)}
+    run = weekly.WeeklyRun(tables, workspace, inputs.AS_OF, boosting=FEW_ROUNDS, **settings)
+    cards = run.run().toPandas()
+
+    healthy = cards[cards.league == inputs.FOCUS_LEAGUE]
+    others = cards.drop(healthy.index)
+    assert list(healthy.stake_multiplier) == [1, 1, 1] and set(others.state) == {"THROTTLE"}
+    assert list(others.stake_multiplier) == list(0.25 * (others.card_rank == 1))
+    rulings = AuditLog(spark, workspace.audit).read().where("what = 'data_ruling'").toPandas()
+    assert (rulings.status == "OK").sum() == 1 and rulings.reason.str.contains("revision").any()
+
+
 def test_a_failed_calibration_falls_back_to_the_raw_model(workspace):
     store_features(workspace, "AAAAAAAAAHHHHHHHHHDDD")
     summary = jobs.train_and_evaluate(workspace, FEW_ROUNDS).summary
