@@ -1,14 +1,18 @@
 """Queries over the files that collectors deliver."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions.sql import literal
+from oddsmith.functions.times import week_of
 from oddsmith.jobs import deliveries as jobs
+from oddsmith.jobs.refresh import CurrentFeatures
 from oddsmith.operators import deliveries
-from oddsmith.operators.frames import aggregate
-from oddsmith.settings import DataLimits
+from oddsmith.operators.fixtures import dated
+from oddsmith.operators.frames import aggregate, project
+from oddsmith.settings import CardRules, DataLimits
 from oddsmith.sources.audit import new_run_id
 from oddsmith.sources.catalog import read_table
 from oddsmith.sources.workspace import Workspace
@@ -46,13 +50,28 @@ def merge_odds_deliveries(
     """Merge overlapping odds files, in batches by delivery time, into one current row a match."""
     files = read_table(spark, data_dir, "raw_files").where("file_name = 'odds.csv'")
     current = jobs.CurrentOdds(Workspace.at(spark, workspace))
+    for batch in _by_delivery_time(files, batches):
+        current.merge(batch)
+    return current.read()
+
+
+def daily_feature_refresh(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, runs: int = 3
+) -> DataFrame:
+    """Keep the feature table current from all six delivered sources, in runs by delivery time."""
+    current = CurrentFeatures(Workspace.at(spark, workspace))
+    for batch in _by_delivery_time(read_table(spark, data_dir, "raw_files"), runs):
+        current.refresh(batch)
+    return current.read()
+
+
+def _by_delivery_time(files: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """Equal periods of deliveries. Neighbours share their edge, but a file is applied only once."""
     first, last = aggregate(files, [], first="min(delivered_at)", last="max(delivered_at)").first()
     if first is not None:
-        # Neighbouring batches share their edge, which is harmless: a file is merged only once.
         edges = [first + (last - first) * step / batches for step in range(batches + 1)]
         for start, end in pairwise(edges):
-            current.merge(files.where(f"delivered_at BETWEEN {literal(start)} AND {literal(end)}"))
-    return current.read()
+            yield files.where(f"delivered_at BETWEEN {literal(start)} AND {literal(end)}")
 
 
 def dataset_manifest(
@@ -76,3 +95,21 @@ def data_gate(
     """Pass each drop, or send it back naming its absent, stale, gappy and incomplete sources."""
     files = read_table(spark, data_dir, "raw_files")
     return jobs.gate_drops(files, Workspace.at(spark, workspace), run_id or new_run_id(), limits)
+
+
+def data_gate_rulings(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    on_failure: str = "THROTTLE",
+    limits: DataLimits = DataLimits(),
+    rules: CardRules = CardRules(),
+    run_id: str | None = None,
+) -> DataFrame:
+    """Throttle or halt the cards of each league week whose latest drop fails the data gate."""
+    files = read_table(spark, data_dir, "raw_files")
+    matches = dated(read_table(spark, data_dir, "fixtures"))
+    weeks = project(matches, "league", week_start=week_of("kickoff_utc"))
+    decisions, site = deliveries.data_gate(files, limits), Workspace.at(spark, workspace)
+    run_id = run_id or new_run_id()
+    return jobs.rule_on_weeks(weeks, files, decisions, site, run_id, on_failure, rules)

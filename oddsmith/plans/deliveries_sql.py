@@ -1,7 +1,7 @@
 """The results of the delivery queries in DuckDB's SQL, from one row for each cell of each file."""
 
-from oddsmith.plans.inputs_sql import MARKERS, half_even
-from oddsmith.schema import ODDS, SOURCES, Layout
+from oddsmith.plans.inputs_sql import KICKOFF, MARKERS, half_even, monday
+from oddsmith.schema import FEATURE_TABLE, INVERSE_ODDS, ODDS, SIDE_SOURCES, SOURCES, Layout
 
 _TOKEN = r"""'(?:"(?:[^"]|"")*")?(?:[^",\n][^,\n]*)?[,\n]'"""
 _QUOTED = r"""'(?s)^"((?:[^"]|"")*)"(.*)'"""
@@ -164,3 +164,51 @@ SELECT file_id, drop_id, source_name AS name, records, extracted_at AS freshness
         || CASE WHEN list_contains(header, 'match_id') AND coalesce(n_keys, 0) < records
             THEN ['ANOMALY'] ELSE [] END AS issues
 FROM source_files LEFT JOIN keys USING (file_id)"""
+
+DATA_GATE_RULINGS = f"""
+WITH weeks AS (
+    SELECT DISTINCT league, {monday(KICKOFF)} AS week_start FROM fixtures
+    WHERE league IS NOT NULL AND week_start IS NOT NULL
+), counted AS (
+    FROM raw_files QUALIFY file_id = max(file_id) OVER (PARTITION BY drop_id, file_name)
+), served AS (
+    SELECT DISTINCT drop_id, league AS served_league, arrived_at
+    FROM ({INGEST_FIXTURE_FILES}) JOIN counted USING (file_id)
+    JOIN (SELECT drop_id, max(delivered_at) AS arrived_at FROM counted GROUP BY ALL) USING (drop_id)
+), latest AS (
+    FROM weeks LEFT JOIN served
+        ON league = served_league AND arrived_at >= week_start - 21 AND arrived_at < week_start
+    QUALIFY row_number() OVER (
+        PARTITION BY league, week_start ORDER BY arrived_at DESC, drop_id DESC
+    ) = 1
+)
+SELECT league, week_start, drop_id, coalesce(gate.status, 'needs_revision') AS status,
+    CASE WHEN drop_id IS NULL THEN {sorted(SOURCES)} ELSE list_sort(list_distinct(
+        absent_sources || stale_sources || gappy_sources || incomplete_sources
+    )) END AS failing_sources,
+    CASE gate.status WHEN 'complete' THEN 'OK' ELSE 'THROTTLE' END AS state,
+    CASE state WHEN 'OK' THEN 3 ELSE 1 END AS max_cards,
+    CASE state WHEN 'OK' THEN 1 ELSE 25e-2 END AS stake_multiplier
+FROM latest LEFT JOIN ({DATA_GATE}) gate USING (drop_id)"""
+
+
+def _newest_rows(source: str) -> str:
+    return f"""(
+        SELECT found.*, coalesce(extracted_at, delivered_at) AS version_at
+        FROM ({_typed_rows(f"{source}.csv", SOURCES[source])}) found JOIN raw_files USING (file_id)
+        WHERE match_id IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY match_id
+            ORDER BY coalesce(extracted_at, delivered_at) DESC, file_id DESC, row_no DESC
+        ) = 1
+    ) new_{source}"""
+
+
+_VERSIONS = f"[{', '.join(f'new_{source}.version_at' for source in SOURCES)}]"
+DAILY_FEATURE_REFRESH = f"""
+WITH {FILES}
+SELECT {", ".join(name for name in FEATURE_TABLE if name not in INVERSE_ODDS.values())},
+    {", ".join(f"1 / nullif({odds}, 0) AS {name}" for odds, name in INVERSE_ODDS.items())},
+    list_count({_VERSIONS})::INT AS n_sources, list_min({_VERSIONS}) AS oldest_version_at
+FROM {_newest_rows("fixtures")}
+{" ".join(f"LEFT JOIN {_newest_rows(source)} USING (match_id)" for source in SIDE_SOURCES)}"""

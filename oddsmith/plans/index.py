@@ -16,6 +16,7 @@ from oddsmith.plans import (
     monitors,
     picks,
     quotes,
+    reports,
     risk,
     training,
 )
@@ -32,6 +33,7 @@ MODULES = (
     market,
     quotes,
     risk,
+    reports,
     monitors,
 )
 

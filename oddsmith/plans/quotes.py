@@ -30,6 +30,13 @@ def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return valued.select("position_id", "account_id", "close_odds", "clv", "meets_target")
 
 
+def closing_line_report(spark: SparkSession, data_dir: str, target: float = 1.0) -> DataFrame:
+    """Say for each account and week whether its prices, on average, beat the closing ones."""
+    positions = read_table(spark, data_dir, "bet_positions")
+    valued = quotes.closing_line_value(positions, *_quotes_and_kickoffs(spark, data_dir))
+    return quotes.closing_line_report(valued, target)
+
+
 def market_slippage(
     spark: SparkSession, data_dir: str, limits: RiskLimits = RiskLimits()
 ) -> DataFrame:

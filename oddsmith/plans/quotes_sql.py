@@ -1,6 +1,6 @@
 """The results of the quote queries in DuckDB's SQL."""
 
-from oddsmith.plans.inputs_sql import KICKOFFS, PRICED, QUOTES
+from oddsmith.plans.inputs_sql import KICKOFFS, PRICED, QUOTES, monday
 
 _LAST_ODDS = "last(odds ORDER BY quoted_at, quote_id)"
 
@@ -30,6 +30,15 @@ SELECT position_id, account_id, close_odds,
     clv >= 1 AS meets_target
 FROM bet_positions LEFT JOIN ({OPEN_CLOSE_LAST_ODDS}) USING (match_id, bookmaker, selection)"""
 
+CLOSING_LINE_REPORT = f"""
+SELECT account_id, {monday("opened_at")} AS week_start, count(*) AS n_positions,
+    count(clv) AS n_priced, count(*) FILTER (clv >= 1) AS n_meeting, avg(clv) AS mean_clv,
+    sum(clv * stake_cents) FILTER (stake_cents > 0)
+        / sum(stake_cents) FILTER (stake_cents > 0 AND clv IS NOT NULL) AS weighted_clv,
+    round(mean_clv, 9) >= 1 AS meets_target
+FROM bet_positions JOIN ({CLOSING_LINE_VALUE}) USING (position_id, account_id)
+GROUP BY account_id, week_start"""
+
 MARKET_SLIPPAGE = f"""
 WITH {QUOTES}, standing AS (
     FROM quotes QUALIFY row_number() OVER (

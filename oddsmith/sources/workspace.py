@@ -46,6 +46,10 @@ class Workspace:
         """A saved model."""
         return f"{self.root}/models/{name}.json"
 
+    def model_folder(self, name: str) -> str:
+        """A saved model that has several parts."""
+        return f"{self.root}/models/{name}"
+
     def report(self, name: str) -> str:
         """A table or document meant for people."""
         return f"{self.root}/reports/{name}"

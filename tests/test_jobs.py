@@ -8,11 +8,12 @@ import pytest
 
 from oddsmith import cli
 from oddsmith.errors import MissingInputError
-from oddsmith.jobs import features, maintenance, predictions, runs, training
+from oddsmith.jobs import features, maintenance, predictions, training
 from oddsmith.jobs.deliveries import CurrentOdds
+from oddsmith.jobs.refresh import CurrentFeatures
 from oddsmith.models.boosting import Boosting
 from oddsmith.plans import matches
-from oddsmith.plans.inputs import with_csv_sources
+from oddsmith.plans.training import full_training_run
 from oddsmith.sources.audit import AuditLog
 from oddsmith.sources.batch_table import BatchTable
 from oddsmith.sources.csv_files import read_csv_text
@@ -44,8 +45,8 @@ def test_building_skips_absent_empty_and_keyless_sources(spark, workspace):
 
 
 def test_an_unreadable_source_does_not_stop_the_check(workspace):
-    # The last two files are broken on purpose.
-    contents = {"a": "x,y\n1,2\n3\n", "b": "x\n", "c": "", "d": "x,y\n1,2,3\n"}
+    # The last three files are broken on purpose.
+    contents = {"a": "x,y\n1,2\n3\n", "b": "x\n", "c": "", "d": "x,y\n1,2,3\n", "e": 'x\n"1\n2\n'}
     for name, content in contents.items():
         put(workspace.source(name), content)
     assert maintenance.verify_sources(workspace).collect() == [
@@ -53,9 +54,25 @@ def test_an_unreadable_source_does_not_stop_the_check(workspace):
         ("b.csv", 0, None, "WARNING"),
         ("c.csv", 0, None, "ERROR"),
         ("d.csv", 0, None, "ERROR"),
+        ("e.csv", 0, None, "ERROR"),
     ]
 
 
+# Both rows are broken on purpose.
+@pytest.mark.parametrize("row", ['10,"0,0.5,0.5\n', "10,0,0,5,0.5\n"])
+def test_jobs_refuse_a_broken_file_and_leave_it_untouched(workspace, row):
+    content = "match_id,y_true,proba_a,proba_h\n" + "1,0,0.5,0.5\n" * 9 + row + "2,0,1,0\n" * 990
+    paths = workspace.source("fixtures"), workspace.report(training.PREDICTIONS)
+    for path in paths:
+        put(path, content)
+    for job in (features.build_feature_table, predictions.ensure_stored_labels):
+        with pytest.raises(MissingInputError, match="unclosed quote|longer than the header"):
+            job(workspace)
+    assert maintenance.trim_sources(workspace, 5, ["fixtures"]).isEmpty()
+    assert [Path(path).read_text() for path in paths] == [content] * 2
+    assert not Path(workspace.features).exists()
+
+
 def test_trimming_keeps_rows_as_written_and_goes_past_bad_sources(spark, workspace):
     put(workspace.source("fixtures"), 'match_id,note\n2.0," a,""b"""\n3,NA\n4,x\n,y\n')
     put(workspace.source("odds"), "note\nx\n")
@@ -75,6 +92,46 @@ def test_appending_creates_absent_targets_and_continues_the_ids(spark, workspace
     assert column(odds, "match_id", "match_id") == ["1", "2", "3", "4"]
 
 
+def test_an_append_that_stopped_halfway_adds_nothing_twice(spark, workspace):
+    entries = table_of(spark, "new_matches", [{"entry_id": 1, "odds_1_last": 2.5}, {"entry_id": 2}])
+    put(workspace.source("odds"), "odds_1_last,match_id\n9.0,1\n")
+    maintenance.append_matches(entries, workspace, targets=["odds"])
+    maintenance.append_matches(entries, workspace)
+    odds = read_csv_text(spark, workspace.source("odds")).orderBy("odds_1_last").collect()
+    assert odds == [(None, "2"), ("2.5", "1"), ("9.0", "1")]
+
+
+def test_refreshed_features_ignore_order_repeats_and_a_stop(spark, workspace, monkeypatch):
+    def file(file_id: int, source: str, day: int, content: str | None) -> dict:
+        named = {"file_id": file_id, "file_name": f"{source}.csv", "content": content}
+        return {**named, "extracted_at": datetime(2025, 9, day)}
+
+    early = [file(1, "odds", 3, "match_id,odds_1_last\n7,2\n7.0,4\nm8,3\n"), file(2, "xg", 1, None)]
+    late = [file(3, "fixtures", 2, "match_id\n7"), file(4, "odds", 1, "match_id,odds_x_last\n7,5")]
+    current, write = CurrentFeatures(workspace), BatchTable.write
+    everything = table_of(spark, "raw_files", early + late)
+
+    def stop_before_the_ledger(table, rows, batch):
+        if list(table.layout) == ["file_id"]:
+            raise OSError("stopped")
+        return write(table, rows, batch)
+
+    current.refresh(table_of(spark, "raw_files", early))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(BatchTable, "write", stop_before_the_ledger)
+        current.refresh(everything)
+    assert current.read().isEmpty()
+
+    current.refresh(everything)
+    current.refresh(everything)
+    (row,) = current.read().collect()
+    assert (row.match_id, row.odds_1_last_inv, row.odds_x_last, row.n_sources) == (7, 0.25, None, 2)
+    assert row.oldest_version_at == datetime(2025, 9, 2)
+    assert column(current.set_aside(), "reason", "file_id") == ["no usable match id", "no header"]
+    runs_logged = AuditLog(spark, workspace.audit).read()
+    assert column(runs_logged, "status", "ts") == ["OK", "FAIL", "OK", "UNCHANGED"]
+
+
 def test_merged_odds_ignore_order_repeats_and_a_stop(spark, workspace, monkeypatch):
     def delivery(file_id: int, day: int, content: str | None):
         file = {"file_id": file_id, "file_name": "odds.csv", "content": content}
@@ -121,8 +178,7 @@ def test_the_full_run_stops_at_a_failure_and_runs_again(spark, small_data, works
     audit = AuditLog(spark, workspace.audit)
     assert column(audit.read(), "status", "ts") == ["OK", "FAIL", "SKIPPED", "SKIPPED", "SKIPPED"]
 
-    with_csv_sources(spark, small_data, workspace.root)
-    steps = runs.full_training_run(workspace, Boosting(rounds=40)).collect()
+    steps = full_training_run(spark, small_data, workspace.root, Boosting(rounds=40)).collect()
     assert {step.status for step in steps} <= {"OK", "WARN"}
     assert [step.log_loss is not None and step.log_loss < 1 for step in steps] == [0, 0, 0, 1, 1]
     assert audit.read().select("run_id").distinct().count() == 2
@@ -144,9 +200,9 @@ def test_a_query_takes_settings_and_stores_its_result(spark, small_data, tmp_pat
 
 
 def test_settings_are_typed_like_their_defaults():
-    given = ["boosting.rounds=5", "boosting.rounds_per_pass=1", "calibration=none", "test_share=.2"]
+    given = ["boosting.rounds=5", "boosting.subsample=1", "calibration=none", "test_share=.2"]
     assert cli.parse_settings(training.train_and_evaluate, given) == {
-        "boosting": Boosting(rounds=5, rounds_per_pass=1),
+        "boosting": Boosting(rounds=5, subsample=1.0),
         "calibration": None,
         "test_share": 0.2,
     }

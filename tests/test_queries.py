@@ -2,11 +2,14 @@
 
 import importlib
 import importlib.util
+from pathlib import Path
 
 import pytest
 
-from oddsmith.plans import deliveries, deliveries_sql, market, market_sql
+from oddsmith.plans import deliveries, deliveries_sql, market, market_sql, reports, reports_sql
+from oddsmith.plans.calibration import choose_calibrator
 from oddsmith.plans.index import QUERIES
+from oddsmith.plans.inputs import AS_OF
 from tests.support import assert_same_rows, column
 
 
@@ -48,3 +51,31 @@ def test_cards_equal_their_sql_and_are_stored_by_week(spark, data, database, wor
         EXCEPT SELECT model_name, league, week_start FROM ({market_sql.CARDS_WITHOUT_NOTES})""")
     reported = spark.read.parquet(workspace.report("weeks_without_cards"))
     assert_same_rows(reported, empty_weeks.to_arrow_table())
+
+
+def test_released_cards_are_stored_as_new_entries(spark, small_data, workspace):
+    ruled = market.gated_cards(spark, small_data, workspace.root)
+    assert_same_rows(spark.read.parquet(workspace.table("new_entries")), ruled.where("released"))
+
+
+def test_the_status_report_agrees_with_its_parts_and_spares_other_weeks(
+    spark, data, database, workspace
+):
+    earlier = Path(workspace.report("weekly_status"), "week_start=2026-01-05")
+    earlier.mkdir(parents=True)
+    lines = reports.weekly_status_report(spark, data, workspace.root, model_version="v7")
+    expected = database.sql(reports_sql.STATUS_WITHOUT_CALIBRATION).to_arrow_table()
+    assert_same_rows(lines.where("section <> 'calibration'"), expected)
+
+    compared = {
+        (row.model_name, f"{row.method}_{name}"): row[name]
+        for row in choose_calibrator(spark, data).collect()
+        for name in ("ece", "brier")
+    }
+    found = {row[1:3]: row.value for row in lines.where("section = 'calibration'").collect()}
+    assert found == pytest.approx(compared)
+
+    stored = spark.read.parquet(workspace.report("weekly_status"))
+    assert_same_rows(stored.select(lines.columns), lines)
+    tags = stored.select("report_id", "model_version", "data_cutoff").distinct().collect()
+    assert tags == [("status/2026-01-12", "v7", AS_OF)] and earlier.exists()
