@@ -14,7 +14,7 @@ from oddsmith.llm.words import Words
 # Among 10^13 n-grams, keys of this many bits collide less often than a Bloom filter errs.
 KEY_BITS = 52
 # A task combines this many n-grams before it hands them to the shuffle.
-_COMBINED_KEYS = 3_000_000
+_COMBINED_KEYS = 1_500_000
 
 
 def gram_keys(words: Words, order: int) -> np.ndarray:

@@ -90,3 +90,5 @@ def text_chunks(
     for batch in batches:
         for start, stop in portions(text_sizes(batch), size):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and Arrow would otherwise keep the most that any task ever needed.
+        pa.default_memory_pool().release_unused()

@@ -20,13 +20,16 @@ TEXT_TABLES = {
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
 }
 
+# A batch is held several times over on its way to a Python worker, all outside the executor's heap.
+TEXT_DEFAULTS = {**BATCH_DEFAULTS, "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # A million rows of a few numbers make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the ``TEXT_TABLES`` from a folder, with exactly its declared columns."""
-    apply_defaults(spark, BATCH_DEFAULTS)
+    apply_defaults(spark, TEXT_DEFAULTS)
     return conform(spark.read.parquet(table_path(data_dir, name)), TEXT_TABLES[name])
 
 

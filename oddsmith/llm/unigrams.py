@@ -24,7 +24,7 @@ from oddsmith.sources.scratch import Scratch, materialize
 SHARED_WORDS = 500_000
 _SHARED_WORD_BYTES = 64
 
-_CHUNK_BYTES = 8 * CHUNK_BYTES
+_CHUNK_BYTES = 4 * CHUNK_BYTES
 
 
 @dataclass(frozen=True)
