@@ -12,6 +12,14 @@ def _lower(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
+def held_out(folds: int) -> str:
+    """Whether the CRC-32 of ``doc_id`` as text, worked out bit by bit, leaves the remainder 2."""
+    digits = "string_split(doc_id::VARCHAR, '')"
+    bits = f"flatten([[(ord(c) >> k) & 1 FOR k IN range(8)] FOR c IN {digits}])"
+    step = f"lambda crc, b: xor(crc >> 1, xor(crc & 1, b) * {0xEDB88320})"
+    return f"(xor(list_reduce({bits}, {step}, {2**32 - 1}), {2**32 - 1}) % {folds} = 2)"
+
+
 _LOWER_WORDS = f"""
     SELECT doc_id, regexp_extract_all({_lower("coalesce(text, '')")}, {_WORD}) AS w
     FROM documents"""
@@ -113,7 +121,7 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"
 
 UNIGRAM_BASELINE = f"""
 WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out, unnest(list_append(w, ' ')) AS token
+    SELECT doc_id, {held_out(7)} AS held_out, unnest(list_append(w, ' ')) AS token
     FROM ({_LOWER_WORDS})
 ), counts AS (
     SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY ALL

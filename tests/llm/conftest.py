@@ -1,8 +1,6 @@
 """The text tables that tests share."""
 
 import os
-import zlib
-from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -63,10 +61,8 @@ def empty_corpus(corpus: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def corpus_database(corpus: str) -> Iterator[duckdb.DuckDBPyConnection]:
-    with duckdb.connect() as database:
-        for name in TEXT_TABLES:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{corpus}/{name}.parquet'")
-        database.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
-        yield database
-        database.remove_function("crc32")
+def corpus_database(corpus: str) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    for name in TEXT_TABLES:
+        database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{corpus}/{name}.parquet'")
+    return database

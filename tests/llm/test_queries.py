@@ -64,10 +64,10 @@ def test_trigrams_beat_the_exact_baseline_on_held_out_texts(spark, corpus, corpu
 
 def test_held_out_languages_are_recognised(spark, corpus, corpus_database):
     found = queries.document_languages(spark, corpus).toArrow()
-    sql = r"""
+    sql = rf"""
         SELECT avg((lang = lang_pred)::INT) FILTER (held_out), bool_and(score BETWEEN 0 AND 1),
-            bool_and(held_out = (crc32(doc_id::VARCHAR) % 4 = 2)),
-            bool_and((lang_pred <> 'und') = regexp_matches(coalesce(text, ''), '\p{L}')),
+            bool_and(held_out = {queries_sql.held_out(4)}),
+            bool_and((lang_pred <> 'und') = regexp_matches(coalesce(text, ''), '\p{{L}}')),
             count(lang_pred) = count(*)
         FROM documents LEFT JOIN result USING (doc_id)"""
     accuracy, *properties = _summary(corpus_database, found, sql)
