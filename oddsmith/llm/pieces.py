@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from oddsmith.llm.lattice import PieceTrie, sample_pieces
-from oddsmith.llm.ragged import CHUNK_BYTES, as_lists, bytes_of, offsets_of, text_chunks
+from oddsmith.llm.ragged import as_lists, bytes_of, offsets_of, text_chunks
 from oddsmith.operators.frames import derive, project
 from oddsmith.settings import SEED
 
@@ -92,7 +92,7 @@ def encode(
     trie, surfaces, prefix = vocabulary.trie(sharpness), vocabulary.surfaces, vocabulary.prefix
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             texts = chunk["text"]
             prefixed = pc.binary_join_element_wise(prefix, texts, b"")
             data, offsets = bytes_of(pc.if_else(pc.equal(texts, b""), texts, prefixed))
