@@ -45,9 +45,15 @@ class FileSystem:
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def remove(self, path: str) -> None:
-        """Delete a folder and all in it. Only for a folder that the caller has made itself."""
-        self._fs.delete(self._path(path), True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder inside ``parent``, and delete just that one when the block ends."""
+        folder = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

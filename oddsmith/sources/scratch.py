@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from typing import Self
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,21 +47,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return _stored(df, fresh_folder(df.sparkSession, "table"))
 
 
-class Scratch:
+class Scratch(ExitStack):
     """The intermediate tables of one job, in a new folder that goes when the ``with`` block ends.
 
     What must outlive the block is stored with :func:`materialize` instead.
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._folder = fresh_folder(spark, "scratch")
-        self._files = FileSystem(spark, self._folder)
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._files.remove(self._folder)
+        super().__init__()
+        shared = shared_folder(spark)
+        self._folder = self.enter_context(FileSystem(spark, shared).temporary_folder(shared))
 
     def table(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once, as :func:`materialize` does."""
