@@ -50,7 +50,10 @@ def test_listed_urls_get_their_rule_and_all_others_a_verdict(spark, corpus, corp
 
 def _summary(database, result, sql: str) -> tuple:
     database.register("result", result)
-    return database.sql(sql).fetchall()[0]
+    try:
+        return database.sql(sql).fetchall()[0]
+    finally:
+        database.unregister("result")
 
 
 def test_trigrams_beat_the_exact_baseline_on_held_out_texts(spark, corpus, corpus_database):
