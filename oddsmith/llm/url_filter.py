@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions.sql import double, literal, one_of, struct
 from oddsmith.llm.urls import ascii_lower, host_of, path_of, query_of
-from oddsmith.operators.frames import aggregate, derive, project, union_all
+from oddsmith.operators.frames import aggregate, derive, explode_rows, project, union_all
 from oddsmith.session import shuffle_partitions
 from oddsmith.sources.scratch import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _HAS_VERDICT = one_of("verdict", (ALLOW, BLOCK))
+_TALLY = {"n": "count(*)", "n_blocked": f"count_if(verdict = '{BLOCK}')"}
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,9 @@ class RuleMining:
     """Which mined rules are kept.
 
     A rule must hold for ``min_support`` of the labelled URLs, and for ``min_urls`` at least.
-    FP-growth lists every frequent subset of a basket, so a labelled URL offers only the
-    ``basket_tokens`` frequent tokens that say most about the verdict. Matching uses all tokens.
+    FP-growth lists every frequent subset of a basket, so a labelled URL proposes combinations only
+    of the ``basket_tokens`` tokens that say most about the verdict. Rules of one token, every
+    rule's support and confidence, and matching use all tokens.
     """
 
     min_support: float = 0.002
@@ -62,60 +64,84 @@ def mine_rules(labelled: DataFrame, mining: RuleMining = RuleMining()) -> DataFr
     which it is indexed, which is its rarest token. Rules that do no better than the verdict's
     overall share, or than a more general rule, are pruned. Without labels there are no rules.
     """
-    spark = labelled.sparkSession
     usable = labelled.where(f"url IS NOT NULL AND {_HAS_VERDICT}")
     numbered = project(
         usable, "verdict", url_no="monotonically_increasing_id()", tokens=url_tokens("url")
     )
-    with Scratch(spark) as scratch:
+    with Scratch(labelled.sparkSession) as scratch:
         urls = scratch.table(numbered)
-        blocked = f"count_if(verdict = '{BLOCK}')"
-        n_urls, n_blocked = aggregate(urls, [], n="greatest(count(*), 1)", blocked=blocked).first()
+        totals = aggregate(urls, [], **_TALLY).first()
+        n_urls = max(totals.n, 1)
         least = max(mining.min_urls, mining.min_support * n_urls)
 
         held = project(urls, "url_no", "verdict", token="explode(tokens)")
-        surprise = f"abs({blocked} - count(*) * {double(n_blocked / n_urls)}) / sqrt(count(*))"
-        counted = aggregate(held, ["token"], n="count(*)", surprise=surprise)
+        counted = aggregate(held, ["token"], **_TALLY)
         frequent = scratch.table(counted.where(f"n >= {double(least)}"))
-        telling = "sort_array(collect_list(struct(surprise, token)), false).token"
-        baskets = aggregate(
-            held.join(frequent, "token"),
-            ["url_no", "verdict"],
-            items=f"array_append(slice({telling}, 1, {mining.basket_tokens}), verdict)",
-        )
-        baskets = scratch.table(baskets.select("items"))
-
-        # FP-growth rounds its count up, and measures support against the baskets that it is given.
-        n_baskets = max(baskets.count(), 1)
-        miner = FPGrowth(
-            minSupport=min((least - 1e-6) / n_baskets, 1.0),
-            minConfidence=mining.min_confidence,
-            numPartitions=shuffle_partitions(spark),
-        )
-        found = project(
-            miner.fit(baskets).associationRules,
-            "confidence",
-            tokens="sort_array(antecedent)",
-            verdict="consequent[0]",
-            support=f"round(support * {n_baskets}) / {n_urls}",
-        ).where(f"{_HAS_VERDICT} AND size(tokens) <= {mining.max_rule_tokens}")
-        overall = f"IF(verdict = '{BLOCK}', {n_blocked}, {n_urls - n_blocked}) / {n_urls}"
-        spelled = derive(found.where(f"confidence > {overall}"), token="explode(tokens)")
-        rarest = "min_by(token, struct(n, token))"
-        rules = scratch.table(aggregate(spelled.join(frequent, "token"), found.columns, key=rarest))
+        baskets = _baskets(held, frequent, totals.n_blocked / n_urls, mining.basket_tokens)
+        proposed = _combinations(scratch.table(baskets), least, mining)
+        spelled = derive(proposed, token="explode(tokens)").join(frequent, "token")
+        keyed = aggregate(spelled, ["tokens"], key="min_by(token, struct(n, token))")
+        index = scratch.table(project(keyed, "key", mined="struct(key, tokens)"))
+
+        matches = _combined_matches(held, index).select("verdict", "mined.*")
+        singles = project(frequent, *_TALLY, key="token", tokens="array(token)")
+        tallies = singles.unionByName(aggregate(matches, ["key", "tokens"], **_TALLY))
+        overall = {BLOCK: totals.n_blocked, ALLOW: n_urls - totals.n_blocked}
+        rules = scratch.table(_strong_rules(tallies, overall, least, mining.min_confidence))
         return materialize(_without_redundant(rules))
 
 
+def _baskets(held: DataFrame, frequent: DataFrame, blocked_share: float, size: int) -> DataFrame:
+    """The ``items`` of each labelled URL: its most telling tokens, and its verdict.
+
+    A token that always has the same verdict stays out, since no combination can improve on it.
+    """
+    surprise = f"abs(n_blocked - n * {double(blocked_share)}) / sqrt(n)"
+    undecided = project(frequent.where("n_blocked NOT IN (0, n)"), "token", surprise=surprise)
+    telling = "sort_array(collect_list(struct(surprise, token)), false).token"
+    items = f"array_append(slice({telling}, 1, {size}), verdict)"
+    baskets = aggregate(held.join(undecided, "token"), ["url_no", "verdict"], items=items)
+    return baskets.select("items")
+
+
+def _combinations(baskets: DataFrame, least: float, mining: RuleMining) -> DataFrame:
+    """The sets of several ``tokens`` that predict a verdict in ``least`` or more of the baskets."""
+    # FP-growth rounds its count up, and measures support against the baskets that it is given.
+    miner = FPGrowth(
+        minSupport=min((least - 1e-6) / max(baskets.count(), 1), 1.0),
+        minConfidence=mining.min_confidence,
+        numPartitions=shuffle_partitions(baskets.sparkSession),
+    )
+    rules = miner.fit(baskets).associationRules
+    found = project(rules, tokens="sort_array(antecedent)", verdict="consequent[0]")
+    wanted = f"{_HAS_VERDICT} AND size(tokens) BETWEEN 2 AND {mining.max_rule_tokens}"
+    return found.where(wanted).select("tokens")
+
+
+def _strong_rules(
+    tallies: DataFrame, overall: Mapping[str, int], least: float, min_confidence: float
+) -> DataFrame:
+    """The rules among tallied sets of tokens, given how many URLs have each verdict ``overall``."""
+    n_urls, backing = sum(overall.values()), {BLOCK: "n_blocked", ALLOW: "n - n_blocked"}
+    sides = (
+        struct(verdict=literal(verdict), backing=backing[verdict], share=double(n / n_urls))
+        for verdict, n in overall.items()
+    )
+    rated = derive(explode_rows(tallies, ["key", "tokens", "n"], sides), confidence="backing / n")
+    confident = f"confidence >= {double(min_confidence)} AND confidence > share"
+    strong = rated.where(f"backing >= {double(least)} AND {confident}")
+    return project(strong, "confidence", "tokens", "verdict", "key", support=f"backing / {n_urls}")
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     """Drop each rule that loses to a more general one wherever it fits."""
-    beaten = _fitting_rules(rules.select("tokens", "verdict", "confidence"), rules).where(
-        "size(mined.tokens) < size(tokens) AND mined.confidence >= confidence"
-    )
+    met = _fitting_rules(rules.select("tokens", "verdict", "confidence"), _indexed(rules))
+    beaten = met.where("size(mined.tokens) < size(tokens) AND mined.confidence >= confidence")
     return rules.join(beaten, ["tokens", "verdict"], "anti")
 
 
-def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with each rule that its ``tokens`` satisfy, as ``mined``; the greatest is best."""
+def _indexed(rules: DataFrame) -> DataFrame:
+    """Each rule under its ``key``, as ``mined``; the greatest is best."""
     ranked = struct(
         confidence="confidence",
         support="support",
@@ -123,19 +149,32 @@ def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
         verdict="verdict",
         tokens="tokens",
     )
-    met = derive(rows, key="explode(tokens)").join(project(rules, "key", mined=ranked), "key")
+    return project(rules, "key", mined=ranked)
+
+
+def _fitting_rules(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Each row with each indexed rule that its ``tokens`` satisfy."""
+    met = derive(rows, key="explode(tokens)").join(index, "key")
     return met.where("size(array_except(mined.tokens, tokens)) = 0").drop("key")
 
 
-def _mined_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """URLs with the mined rules that they satisfy.
+def _combined_matches(held: DataFrame, index: DataFrame) -> DataFrame:
+    """URLs, given as a row for each ``token``, with each indexed combination that they hold.
 
-    Tokens that no rule uses are dropped first, so a very long URL is not copied for each of them.
+    Tokens that no combination uses go first, so a very long URL is not copied for each of them.
     """
-    used = project(rules, token="explode(tokens)")
+    used = project(index, token="explode(mined.tokens)")
+    url = held.drop("token").columns
+    known = aggregate(held.join(used, "token", "semi"), url, tokens="collect_set(token)")
+    return _fitting_rules(known, index).drop("tokens")
+
+
+def _mined_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """URLs with the mined rules that they satisfy."""
     held = project(urls, "url_id", token=f"explode({url_tokens('url')})")
-    known = aggregate(held.join(used, "token", "semi"), ["url_id"], tokens="collect_set(token)")
-    return _fitting_rules(known, rules).drop("tokens")
+    singles = _indexed(rules.where("size(tokens) = 1")).withColumnRenamed("key", "token")
+    combined = _combined_matches(held, _indexed(rules.where("size(tokens) > 1")))
+    return held.join(singles, "token").drop("token").unionByName(combined)
 
 
 def _listed_matches(urls: DataFrame, listed: DataFrame) -> DataFrame:

@@ -98,3 +98,21 @@ def test_a_long_url_in_a_third_of_the_rows_does_not_explode_the_search(spark):
     labelled = local_table(spark, made_up_urls(1, 100) + [(long_url, "block")] * 50, _LAYOUT)
     pages = text_table(spark, "pages", [(1, long_url)])
     assert judge_urls(pages, rule_list(spark, {}), mine_rules(labelled)).first().verdict == "block"
+
+
+def test_every_token_of_a_long_url_counts_for_support_and_confidence(spark):
+    filler = prose(4, 25)
+    long_url = f"https://{'.'.join(filler)}/red/fox"
+    rows = [(long_url, "block")] * 30 + [(long_url, "allow"), ("https://a/", "block")]
+    for path, n_allowed, n_blocked in (("red/fox", 40, 0), ("red", 10, 20), ("fox", 10, 20)):
+        rows += [(f"https://a/{path}", "allow")] * n_allowed
+        rows += [(f"https://a/{path}", "block")] * n_blocked
+    rules = mine_rules(local_table(spark, rows, _LAYOUT)).collect()
+
+    for rule in rules:
+        words = {token.partition(":")[2] for token in rule.tokens}
+        verdicts = [verdict for url, verdict in rows if words <= set(re.findall("[a-z]+", url))]
+        backing = verdicts.count(rule.verdict)
+        exact = (backing / len(verdicts), backing / len(rows))
+        assert (rule.confidence, rule.support) == pytest.approx(exact), rule
+    assert {(f"host:{word}",) for word in filler} <= {tuple(rule.tokens) for rule in rules}
