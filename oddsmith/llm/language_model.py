@@ -12,21 +12,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from oddsmith.llm.bloom import Quantiser, build_page, read_levels
 from oddsmith.llm.hashing import factorize
-from oddsmith.llm.ngrams import KEY_BITS, counted_runs, gram_keys, merged_counts, shard_of
-from oddsmith.llm.ragged import as_lists, list_sums, offsets_of, text_chunks
+from oddsmith.llm.ngrams import HashedTexts, counted_runs, merged_counts, shard_of
+from oddsmith.llm.page_probes import level_reader, probe_pages, read_block, text_blocks
+from oddsmith.llm.ragged import list_sums, offsets_of, text_chunks
 from oddsmith.llm.tables import identified_texts
-from oddsmith.llm.words import WORD, Words
-from oddsmith.operators.frames import aggregate, derive, project
+from oddsmith.llm.words import WORD
+from oddsmith.operators.frames import aggregate
 from oddsmith.session import shuffle_partitions
 from oddsmith.sources.scratch import Scratch, materialize
 
 BROADCAST_BYTES = 128 * 2**20
 _GRAMS_PER_PAGE = 1_500_000
+_SCORES = "doc_id bigint, score double, perplexity double"
 
 
 @dataclass(frozen=True)
@@ -102,12 +103,20 @@ def score_texts(
 
 def _score_by_broadcast(texts: DataFrame, model: NgramModel) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(_gather_pages(model))
+    smoothing, n_tokens = model.smoothing, model.n_tokens
 
-    def levels_of(_: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:
+    def levels_of(keys: np.ndarray) -> np.ndarray:
         words, offsets = shared.value
         return read_levels(words, offsets, shard_of(keys, len(offsets) - 1), keys)
 
-    return _scored(texts, model, levels_of)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            hashed = HashedTexts.of(chunk["text"])
+            keys = hashed.gram_keys(smoothing.order)
+            chances = probabilities(keys, levels_of, n_tokens, smoothing)
+            yield _summed(chunk["doc_id"], hashed.lengths + 1, chances)
+
+    return texts.mapInArrow(score, _SCORES)
 
 
 def _gather_pages(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
@@ -123,60 +132,25 @@ def _gather_pages(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _score_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Probe each distinct n-gram once at its page, and hand every text the levels that it needs."""
-    order = model.smoothing.order
+    smoothing, n_tokens = model.smoothing, model.n_tokens
 
-    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = Words.lower_cased(chunk["text"])
-            keys = gram_keys(words, order).T.ravel().view(np.int64)
-            lists = as_lists(keys, order * offsets_of(words.lengths + 1))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "keys": lists})
-
-    def probe(asked: pa.Table, page: pa.Table) -> pa.Table:
-        words = np.frombuffer(b"".join(page["words"].to_pylist()), np.uint64)
-        keys = asked["key"].to_numpy()
-        offsets = np.array([0, len(words)])
-        levels = read_levels(words, offsets, np.zeros_like(keys), keys.view(np.uint64))
-        return pa.table({"key": keys[levels > 0], "level": levels[levels > 0]})
-
-    def levels_of(chunk: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:
-        found = chunk["found"].flatten()
-        at = pc.index_in(keys.view(np.int64), found.field("key"))
-        return found.field("level").take(at).fill_null(0).to_numpy()
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        doc_ids, hashed = read_block(block)
+        keys = hashed.gram_keys(smoothing.order)
+        chances = probabilities(keys, level_reader(keys, answers), n_tokens, smoothing)
+        return pa.table(_summed(doc_ids, hashed.lengths + 1, chances))
 
     with Scratch(texts.sparkSession) as scratch:
-        listed = texts.mapInArrow(list_keys, "doc_id bigint, keys array<bigint>")
-        wanted = project(listed, "doc_id", key="explode(array_distinct(keys))")
-        shard = f"int((key >> {KEY_BITS - 32}) * {model.shards} >> 32)"
-        asked = derive(wanted.select("key").distinct(), shard=shard).groupBy("shard")
-        levels = asked.cogroup(model.pages.groupBy("shard")).applyInArrow(
-            probe, "key bigint, level smallint"
-        )
-        hits = wanted.join(scratch.table(levels), "key")
-        found = aggregate(hits, ["doc_id"], found="collect_list(struct(key, level))")
-        return materialize(_scored(texts.join(found, "doc_id", "left"), model, levels_of))
-
-
-def _scored(
-    texts: DataFrame,
-    model: NgramModel,
-    levels_of: Callable[[pa.RecordBatch, np.ndarray], np.ndarray],
-) -> DataFrame:
-    smoothing, n_tokens = model.smoothing, model.n_tokens
+        blocks = scratch.table(text_blocks(texts))
+        answers = probe_pages(blocks, model.pages, model.shards, smoothing.order)
+        met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        return materialize(met.applyInArrow(score, _SCORES))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = Words.lower_cased(chunk["text"])
-            keys = gram_keys(words, smoothing.order)
-            chances = probabilities(keys, partial(levels_of, chunk), n_tokens, smoothing)
-            scores = list_sums(np.log10(chances), offsets_of(words.lengths + 1))
-            perplexities = 10 ** (-scores / (words.lengths + 1))
-            yield pa.record_batch(
-                {"doc_id": chunk["doc_id"], "score": scores, "perplexity": perplexities}
-            )
-
-    return texts.mapInArrow(score, "doc_id bigint, score double, perplexity double")
+
+def _summed(doc_ids: pa.Array, n_tokens: np.ndarray, chances: np.ndarray) -> pa.RecordBatch:
+    scores = list_sums(np.log10(chances), offsets_of(n_tokens))
+    perplexities = 10 ** (-scores / n_tokens)
+    return pa.record_batch({"doc_id": doc_ids, "score": scores, "perplexity": perplexities})
 
 
 def probabilities(

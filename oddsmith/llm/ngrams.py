@@ -1,14 +1,17 @@
 """The n-grams of texts as hash keys, and their exact counts over a corpus."""
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from oddsmith.llm.hashing import chain, mix
-from oddsmith.llm.ragged import text_chunks
+from oddsmith.llm.packing import pack, pack_each, unpack
+from oddsmith.llm.ragged import offsets_of, text_chunks
 from oddsmith.llm.words import Words
 
 # Among 10^13 n-grams, keys of this many bits collide less often than a Bloom filter errs.
@@ -17,26 +20,49 @@ KEY_BITS = 52
 _COMBINED_KEYS = 1_500_000
 
 
-def gram_keys(words: Words, order: int) -> np.ndarray:
-    """A row for each size up to ``order``, with the key of the n-gram that ends at each token.
+@dataclass(frozen=True)
+class HashedTexts:
+    """All that n-grams need of some texts: their ``lengths``, and each word's code and hash."""
 
-    A text's tokens are its words and one end mark. That mark also stands before its first word, and
-    n-grams that would reach back further have the key 0.
-    """
-    end = mix(np.zeros(1, np.uint64))
-    tokens = np.insert(words.vocabulary_hashes()[words.codes], words.offsets[1:], end)
-    is_first = np.zeros(len(tokens), bool)
-    is_first[words.offsets[:-1] + np.arange(len(words.lengths))] = True
-
-    keys = np.empty((order, len(tokens)), np.uint64)
-    hashes, too_long = tokens, np.zeros_like(is_first)
-    for size in range(1, order + 1):
-        if size > 1:
-            hashes = chain(np.roll(hashes, 1), tokens)
-        if size > 2:
-            too_long = is_first | np.roll(too_long, 1)
-        keys[size - 1] = np.where(too_long, 0, hashes >> (64 - KEY_BITS))
-    return keys
+    lengths: np.ndarray
+    codes: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Self:
+        """The texts' words, with A to Z in lower case."""
+        words = Words.lower_cased(texts)
+        return cls(words.lengths, words.codes, words.vocabulary_hashes())
+
+    @classmethod
+    def unpacked(cls, parts: Iterable[bytes]) -> Self:
+        """The reverse of :meth:`packed`."""
+        return cls(*map(unpack, parts))
+
+    def packed(self) -> list[bytes]:
+        """The three arrays, compressed for one cell of a table."""
+        return [pack(self.lengths), pack(self.codes), pack(self.hashes)]
+
+    def gram_keys(self, order: int) -> np.ndarray:
+        """A row for each size up to ``order``, with the key of the n-gram that ends at each token.
+
+        A text's tokens are its words and one end mark. That mark also stands before its first word,
+        and n-grams that would reach back further have the key 0.
+        """
+        end, offsets = mix(np.zeros(1, np.uint64)), offsets_of(self.lengths)
+        tokens = np.insert(self.hashes[self.codes], offsets[1:], end)
+        is_first = np.zeros(len(tokens), bool)
+        is_first[offsets[:-1] + np.arange(len(self.lengths))] = True
+
+        keys = np.empty((order, len(tokens)), np.uint64)
+        hashes, too_long = tokens, np.zeros_like(is_first)
+        for size in range(1, order + 1):
+            if size > 1:
+                hashes = chain(np.roll(hashes, 1), tokens)
+            if size > 2:
+                too_long = is_first | np.roll(too_long, 1)
+            keys[size - 1] = np.where(too_long, 0, hashes >> (64 - KEY_BITS))
+        return keys
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -44,6 +70,20 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> (KEY_BITS - 32)) * np.uint64(shards) >> 32).view(np.int64)
 
 
+def sharded_keys(keys: np.ndarray, shards: int) -> dict[str, np.ndarray | list[bytes]]:
+    """Rising keys as the columns ``shard``, ``size`` and ``keys``, which packs a shard's gaps."""
+    owner = shard_of(keys, shards)
+    firsts = np.flatnonzero(np.diff(owner, prepend=-1))
+    gaps, sizes = np.diff(keys, prepend=np.uint64(0)), np.diff(firsts, append=len(keys))
+    gaps[firsts] = keys[firsts]
+    return {"shard": owner[firsts].astype(np.int32), "size": sizes, "keys": pack_each(gaps, sizes)}
+
+
+def keys_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The keys in rows of :func:`sharded_keys`, one row's after another's."""
+    return np.concatenate([unpack(gaps).cumsum() for gaps in rows["keys"].to_pylist()])
+
+
 def counted_runs(docs: DataFrame, order: int, shards: int) -> DataFrame:
     """The n-grams of all texts, as rows of a ``shard`` and its packed ``keys`` and ``counts``.
 
@@ -56,9 +96,8 @@ def counted_runs(docs: DataFrame, order: int, shards: int) -> DataFrame:
 
 def merged_counts(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of one shard's runs, and their total counts."""
-    rows = runs.to_pylist()
-    keys = np.concatenate([_unpack(row["keys"], row["size"]).cumsum() for row in rows])
-    counts = np.concatenate([_unpack(row["counts"], row["size"]) for row in rows])
+    keys = keys_of(runs)
+    counts = np.concatenate([unpack(part) for part in runs["counts"].to_pylist()])
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
@@ -68,7 +107,7 @@ def merged_counts(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _runs(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
     for chunk in text_chunks(batches):
-        keys = gram_keys(Words.lower_cased(chunk["text"]), order)
+        keys = HashedTexts.of(chunk["text"]).gram_keys(order)
         held.append(keys[keys > 0])
         if sum(map(len, held)) >= _COMBINED_KEYS:
             yield _packed_run(held, shards)
@@ -79,23 +118,5 @@ def _runs(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 def _packed_run(held: Iterable[np.ndarray], shards: int) -> pa.RecordBatch:
     keys, counts = np.unique(np.concatenate(held), return_counts=True)
-    owner = shard_of(keys, shards)
-    cuts = np.flatnonzero(np.diff(owner)) + 1
-    return pa.record_batch(
-        {
-            "shard": owner[np.append(0, cuts)].astype(np.int32),
-            "size": np.diff(cuts, prepend=0, append=len(keys)),
-            "keys": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)],
-            "counts": [_pack(part) for part in np.split(counts, cuts)],
-        }
-    )
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Small 64-bit numbers, compressed with their like bytes side by side."""
-    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.uint8)
-    return planes.reshape(8, size).T.ravel().view(np.uint64)
+    run = sharded_keys(keys, shards)
+    return pa.record_batch({**run, "counts": pack_each(counts, run["size"])})

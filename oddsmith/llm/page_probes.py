@@ -1,0 +1,84 @@
+"""Probing a filter that is too large to broadcast.
+
+Texts are stored in blocks of a few megabytes. A block sends each page one packed row with the
+distinct n-grams that it needs from it, and gets one packed row of levels back. So Spark moves no
+text and no single n-gram, and the most frequent n-gram is asked for only once by each block.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from oddsmith.llm.bloom import read_levels
+from oddsmith.llm.ngrams import HashedTexts, keys_of, sharded_keys
+from oddsmith.llm.packing import pack_each, unpack
+from oddsmith.llm.ragged import CHUNK_BYTES, text_chunks
+from oddsmith.operators.frames import union_all
+
+_BLOCK_BYTES = 4 * CHUNK_BYTES
+
+
+def text_blocks(texts: DataFrame) -> DataFrame:
+    """Rows of ``doc_ids`` and their packed ``texts``. A ``block`` is named after its first id.
+
+    Store the result, since a task that runs again may cut other blocks.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, _BLOCK_BYTES):
+            ids, packed = chunk["doc_id"].to_numpy(), HashedTexts.of(chunk["text"]).packed()
+            yield pa.record_batch({"block": ids[:1], "doc_ids": [ids], "texts": [packed]})
+
+    return texts.mapInArrow(cut, "block bigint, doc_ids array<bigint>, texts array<binary>")
+
+
+def read_block(block: pa.Table) -> tuple[pa.Array, HashedTexts]:
+    """The ids and the texts in one row of :func:`text_blocks`."""
+    return block["doc_ids"][0].values, HashedTexts.unpacked(block["texts"][0].as_py())
+
+
+def probe_pages(blocks: DataFrame, pages: DataFrame, shards: int, order: int) -> DataFrame:
+    """For each ``block`` and ``shard``, the packed ``levels`` of its n-grams in order of key."""
+    schema = "shard int, size bigint, keys binary, block bigint"
+    requests = blocks.select("block", "texts").mapInArrow(partial(_ask, order, shards), schema)
+    queues = union_all([pages.select("shard", "words"), requests]).repartitionById(shards, "shard")
+    # A page has no block and so comes first. Its requests then stream past it, however many.
+    return queues.sortWithinPartitions("block").mapInArrow(
+        _answer, "block bigint, shard int, levels binary"
+    )
+
+
+def level_reader(keys: np.ndarray, answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the levels of any of a block's keys, from the pages' answers to it."""
+    asked = _distinct(keys)
+    parts = answers.sort_by("shard")["levels"].to_pylist()
+    levels = np.concatenate([unpack(part) for part in parts])
+    return lambda wanted: levels[np.searchsorted(asked, wanted)]
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys, axis=None)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+
+
+def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, packed in zip(batch["block"].to_pylist(), batch["texts"]):
+            keys = HashedTexts.unpacked(packed.as_py()).gram_keys(order)
+            requests = sharded_keys(_distinct(keys), shards)
+            yield pa.record_batch({**requests, "block": np.full(len(requests["shard"]), block)})
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    page = np.empty(0, np.uint64)
+    for batch in batches:
+        if batch["words"][0].is_valid:
+            page, batch = np.frombuffer(batch["words"][0].as_py(), np.uint64), batch.slice(1)
+        if len(batch):
+            keys = keys_of(batch)
+            levels = read_levels(page, np.array([0, len(page)]), np.zeros(len(keys), int), keys)
+            packed = pack_each(levels, batch["size"].to_numpy())
+            yield batch.select(["block", "shard"]).append_column("levels", pa.array(packed))

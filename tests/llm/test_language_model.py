@@ -11,6 +11,8 @@ from oddsmith.llm.bloom import Quantiser, build_page, read_levels
 from oddsmith.llm.hashing import mix
 from oddsmith.llm.language_model import Smoothing, fit_ngram_model, score_texts
 from oddsmith.llm.ngrams import counted_runs, merged_counts
+from oddsmith.llm.packing import pack, unpack
+from oddsmith.llm.page_probes import probe_pages, text_blocks
 from oddsmith.llm.unigrams import fit_unigrams, score_unigrams
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, text_table, with_clashes
 from tests.support import assert_same_rows
@@ -102,6 +104,38 @@ def test_a_distributed_filter_gives_the_same_scores_as_a_broadcast_one(spark, mo
     assert len(by_id(shuffled)) == len(rows) - 2
 
 
+def test_a_page_answers_requests_that_arrive_in_many_batches(spark, model):
+    docs = documents(spark, [*chatter(6, 12), None, "", None])
+    expected = score_texts(docs, model).toArrow()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        assert_same_rows(score_texts(docs, model, broadcast_bytes=0), expected)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_a_distributed_filter_copes_without_pages_and_without_texts(spark, model):
+    docs, nothing = documents(spark, ["two words", None]), documents(spark, [])
+    scores = score_texts(docs, fit_ngram_model(nothing), broadcast_bytes=0)
+    assert [row.score for row in scores.collect()] == [0, 0]
+    assert score_texts(nothing, model, broadcast_bytes=0).isEmpty()
+
+
+def test_a_block_asks_once_for_an_ngram_however_often_it_occurs(spark, model):
+    blocks = text_blocks(documents(spark, ["again " * 5_000] * 20).coalesce(1))
+    answers = probe_pages(blocks, model.pages, model.shards, order=2).collect()
+    # The word and the end mark, and the three pairs that they form.
+    assert sum(len(unpack(row.levels)) for row in answers) == 5
+
+
+@pytest.mark.parametrize("kind", [np.int16, np.int32, np.int64, np.uint64])
+def test_packed_numbers_come_back_unchanged(kind):
+    limits = np.iinfo(kind)
+    for values in ([], [7], [limits.min, 0, 300, limits.max]):
+        restored = unpack(pack(np.array(values, kind)))
+        assert (restored.dtype, restored.tolist()) == (kind, values)
+
+
 def test_word_order_matters(spark, model):
     words = " ".join(chatter(4, 20)).split()
     texts = [" ".join(words), " ".join(random.Random(1).sample(words, len(words)))]
