@@ -75,3 +75,19 @@ class BatchTable:
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
+
+
+@dataclass(frozen=True)
+class Calendar:
+    """Which batches of a table hold each ``day``, so that a reader need open only those."""
+
+    path: str
+    day: str
+
+    def enter(self, rows: DataFrame, batch: int) -> set[int]:
+        """Note the days of a batch's rows, and return the earlier batches that hold any of them."""
+        entries = BatchTable(self.path, {self.day: "date", "held_in": "bigint"}, [self.day])
+        days = rows.select(self.day).distinct()
+        earlier = entries.read(rows.sparkSession, batch, matching=days)
+        entries.write(earlier.union(derive(days, held_in=str(batch))), batch)
+        return {row.held_in for row in earlier.select("held_in").distinct().collect()}

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from oddsmith.operators import quotes
+from oddsmith.operators.frames import project
 from oddsmith.schema import KEY, TABLES
 from oddsmith.settings import FRESHNESS
-from oddsmith.sources.batch_table import BatchTable
-from oddsmith.sources.scratch import checkpoint
+from oddsmith.sources.batch_table import BatchTable, Calendar
+from oddsmith.sources.scratch import Scratch
 from oddsmith.streaming.monitor import Monitor
 
 _LINE = {KEY: "bigint", "bookmaker": "string", "selection": "string"}
@@ -63,7 +64,9 @@ class QuoteBoard(Monitor):
 class ValueAlerts(Monitor):
     """An alert for each fresh pre-match quote that is worth backing under the given forecasts.
 
-    ``forecasts`` has one usable row for a match, with its kickoff.
+    ``forecasts`` has one usable row for a match, with its kickoff. Quotes are valued first, and
+    only the alerts are checked for repeats, against those stored for the same days. So the stream
+    keeps no state, and a repeat stays silent whatever ``forget_after`` says.
     """
 
     forecasts: DataFrame
@@ -71,7 +74,7 @@ class ValueAlerts(Monitor):
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of quotes."""
-        fresh = self._once(quotes.fresh_quotes(stream, self.freshness), ["quote_id"])
+        fresh = quotes.fresh_quotes(stream, self.freshness)
         return [self._for_each_batch(fresh, "value_alerts", self._alert)]
 
     def result(self) -> DataFrame:
@@ -90,5 +93,15 @@ class ValueAlerts(Monitor):
         }
         return BatchTable(self.workspace.table("value_alerts"), layout)
 
+    @property
+    def _calendar(self) -> Calendar:
+        return Calendar(self.workspace.table("value_alert_days"), "quoted_on")
+
     def _alert(self, fresh: DataFrame, batch: int) -> None:
-        self._alerts.write(quotes.value_alerts(checkpoint(fresh), self.forecasts), batch)
+        valued = quotes.value_alerts(fresh, self.forecasts)
+        with Scratch(self.spark) as scratch:
+            alerts = scratch.table(valued.dropDuplicates(["quote_id"]))
+            if holding := self._calendar.enter(project(alerts, quoted_on="date(quoted_at)"), batch):
+                raised = self._alerts.read_batches(self.spark, holding)
+                alerts = alerts.join(raised, "quote_id", "left_anti")
+            self._alerts.write(alerts, batch)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from oddsmith.operators import risk
 from oddsmith.operators.frames import derive
 from oddsmith.settings import RiskLimits
-from oddsmith.sources.batch_table import BatchTable
+from oddsmith.sources.batch_table import BatchTable, Calendar
 from oddsmith.streaming.monitor import Monitor
 
 _ACCOUNT_DAY = {"account_id": "bigint", "risk_day": "date"}
@@ -46,9 +46,8 @@ class DrawdownMonitor(Monitor):
         return BatchTable(self.workspace.table("settlements"), layout)
 
     @property
-    def _calendar(self) -> BatchTable:
-        layout = {"risk_day": "date", "held_in": "bigint"}
-        return BatchTable(self.workspace.table("settlement_days"), layout, ["risk_day"])
+    def _calendar(self) -> Calendar:
+        return Calendar(self.workspace.table("settlement_days"), "risk_day")
 
     @property
     def _days(self) -> BatchTable:
@@ -63,11 +62,7 @@ class DrawdownMonitor(Monitor):
 
     def _settle(self, settled: DataFrame, batch: int) -> None:
         touched = self._ledger.write(settled, batch).select(*risk.ACCOUNT_DAY).distinct()
-        dates = touched.select("risk_day").distinct()
-        earlier = self._calendar.read(self.spark, batch, matching=dates)
-        holding = {batch, *(row.held_in for row in earlier.select("held_in").distinct().collect())}
-        self._calendar.write(earlier.union(derive(dates, held_in=str(batch))), batch)
-
+        holding = {batch, *self._calendar.enter(touched, batch)}
         ledger = self._ledger.read_batches(self.spark, holding)
         affected = ledger.join(touched, list(risk.ACCOUNT_DAY), "left_semi")
         days = derive(

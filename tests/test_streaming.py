@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from oddsmith.plans import monitors, monitors_sql
 from oddsmith.schema import TABLES, ddl
 from oddsmith.sources.audit import AuditLog
-from oddsmith.sources.batch_table import BatchTable
+from oddsmith.sources.batch_table import BatchTable, Calendar
+from oddsmith.sources.filesystem import FileSystem
 from oddsmith.streaming.calibration import GateMonitor
 from oddsmith.streaming.feeds import HeartbeatMonitor
-from oddsmith.streaming.quotes import QuoteBoard
+from oddsmith.streaming.quotes import QuoteBoard, ValueAlerts
 from oddsmith.streaming.risk import DrawdownMonitor
 from tests.support import assert_same_rows, column, table_of
 
@@ -111,6 +112,29 @@ def test_a_batch_of_settlements_reads_only_the_batches_of_its_days(workspace, de
     assert opened[-1] == {0, 2} and column(stops, "position_id") == [2]
 
 
+def test_a_quote_alerts_once_without_stream_state(spark, workspace, deliver, monkeypatch):
+    def quote(quote_id: int, days_ago: int, odds: float) -> dict:
+        times = dict.fromkeys(("quoted_at", "received_at"), NOON - timedelta(days=days_ago))
+        return {**times, "quote_id": quote_id, "match_id": 1, "selection": "H", "odds": odds}
+
+    enter, consulted = Calendar.enter, []
+
+    def watch(calendar, rows, batch):
+        consulted.append(enter(calendar, rows, batch))
+        return consulted[-1]
+
+    monkeypatch.setattr(Calendar, "enter", watch)
+    forecast = {"match_id": 1, "kickoff_utc": NOON, "proba_h": 0.5}
+    monitor = ValueAlerts(workspace, table_of(spark, "forecasts", [forecast]))
+    deliver(monitor, "odds_quotes", [quote(1, 90, 2.5), quote(1, 90, 2.5), quote(2, 90, 2.0)])
+    deliver(monitor, "odds_quotes", [quote(3, 0, 3.0)])
+    alerts = deliver(monitor, "odds_quotes", [quote(1, 90, 2.5), quote(4, 90, 2.1)])
+    assert column(alerts, "quote_id", "quote_id") == [1, 3, 4]
+    assert consulted == [set(), set(), {0}]
+    kept = FileSystem(spark, workspace.root).children(workspace.progress("value_alerts"))
+    assert "offsets" in kept and "state" not in kept
+
+
 def test_a_late_beat_joins_two_stretches(workspace, deliver):
     def beats(*seconds: int) -> list[dict]:
         return [{"feed_id": 1, "beat_at": NOON + timedelta(seconds=s)} for s in seconds]
