@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.functions.sql import listed, quoted
+from oddsmith.functions.sql import listed, literal, quoted
 from oddsmith.operators.frames import aggregate, derive, join_groups, project
-from oddsmith.sources.scratch import checkpoint
+from oddsmith.sources.scratch import checkpoint, materialize
 
 SLICE = "slice_no"
 
@@ -145,3 +145,36 @@ def order_statistics(values: DataFrame, by: Sequence[str], **ranks: str) -> Data
 def quantile_rank(part: int, parts: int) -> str:
     """The rank ``ceil(n * part / parts)``, for :func:`order_statistics`."""
     return f"(n * {part} + {parts - 1}) DIV {parts}"
+
+
+def exact_quantiles(
+    values: DataFrame, by: Sequence[str], parts: int, accuracy: int = 1_000, **cuts: int
+) -> DataFrame:
+    """Like :func:`order_statistics`, for the ranks ``ceil(n * cut / parts)``, but sorting less."""
+    shares = sorted(cut / parts for cut in cuts.values())
+    ranks = {name: quantile_rank(cut, parts) for name, cut in cuts.items()}
+    return order_statistics(bracketed(values, by, shares, accuracy), by, **ranks)
+
+
+def bracketed(
+    values: DataFrame, by: Sequence[str], shares: Sequence[float], accuracy: int
+) -> DataFrame:
+    """The groups with few distinct values, but with the same quantiles at the rising ``shares``.
+
+    A sketch, whose ranks are off by at most ``1 / accuracy``, brackets each quantile. A value
+    outside all brackets moves to a neighbouring bound, which keeps the order. Groups that are no
+    larger than their sketch would be stay as they are.
+    """
+    present = values.where("value IS NOT NULL")
+    sizes = aggregate(present, by, n="count(*)")
+    large = materialize(project(sizes.where(f"n > {accuracy}"), *by))
+    margins = (-3 / accuracy, 3 / accuracy)
+    ends = [min(max(share + margin, 0.0), 1.0) for share in shares for margin in margins]
+    sketch = f"percentile_approx(value, {literal(ends)}, {accuracy})"
+    bounds = materialize(aggregate(join_groups(present, large, by, "semi"), by, _bounds=sketch))
+    cases = " ".join(
+        f"WHEN value <= _bounds[{high}] THEN greatest(value, _bounds[{high - 1}])"
+        for high in range(1, len(ends), 2)
+    )
+    moved = f"CASE {cases} ELSE coalesce(element_at(_bounds, -1), value) END"
+    return project(join_groups(present, bounds, by), *by, value=moved)

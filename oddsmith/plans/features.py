@@ -105,4 +105,5 @@ def feature_drift_psi(
     spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
 ) -> DataFrame:
     """Measure how far each week's measures have moved from those of the training period."""
-    return diagnostics.weekly_psi(dated(feature_rows(spark, data_dir)), MEASURES, training_end)
+    rows = checkpoint(dated(feature_rows(spark, data_dir)).select("kickoff_utc", *MEASURES))
+    return diagnostics.weekly_psi(rows, MEASURES, training_end)

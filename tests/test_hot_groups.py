@@ -140,6 +140,27 @@ def test_order_statistics_are_exact(spark):
     }
 
 
+@pytest.mark.parametrize("accuracy", [10, 100])
+def test_bracketed_quantiles_are_exact_however_coarse_the_sketch(spark, no_broadcasts, accuracy):
+    rng = random.Random(1)
+    groups = {str(n): [rng.gauss() for _ in range(n)] for n in (1, 2, 11, 100, 101, 137, 1_001)}
+    groups |= {None: sorted(rng.expovariate() for _ in range(9_000)), "tied": [1] * 270 + [2] * 30}
+    rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    table = local_table(spark, rows, {"key": "string", "value": "double"})
+    cuts = {f"decile_{i}": i for i in range(1, 11)}
+    found = ordering.exact_quantiles(table, ["key"], 10, accuracy, **cuts)
+    assert set(found.collect()) == {
+        (key, len(v), *(sorted(v)[-(-i * len(v) // 10) - 1] for i in cuts.values()))
+        for key, v in groups.items()
+    }
+
+
+def test_brackets_leave_few_values_of_a_large_group_to_sort(spark):
+    values = spark.range(200_000).selectExpr("'hot' AS key", "double(xxhash64(id)) AS value")
+    narrowed = ordering.bracketed(values, ["key"], [0.25, 0.75], accuracy=1_000)
+    assert narrowed.count() == 200_000 and narrowed.distinct().count() < 4_000
+
+
 def test_drawdowns_and_open_counts(spark):
     positions = table_of(spark, "bet_positions", ledger())
     days = risk.daily_drawdown(risk.settlements(positions))
