@@ -5,7 +5,7 @@ fits a URL decides it (Liu, Hsu and Ma, 1998). Both kinds of rule are looked up
 so a URL meets only the rules that share a token or a domain with it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -20,6 +20,7 @@ from oddsmith.sources.scratch import Scratch, materialize
 ALLOW, BLOCK = "allow", "block"
 
 _HAS_VERDICT = one_of("verdict", (ALLOW, BLOCK))
+_UNDECIDED = "n_blocked NOT IN (0, n)"
 _TALLY = {"n": "count(*)", "n_blocked": f"count_if(verdict = '{BLOCK}')"}
 
 
@@ -28,9 +29,8 @@ class RuleMining:
     """Which mined rules are kept.
 
     A rule must hold for ``min_support`` of the labelled URLs, and for ``min_urls`` at least.
-    FP-growth lists every frequent subset of a basket, so a labelled URL proposes combinations only
-    of the ``basket_tokens`` tokens that say most about the verdict. Rules of one token, every
-    rule's support and confidence, and matching use all tokens.
+    FP-growth lists every frequent subset of a basket, so it takes those of up to ``basket_tokens``
+    tokens, and longer ones are searched size by size. The rules are the same for any such limit.
     """
 
     min_support: float = 0.002
@@ -62,7 +62,9 @@ def mine_rules(labelled: DataFrame, mining: RuleMining = RuleMining()) -> DataFr
 
     A rule has ``tokens``, a ``verdict``, its ``confidence`` and ``support``, and the ``key`` under
     which it is indexed, which is its rarest token. Rules that do no better than the verdict's
-    overall share, or than a more general rule, are pruned. Without labels there are no rules.
+    overall share, or than a more general rule, are pruned. Of tokens that occur in exactly the same
+    URLs, the first in the alphabet stands for all in combinations. Without labels there are no
+    rules.
     """
     usable = labelled.where(f"url IS NOT NULL AND {_HAS_VERDICT}")
     numbered = project(
@@ -75,10 +77,11 @@ def mine_rules(labelled: DataFrame, mining: RuleMining = RuleMining()) -> DataFr
         least = max(mining.min_urls, mining.min_support * n_urls)
 
         held = project(urls, "url_no", "verdict", token="explode(tokens)")
-        counted = aggregate(held, ["token"], **_TALLY)
+        counted = aggregate(held, ["token"], **_TALLY, holders="bit_xor(xxhash64(url_no))")
         frequent = scratch.table(counted.where(f"n >= {double(least)}"))
-        baskets = _baskets(held, frequent, totals.n_blocked / n_urls, mining.basket_tokens)
-        proposed = _combinations(scratch.table(baskets), least, mining)
+        baskets = scratch.table(_baskets(held, frequent.where(f"n < {n_urls}"), mining))
+        from_long = _long_combinations(baskets, least, mining, scratch)
+        proposed = union_all([_short_combinations(baskets, least, mining), *from_long])
         spelled = derive(proposed, token="explode(tokens)").join(frequent, "token")
         keyed = aggregate(spelled, ["tokens"], key="min_by(token, struct(n, token))")
         index = scratch.table(project(keyed, "key", mined="struct(key, tokens)"))
@@ -91,33 +94,74 @@ def mine_rules(labelled: DataFrame, mining: RuleMining = RuleMining()) -> DataFr
         return materialize(_without_redundant(rules))
 
 
-def _baskets(held: DataFrame, frequent: DataFrame, blocked_share: float, size: int) -> DataFrame:
-    """The ``items`` of each labelled URL: its most telling tokens, and its verdict.
+def _baskets(held: DataFrame, frequent: DataFrame, mining: RuleMining) -> DataFrame:
+    """The ``items`` of each labelled URL: the tokens worth combining, each with its count.
 
     A token that always has the same verdict stays out, since no combination can improve on it.
     """
-    surprise = f"abs(n_blocked - n * {double(blocked_share)}) / sqrt(n)"
-    undecided = project(frequent.where("n_blocked NOT IN (0, n)"), "token", surprise=surprise)
-    telling = "sort_array(collect_list(struct(surprise, token)), false).token"
-    items = f"array_append(slice({telling}, 1, {size}), verdict)"
-    baskets = aggregate(held.join(undecided, "token"), ["url_no", "verdict"], items=items)
-    return baskets.select("items")
+    distinct = aggregate(frequent.where(_UNDECIDED), [*_TALLY, "holders"], token="min(token)")
+    items = "sort_array(collect_list(struct(token, n)))"
+    baskets = aggregate(held.join(distinct, "token"), ["url_no", "verdict"], items=items)
+    return derive(baskets, is_long=f"size(items) > {mining.basket_tokens}")
 
 
-def _combinations(baskets: DataFrame, least: float, mining: RuleMining) -> DataFrame:
-    """The sets of several ``tokens`` that predict a verdict in ``least`` or more of the baskets."""
+def _short_combinations(baskets: DataFrame, least: float, mining: RuleMining) -> DataFrame:
+    """The sets of several ``tokens`` that predict a verdict in ``least`` or more short baskets."""
+    short = project(baskets.where("NOT is_long"), items="array_append(items.token, verdict)")
     # FP-growth rounds its count up, and measures support against the baskets that it is given.
     miner = FPGrowth(
-        minSupport=min((least - 1e-6) / max(baskets.count(), 1), 1.0),
+        minSupport=min((least - 1e-6) / max(short.count(), 1), 1.0),
         minConfidence=mining.min_confidence,
         numPartitions=shuffle_partitions(baskets.sparkSession),
     )
-    rules = miner.fit(baskets).associationRules
+    rules = miner.fit(short).associationRules
     found = project(rules, tokens="sort_array(antecedent)", verdict="consequent[0]")
     wanted = f"{_HAS_VERDICT} AND size(tokens) BETWEEN 2 AND {mining.max_rule_tokens}"
     return found.where(wanted).select("tokens")
 
 
+def _long_combinations(
+    baskets: DataFrame, least: float, mining: RuleMining, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """For each size, the sets of ``tokens`` in any long basket that predict a verdict in all.
+
+    Each set is a ``stem`` and one more token, and two sets of one stem make the next size. A set
+    stops growing once it is rare, has a single verdict, or fits the same URLs as a part of it,
+    since no larger one could then be kept. Equal baskets are searched once.
+    """
+    basket = ["url_no", "is_long", *_TALLY]
+    backing = "greatest(n_blocked, n - n_blocked)"
+    distinct = aggregate(baskets, ["items", "is_long"], url_no="min(url_no)", **_TALLY)
+    stems = derive(distinct, stem="CAST(array() AS array<string>)")
+    for _ in range(mining.max_rule_tokens - 1):
+        if stems.where("is_long").isEmpty():
+            return
+        firsts = stems.selectExpr("*", "posexplode(items) AS (at, added)")
+        grown = project(
+            derive(firsts, item="explode(slice(items, at + 2, size(items)))"),
+            *basket,
+            stem="array_append(stem, added.token)",
+            token="item.token",
+            n_of_part="least(added.n, item.n)",
+        )
+        tallies = aggregate(
+            grown,
+            ["stem", "token", "n_of_part"],
+            n="sum(n)",
+            n_blocked="sum(n_blocked)",
+            in_long="bool_or(is_long)",
+        )
+        promising = f"in_long AND n < n_of_part AND {backing} >= {double(least)}"
+        sets = scratch.table(tallies.where(promising))
+        confident = sets.where(f"{backing} / n >= {double(mining.min_confidence)}")
+        yield project(confident, tokens="array_append(stem, token)")
+
+        growing = project(sets.where(_UNDECIDED), "stem", "token", item="struct(token, n)")
+        held = grown.join(growing, ["stem", "token"])
+        stems = aggregate(held, [*basket, "stem"], items="sort_array(collect_list(item))")
+        stems = scratch.table(stems.where("size(items) > 1"))
+
+
 def _strong_rules(
     tallies: DataFrame, overall: Mapping[str, int], least: float, min_confidence: float
 ) -> DataFrame:

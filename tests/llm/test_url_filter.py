@@ -58,6 +58,36 @@ def test_mined_rules_equal_brute_force(mined):
     assert found[("host:free", "path:pills"), "block"] == 1
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 10])
+def test_long_urls_lose_no_rule(spark, basket_tokens):
+    # Made-up URLs, mostly bad with just one of "red" and "fox", so neither says anything alone.
+    rng, fillers, rows = random.Random(5), prose(5, 14), []
+    for _ in range(300):
+        telling = [word for word in ("red", "fox") if rng.random() < 0.5]
+        topics = rng.sample(fillers, rng.choice([2, 5, 12, 13])) + telling
+        verdict = "block" if (len(telling) == 1) == (rng.random() < 0.9) else "allow"
+        rows.append((f"https://news.test/{'/'.join(topics)}", verdict))
+    rows += [(url, "allow") for url, _ in rows[:30]]
+    mining = RuleMining(basket_tokens=basket_tokens)
+
+    rules = mine_rules(local_table(spark, rows, _LAYOUT), mining).collect()
+    found = {(tuple(rule.tokens), rule.verdict): rule.confidence for rule in rules}
+    assert len(found) == len(rules) and found == pytest.approx(brute_force_rules(rows, mining))
+    assert (("path:fox", "path:red"), "allow") in found
+    assert max(len(tokens) for tokens, _ in found) == mining.max_rule_tokens
+
+
+def test_tokens_that_always_go_together_combine_as_one(spark):
+    words = prose(6, 2_000)
+    path = "/".join(words)
+    rows = [(f"https://a/{path}", "block"), (f"https://b/{path}", "allow"), ("https://a/", "allow")]
+    rules = mine_rules(local_table(spark, rows * 10, _LAYOUT)).collect()
+    assert {(*rule.tokens, rule.verdict) for rule in rules} == {
+        ("host:b", "allow"),
+        ("host:a", f"path:{min(words)}", "block"),
+    }
+
+
 def test_mined_rules_judge_unseen_urls(spark, mined, no_broadcasts):
     urls, expected = zip(*made_up_urls(2, 200))
     pages = text_table(spark, "pages", enumerate(urls))
