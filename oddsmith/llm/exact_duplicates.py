@@ -9,7 +9,13 @@ quickly, which keeps the passes few.
 
 from pyspark.sql import DataFrame
 
-from oddsmith.llm.tables import broadcast_if_few, identified_texts, one_row_per_id, without_ids
+from oddsmith.llm.tables import (
+    broadcast_if_few,
+    identified_texts,
+    join_ids,
+    one_row_per_id,
+    without_ids,
+)
 from oddsmith.llm.words import CONTROL_SPACES
 from oddsmith.operators.frames import aggregate, derive, project, union_all
 from oddsmith.sources.scratch import Scratch, materialize
@@ -41,7 +47,8 @@ def find_copies(
     with Scratch(docs.sparkSession) as scratch:
         heads = scratch.table(derive(keyed, keep_id="0L", rest=f"substr(rest, 1, {first_digit})"))
         crowded = scratch.table(_split(heads, first_digit, scratch).drop("n_chars", "rest"))
-        tails = derive(keyed, rest=f"substr(rest, {first_digit + 1})")
+        suspects = join_ids(keyed, crowded.select("doc_id"), "semi")
+        tails = derive(suspects, rest=f"substr(rest, {first_digit + 1})")
         passes = [scratch.table(tails.join(broadcast_if_few(crowded), "doc_id"))]
 
         width = first_digit

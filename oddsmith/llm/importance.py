@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from oddsmith.llm.hashing import bucket_of, chain, hash_strings
 from oddsmith.llm.ragged import bytes_of, owners, text_chunks
-from oddsmith.llm.tables import broadcast_if_few, identified_texts, one_row_per_id, without_ids
+from oddsmith.llm.tables import identified_texts, join_ids, one_row_per_id, without_ids
 from oddsmith.llm.words import is_space
 from oddsmith.operators.frames import aggregate, derive, project
 from oddsmith.operators.ordering import number_rows
@@ -56,7 +56,7 @@ def classify_quality(
     with Scratch(docs.sparkSession) as scratch:
         known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
         verdicts = scratch.table(aggregate(known, ["doc_id"], good="min(int(quality)) = 1"))
-        marked = texts.join(broadcast_if_few(verdicts), "doc_id", "left")
+        marked = join_ids(texts, verdicts, "left")
         weights = scratch.table(weigh(texts, fit_log_ratios(marked, settings), settings))
         if k is None:
             k = estimate_good(weights.join(verdicts, "doc_id", "left"))

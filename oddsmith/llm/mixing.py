@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from oddsmith.functions.sql import double
-from oddsmith.llm.tables import broadcast_if_few, one_row_per_id
+from oddsmith.llm.tables import join_ids, one_row_per_id
 from oddsmith.llm.words import WORD
 from oddsmith.operators.frames import aggregate, derive, project
 from oddsmith.operators.ordering import UP_TO_HERE, running_sum, window
@@ -144,6 +144,6 @@ def _permute_blocks(placed: DataFrame, seed: int) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, mixing: Mixing = Mixing()) -> DataFrame:
     """The rows of ``docs``, each as many times as :func:`mix_sources` draws it."""
-    times = materialize(aggregate(mix_sources(docs, mixing), ["doc_id"], n="int(count(*))"))
+    times = aggregate(mix_sources(docs, mixing), ["doc_id"], n="int(count(*))")
     rows = project(one_row_per_id(docs), "doc_id", row="struct(*)")
-    return rows.join(broadcast_if_few(times), "doc_id").selectExpr("inline(array_repeat(row, n))")
+    return join_ids(rows, times).selectExpr("inline(array_repeat(row, n))")

@@ -26,7 +26,7 @@ from oddsmith.llm.components import LINKS_PER_TASK, connected_components
 from oddsmith.llm.ragged import CHUNK_BYTES, as_lists, text_chunks
 from oddsmith.llm.shingles import ShingleSets
 from oddsmith.llm.similarity_sketch import band_keys, fill_sketches
-from oddsmith.llm.tables import broadcast_if_few, identified_texts, one_row_per_id, without_ids
+from oddsmith.llm.tables import identified_texts, join_ids, one_row_per_id, without_ids
 from oddsmith.llm.words import Words
 from oddsmith.operators.frames import aggregate, derive, project
 from oddsmith.settings import SEED
@@ -118,8 +118,7 @@ class _Search:
         shared = self._store(buckets.where("n > 1").drop("n"))
         self._members = self._store(banded.join(shared, "bucket"))
         self._visits = self._store(self._plan_visits())
-        candidates = broadcast_if_few(self._visits.select("doc_id"))
-        self._texts = self._store(texts.join(candidates, "doc_id", "semi"))
+        self._texts = self._store(join_ids(texts, self._visits.select("doc_id"), "semi"))
 
     def roots(self) -> DataFrame:
         """The components of the representatives, as ``node`` and ``root``."""

@@ -7,6 +7,7 @@ from oddsmith.functions.sql import listed, quoted
 from oddsmith.operators.frames import aggregate, conform, project
 from oddsmith.session import BATCH_DEFAULTS, apply_defaults
 from oddsmith.sources.catalog import table_path
+from oddsmith.sources.scratch import materialize
 
 TEXT_TABLES = {
     "documents": {
@@ -62,7 +63,22 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(project(docs, doc_id="bigint(doc_id)", text="string(text)"))
 
 
+def join_ids(df: DataFrame, ids: DataFrame, how: str = "inner", key: str = "doc_id") -> DataFrame:
+    """Join the distinct rows of a table of integer ids, whose other columns have few values.
+
+    The ids travel as bits, 64 neighbours to a word. So tens of millions of them still make a small
+    broadcast if they were given out in sequence, and scattered ones make no more rows than before.
+    """
+    marks = ids.drop(key).columns
+    number = f"bigint({quoted(key)})"
+    word, bit = f"shiftright({number}, 6)", f"shiftleft(1L, int({number} & 63))"
+    placed = project(ids, *marks, word=word, bit=bit)
+    words = materialize(aggregate(placed, [*marks, "word"], bits="bit_or(bit)"))
+    is_named = (F.expr(word) == words["word"]) & (F.expr(bit).bitwiseAND(words["bits"]) != 0)
+    joined = df.join(broadcast_if_few(words), is_named, how)
+    return joined.select(df["*"], *(words[name] for name in marks))
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in a stored table, with their columns in order."""
-    ids = broadcast_if_few(dropped.select("doc_id"))
-    return project(docs.join(ids, "doc_id", "anti"), *docs.columns)
+    """The documents whose ``doc_id`` is not in another table, with their columns in order."""
+    return join_ids(docs, dropped.select("doc_id"), "anti")

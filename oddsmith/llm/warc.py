@@ -18,9 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from oddsmith.functions.sql import literal
 from oddsmith.llm.ragged import CHUNK_BYTES, text_chunks
-from oddsmith.llm.tables import broadcast_if_few, one_row_per_id
+from oddsmith.llm.tables import join_ids, one_row_per_id
 from oddsmith.llm.warc_format import compressed_record, http_response, parse_records
-from oddsmith.operators.frames import aggregate, derive, project
+from oddsmith.operators.frames import aggregate, derive, project, union_all
 from oddsmith.sources.filesystem import FileSystem
 from oddsmith.sources.scratch import Scratch
 
@@ -84,12 +84,14 @@ def write_archives(pages: DataFrame, folder: str, archiving: Archiving = Archivi
         captured_at=f"coalesce({given}, {now})",
         text="binary(coalesce(string(html), ''))",
     )
-    digested = derive(one_row_per_id(columns, "page_id"), digest="sha2(text, 256)")
+    digested = derive(
+        one_row_per_id(columns, "page_id"), digest="sha2(text, 256)", n_bytes="length(text)"
+    )
     with Scratch(spark) as scratch:
-        revisits = broadcast_if_few(_revisits(digested, archiving, scratch))
-        records = digested.join(revisits, "page_id", "left").mapInArrow(
-            partial(_format, archiving), "record binary"
-        )
+        revisits = _revisits(digested, archiving, scratch)
+        responses = join_ids(digested, revisits.select("page_id"), "anti", "page_id")
+        captures = union_all([responses, revisits])
+        records = captures.mapInArrow(partial(_format, archiving), "record binary")
         # The text writer passes bytes through, and its separator supplies each record's last byte.
         writer = project(records, value="string(substr(record, 1, length(record) - 1))").write
         writer.option("maxRecordsPerFile", archiving.records_per_file).text(folder, "none", "\0")
@@ -101,12 +103,11 @@ def write_archives(pages: DataFrame, folder: str, archiving: Archiving = Archivi
 
 
 def _revisits(digested: DataFrame, archiving: Archiving, scratch: Scratch) -> DataFrame:
-    """``page_id`` and ``original`` of the pages whose payload an earlier page has."""
-    large = digested.where(f"length(text) >= {archiving.min_revisit_bytes}")
-    digests = scratch.table(project(large, "page_id", digest="unhex(digest)"))
-    firsts = aggregate(digests, ["digest"], original="min(page_id)", n="count(*)")
-    repeated = digests.join(scratch.table(firsts.where("n > 1")), "digest")
-    return scratch.table(repeated.where("page_id > original").select("page_id", "original"))
+    """The pages whose payload an earlier page has, with that ``original`` in place of the text."""
+    large = scratch.table(digested.where(f"n_bytes >= {archiving.min_revisit_bytes}").drop("text"))
+    firsts = aggregate(large, ["digest"], original="min(page_id)", n="count(*)")
+    repeated = large.join(scratch.table(firsts.where("n > 1").drop("n")), "digest")
+    return scratch.table(repeated.where("page_id > original"))
 
 
 def _format(archiving: Archiving, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +120,9 @@ def _record(
     page_id: int,
     url: str | None,
     captured_at: datetime,
-    text: bytes,
+    text: bytes | None,
     digest: str,
+    n_bytes: int,
     original: int | None,
 ) -> bytes:
     is_revisit = original is not None
@@ -137,7 +139,7 @@ def _record(
         "WARC-Profile": _REVISIT_PROFILE if is_revisit else None,
         "Content-Type": "application/http;msgtype=response",
     }
-    block = http_response("text/html; charset=utf-8", len(text), b"" if is_revisit else text)
+    block = http_response("text/html; charset=utf-8", n_bytes, text or b"")
     return compressed_record(fields, block, archiving.gzip_level)
 
 
