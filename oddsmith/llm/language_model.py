@@ -34,13 +34,12 @@ _SCORES = "doc_id bigint, score double, perplexity double"
 class Smoothing:
     """Which n-grams the model holds, and how their counts become probabilities.
 
-    N-grams of up to ``order`` tokens are held if they occur ``min_count`` times, with counts that
-    are right to a factor of ``base``. The estimates of all sizes are interpolated: a context seen c
+    Every n-gram of up to ``order`` tokens is held, even if it occurs only once, with a count that
+    is right to a factor of ``base``. The estimates of all sizes are interpolated: a context seen c
     times gets the weight ``trust * c / (c + half_trust_count)``, and the shorter context the rest.
     """
 
     order: int = 3
-    min_count: int = 2
     base: float = 2.0
     trust: float = 0.6
     half_trust_count: float = 200.0
@@ -48,7 +47,7 @@ class Smoothing:
     @property
     def quantiser(self) -> Quantiser:
         """How counts turn into the filter's levels and back."""
-        return Quantiser(self.min_count, self.base)
+        return Quantiser(1, self.base)
 
 
 @dataclass(frozen=True)
@@ -170,7 +169,7 @@ def probabilities(
         return smoothing.quantiser.counts(levels_of(distinct.to_numpy()))[codes]
 
     counts = counts_of(keys[0])
-    # A word that is too rare to be held counts as seen half a time.
+    # A word that was never seen counts as seen half a time.
     chances = np.minimum(np.maximum(counts, 0.5) / (n_tokens + 0.5), 1)
     for longer in keys[1:]:
         contexts = np.where(longer > 0, np.roll(counts, 1), 0)

@@ -143,6 +143,17 @@ def test_word_order_matters(spark, model):
     assert 4 * scores[0].perplexity < scores[1].perplexity
 
 
+def test_ngrams_of_every_size_count_though_seen_once(spark):
+    words = [f"w{n}" for n in range(200)]
+    docs = documents(spark, [" ".join(words)])
+    smoothing, n_tokens = Smoothing(), len(words) + 1
+    weight = smoothing.trust / (1 + smoothing.half_trust_count)
+    after_one = weight + (1 - weight) / (n_tokens + 0.5)
+    after_two = weight + (1 - weight) * after_one
+    found = score_texts(docs, fit_ngram_model(docs)).first()
+    assert found.perplexity == pytest.approx(1 / after_two, rel=0.02)
+
+
 def test_models_of_no_texts_give_every_token_probability_one(spark):
     docs, nothing = documents(spark, ["two words", None]), documents(spark, [])
     assert [row.score for row in score_texts(docs, fit_ngram_model(nothing)).collect()] == [0, 0]
