@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from oddsmith.operators import cards
+from oddsmith.operators import cards, stories
 from oddsmith.operators.frames import local_table
 from oddsmith.plans import deliveries, features, market, matches, quotes, reports, risk
 from oddsmith.plans.inputs import AS_OF
@@ -244,3 +244,42 @@ def test_selections_are_dropped_only_on_measured_correlation(spark, folder_of):
         900: (902, "prices move together"),
     }
     assert all(row.correlation > 0.99 for row in found if not row.kept)
+
+
+def home_favourites(games: dict[int, tuple[int, int, int]]) -> dict[str, list[dict]]:
+    """Matches by week, home and away team, in which the home side's edge rises with the id."""
+    tables = {"fixtures": [], "forecasts": [], "odds": []}
+    for match, (week, home, away) in games.items():
+        tables["fixtures"].append(fixture(match, home_team_id=home, away_team_id=away))
+        tables["forecasts"].append(forecast(match, MONDAY + week * WEEK, None, 0.7 + match / 1000))
+        tables["odds"].append(dict(zip(SOURCES["odds"], (match, 2.0, 4.0, 4.0))))
+    return tables
+
+
+def test_a_selection_is_linked_in_the_stories_of_both_its_teams(spark, folder_of):
+    # Team 70 is underrated in matches 1 to 4, and team 80 is overrated in matches 4 to 7.
+    games = {n: (n, 70 if n <= 4 else n, 80 if n >= 4 else n) for n in range(1, 8)}
+    found = market.correlated_selection_groups(spark, folder_of(**home_favourites(games))).collect()
+    assert sorted((row.match_id, row.leader_match_id, row.reason) for row in found) == [
+        *((match, 7, "recurring edge") for match in range(1, 7)),
+        (7, 7, None),
+    ]
+
+
+@pytest.mark.parametrize("paths_per_block", [2, 128])
+def test_prices_link_selections_whatever_lies_between(
+    spark, folder_of, monkeypatch, paths_per_block
+):
+    # Prices rise alike in matches 1, 4 and 5, but 5 is too late. Match 2 has none, and 3's fall.
+    monkeypatch.setattr(stories, "_PATHS_PER_BLOCK", paths_per_block, raising=False)
+    weeks, slopes = {1: 0, 2: 1, 3: 2, 4: 3, 5: 7}, {1: 1, 3: -1, 4: 1, 5: 1}
+    tables = home_favourites({match: (week, 70, match) for match, week in weeks.items()})
+    tables["odds_quotes"] = [
+        quote(10 * match + step, 12 * step - 168 * weeks[match], 7 + slope * step)
+        | {"match_id": match}
+        for match, slope in slopes.items()
+        for step in range(5)
+    ]
+    found = market.correlated_selection_groups(spark, folder_of(**tables), min_correlation=1)
+    dropped = found.where("NOT kept").select("match_id", "leader_match_id", "team_id", "reason")
+    assert dropped.collect() == [(1, 4, 70, "prices move together")]
