@@ -21,6 +21,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _HAS_VERDICT = one_of("verdict", (ALLOW, BLOCK))
 _UNDECIDED = "n_blocked NOT IN (0, n)"
+_BLOCKED_SHARE = "n_blocked / n"
 _TALLY = {"n": "count(*)", "n_blocked": f"count_if(verdict = '{BLOCK}')"}
 
 
@@ -36,7 +37,6 @@ class RuleMining:
     min_support: float = 0.002
     min_urls: int = 10
     min_confidence: float = 0.8
-    max_rule_tokens: int = 4
     basket_tokens: int = 10
 
 
@@ -97,10 +97,12 @@ def mine_rules(labelled: DataFrame, mining: RuleMining = RuleMining()) -> DataFr
 def _baskets(held: DataFrame, frequent: DataFrame, mining: RuleMining) -> DataFrame:
     """The ``items`` of each labelled URL: the tokens worth combining, each with its count.
 
+    An item's ``low`` and ``high`` span the shares of blocked URLs of itself and what it grew from.
     A token that always has the same verdict stays out, since no combination can improve on it.
     """
     distinct = aggregate(frequent.where(_UNDECIDED), [*_TALLY, "holders"], token="min(token)")
-    items = "sort_array(collect_list(struct(token, n)))"
+    item = struct(token="token", n="n", low=_BLOCKED_SHARE, high=_BLOCKED_SHARE)
+    items = f"sort_array(collect_list({item}))"
     baskets = aggregate(held.join(distinct, "token"), ["url_no", "verdict"], items=items)
     return derive(baskets, is_long=f"size(items) > {mining.basket_tokens}")
 
@@ -116,8 +118,7 @@ def _short_combinations(baskets: DataFrame, least: float, mining: RuleMining) ->
     )
     rules = miner.fit(short).associationRules
     found = project(rules, tokens="sort_array(antecedent)", verdict="consequent[0]")
-    wanted = f"{_HAS_VERDICT} AND size(tokens) BETWEEN 2 AND {mining.max_rule_tokens}"
-    return found.where(wanted).select("tokens")
+    return found.where(f"{_HAS_VERDICT} AND size(tokens) > 1").select("tokens")
 
 
 def _long_combinations(
@@ -127,26 +128,29 @@ def _long_combinations(
 
     Each set is a ``stem`` and one more token, and two sets of one stem make the next size. A set
     stops growing once it is rare, has a single verdict, or fits the same URLs as a part of it,
-    since no larger one could then be kept. Equal baskets are searched once.
+    since no larger one could then be kept. One that is no more confident than a set it grew from
+    grows on, but would be redundant itself. Equal baskets are searched once.
     """
     basket = ["url_no", "is_long", *_TALLY]
     backing = "greatest(n_blocked, n - n_blocked)"
     distinct = aggregate(baskets, ["items", "is_long"], url_no="min(url_no)", **_TALLY)
     stems = derive(distinct, stem="CAST(array() AS array<string>)")
-    for _ in range(mining.max_rule_tokens - 1):
-        if stems.where("is_long").isEmpty():
-            return
-        firsts = stems.selectExpr("*", "posexplode(items) AS (at, added)")
+    while not stems.where("is_long").isEmpty():
+        # Spark sizes tasks by bytes, but each of these rows grows to the square of its items.
+        spread = stems.repartition(shuffle_partitions(baskets.sparkSession), "url_no", "stem")
+        firsts = spread.selectExpr("*", "posexplode(items) AS (at, added)")
         grown = project(
             derive(firsts, item="explode(slice(items, at + 2, size(items)))"),
             *basket,
             stem="array_append(stem, added.token)",
             token="item.token",
             n_of_part="least(added.n, item.n)",
+            low="least(added.low, item.low)",
+            high="greatest(added.high, item.high)",
         )
         tallies = aggregate(
             grown,
-            ["stem", "token", "n_of_part"],
+            ["stem", "token", "n_of_part", "low", "high"],
             n="sum(n)",
             n_blocked="sum(n_blocked)",
             in_long="bool_or(is_long)",
@@ -154,9 +158,12 @@ def _long_combinations(
         promising = f"in_long AND n < n_of_part AND {backing} >= {double(least)}"
         sets = scratch.table(tallies.where(promising))
         confident = sets.where(f"{backing} / n >= {double(mining.min_confidence)}")
-        yield project(confident, tokens="array_append(stem, token)")
+        better = confident.where(f"{_BLOCKED_SHARE} NOT BETWEEN low AND high")
+        yield project(better, tokens="array_append(stem, token)")
 
-        growing = project(sets.where(_UNDECIDED), "stem", "token", item="struct(token, n)")
+        low, high = f"least(low, {_BLOCKED_SHARE})", f"greatest(high, {_BLOCKED_SHARE})"
+        item = struct(token="token", n="n", low=low, high=high)
+        growing = project(sets.where(_UNDECIDED), "stem", "token", item=item)
         held = grown.join(growing, ["stem", "token"])
         stems = aggregate(held, [*basket, "stem"], items="sort_array(collect_list(item))")
         stems = scratch.table(stems.where("size(items) > 1"))
@@ -179,8 +186,10 @@ def _strong_rules(
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
     """Drop each rule that loses to a more general one wherever it fits."""
-    met = _fitting_rules(rules.select("tokens", "verdict", "confidence"), _indexed(rules))
-    beaten = met.where("size(mined.tokens) < size(tokens) AND mined.confidence >= confidence")
+    spread = rules.repartition(shuffle_partitions(rules.sparkSession))
+    wins = "size(mined.tokens) < size(tokens) AND mined.confidence >= confidence"
+    rivals = _indexed(spread)
+    beaten = _fitting_rules(spread.select("tokens", "verdict", "confidence"), rivals, wins)
     return rules.join(beaten, ["tokens", "verdict"], "anti")
 
 
@@ -196,10 +205,10 @@ def _indexed(rules: DataFrame) -> DataFrame:
     return project(rules, "key", mined=ranked)
 
 
-def _fitting_rules(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """Each row with each indexed rule that its ``tokens`` satisfy."""
+def _fitting_rules(rows: DataFrame, index: DataFrame, wanted: str = "true") -> DataFrame:
+    """Each row with each ``wanted`` indexed rule that its ``tokens`` satisfy."""
     met = derive(rows, key="explode(tokens)").join(index, "key")
-    return met.where("size(array_except(mined.tokens, tokens)) = 0").drop("key")
+    return met.where(f"{wanted} AND size(array_except(mined.tokens, tokens)) = 0").drop("key")
 
 
 def _combined_matches(held: DataFrame, index: DataFrame) -> DataFrame:

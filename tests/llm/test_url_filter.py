@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, compress, product
 
 import pytest
 
@@ -30,7 +30,7 @@ def brute_force_rules(rows, mining: RuleMining) -> dict:
     for url, verdict in rows:
         _, name, domain, *topics = re.findall("[a-z]+", url)
         tokens = sorted([f"host:{name}", f"host:{domain}", *(f"path:{topic}" for topic in topics)])
-        for size in range(mining.max_rule_tokens + 1):
+        for size in range(len(tokens) + 1):
             seen.update(combinations(tokens, size))
             backed.update((subset, verdict) for subset in combinations(tokens, size))
     confidences = {rule: n / seen[rule[0]] for rule, n in backed.items() if n >= mining.min_urls}
@@ -39,11 +39,13 @@ def brute_force_rules(rows, mining: RuleMining) -> dict:
         for rule, confidence in confidences.items()
         if confidence >= mining.min_confidence and confidence > confidences[(), rule[1]]
     }
-    return {
-        rule: confidence
-        for rule, confidence in strong.items()
-        if not any(set(other[0]) < set(rule[0]) and c >= confidence for other, c in strong.items())
-    }
+
+    def is_beaten(tokens: tuple, confidence: float) -> bool:
+        parts = (part for size in range(len(tokens))[::-1] for part in combinations(tokens, size))
+        rivals = ((part, verdict) for part in parts for verdict in ("allow", "block"))
+        return any(strong.get(rival, 0) >= confidence for rival in rivals)
+
+    return {rule: c for rule, c in strong.items() if not is_beaten(rule[0], c)}
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +76,23 @@ def test_long_urls_lose_no_rule(spark, basket_tokens):
     found = {(tuple(rule.tokens), rule.verdict): rule.confidence for rule in rules}
     assert len(found) == len(rules) and found == pytest.approx(brute_force_rules(rows, mining))
     assert (("path:fox", "path:red"), "allow") in found
-    assert max(len(tokens) for tokens, _ in found) == mining.max_rule_tokens
+    assert max(len(tokens) for tokens, _ in found) > 4
+
+
+@pytest.mark.parametrize("basket_tokens", [0, 10])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, basket_tokens):
+    # Made-up URLs, which are bad only with all six words.
+    words = ["ant", "bee", "cat", "dog", "eel", "fox"]
+    rows = 10 * [
+        (f"https://news.test/{'/'.join(compress(words, held))}", "block" if all(held) else "allow")
+        for held in product([False, True], repeat=len(words))
+    ]
+    mining = RuleMining(basket_tokens=basket_tokens)
+
+    rules = mine_rules(local_table(spark, rows, _LAYOUT), mining).collect()
+    found = {(tuple(rule.tokens), rule.verdict): rule.confidence for rule in rules}
+    assert found == pytest.approx(brute_force_rules(rows, mining))
+    assert found[tuple(f"path:{word}" for word in words), "block"] == 1
 
 
 def test_tokens_that_always_go_together_combine_as_one(spark):
