@@ -22,12 +22,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from oddsmith.llm.components import LINKS_PER_TASK, connected_components
 from oddsmith.llm.ragged import CHUNK_BYTES, as_lists, text_chunks
 from oddsmith.llm.shingles import ShingleSets
 from oddsmith.llm.similarity_sketch import band_keys, fill_sketches
 from oddsmith.llm.tables import identified_texts, join_ids, one_row_per_id, without_ids
 from oddsmith.llm.words import Words
+from oddsmith.operators.components import LINKS_PER_TASK, connected_components
 from oddsmith.operators.frames import aggregate, derive, project
 from oddsmith.settings import SEED
 from oddsmith.sources.scratch import Scratch, materialize

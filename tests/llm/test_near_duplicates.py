@@ -9,15 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from oddsmith.llm.components import connected_components
 from oddsmith.llm.hashing import bucket_of, chain, mix
 from oddsmith.llm.near_duplicates import NearDuplicates, drop_near_duplicates, find_near_duplicates
 from oddsmith.llm.ragged import offsets_of
 from oddsmith.llm.shingles import ShingleSets
 from oddsmith.llm.similarity_sketch import EMPTY, band_keys, fill_sketches
 from oddsmith.llm.words import Words
-from oddsmith.operators.frames import local_table
-from oddsmith.sources.scratch import Scratch
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, text_table, with_clashes
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -115,13 +112,3 @@ def test_a_tie_with_the_limit_links_and_odd_ids_count_once(spark):
     docs = with_clashes(text_table(spark, "documents", [*rows, rows[1], (6, None), (7, None)]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(by_id(kept)) == [3, 4, 5, 6, 7]
-
-
-def test_components_that_span_many_tasks(spark):
-    nodes = random.Random(1).sample(range(160), 160)
-    links = [*zip(nodes[:39], nodes[1:40]), *((nodes[40], node) for node in nodes[40:140])]
-    links += zip(nodes[140:150], nodes[150:])
-    table = local_table(spark, links * 2, {"a": "bigint", "b": "bigint"})
-    with Scratch(spark) as scratch:
-        found = sorted(map(tuple, connected_components(table, scratch, 60).collect()))
-    assert found == [(node, root) for node, root in enumerate(roots_of(160, links)) if node != root]
