@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.llm.capture_index import capture_histories, index_records
+from oddsmith.llm.divergence import audit_sources
 from oddsmith.llm.exact_duplicates import WITHOUT_SPACES, mark_copies
 from oddsmith.llm.importance import classify_quality
 from oddsmith.llm.language_id import fit_languages, identify_languages
@@ -10,7 +11,9 @@ from oddsmith.llm.language_model import fit_ngram_model, score_texts
 from oddsmith.llm.mixing import mix_sources
 from oddsmith.llm.near_duplicates import find_near_duplicates
 from oddsmith.llm.pieces import encode, load_vocabulary
+from oddsmith.llm.prefix_trie import NODE_KEY, build_prefix_trie, with_ending_digests
 from oddsmith.llm.quality_rules import judge_quality
+from oddsmith.llm.simhash import SimHash, find_similar_fingerprints
 from oddsmith.llm.tables import read_text_table
 from oddsmith.llm.unigrams import fit_unigrams, score_unigrams
 from oddsmith.llm.url_filter import ALLOW, BLOCK, judge_urls, mine_rules, rule_list
@@ -112,3 +115,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every text as a sampled sequence of pieces, and confirm that it decodes again."""
     return encode(read_text_table(spark, data_dir, "documents"), load_vocabulary(model_path))
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose SimHash of four-word shingles differs in at most four bits."""
+    docs = read_text_table(spark, data_dir, "documents")
+    return find_similar_fingerprints(docs, SimHash(shingle_words=4))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each source's peers by how far their wording differs, and name its telltale terms."""
+    return audit_sources(read_text_table(spark, data_dir, "documents"))
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with what caching it would save."""
+    trie = build_prefix_trie(read_text_table(spark, data_dir, "conversations"))
+    return with_ending_digests(trie).drop(*NODE_KEY)

@@ -12,12 +12,17 @@ def _lower(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
-def held_out(folds: int) -> str:
-    """Whether the CRC-32 of ``doc_id`` as text, worked out bit by bit, leaves the remainder 2."""
-    digits = "string_split(doc_id::VARCHAR, '')"
+def crc32(number: str) -> str:
+    """The CRC-32 of a number as text, worked out bit by bit."""
+    digits = f"string_split({number}::VARCHAR, '')"
     bits = f"flatten([[(ord(c) >> k) & 1 FOR k IN range(8)] FOR c IN {digits}])"
     step = f"lambda crc, b: xor(crc >> 1, xor(crc & 1, b) * {0xEDB88320})"
-    return f"(xor(list_reduce({bits}, {step}, {2**32 - 1}), {2**32 - 1}) % {folds} = 2)"
+    return f"xor(list_reduce({bits}, {step}, {2**32 - 1}), {2**32 - 1})"
+
+
+def held_out(folds: int) -> str:
+    """Whether the CRC-32 of ``doc_id`` leaves the remainder 2."""
+    return f"({crc32('doc_id')} % {folds} = 2)"
 
 
 _LOWER_WORDS = f"""
@@ -154,3 +159,71 @@ SELECT page_id, payload_bytes, sha256(payload) AS payload_digest,
     CASE WHEN revisits THEN 'revisit' ELSE 'response' END AS record_type,
     CASE WHEN revisits THEN original END AS refers_to
 FROM payloads"""
+
+SOURCE_DIVERGENCES = rf"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        {_lower("coalesce(text, '')")} AS body
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+        unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), groups AS (
+    SELECT DISTINCT lang, source FROM docs
+), kept AS (
+    SELECT lang, term, count(*)::HUGEINT + 2 AS n FROM uses
+    GROUP BY ALL HAVING count(DISTINCT doc) >= 10
+), lang_shares AS (
+    SELECT lang, term, 1 + 1000000000 * n // sum(n) OVER (PARTITION BY lang) AS q FROM kept
+), counts AS (
+    SELECT lang, source, term, q, count(doc)::HUGEINT AS n
+    FROM groups JOIN lang_shares USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), items AS (
+    SELECT g.lang, g.source, 'pair' AS part, h.source AS item,
+        coalesce(sum((x.p - y.p) * (x.p - y.p) // (x.p + y.p)), 0) AS value
+    FROM groups g JOIN groups h ON g.lang = h.lang AND g.source <> h.source
+    LEFT JOIN shares x ON x.lang = g.lang AND x.source = g.source
+    LEFT JOIN shares y ON y.lang = h.lang AND y.source = h.source AND y.term = x.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares
+    WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10"""
+
+
+def prefix_trie_of(conversations: str) -> str:
+    """The trie of a statement's rows of ``conv_id`` and ``turns``, a list of role and text."""
+    return f"""
+WITH members AS (
+    SELECT conv_id, turns[:depth] AS prefix, depth = len(turns) AS ends
+    FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM ({conversations}))
+), nodes AS (
+    SELECT prefix, len(prefix) AS depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+        sha256(coalesce(string_agg(conv_id, ',' ORDER BY conv_id) FILTER (ends), '')) AS ends_sha256
+    FROM members GROUP BY prefix
+), below AS (
+    SELECT *, prefix[:up] AS top FROM (SELECT *, unnest(range(depth + 1)) AS up FROM nodes)
+), fanned AS (
+    SELECT top AS prefix, count(*) FILTER (depth = up + 1) AS n_children FROM below GROUP BY top
+), subtrees AS (
+    SELECT top AS prefix, count(*) FILTER (n_children = 0) AS n_leaves,
+        sum((n_convs - 1) * coalesce(length(below.prefix[-1][2]), 0))::BIGINT AS saved_tokens
+    FROM below JOIN fanned USING (prefix) GROUP BY top
+)
+SELECT n.conv_id, n.depth, parent.conv_id AS parent_conv_id, n.n_convs, n_children, n_leaves,
+    saved_tokens, n.ends_sha256
+FROM nodes n JOIN fanned USING (prefix) JOIN subtrees USING (prefix)
+LEFT JOIN nodes parent ON parent.depth = n.depth - 1 AND parent.prefix = n.prefix[:n.depth - 1]"""
+
+
+PREFIX_TRIE = prefix_trie_of("""
+    SELECT conv_id, list(said ORDER BY turn NULLS FIRST, said) AS turns
+    FROM (SELECT *, [coalesce(role, ''), coalesce(text, '')] AS said FROM conversations)
+    GROUP BY conv_id""")

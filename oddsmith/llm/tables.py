@@ -19,6 +19,7 @@ TEXT_TABLES = {
     },
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
+    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
 # A batch is held several times over on its way to a Python worker, all outside the executor's heap.

@@ -37,6 +37,12 @@ _ODD_ROWS = {
         for number, (url, html) in enumerate(zip(_ODD_URLS, _ODD_PAYLOADS * 2, strict=True))
     ],
     "labels": [{"doc_id": -1}, {"doc_id": -2, "quality": 1}, {"doc_id": 10**12, "quality": 0}],
+    # Chat turns made up for the tests.
+    "conversations": [
+        {"conv_id": conv_id, "turn": turn, "role": role, "text": text}
+        for conv_id in (-1, -2, 2**62)
+        for turn, role, text in [(None, None, None), (0, "b", "é"), (0, "a", "é"), (0, "a", "é")]
+    ],
 }
 
 

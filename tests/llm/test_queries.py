@@ -17,6 +17,9 @@ ALL_QUERIES = [
     queries.archived_captures,
     queries.source_mix,
     queries.sampled_pieces,
+    queries.fingerprint_components,
+    queries.source_divergences,
+    queries.shared_openings,
 ]
 
 
@@ -27,8 +30,10 @@ ALL_QUERIES = [
         (queries.near_duplicate_components, queries_sql.NEAR_DUPLICATE_COMPONENTS),
         (queries.exact_duplicate_groups, queries_sql.EXACT_DUPLICATE_GROUPS),
         (queries.archived_captures, queries_sql.ARCHIVED_RECORDS),
+        (queries.source_divergences, queries_sql.SOURCE_DIVERGENCES),
+        (queries.shared_openings, queries_sql.PREFIX_TRIE),
     ],
-    ids=["quality", "near_duplicates", "exact_duplicates", "archives"],
+    ids=["quality", "near_duplicates", "exact_duplicates", "archives", "divergences", "trie"],
 )
 def test_query_equals_its_sql(spark, corpus, corpus_database, query, sql):
     expected = corpus_database.sql(sql).to_arrow_table()
