@@ -26,7 +26,8 @@ def connected_components(
     edges = scratch.table(_downward(links))
     while True:
         tasks = max(math.ceil(edges.count() / links_per_task), 1)
-        portions = edges.repartitionByRange(tasks, "root", "node")
+        ranged = edges.repartitionByRange(tasks, "root", "node")
+        portions = ranged if tasks > 1 else edges.repartition(1)
         stars = scratch.table(portions.mapInArrow(_contract, "node bigint, root bigint"))
         if tasks == 1:
             return stars

@@ -7,7 +7,7 @@ from itertools import accumulate
 import duckdb
 import pytest
 
-from oddsmith.operators import admission, gate, ordering, quotes, risk, skew
+from oddsmith.operators import admission, gate, ordering, quotes, risk, skew, stories
 from oddsmith.operators.features import build_features
 from oddsmith.operators.frames import local_table
 from oddsmith.plans import calibration_sql, quotes_sql, risk_sql
@@ -217,3 +217,16 @@ def test_rolling_windows_reach_over_blocks(spark):
     forecasts = table_of(spark, "forecasts", rows + rows[:500])
     expected = run_sql(calibration_sql.ROLLING_CALIBRATION, forecasts=forecasts)
     assert_same_rows(gate.rolling_calibration(forecasts), expected)
+
+
+def test_a_block_of_a_story_meets_only_its_neighbours_in_time(spark, no_broadcasts):
+    rng, pause, clock, blocks = random.Random(0), 10 * MINUTE, START, []
+    for number in range(300):
+        opens = clock + rng.choice([0, 1, 10, 11, 40]) * MINUTE
+        clock = opens + rng.choice([0, 3, 25]) * MINUTE
+        blocks.append(("m", 1, "draws", number, opens, clock))
+    kinds = ("string", "bigint", "string", "bigint", "timestamp_ntz", "timestamp_ntz")
+    layout = dict(zip((*stories.STORY, "block", "opens", "closes"), kinds))
+    near = stories.neighbouring_blocks(local_table(spark, blocks, layout), pause)
+    expected = [(a[3], b[3]) for a in blocks for b in blocks[: a[3] + 1] if a[4] - b[5] <= pause]
+    assert sorted(near.select("block", "prior_block").collect()) == expected
