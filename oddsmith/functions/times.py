@@ -1,11 +1,13 @@
 """Times without a zone, read as UTC. Nothing here depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from oddsmith.functions.sql import literal
 
 WEEK = timedelta(weeks=1)
+MICROSECOND = timedelta(microseconds=1)
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _EXACT_TIME = literal(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
 
 
@@ -36,7 +38,17 @@ def seconds_between(start: str, end: str) -> str:
 
 def epoch_micros(time: str) -> str:
     """The microseconds since 1970."""
-    return micros_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", time)
+    return micros_between(literal(_EPOCH), time)
+
+
+def time_at(micros: str) -> str:
+    """The reverse of :func:`epoch_micros`."""
+    return f"({literal(_EPOCH)} + {micros} * {literal(MICROSECOND)})"
+
+
+def micros_of(time: datetime) -> int:
+    """What :func:`epoch_micros` gives for a Python time."""
+    return (time.replace(tzinfo=time.tzinfo or UTC) - _EPOCH) // MICROSECOND
 
 
 def is_stale(made_at: str, used_at: str, limit: timedelta) -> str:

@@ -1,18 +1,20 @@
-"""The daily run that keeps the feature table current as deliveries and their revisions arrive."""
+"""The runs that keep odds and features current as deliveries and their revisions arrive."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from oddsmith.functions.sql import listed, total
-from oddsmith.operators.deliveries import parse_source_files, unreadable_files
+from oddsmith.operators import deliveries
 from oddsmith.operators.features import inverse_odds
 from oddsmith.operators.frames import aggregate, derive, project, union_all
-from oddsmith.schema import FEATURE_TABLE, KEY, SOURCES, ddl
+from oddsmith.schema import FEATURE_TABLE, KEY, SOURCES, Layout, ddl
 from oddsmith.session import concurrently
 from oddsmith.sources.audit import AuditLog, new_run_id
-from oddsmith.sources.batch_table import BatchTable
 from oddsmith.sources.csv_text import typed_rows
+from oddsmith.sources.partitioned import BUCKETS, PartitionedTable
 from oddsmith.sources.scratch import Scratch
 from oddsmith.sources.workspace import Workspace
 
@@ -25,77 +27,125 @@ _VERSIONS = {
 
 
 @dataclass(frozen=True)
-class CurrentFeatures:
-    """A feature row for each delivered fixture, from the newest row of each of the six sources.
+class _Intake(ABC):
+    """Tables in buckets by match that delivered files are merged into, in any order and batching.
 
-    The latest pull wins, then the largest file id, then the file's last row, so the order and the
-    batching of deliveries do not matter. A run rewrites only the matches that it touches. It counts
-    once its files stand in the ledger, which is written last; one that stopped earlier is invisible
-    and is written over.
+    The latest pull wins, then the largest file id, then the file's last row. A run rewrites only
+    the buckets that it touches. Its files are noted last, and noted files are skipped from then on.
+    A run that stopped earlier may show in part, and the next one completes it.
     """
 
     workspace: Workspace
+    buckets: int = BUCKETS
 
-    def read(self) -> DataFrame:
-        """The feature table, with each match's number of sources and its oldest version."""
-        return self._features.read(self.workspace.spark, before=self._next_batch())
+    @property
+    @abstractmethod
+    def name(self) -> str:
+        """What the tables are named after."""
 
     def set_aside(self) -> DataFrame:
         """The unreadable files and the rows without a usable key, each with the reason."""
-        return self._set_aside.read(self.workspace.spark, before=self._next_batch())
+        return self._set_aside.read()
+
+    @abstractmethod
+    def _rows_of(self, parsed: DataFrame) -> DataFrame:
+        """Every data row of parsed files, with its key, ``file_id`` and ``row_no``."""
+
+    @abstractmethod
+    def _merge(self, keyed: DataFrame) -> None:
+        """Merge rows that have a key, such that merging them again changes nothing."""
+
+    def _take_in(self, files: DataFrame, *sources: str) -> bool:
+        """Merge the files that are not noted yet, and say whether there were any."""
+        noted = self._table(f"{self.name}_files", {"file_id": "bigint"}, ["file_id"], "file_id")
+        unseen = files.join(noted.read(), "file_id", "left_anti")
+        with Scratch(self.workspace.spark) as scratch:
+            parsed = scratch.table(deliveries.parse_source_files(unseen, *sources))
+            if parsed.isEmpty():
+                return False
+            rows = scratch.table(self._rows_of(parsed))
+            keyless = derive(rows.where(f"{KEY} IS NULL"), reason="'no usable match id'")
+            unreadable = project(deliveries.unreadable_files(parsed), "file_id", reason="error")
+            concurrently(
+                self.workspace.spark,
+                lambda: self._merge(rows.where(f"{KEY} IS NOT NULL")),
+                lambda: self._set_aside.append_new(union_all([keyless, unreadable])),
+            )
+            noted.append_new(parsed.select("file_id"))
+        return True
+
+    def _table(
+        self, name: str, layout: Layout, key: Sequence[str] = (KEY,), bucket_by: str = KEY
+    ) -> PartitionedTable:
+        spark, path = self.workspace.spark, self.workspace.table(name)
+        return PartitionedTable(spark, path, layout, key, None, [bucket_by], self.buckets)
+
+    @property
+    def _set_aside(self) -> PartitionedTable:
+        layout = {"file_id": "bigint", "row_no": "bigint", "reason": "string"}
+        return self._table(f"{self.name}_set_aside", layout, ["file_id", "row_no"], "file_id")
+
+
+class CurrentOdds(_Intake):
+    """One current odds row for each match."""
+
+    name = "odds"
+
+    def read(self) -> DataFrame:
+        """The current rows, each with its winning file and the number of files with that match."""
+        return self._odds.read()
+
+    def merge(self, files: DataFrame) -> None:
+        """Merge the odds files among ``files`` that are not merged yet."""
+        self._take_in(files, "odds")
+
+    def _rows_of(self, parsed: DataFrame) -> DataFrame:
+        return deliveries.odds_versions(parsed)
+
+    def _merge(self, keyed: DataFrame) -> None:
+        delivered = self._table("odds_versions", SOURCES["odds"] | _ORIGIN, ["file_id", "row_no"])
+        affected = delivered.append_new(keyed).join(keyed.select(KEY).distinct(), KEY, "semi")
+        self._odds.upsert(deliveries.merge_odds(affected), keys=keyed)
+
+    @property
+    def _odds(self) -> PartitionedTable:
+        origin = {"file_id": "bigint", "version_at": "timestamp_ntz", "n_files": "bigint"}
+        return self._table("current_odds", SOURCES["odds"] | origin)
+
+
+class CurrentFeatures(_Intake):
+    """A feature row for each delivered fixture, from the newest row of each of the six sources."""
+
+    name = "features"
+
+    def read(self) -> DataFrame:
+        """The feature table, with each match's number of sources and its oldest version."""
+        return self._features.read()
 
     def refresh(self, files: DataFrame, run_id: str | None = None) -> None:
         """Take in the source files among ``files`` that are not applied yet, and audit the run."""
-        spark, batch, status = self.workspace.spark, self._next_batch(), "FAIL"
-        unseen = files.join(self._ledger.read(spark, before=batch), "file_id", "left_anti")
+        status = "FAIL"
         try:
-            with Scratch(spark) as scratch:
-                parsed = scratch.table(parse_source_files(unseen))
-                is_idle = parsed.isEmpty()
-                if not is_idle:
-                    self._apply(parsed, scratch.table(_versions(parsed)), batch)
-            status = "UNCHANGED" if is_idle else "OK"
+            status = "OK" if self._take_in(files) else "UNCHANGED"
         finally:
-            audit = AuditLog(spark, self.workspace.audit)
-            ref = f"batch/{batch}"
+            audit, ref = AuditLog(self.workspace.spark, self.workspace.audit), self._features.path
             audit.record_step(run_id or new_run_id(), "collector", "feature_refresh", ref, status)
 
-    def _apply(self, parsed: DataFrame, versions: DataFrame, batch: int) -> None:
-        spark, keyed = self.workspace.spark, versions.where(f"{KEY} IS NOT NULL")
-        known = self._winners.read(spark, before=batch, matching=keyed.select(KEY).distinct())
-        newest = {source: f"max({source})" for source in SOURCES}
-        winners = self._winners.write(aggregate(union_all([known, keyed]), [KEY], **newest), batch)
-
-        keyless = derive(versions.where(f"{KEY} IS NULL"), reason="'no usable match id'")
-        unreadable = project(unreadable_files(parsed), "file_id", reason="error")
-        concurrently(
-            spark,
-            lambda: self._features.write(_feature_rows(winners), batch),
-            lambda: self._set_aside.write(union_all([keyless, unreadable]), batch),
-        )
-        self._ledger.write(parsed, batch)
-
-    def _next_batch(self) -> int:
-        return self._ledger.next_batch(self.workspace.spark)
+    def _rows_of(self, parsed: DataFrame) -> DataFrame:
+        return _versions(parsed)
 
-    @property
-    def _winners(self) -> BatchTable:
+    def _merge(self, keyed: DataFrame) -> None:
         rows = {source: f"struct<{ddl(layout)}>" for source, layout in _VERSIONS.items()}
-        return BatchTable(self.workspace.table("newest_source_rows"), {KEY: "bigint"} | rows, [KEY])
+        newest = {source: f"max({source})" for source in SOURCES}
+        winners = self._table("newest_source_rows", {KEY: "bigint"} | rows).merge(
+            keyed, lambda known: aggregate(union_all([known, keyed]), [KEY], **newest)
+        )
+        self._features.upsert(_feature_rows(winners))
 
     @property
-    def _features(self) -> BatchTable:
+    def _features(self) -> PartitionedTable:
         layout = {**FEATURE_TABLE, "n_sources": "int", "oldest_version_at": "timestamp_ntz"}
-        return BatchTable(self.workspace.table("current_features"), layout, [KEY])
-
-    @property
-    def _set_aside(self) -> BatchTable:
-        layout = {"file_id": "bigint", "row_no": "bigint", "reason": "string"}
-        return BatchTable(self.workspace.table("features_set_aside"), layout)
-
-    @property
-    def _ledger(self) -> BatchTable:
-        return BatchTable(self.workspace.table("applied_source_files"), {"file_id": "bigint"})
+        return self._table("current_features", layout)
 
 
 def _versions(parsed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ timeout. No silence fits inside a span, so windows run over spans, whose number
 covered and not on how often a feed beats or repeats itself.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,13 @@ from oddsmith.operators.ordering import BEFORE_HERE, UP_TO_HERE, window
 from oddsmith.settings import HEARTBEAT_TIMEOUT
 
 
-def beat_spans(beats: DataFrame, timeout: timedelta = HEARTBEAT_TIMEOUT) -> DataFrame:
+def beat_spans(
+    beats: DataFrame, timeout: timedelta = HEARTBEAT_TIMEOUT, by: Sequence[str] = ("feed_id",)
+) -> DataFrame:
     """Condense beats into spans, each with its ``first_beat``, ``last_beat`` and ``n_beats``."""
     return aggregate(
         derive(beats, span=f"(beat_at - {literal(datetime.min)}) DIV {literal(timeout)}"),
-        ["feed_id", "span"],
+        [*by, "span"],
         first_beat="min(beat_at)",
         last_beat="max(beat_at)",
         n_beats="count(*)",
@@ -46,17 +49,19 @@ def heartbeat_gaps(
     )
 
 
-def merge_stretches(spans: DataFrame, timeout: timedelta = HEARTBEAT_TIMEOUT) -> DataFrame:
+def merge_stretches(
+    spans: DataFrame, timeout: timedelta = HEARTBEAT_TIMEOUT, by: Sequence[str] = ("feed_id",)
+) -> DataFrame:
     """Join spans that overlap or lie within the timeout of each other, adding up their beats.
 
     A stretch is itself a span, so stored stretches and the spans of new beats merge alike.
     """
     order = ["first_beat", "last_beat"]
-    reached = f"max(last_beat) OVER {window(['feed_id'], order, BEFORE_HERE)}"
+    reached = f"max(last_beat) OVER {window(by, order, BEFORE_HERE)}"
     marked = derive(spans, breaks=is_stale(reached, "first_beat", timeout))
     return aggregate(
-        derive(marked, stretch=f"count_if(breaks) OVER {window(['feed_id'], order, UP_TO_HERE)}"),
-        ["feed_id", "stretch"],
+        derive(marked, stretch=f"count_if(breaks) OVER {window(by, order, UP_TO_HERE)}"),
+        [*by, "stretch"],
         first_beat="min(first_beat)",
         last_beat="max(last_beat)",
         n_beats="sum(n_beats)",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmith.functions.sql import literal
 from oddsmith.functions.times import week_of
 from oddsmith.jobs import deliveries as jobs
-from oddsmith.jobs.refresh import CurrentFeatures
+from oddsmith.jobs.refresh import CurrentFeatures, CurrentOdds
 from oddsmith.operators import deliveries
 from oddsmith.operators.fixtures import dated
 from oddsmith.operators.frames import aggregate, project
@@ -49,7 +49,7 @@ def merge_odds_deliveries(
 ) -> DataFrame:
     """Merge overlapping odds files, in batches by delivery time, into one current row a match."""
     files = read_table(spark, data_dir, "raw_files").where("file_name = 'odds.csv'")
-    current = jobs.CurrentOdds(Workspace.at(spark, workspace))
+    current = CurrentOdds(Workspace.at(spark, workspace))
     for batch in _by_delivery_time(files, batches):
         current.merge(batch)
     return current.read()

@@ -3,7 +3,7 @@
 Run again on the same workspace, each resumes from its checkpoint.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from oddsmith.functions.sql import literal
 from oddsmith.operators.forecasts import once, usable
 from oddsmith.operators.gate import ROLLING_WINDOW
 from oddsmith.plans.inputs import AS_OF
-from oddsmith.settings import DataLimits, GateLimits, RiskLimits
+from oddsmith.settings import HEARTBEAT_TIMEOUT, DataLimits, GateLimits, RiskLimits
 from oddsmith.sources.catalog import read_table
 from oddsmith.sources.scratch import checkpoint
 from oddsmith.sources.workspace import Workspace
@@ -19,8 +19,9 @@ from oddsmith.streaming.calibration import GateMonitor, RollingMonitor
 from oddsmith.streaming.feeds import HeartbeatMonitor, SourceQualityMonitor
 from oddsmith.streaming.monitor import Monitor
 from oddsmith.streaming.quotes import QuoteBoard, ValueAlerts
-from oddsmith.streaming.replay import replay_table
+from oddsmith.streaming.replay import OrderedReplay, replay_table
 from oddsmith.streaming.risk import DrawdownMonitor
+from oddsmith.streaming.silence import SilenceGuard
 
 
 def _catch_up(monitor: Monitor, data_dir: str, table: str) -> DataFrame:
@@ -69,6 +70,22 @@ def stream_heartbeat_monitor(
     return _catch_up(monitor, data_dir, "heartbeats")
 
 
+def stream_silence_stops(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    as_of: datetime = AS_OF,
+    timeout: timedelta = HEARTBEAT_TIMEOUT,
+) -> DataFrame:
+    """Stop each feed as soon as it has sent no new heartbeat for too long, until it returns."""
+    guard = SilenceGuard(Workspace.at(spark, workspace), as_of, timeout)
+    replay = OrderedReplay(guard.workspace, data_dir, "heartbeats", "received_at")
+    while replay.release():
+        guard.catch_up(replay.stream)
+    guard.tick(as_of)
+    return guard.catch_up(replay.stream)
+
+
 def stream_drawdown_stops(
     spark: SparkSession,
     data_dir: str,

@@ -45,6 +45,19 @@ SELECT feed_id, min(beat_at) AS first_beat, max(beat_at) AS last_beat, count(*)
     last_beat < {AS_OF} - INTERVAL 60 SECOND AS timed_out
 FROM numbered GROUP BY feed_id, stretch"""
 
+STREAM_SILENCE_STOPS = f"""
+WITH arrivals AS (
+    SELECT feed_id, received_at, max(beat_at) AS beat_at FROM heartbeats
+    WHERE received_at <= {AS_OF} GROUP BY ALL
+), signs AS (
+    SELECT * FROM arrivals QUALIFY coalesce(beat_at > max(beat_at) OVER (
+        PARTITION BY feed_id ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ), true)
+)
+SELECT feed_id, received_at + INTERVAL 60 SECOND AS stopped_at, beat_at AS last_beat_at,
+    lead(received_at) OVER (PARTITION BY feed_id ORDER BY received_at) AS resumed_at
+FROM signs QUALIFY coalesce(resumed_at, {AS_OF}) > stopped_at"""
+
 STREAM_DRAWDOWN_STOPS = f"""
 WITH {DRAWDOWNS}
 SELECT account_id, risk_day, position_id, closed_at AS stopped_at,

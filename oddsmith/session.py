@@ -14,14 +14,12 @@ BATCH_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# Streams remember the ids they have seen, which is more state than a heap should hold.
+# State by key, such as that of every feed, may be more than a heap should hold.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Old ids can wait for the next batch of rows to be forgotten.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 _APPLICATION_SETTINGS = {

@@ -1,7 +1,7 @@
 """Path operations on the cluster's file system, and replacing a path without losing it.
 
-A replaced table is never deleted. It moves to ``_versions`` beside it, which Spark's readers ignore
-and a retention rule may clear.
+Replacing a table deletes nothing. The old one moves to ``_versions`` beside it, which Spark's
+readers ignore. Only folders that this process has made can be deleted from here.
 """
 
 import posixpath
@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_OWN_MARK = f"_made_by_{uuid.uuid4().hex}"
+
 
 class FileSystem:
     """The Hadoop file system that holds a given path."""
@@ -45,15 +47,32 @@ class FileSystem:
         if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder, unless it is there."""
+        self._fs.mkdirs(self._path(path))
+
+    def make_own_folder(self, path: str) -> None:
+        """Create a new folder that this process may delete later, wherever it has moved by then."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.write_text(f"{path}/{_OWN_MARK}", "")
+
+    def remove_own_folder(self, path: str) -> None:
+        """Delete a folder that this process made with :meth:`make_own_folder`; leave any other."""
+        if self.exists(f"{path}/{_OWN_MARK}"):
+            self._fs.delete(self._path(path), True)
+
     @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
+    def temporary_folder(self, parent: str, keep_on_error: bool = False) -> Iterator[str]:
         """Make a new folder inside ``parent``, and delete just that one when the block ends."""
-        folder = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        folder, has_failed = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}", True
+        self.make_folder(folder)
         try:
             yield folder
+            has_failed = False
         finally:
-            self._fs.delete(self._path(folder), True)
+            if not (has_failed and keep_on_error):
+                self._fs.delete(self._path(folder), True)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -72,7 +91,8 @@ class FileSystem:
             stream.close()
 
 
-def _versions_of(path: str) -> str:
+def versions_of(path: str) -> str:
+    """The folder to which the earlier contents of ``path`` retire."""
     parent, name = posixpath.split(path.rstrip("/"))
     return posixpath.join(parent, "_versions", name)
 
@@ -80,7 +100,7 @@ def _versions_of(path: str) -> str:
 def _recover(files: FileSystem, path: str) -> bool:
     if files.exists(path):
         return True
-    versions = _versions_of(path)
+    versions = versions_of(path)
     names = files.children(versions)
     retired = [name.removesuffix(".old") for name in names if name.endswith(".old")]
     if retired and f"{retired[-1]}.new" in names:
@@ -103,7 +123,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """
     files = FileSystem(spark, path)
     is_replacement = _recover(files, path)
-    version = f"{_versions_of(path)}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    version = f"{versions_of(path)}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     yield f"{version}.new"
     if is_replacement:
         files.move(path, f"{version}.old")

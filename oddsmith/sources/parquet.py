@@ -47,6 +47,11 @@ def write_periods(df: DataFrame, path: str, *period: str) -> None:
     writer.parquet(path, mode="overwrite", partitionBy=list(period))
 
 
+def append_periods(df: DataFrame, path: str, *period: str) -> None:
+    """Add ``df`` to a table that has one folder for each period."""
+    _by_folder(df, period).write.parquet(path, mode="append", partitionBy=list(period))
+
+
 def _by_folder(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Even tasks for a partitioned write: a small folder gets one file and a large one many."""
     if not partition_by:

@@ -1,5 +1,5 @@
 """Monitors that keep stored tables current as rows stream in.
 
-Their results do not depend on the order or the batching of the rows, and they resume from their
-checkpoints without losing or doubling any.
+Their results do not depend on the batching of the rows, nor, but for the guard against silence, on
+their order. They resume from their checkpoints without losing or doubling any.
 """

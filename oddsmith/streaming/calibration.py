@@ -5,41 +5,56 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from oddsmith.functions.probability import proba_names
+from oddsmith.functions.times import week_of
 from oddsmith.operators import gate
 from oddsmith.operators.forecasts import FORECAST_KEY, settled
 from oddsmith.operators.frames import aggregate, derive, union_all
+from oddsmith.operators.skew import look_up
 from oddsmith.schema import KEY
 from oddsmith.settings import GateLimits
 from oddsmith.sources.audit import AuditLog
-from oddsmith.sources.batch_table import BatchTable
-from oddsmith.sources.scratch import checkpoint
+from oddsmith.sources.partitioned import PartitionedTable
 from oddsmith.streaming.monitor import Monitor
 
 _GATED = {"model_name": "string", "league": "string"}
+_WEEK = [*gate.GATED, "week_start"]
 
 
 @dataclass(frozen=True)
 class GateMonitor(Monitor):
     """Each model's weekly metrics and OK, THROTTLE or HALT state in each league.
 
-    Spark keeps every week's tallies as state. A late forecast changes its own week, after which the
-    states of that model and league are worked out again; each new or revised one is audited.
+    Every settled forecast is stored once, by its week. A batch has its weeks judged again from
+    those, and then the states of their models and leagues; each new or revised one is audited.
     """
 
     limits: GateLimits = GateLimits()
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame) -> StreamingQuery:
         """Follow a stream of forecasts."""
-        distinct = self._once(settled(stream), FORECAST_KEY)
-        verdicts = gate.calibration_gate(distinct, self.limits)
-        return [self._for_each_batch(verdicts, "gate_states", self._revise)]
+        weekly = derive(settled(stream), week_start=week_of("kickoff_utc"))
+        needed = weekly.select(*self._forecasts.layout)
+        return self._for_each_batch(needed, "gate_states", self._revise)
 
     def result(self) -> DataFrame:
         """One row for each model, league and week."""
-        return self._states.read(self.spark).drop("status", "decided_in")
+        return self._states.read().drop("status", "decided_in")
 
     @property
-    def _states(self) -> BatchTable:
+    def _forecasts(self) -> PartitionedTable:
+        layout = {
+            KEY: "bigint",
+            **_GATED,
+            "week_start": "date",
+            "kickoff_utc": "timestamp_ntz",
+            "y_true": "int",
+            **dict.fromkeys(proba_names(), "double"),
+        }
+        return self._table("settled_forecasts", layout, FORECAST_KEY, "week_start", gate.GATED)
+
+    @property
+    def _states(self) -> PartitionedTable:
         layout = {
             **_GATED,
             "week_start": "date",
@@ -51,23 +66,24 @@ class GateMonitor(Monitor):
             "state": "string",
             "decided_in": "bigint",
         }
-        return BatchTable(self.workspace.table("gate_states"), layout, gate.GATED)
-
-    def _revise(self, changed: DataFrame, batch: int) -> None:
-        changed = checkpoint(changed)
-        known = self._states.read(self.spark, batch, matching=changed.select(*gate.GATED))
-        weeks = aggregate(
-            union_all([known, changed]).repartition(*gate.GATED),
-            [*gate.GATED, "week_start"],
-            verdict="max_by(struct(n, ece, brier, status), state IS NULL)",
-            stored_state="max(state)",
-            decided_in="max(decided_in)",
-        )
-        states = derive(
-            gate.gate_states(weeks.select("*", "verdict.*")),
-            decided_in=f"IF(state = stored_state, decided_in, {batch})",
-        )
-        decisions = self._states.write(states, batch).where(f"decided_in = {batch}")
+        return self._table("gate_states", layout, gate.GATED, bucket_by=gate.GATED)
+
+    def _revise(self, forecasts: DataFrame, batch: int) -> None:
+        nearby, touched = self._forecasts.append_new(forecasts), forecasts.select(_WEEK).distinct()
+        changed = gate.calibration_gate(look_up(nearby, touched, _WEEK, "semi"), self.limits)
+
+        def decided(known: DataFrame) -> DataFrame:
+            weeks = aggregate(
+                union_all([known, changed]).repartition(*gate.GATED),
+                _WEEK,
+                verdict="max_by(struct(n, ece, brier, status), state IS NULL)",
+                stored_state="max(state)",
+                decided_in="max(decided_in)",
+            )
+            states = gate.gate_states(weeks.select("*", "verdict.*"))
+            return derive(states, decided_in=f"IF(state = stored_state, decided_in, {batch})")
+
+        decisions = self._states.merge(forecasts, decided).where(f"decided_in = {batch}")
         audit = AuditLog(self.spark, self.workspace.audit)
         audit.record(gate.audit_entries(decisions), run_id=f"gate-stream-{batch}")
 
@@ -82,16 +98,16 @@ class RollingMonitor(Monitor):
 
     size: int = gate.ROLLING_WINDOW
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame) -> StreamingQuery:
         """Follow a stream of forecasts."""
-        return [self._for_each_batch(settled(stream), "rolling_calibration", self._advance)]
+        return self._for_each_batch(settled(stream), "rolling_calibration", self._advance)
 
     def result(self) -> DataFrame:
         """One row for each model and league with a full window."""
-        return self._windows.read(self.spark)
+        return self._windows.read()
 
     @property
-    def _latest(self) -> BatchTable:
+    def _latest(self) -> PartitionedTable:
         layout = {
             KEY: "bigint",
             **_GATED,
@@ -101,10 +117,10 @@ class RollingMonitor(Monitor):
             "gap": "double",
             "age": "int",
         }
-        return BatchTable(self.workspace.table("latest_forecasts"), layout, gate.GATED)
+        return self._table("latest_forecasts", layout, gate.GATED, bucket_by=gate.GATED)
 
     @property
-    def _windows(self) -> BatchTable:
+    def _windows(self) -> PartitionedTable:
         layout = {
             **_GATED,
             "last_match_id": "bigint",
@@ -113,11 +129,12 @@ class RollingMonitor(Monitor):
             "ece_rising": "boolean",
             "brier_rising": "boolean",
         }
-        return BatchTable(self.workspace.table("rolling_calibration"), layout, gate.GATED)
+        return self._table("rolling_calibration", layout, gate.GATED, bucket_by=gate.GATED)
 
     def _advance(self, forecasts: DataFrame, batch: int) -> None:
-        touched = forecasts.select(*gate.GATED).distinct()
-        known = self._latest.read(self.spark, batch, matching=touched).drop("age")
-        events = known.unionByName(gate.calibration_events(forecasts)).distinct()
-        latest = self._latest.write(gate.latest_events(events, self.size), batch)
-        self._windows.write(gate.latest_calibration(latest, self.size), batch)
+        def newest(known: DataFrame) -> DataFrame:
+            events = known.drop("age").unionByName(gate.calibration_events(forecasts))
+            return gate.latest_events(events.distinct(), self.size)
+
+        latest = self._latest.merge(forecasts, newest)
+        self._windows.upsert(gate.latest_calibration(latest, self.size), keys=latest)

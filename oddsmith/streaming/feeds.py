@@ -7,50 +7,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from oddsmith.functions.sql import literal
+from oddsmith.functions.times import day_of
 from oddsmith.operators import heartbeats
 from oddsmith.operators.deliveries import daily_source_quality
+from oddsmith.operators.frames import project
+from oddsmith.operators.skew import look_up
 from oddsmith.settings import HEARTBEAT_TIMEOUT, DataLimits
 from oddsmith.sources.audit import utc_now
-from oddsmith.sources.batch_table import BatchTable
-from oddsmith.sources.scratch import checkpoint
+from oddsmith.sources.partitioned import PartitionedTable
 from oddsmith.streaming.monitor import Monitor
 
+_FEED_DAY = {"feed_id": "bigint", "beat_on": "date"}
+_STRETCH = {"first_beat": "timestamp_ntz", "last_beat": "timestamp_ntz", "n_beats": "bigint"}
+
 
 @dataclass(frozen=True)
 class HeartbeatMonitor(Monitor):
     """Each feed's unbroken stretches of beats. A late beat may join two stretches into one.
 
+    Every beat is stored once, by its day and feed. A batch has the stretches within its days worked
+    out again, and those of a feed's days are then joined, so older beats are not read.
+
     With ``as_of`` set, later beats are ignored and timeouts are judged at that time instead of now.
     """
 
     as_of: datetime | None = None
     timeout: timedelta = HEARTBEAT_TIMEOUT
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame) -> StreamingQuery:
         """Follow a stream of heartbeats."""
         beats = stream.where(f"beat_at <= {literal(self.as_of)}") if self.as_of else stream
-        distinct = self._once(beats, ["feed_id", "beat_at"])
-        return [self._for_each_batch(distinct, "heartbeat_stretches", self._extend)]
+        dated = project(beats, "feed_id", "beat_at", beat_on=day_of("beat_at"))
+        return self._for_each_batch(dated, "heartbeat_stretches", self._extend)
 
     def result(self) -> DataFrame:
         """One row for each stretch, and whether it ended in a timeout."""
-        stretches = self._stretches.read(self.spark)
+        stretches = self._stretches.read()
         return heartbeats.mark_timeouts(stretches, self.as_of or utc_now(), self.timeout)
 
     @property
-    def _stretches(self) -> BatchTable:
-        layout = {
-            "feed_id": "bigint",
-            "first_beat": "timestamp_ntz",
-            "last_beat": "timestamp_ntz",
-            "n_beats": "bigint",
-        }
-        return BatchTable(self.workspace.table("heartbeat_stretches"), layout, ["feed_id"])
+    def _beats(self) -> PartitionedTable:
+        layout = {**_FEED_DAY, "beat_at": "timestamp_ntz"}
+        return self._table("beats", layout, ["feed_id", "beat_at"], "beat_on", ["feed_id"])
+
+    @property
+    def _days(self) -> PartitionedTable:
+        layout = _FEED_DAY | _STRETCH
+        return self._table("daily_stretches", layout, list(_FEED_DAY), bucket_by=["feed_id"])
+
+    @property
+    def _stretches(self) -> PartitionedTable:
+        layout = {"feed_id": "bigint", **_STRETCH}
+        return self._table("heartbeat_stretches", layout, ["feed_id"], bucket_by=["feed_id"])
 
     def _extend(self, beats: DataFrame, batch: int) -> None:
-        spans = checkpoint(heartbeats.beat_spans(beats, self.timeout))
-        known = self._stretches.read(self.spark, batch, matching=spans.select("feed_id").distinct())
-        self._stretches.write(heartbeats.merge_stretches(known.union(spans), self.timeout), batch)
+        by, nearby = list(_FEED_DAY), self._beats.append_new(beats)
+        affected = look_up(nearby, beats.select(by).distinct(), by, "semi")
+        spans = heartbeats.beat_spans(affected, self.timeout, by)
+        daily = self._days.upsert(heartbeats.merge_stretches(spans, self.timeout, by), keys=beats)
+        self._stretches.upsert(heartbeats.merge_stretches(daily, self.timeout), keys=daily)
 
 
 @dataclass(frozen=True)
@@ -59,18 +74,21 @@ class SourceQualityMonitor(Monitor):
 
     limits: DataLimits = DataLimits()
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame) -> StreamingQuery:
         """Follow a stream of delivered files."""
         totals = daily_source_quality(stream, self.limits)
-        return [self._for_each_batch(totals, "source_quality", self._totals.write)]
+        return self._for_each_batch(totals, "source_quality", self._update)
 
     def result(self) -> DataFrame:
         """One row for each source and day of delivery."""
-        return self._totals.read(self.spark)
+        return self._totals.read()
 
     @property
-    def _totals(self) -> BatchTable:
+    def _totals(self) -> PartitionedTable:
         key = {"source_name": "string", "delivery_day": "date"}
         counts = dict.fromkeys(("n_files", "n_unreadable", "n_stale", "records"), "bigint")
         layout = {**key, **counts, "missing_pct": "double"}
-        return BatchTable(self.workspace.table("source_quality"), layout, list(key))
+        return self._table("source_quality", layout, list(key), bucket_by=["source_name"])
+
+    def _update(self, totals: DataFrame, batch: int) -> None:
+        self._totals.upsert(totals)

@@ -1,4 +1,4 @@
-"""What all monitors share: starting, resuming, and counting repeated rows once."""
+"""What all monitors share: starting, resuming, and their stored tables."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -8,8 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from oddsmith.operators.frames import derive, local_table
+from oddsmith.operators.frames import local_table
+from oddsmith.schema import Layout
 from oddsmith.session import STREAM_DEFAULTS, apply_defaults
+from oddsmith.sources.partitioned import BUCKETS, PartitionedTable
+from oddsmith.sources.scratch import Scratch
 from oddsmith.sources.workspace import Workspace
 
 
@@ -20,14 +23,14 @@ class Monitor(ABC):
     With ``every`` unset, a started monitor works through what has arrived and stops; otherwise it
     looks for new rows at that interval.
 
-    To count a repeat once, a monitor remembers the ids that it has seen, for ``forget_after``
-    from the batch that first brought them, or for ever if that is None. The time is the monitor's
-    own and not the rows', so no row is ever too late to count.
+    What a monitor has seen is kept in a table by event time, not in the stream's state. So a repeat
+    counts once after any delay, no row is too late, and a batch reads only the periods that it
+    touches. Raise ``buckets`` before the first run where one period or one table will be large.
     """
 
     workspace: Workspace
     every: timedelta | None = field(default=None, kw_only=True)
-    forget_after: timedelta | None = field(default=timedelta(days=30), kw_only=True)
+    buckets: int = field(default=BUCKETS, kw_only=True)
 
     @property
     def spark(self) -> SparkSession:
@@ -35,7 +38,7 @@ class Monitor(ABC):
         return self.workspace.spark
 
     @abstractmethod
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame) -> StreamingQuery:
         """Start from the last checkpoint, or from the beginning if there is none."""
 
     @abstractmethod
@@ -44,34 +47,41 @@ class Monitor(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        queries = self.start(stream)
+        query = self.start(stream)
         try:
-            for query in queries:
-                query.processAllAvailable()
+            query.processAllAvailable()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.result()
 
-    def _once(self, stream: DataFrame, key: Sequence[str]) -> DataFrame:
-        if self.forget_after is None:
-            return stream.dropDuplicates(list(key))
-        timed = derive(stream, arrived="current_timestamp()")
-        marked = timed.withWatermark("arrived", _duration(self.forget_after))
-        return marked.dropDuplicatesWithinWatermark(list(key)).drop("arrived")
+    def _table(
+        self,
+        name: str,
+        layout: Layout,
+        key: Sequence[str],
+        period: str | None = None,
+        bucket_by: Sequence[str] = (),
+    ) -> PartitionedTable:
+        path = self.workspace.table(name)
+        return PartitionedTable(self.spark, path, layout, key, period, bucket_by, self.buckets)
 
     def _for_each_batch(
         self, stream: DataFrame, name: str, handle: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
-        """Start a query that gives each batch's new or changed rows to an idempotent ``handle``."""
+        """Start storing each batch's new or changed rows for an idempotent ``handle``."""
         apply_defaults(self.spark, STREAM_DEFAULTS)
         # A stateful stream's own session has adaptive execution switched off. A union with an empty
         # table moves the batch to the workspace's session, where hot join keys are split.
         nothing = local_table(self.spark, [], dict(stream.dtypes))
+
+        def take(rows: DataFrame, batch: int) -> None:
+            with Scratch(self.spark) as scratch:
+                handle(scratch.table(nothing.union(rows)), batch)
+
         pace = {"processingTime": _duration(self.every)} if self.every else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
-            .foreachBatch(lambda rows, batch: handle(nothing.union(rows), batch))
+            .foreachBatch(take)
             .option("checkpointLocation", self.workspace.progress(name))
             .trigger(**pace)
             .start()

@@ -6,44 +6,50 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from oddsmith.functions.times import day_of, week_of
 from oddsmith.operators import quotes
-from oddsmith.operators.frames import project
+from oddsmith.operators.frames import derive, project
 from oddsmith.schema import KEY, TABLES
+from oddsmith.session import concurrently
 from oddsmith.settings import FRESHNESS
-from oddsmith.sources.batch_table import BatchTable, Calendar
+from oddsmith.sources.partitioned import PartitionedTable
 from oddsmith.sources.scratch import Scratch
 from oddsmith.streaming.monitor import Monitor
 
 _LINE = {KEY: "bigint", "bookmaker": "string", "selection": "string"}
+_QUOTE = {"quote_id": "bigint", **_LINE, "quoted_at": "timestamp_ntz", "odds": "double"}
 
 
 @dataclass(frozen=True)
 class QuoteBoard(Monitor):
-    """The opening and latest price of every line. Stale and invalid quotes go to a quarantine."""
+    """The opening and latest price of every line. Stale and invalid quotes go to a quarantine.
+
+    Every accepted quote is stored once, by its day and match. The lines that a batch touches are
+    worked out again from those, and the board notes on which days each line's quotes lie.
+    """
 
     freshness: timedelta = FRESHNESS
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame) -> StreamingQuery:
         """Follow a stream of quotes."""
-        accepted, rejected = (
-            self._once(choose(stream, self.freshness), ["quote_id"])
-            for choose in (quotes.fresh_quotes, quotes.rejected_quotes)
-        )
-        return [
-            self._for_each_batch(quotes.quote_board(accepted), "quote_board", self._board.write),
-            self._for_each_batch(rejected, "quote_quarantine", self._quarantine.write),
-        ]
+        dated = derive(stream, quoted_on=day_of("quoted_at"), week_start=week_of("quoted_at"))
+        return self._for_each_batch(dated, "quote_board", self._sort_out)
 
     def result(self) -> DataFrame:
         """One row for each line."""
-        return self._board.read(self.spark)
+        return self._board.read().drop("days")
 
     def quarantined(self) -> DataFrame:
         """Each refused quote once, with the reason."""
-        return self._quarantine.read(self.spark)
+        return self._quarantine.read().drop("week_start")
 
     @property
-    def _board(self) -> BatchTable:
+    def _accepted(self) -> PartitionedTable:
+        layout = {**_QUOTE, "quoted_on": "date"}
+        return self._table("accepted_quotes", layout, ["quote_id"], "quoted_on", [KEY])
+
+    @property
+    def _board(self) -> PartitionedTable:
         layout = {
             **_LINE,
             "n_quotes": "bigint",
@@ -51,13 +57,30 @@ class QuoteBoard(Monitor):
             "last_odds": "double",
             "last_quoted_at": "timestamp_ntz",
             "last_quote_id": "bigint",
+            "days": "array<date>",
         }
-        return BatchTable(self.workspace.table("quote_board"), layout, quotes.LINE)
+        return self._table("quote_board", layout, quotes.LINE, bucket_by=[KEY])
 
     @property
-    def _quarantine(self) -> BatchTable:
-        layout = {**TABLES["odds_quotes"], "reason": "string"}
-        return BatchTable(self.workspace.table("quote_quarantine"), layout)
+    def _quarantine(self) -> PartitionedTable:
+        layout = {**TABLES["odds_quotes"], "reason": "string", "week_start": "date"}
+        return self._table("quote_quarantine", layout, ["quote_id"], "week_start")
+
+    def _sort_out(self, arrived: DataFrame, batch: int) -> None:
+        concurrently(
+            self.spark,
+            lambda: self._post(quotes.fresh_quotes(arrived, self.freshness)),
+            lambda: self._quarantine.append_new(quotes.rejected_quotes(arrived, self.freshness)),
+        )
+
+    def _post(self, accepted: DataFrame) -> None:
+        def requoted(lines: DataFrame) -> DataFrame:
+            earlier = project(lines, *quotes.LINE, quoted_on="explode(days)")
+            history = self._accepted.matching(earlier.union(accepted.select(earlier.columns)))
+            return quotes.quote_board(history, days="collect_set(quoted_on)")
+
+        self._accepted.append_new(accepted)
+        self._board.merge(accepted, requoted)
 
 
 @dataclass(frozen=True)
@@ -65,43 +88,27 @@ class ValueAlerts(Monitor):
     """An alert for each fresh pre-match quote that is worth backing under the given forecasts.
 
     ``forecasts`` has one usable row for a match, with its kickoff. Quotes are valued first, and
-    only the alerts are checked for repeats, against those stored for the same days. So the stream
-    keeps no state, and a repeat stays silent whatever ``forget_after`` says.
+    only the alerts are checked for repeats, against those stored for the same days.
     """
 
     forecasts: DataFrame
     freshness: timedelta = FRESHNESS
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame) -> StreamingQuery:
         """Follow a stream of quotes."""
         fresh = quotes.fresh_quotes(stream, self.freshness)
-        return [self._for_each_batch(fresh, "value_alerts", self._alert)]
+        return self._for_each_batch(fresh, "value_alerts", self._alert)
 
     def result(self) -> DataFrame:
         """One row for each quote that raised an alert."""
-        return self._alerts.read(self.spark)
-
-    @property
-    def _alerts(self) -> BatchTable:
-        layout = {
-            "quote_id": "bigint",
-            **_LINE,
-            "quoted_at": "timestamp_ntz",
-            "odds": "double",
-            "mp": "double",
-            "ev": "double",
-        }
-        return BatchTable(self.workspace.table("value_alerts"), layout)
+        return self._alerts.read().drop("quoted_on")
 
     @property
-    def _calendar(self) -> Calendar:
-        return Calendar(self.workspace.table("value_alert_days"), "quoted_on")
+    def _alerts(self) -> PartitionedTable:
+        layout = {**_QUOTE, "mp": "double", "ev": "double", "quoted_on": "date"}
+        return self._table("value_alerts", layout, ["quote_id"], "quoted_on")
 
     def _alert(self, fresh: DataFrame, batch: int) -> None:
-        valued = quotes.value_alerts(fresh, self.forecasts)
+        valued = derive(quotes.value_alerts(fresh, self.forecasts), quoted_on=day_of("quoted_at"))
         with Scratch(self.spark) as scratch:
-            alerts = scratch.table(valued.dropDuplicates(["quote_id"]))
-            if holding := self._calendar.enter(project(alerts, quoted_on="date(quoted_at)"), batch):
-                raised = self._alerts.read_batches(self.spark, holding)
-                alerts = alerts.join(raised, "quote_id", "left_anti")
-            self._alerts.write(alerts, batch)
+            self._alerts.append_new(scratch.table(valued))

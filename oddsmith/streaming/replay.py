@@ -4,9 +4,13 @@ import math
 
 from pyspark.sql import DataFrame
 
+from oddsmith.functions.sql import literal
+from oddsmith.functions.times import epoch_micros
+from oddsmith.operators.frames import aggregate, derive
 from oddsmith.schema import TABLES, ddl
 from oddsmith.sources.catalog import read_table, table_path
 from oddsmith.sources.filesystem import FileSystem, is_stored, replacing
+from oddsmith.sources.parquet import write_parquet
 from oddsmith.sources.workspace import Workspace
 
 MAX_BATCH_BYTES = 8 * 2**30
@@ -34,3 +38,41 @@ def replay_table(workspace: Workspace, data_dir: str, name: str, batches: int =
         files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
     reader = spark.readStream.schema(ddl(TABLES[name]))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+class OrderedReplay:
+    """An input table as a ``stream`` whose rows arrive in order of a ``time`` column.
+
+    Spark takes files in the order of their writing, which parallel tasks do not keep. So the table
+    is cut once into about ``batches`` periods of equal size, or more if it is large. Each is then
+    moved into the watched folder as a whole, and a stopped replay goes on where it was.
+    """
+
+    def __init__(
+        self, workspace: Workspace, data_dir: str, name: str, time: str, batches: int = 3
+    ) -> None:
+        spark, source = workspace.spark, table_path(data_dir, name)
+        self._waiting = workspace.table(f"waiting_{name}")
+        self._arrived = workspace.table(f"arrived_{name}")
+        self._files = FileSystem(spark, self._arrived)
+        if not is_stored(spark, self._waiting):
+            needed = math.ceil(FileSystem(spark, source).size(source) / MAX_BATCH_BYTES)
+            periods = _with_periods(read_table(spark, data_dir, name), time, max(batches, needed))
+            write_parquet(periods, self._waiting, ["period"])
+        self._files.make_folder(self._arrived)
+        reader = spark.readStream.schema(ddl(TABLES[name]))
+        self.stream = reader.parquet(self._arrived, recursiveFileLookup=True)
+
+    def release(self) -> bool:
+        """Let the next period arrive, if one is left."""
+        periods = [name for name in self._files.children(self._waiting) if "period=" in name]
+        if periods:
+            self._files.move(f"{self._waiting}/{periods[0]}", f"{self._arrived}/{periods[0]}")
+        return bool(periods)
+
+
+def _with_periods(table: DataFrame, time: str, periods: int) -> DataFrame:
+    micros, shares = epoch_micros(time), literal([(i + 1) / periods for i in range(periods)])
+    (ends,) = aggregate(table, [], ends=f"percentile_approx({micros}, {shares})").first()
+    passed = f"size(filter({literal(ends or [0])}, cut -> cut < {micros}))"
+    return derive(table, period=f"format_string('%09d', {passed})")

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from oddsmith.operators import risk
 from oddsmith.operators.frames import derive
+from oddsmith.operators.skew import look_up
 from oddsmith.settings import RiskLimits
-from oddsmith.sources.batch_table import BatchTable, Calendar
+from oddsmith.sources.partitioned import PartitionedTable
 from oddsmith.streaming.monitor import Monitor
 
 _ACCOUNT_DAY = {"account_id": "bigint", "risk_day": "date"}
@@ -20,22 +21,22 @@ class DrawdownMonitor(Monitor):
 
     A late settlement can move or withdraw a stop, so every account day that a batch touches is
     worked out again from a stored ledger. That ledger is a table and not Spark's per-key state,
-    because one account's day may be too large for one task. A calendar tells which batches hold
-    each day, so a batch reads only those, however long the ledger has grown.
+    because one account's day may be too large for one task. It has a folder for each day, so a
+    batch reads only its own days, however long the ledger has grown.
     """
 
     limits: RiskLimits = RiskLimits()
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        """Follow a stream of positions, each of which arrives as settled at most once."""
-        return [self._for_each_batch(risk.settlements(stream), "drawdown_stops", self._settle)]
+    def start(self, stream: DataFrame) -> StreamingQuery:
+        """Follow a stream of positions. A repeated settlement counts once."""
+        return self._for_each_batch(risk.settlements(stream), "drawdown_stops", self._settle)
 
     def result(self) -> DataFrame:
         """One row for each stopped account day, describing the settlement that stopped it."""
-        return self._days.read(self.spark).where("stopped_at IS NOT NULL")
+        return self._days.read().where("stopped_at IS NOT NULL")
 
     @property
-    def _ledger(self) -> BatchTable:
+    def _ledger(self) -> PartitionedTable:
         layout = {
             **_ACCOUNT_DAY,
             "position_id": "bigint",
@@ -43,14 +44,10 @@ class DrawdownMonitor(Monitor):
             "profit_cents": "bigint",
             "bankroll_cents": "bigint",
         }
-        return BatchTable(self.workspace.table("settlements"), layout)
+        return self._table("settlements", layout, ["position_id"], "risk_day")
 
     @property
-    def _calendar(self) -> Calendar:
-        return Calendar(self.workspace.table("settlement_days"), "risk_day")
-
-    @property
-    def _days(self) -> BatchTable:
+    def _days(self) -> PartitionedTable:
         layout = {
             **_ACCOUNT_DAY,
             "position_id": "bigint",
@@ -58,16 +55,14 @@ class DrawdownMonitor(Monitor):
             "drawdown_cents": "bigint",
             "bankroll_cents": "bigint",
         }
-        return BatchTable(self.workspace.table("drawdown_stops"), layout, risk.ACCOUNT_DAY)
+        return self._table("drawdown_stops", layout, risk.ACCOUNT_DAY, "risk_day")
 
     def _settle(self, settled: DataFrame, batch: int) -> None:
-        touched = self._ledger.write(settled, batch).select(*risk.ACCOUNT_DAY).distinct()
-        holding = {batch, *self._calendar.enter(touched, batch)}
-        ledger = self._ledger.read_batches(self.spark, holding)
-        affected = ledger.join(touched, list(risk.ACCOUNT_DAY), "left_semi")
+        touched = settled.select(*risk.ACCOUNT_DAY).distinct()
+        affected = look_up(self._ledger.append_new(settled), touched, risk.ACCOUNT_DAY, "semi")
         days = derive(
             risk.daily_drawdown(affected, self.limits),
             position_id="stop_position_id",
             drawdown_cents="stop_drawdown_cents",
         )
-        self._days.write(days, batch)
+        self._days.upsert(days, keys=settled)

@@ -7,15 +7,16 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from oddsmith.schema import TABLES, ddl
 from oddsmith.session import build_session
 from oddsmith.sources.workspace import Workspace
+from oddsmith.streaming.monitor import Monitor
 from tests.odd_rows import ODD_ROWS
-from tests.support import duckdb_over
+from tests.support import duckdb_over, table_of
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +27,8 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs end before the JVM's optimising compiler would pay off.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+            "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
         ),
         # A zone with daylight saving shows up any expression that depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Sydney",
@@ -77,6 +79,19 @@ def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace.at(spark, str(tmp_path))
 
 
+@pytest.fixture
+def deliver(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Add rows to a growing table and let a monitor catch up with it."""
+
+    def add(monitor: Monitor, name: str, rows: list[dict]) -> DataFrame:
+        folder = str(tmp_path / "arriving")
+        if rows:
+            table_of(spark, name, rows).coalesce(1).write.parquet(folder, mode="append")
+        return monitor.catch_up(spark.readStream.schema(ddl(TABLES[name])).parquet(folder))
+
+    return add
+
+
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Have Spark plan its joins as it does for large tables."""

@@ -9,7 +9,7 @@ import pytest
 
 from oddsmith.errors import SPARK_ERRORS, MissingInputError
 from oddsmith.operators.frames import local_table
-from oddsmith.sources import batch_table, csv_files, documents, parquet
+from oddsmith.sources import csv_files, documents, parquet
 from oddsmith.sources.audit import AUDIT_LAYOUT, AuditLog
 from oddsmith.sources.filesystem import FileSystem, is_stored
 from oddsmith.sources.scratch import Scratch, materialize, shared_folder
@@ -163,26 +163,6 @@ def test_a_resumed_run_logs_only_what_is_missing(spark, workspace):
     assert sorted(audit.read().select("run_id", "ref").collect()) == [("first", r) for r in "abc"]
 
 
-def test_batches_replace_rows_by_key_across_retries_and_snapshots(spark, workspace, monkeypatch):
-    monkeypatch.setattr(batch_table, "SNAPSHOT_INTERVAL", 2)
-    layout = {"key": "string", "value": "int"}
-    table = batch_table.BatchTable(workspace.table("t"), layout, ["key"])
-    assert table.read(spark).collect() == []
-
-    for batch, rows in [
-        (0, [("a", 1), ("a", 2), ("b", 1), ("c", 1)]),
-        (1, [("c", 99)]),
-        (1, [("a", 3)]),
-        (2, []),
-        (3, [("b", 4), ("b", 5)]),
-    ]:
-        table.write(local_table(spark, rows, layout), batch)
-    Path(table.path, "batch=4").mkdir()
-    assert table.next_batch(spark) == 4
-    assert sorted(table.read(spark).collect()) == [("a", 3), ("b", 4), ("b", 5), ("c", 1)]
-    assert sorted(table.read(spark, before=2).collect()) == [("a", 3), ("b", 1), ("c", 1)]
-
-
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

@@ -1,5 +1,7 @@
 """Monitors under shuffled rows, a crash in the middle of a batch, and rows that come late."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,10 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from oddsmith.plans import monitors, monitors_sql
-from oddsmith.schema import TABLES, ddl
+from oddsmith.sources import partitioned
 from oddsmith.sources.audit import AuditLog
-from oddsmith.sources.batch_table import BatchTable, Calendar
-from oddsmith.sources.filesystem import FileSystem
 from oddsmith.streaming.calibration import GateMonitor
 from oddsmith.streaming.feeds import HeartbeatMonitor
 from oddsmith.streaming.quotes import QuoteBoard, ValueAlerts
@@ -26,21 +26,27 @@ STREAMED = {
     "stream_quote_board": "odds_quotes",
     "stream_value_alerts": "odds_quotes",
     "stream_heartbeat_monitor": "heartbeats",
+    "stream_silence_stops": "heartbeats",
     "stream_drawdown_stops": "bet_positions",
     "stream_source_quality": "raw_files",
 }
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Add rows to a growing table and let a monitor catch up with it."""
+@contextmanager
+def unreadable(folder: Path) -> Iterator[None]:
+    """Spoil a partition's files on purpose for a while, so that any read of them fails."""
+    contents = {file: file.read_bytes() for file in folder.rglob("*.parquet")}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"spoilt")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
 
-    def add(monitor, name: str, rows: list[dict]):
-        folder = str(tmp_path / "arriving")
-        table_of(spark, name, rows).coalesce(1).write.parquet(folder, mode="append")
-        return monitor.catch_up(spark.readStream.schema(ddl(TABLES[name])).parquet(folder))
 
-    return add
+def has_no_state(workspace, name: str) -> bool:
+    progress = Path(workspace.progress(name))
+    return (progress / "offsets").exists() and not (progress / "state").exists()
 
 
 @pytest.mark.parametrize("name", STREAMED)
@@ -53,16 +59,19 @@ def test_shuffled_rows_and_a_crash_change_nothing(
         shuffled = np.random.default_rng(0).permutation(len(rows))
         for part, chosen in enumerate(np.array_split(shuffled, 2)):
             pq.write_table(rows.take(chosen), folder / f"{part}.parquet")
-    query, write = getattr(monitors, name), BatchTable.write
+    query = getattr(monitors, name)
 
-    def crash_after_writing(table, rows, batch):
-        written = write(table, rows, batch)
-        if batch == 1:
-            raise OSError("stopped")
-        return written
+    def crashing_in_the_second_batch(write):
+        def write_and_crash(*arguments):
+            write(*arguments)
+            if any(tmp_path.glob("work/progress/*/commits/0")):
+                raise OSError("stopped")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(BatchTable, "write", crash_after_writing)
+        return write_and_crash
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        write = "append_periods" if name == "stream_value_alerts" else "write_periods"
+        patch.setattr(partitioned, write, crashing_in_the_second_batch(getattr(partitioned, write)))
         query(spark, str(tmp_path), str(tmp_path / "work"))
     expected = database.sql(getattr(monitors_sql, name.upper())).to_arrow_table()
     assert_same_rows(query(spark, str(tmp_path), str(tmp_path / "work")), expected)
@@ -82,6 +91,7 @@ def test_a_late_forecast_revises_later_states_and_is_audited(spark, workspace, d
     assert column(second, "n", "week_start") == [1, 2, 1]
     logged = AuditLog(spark, workspace.audit).read().orderBy("run_id", "ts")
     assert column(logged, "status") == ["OK", "OK", "THROTTLE", "THROTTLE", "HALT"]
+    assert has_no_state(workspace, "gate_states")
 
 
 def test_a_late_win_withdraws_a_stop(workspace, deliver):
@@ -96,54 +106,45 @@ def test_a_late_win_withdraws_a_stop(workspace, deliver):
     assert deliver(monitor, "bet_positions", [settled(2, 1)]).isEmpty()
 
 
-def test_a_batch_of_settlements_reads_only_the_batches_of_its_days(workspace, deliver, monkeypatch):
-    read, opened = BatchTable.read_batches, []
-
-    def watch(table, spark, batches):
-        if table.path.endswith("settlements"):
-            opened.append(set(batches))
-        return read(table, spark, batches)
+def test_a_batch_of_settlements_reads_only_its_days(workspace, deliver):
+    def loss(position_id: int, day: int) -> dict:
+        account = {"account_id": 1, "bankroll_cents": 10_000, "profit_cents": -100}
+        return {**account, "position_id": position_id, "closed_at": NOON + timedelta(days=day)}
 
-    monkeypatch.setattr(BatchTable, "read_batches", watch)
-    for number, day in enumerate((0, 1, 0)):
-        loss = {"account_id": 1, "position_id": number, "profit_cents": -100}
-        loss |= {"bankroll_cents": 10_000, "closed_at": NOON + timedelta(days=day)}
-        stops = deliver(DrawdownMonitor(workspace), "bet_positions", [loss])
-    assert opened[-1] == {0, 2} and column(stops, "position_id") == [2]
+    monitor = DrawdownMonitor(workspace)
+    deliver(monitor, "bet_positions", [loss(0, 0), loss(1, 1)])
+    with unreadable(Path(workspace.table("settlements"), "risk_day=2025-09-02")):
+        stops = deliver(monitor, "bet_positions", [loss(0, 0), loss(2, 0)])
+    assert column(stops, "position_id") == [2]
 
 
-def test_a_quote_alerts_once_without_stream_state(spark, workspace, deliver, monkeypatch):
+def test_a_quote_alerts_once_without_stream_state(spark, workspace, deliver):
     def quote(quote_id: int, days_ago: int, odds: float) -> dict:
         times = dict.fromkeys(("quoted_at", "received_at"), NOON - timedelta(days=days_ago))
         return {**times, "quote_id": quote_id, "match_id": 1, "selection": "H", "odds": odds}
 
-    enter, consulted = Calendar.enter, []
-
-    def watch(calendar, rows, batch):
-        consulted.append(enter(calendar, rows, batch))
-        return consulted[-1]
-
-    monkeypatch.setattr(Calendar, "enter", watch)
     forecast = {"match_id": 1, "kickoff_utc": NOON, "proba_h": 0.5}
     monitor = ValueAlerts(workspace, table_of(spark, "forecasts", [forecast]))
     deliver(monitor, "odds_quotes", [quote(1, 90, 2.5), quote(1, 90, 2.5), quote(2, 90, 2.0)])
-    deliver(monitor, "odds_quotes", [quote(3, 0, 3.0)])
+    with unreadable(Path(workspace.table("value_alerts"))):
+        deliver(monitor, "odds_quotes", [quote(3, 0, 3.0)])
     alerts = deliver(monitor, "odds_quotes", [quote(1, 90, 2.5), quote(4, 90, 2.1)])
     assert column(alerts, "quote_id", "quote_id") == [1, 3, 4]
-    assert consulted == [set(), set(), {0}]
-    kept = FileSystem(spark, workspace.root).children(workspace.progress("value_alerts"))
-    assert "offsets" in kept and "state" not in kept
+    assert has_no_state(workspace, "value_alerts")
+
 
+def test_a_late_beat_joins_two_stretches_across_midnight(workspace, deliver):
+    start = datetime(2025, 9, 1, 23, 59)
 
-def test_a_late_beat_joins_two_stretches(workspace, deliver):
     def beats(*seconds: int) -> list[dict]:
-        return [{"feed_id": 1, "beat_at": NOON + timedelta(seconds=s)} for s in seconds]
+        return [{"feed_id": 1, "beat_at": start + timedelta(seconds=s)} for s in seconds]
 
-    monitor = HeartbeatMonitor(workspace, NOON + timedelta(seconds=180))
+    monitor = HeartbeatMonitor(workspace, start + timedelta(seconds=180))
     apart = deliver(monitor, "heartbeats", beats(0, 120))
     assert column(apart, "timed_out", "first_beat") == [True, False]
     joined = deliver(monitor, "heartbeats", beats(60, 120, 181))
     assert joined.select("n_beats", "timed_out").collect() == [(3, False)]
+    assert has_no_state(workspace, "heartbeat_stretches")
 
 
 def test_a_board_with_bounded_memory_quarantines_and_counts_late_rows(workspace, deliver):
@@ -152,7 +153,7 @@ def test_a_board_with_bounded_memory_quarantines_and_counts_late_rows(workspace,
         quoted_at = NOON - timedelta(hours=hours_ago)
         return {**line, "quote_id": quote_id, "quoted_at": quoted_at, "odds": odds}
 
-    monitor = QuoteBoard(workspace, every=timedelta(seconds=0.1), forget_after=timedelta(days=1))
+    monitor = QuoteBoard(workspace, every=timedelta(seconds=0.1))
     early = [quote(1, 1, 2.0), quote(2, 7, 2.0), quote(3, 0, 1.0), quote(4, 0, 2.0, "X")]
     deliver(monitor, "odds_quotes", early)
     board = deliver(monitor, "odds_quotes", [*early, quote(5, 6, 3.0)])
@@ -163,3 +164,19 @@ def test_a_board_with_bounded_memory_quarantines_and_counts_late_rows(workspace,
     overdue = quote(6, 2_000, 4.0)
     board = deliver(monitor, "odds_quotes", [overdue | {"received_at": overdue["quoted_at"]}])
     assert board.select("n_quotes", "open_odds").collect() == [(3, 4.0)]
+
+
+def test_a_quote_counts_once_years_later_and_other_lines_are_not_read(workspace, deliver):
+    def quote(quote_id: int, match_id: int, years: int) -> dict:
+        times = dict.fromkeys(("quoted_at", "received_at"), NOON.replace(year=NOON.year + years))
+        line = {"match_id": match_id, "bookmaker": "b", "selection": "H"}
+        return {**times, **line, "quote_id": quote_id, "odds": 1.0 + quote_id}
+
+    monitor = QuoteBoard(workspace, buckets=1)
+    deliver(monitor, "odds_quotes", [quote(1, 7, 0), quote(2, 7, 0), quote(3, 7, 1)])
+    with unreadable(Path(workspace.table("accepted_quotes"))):
+        deliver(monitor, "odds_quotes", [quote(9, 8, 5)])
+    board = deliver(monitor, "odds_quotes", [quote(4, 7, 6), quote(1, 7, 0)])
+    found = board.select("match_id", "n_quotes", "open_odds", "last_odds").collect()
+    assert sorted(found) == [(7, 4, 2.0, 5.0), (8, 1, 10.0, 10.0)]
+    assert has_no_state(workspace, "quote_board")
