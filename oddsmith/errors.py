@@ -15,5 +15,9 @@ class MissingInputError(JobError):
     """A required file, table or column is absent, empty or unreadable."""
 
 
+class BrokenInputError(MissingInputError):
+    """A file is there, but its quoting or its rows are broken, so none of it can be trusted."""
+
+
 class TrainingError(JobError):
     """The examples cannot support the requested fit."""

@@ -1,4 +1,4 @@
-"""Checking, rolling back and extending the CSV sources of a workspace."""
+"""Checking, importing, rolling back and extending the CSV sources of a workspace."""
 
 import logging
 from collections.abc import Sequence
@@ -15,9 +15,16 @@ from oddsmith.operators.frames import aggregate, conform, local_table
 from oddsmith.operators.profiling import source_quality
 from oddsmith.schema import CLASSES, KEY, LABEL, SOURCES
 from oddsmith.session import concurrently
-from oddsmith.sources.csv_files import append_aligned, read_csv_text, refusing_long_rows, write_csv
+from oddsmith.sources.csv_files import (
+    append_aligned,
+    read_csv_text,
+    read_numbered_csv,
+    refusing_long_rows,
+    write_csv,
+)
 from oddsmith.sources.filesystem import FileSystem, is_stored
-from oddsmith.sources.scratch import checkpoint
+from oddsmith.sources.parquet import write_parquet
+from oddsmith.sources.scratch import Scratch, checkpoint
 from oddsmith.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -51,6 +58,19 @@ def verify_sources(workspace: Workspace, warn_pct: float = 10.0) -> DataFrame:
     return report
 
 
+@refusing_long_rows()
+def import_export(workspace: Workspace, source: str = "fixtures") -> DataFrame:
+    """Store one CSV export of any size as a typed table, with each record's row and line number.
+
+    Many tasks share the file, even if its cells hold line breaks. An unclosed quote or a row longer
+    than the header is an error, and leaves the stored table as it was.
+    """
+    spark, path = workspace.spark, workspace.source(source)
+    with Scratch(spark) as scratch:
+        rows = read_numbered_csv(spark, path, SOURCES[source], scratch.table)
+        return write_parquet(rows, workspace.table(f"imported_{source}"))
+
+
 def trim_sources(
     workspace: Workspace, cutoff: int = 1055, sources: Sequence[str] = ("fixtures", "odds")
 ) -> DataFrame:

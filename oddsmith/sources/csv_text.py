@@ -31,18 +31,25 @@ def _lines(body: str) -> str:
     END, '')"""
 
 
-def _cells(line: str) -> str:
-    """The cells of a line, without their quotes."""
+def written_cells(record: str) -> str:
+    """The cells of a record as they are written, with any quotes."""
+    found = f"regexp_extract_all(concat({record}, ','), {literal(f'({_CELL}),')})"
+    return f"""IF(contains({record}, '"'), {found}, split({record}, ','))"""
+
+
+def unquoted(cell: str) -> str:
+    """The text that a written cell holds."""
     opening = literal(rf"\A{_QUOTED}")
-    unquoted = f"""concat(
-        replace(regexp_extract(cell, {opening}), '""', '"'), regexp_replace(cell, {opening}, '')
-    )"""
-    written = f"regexp_extract_all(concat({line}, ','), {literal(f'({_CELL}),')})"
-    return f"""IF(
-        contains({line}, '"'),
-        transform({written}, cell -> IF(startswith(cell, '"'), {unquoted}, cell)),
-        split({line}, ',')
+    inner = f"""concat(
+        replace(regexp_extract({cell}, {opening}), '""', '"'), regexp_replace({cell}, {opening}, '')
     )"""
+    return f"""IF(startswith({cell}, '"'), {inner}, {cell})"""
+
+
+def _cells(line: str) -> str:
+    """The cells of a line, without their quotes."""
+    bared = f"transform({written_cells(line)}, cell -> {unquoted('cell')})"
+    return f"""IF(contains({line}, '"'), {bared}, split({line}, ','))"""
 
 
 def leaves_quote_open(line: str) -> str:
@@ -101,20 +108,24 @@ def present_cells(position: str) -> str:
     return f"filter({column}, cell -> {text.is_present('cell')})"
 
 
+def typed_cells(layout: Layout) -> dict[str, str]:
+    """For each text column of a layout, its typed value; null if it is missing or does not fit."""
+    readers = {
+        "bigint": text.to_whole_number,
+        "double": text.to_double,
+        "string": text.null_if_missing,
+    }
+    return {name: readers[kind](quoted(name)) for name, kind in layout.items()}
+
+
 def typed_rows(parsed: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     """One row for each data row: the ``keep`` columns, ``row_no`` from 1 and the layout's columns.
 
     Cells are found by header name. Absent columns, missing cells and cells that do not fit their
     type are null.
     """
-    readers = {
-        "bigint": text.to_whole_number,
-        "double": text.to_double,
-        "string": text.null_if_missing,
-    }
     located = once_per_file(parsed, at=struct(**{name: column_position(name) for name in layout}))
     rows = located.selectExpr(*keep, "at", "posexplode(data_rows) AS (row_index, cells)")
     cells = {name: f"get(cells, at.{quoted(name)})" for name in layout}
-    values = {name: readers[kind](quoted(name)) for name, kind in layout.items()}
     texts = project(rows, *keep, row_no="row_index + 1L", **cells)
-    return project(texts, *keep, "row_no", **values)
+    return project(texts, *keep, "row_no", **typed_cells(layout))

@@ -7,16 +7,17 @@ from pathlib import Path
 import pytest
 
 from oddsmith import cli
-from oddsmith.errors import MissingInputError
-from oddsmith.jobs import features, maintenance, predictions, training
-from oddsmith.jobs.deliveries import CurrentOdds
-from oddsmith.jobs.refresh import CurrentFeatures
+from oddsmith.errors import BrokenInputError, MissingInputError
+from oddsmith.jobs import features, maintenance, predictions, runs, training
+from oddsmith.jobs.refresh import CurrentFeatures, CurrentOdds
 from oddsmith.models.boosting import Boosting
 from oddsmith.plans import matches
 from oddsmith.plans.training import full_training_run
+from oddsmith.schema import SOURCES
 from oddsmith.sources.audit import AuditLog
-from oddsmith.sources.batch_table import BatchTable
 from oddsmith.sources.csv_files import read_csv_text
+from oddsmith.sources.partitioned import PartitionedTable
+from oddsmith.sources.versions import Retention
 from tests.support import column, table_of
 
 
@@ -25,6 +26,12 @@ def put(path: str, content: str) -> None:
     Path(path).write_text(content)
 
 
+def stop_before_noting_files(table, rows, append=PartitionedTable.append_new):
+    if list(table.layout) == ["file_id"]:
+        raise OSError("stopped")
+    return append(table, rows)
+
+
 @pytest.fixture
 def run(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
@@ -73,6 +80,19 @@ def test_jobs_refuse_a_broken_file_and_leave_it_untouched(workspace, row):
     assert not Path(workspace.features).exists()
 
 
+# Both rows are broken on purpose.
+@pytest.mark.parametrize("source, row", [*((name, '2,"x') for name in SOURCES), ("odds", "2,x,y")])
+def test_any_broken_source_stops_the_build_and_the_run(spark, workspace, source, row):
+    spark.range(3).write.parquet(workspace.features)
+    put(workspace.source("fixtures"), "match_id\n1\n")
+    put(workspace.source(source), f"match_id,note\n1,a\n{row}\n3,b\n")
+    with pytest.raises(BrokenInputError, match=source):
+        features.build_feature_table(workspace)
+    if source == "weather":
+        assert column(runs.full_training_run(workspace), "status") == ["FAIL", *["SKIPPED"] * 4]
+    assert column(spark.read.parquet(workspace.features), "id", "id") == [0, 1, 2]
+
+
 def test_trimming_keeps_rows_as_written_and_goes_past_bad_sources(spark, workspace):
     put(workspace.source("fixtures"), 'match_id,note\n2.0," a,""b"""\n3,NA\n4,x\n,y\n')
     put(workspace.source("odds"), "note\nx\n")
@@ -108,25 +128,20 @@ def test_refreshed_features_ignore_order_repeats_and_a_stop(spark, workspace, mo
 
     early = [file(1, "odds", 3, "match_id,odds_1_last\n7,2\n7.0,4\nm8,3\n"), file(2, "xg", 1, None)]
     late = [file(3, "fixtures", 2, "match_id\n7"), file(4, "odds", 1, "match_id,odds_x_last\n7,5")]
-    current, write = CurrentFeatures(workspace), BatchTable.write
+    current = CurrentFeatures(workspace)
     everything = table_of(spark, "raw_files", early + late)
 
-    def stop_before_the_ledger(table, rows, batch):
-        if list(table.layout) == ["file_id"]:
-            raise OSError("stopped")
-        return write(table, rows, batch)
-
     current.refresh(table_of(spark, "raw_files", early))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(BatchTable, "write", stop_before_the_ledger)
+        patch.setattr(PartitionedTable, "append_new", stop_before_noting_files)
         current.refresh(everything)
-    assert current.read().isEmpty()
+    stopped = current.read().collect()
 
     current.refresh(everything)
     current.refresh(everything)
     (row,) = current.read().collect()
     assert (row.match_id, row.odds_1_last_inv, row.odds_x_last, row.n_sources) == (7, 0.25, None, 2)
-    assert row.oldest_version_at == datetime(2025, 9, 2)
+    assert row.oldest_version_at == datetime(2025, 9, 2) and stopped == [row]
     assert column(current.set_aside(), "reason", "file_id") == ["no usable match id", "no header"]
     runs_logged = AuditLog(spark, workspace.audit).read()
     assert column(runs_logged, "status", "ts") == ["OK", "FAIL", "OK", "UNCHANGED"]
@@ -139,18 +154,12 @@ def test_merged_odds_ignore_order_repeats_and_a_stop(spark, workspace, monkeypat
 
     newer = delivery(1, 2, "match_id,odds_1_last\n7,2.0\n7,NA\nm8,3.0\n")
     older = delivery(2, 1, "odds_1_last,match_id\n5.0,7\n6.0,9\n").union(delivery(3, 3, None))
-    odds, write = CurrentOdds(workspace), BatchTable.write
-
-    def stop_before_the_ledger(table, rows, batch):
-        if list(table.layout) == ["file_id"]:
-            raise OSError("stopped")
-        return write(table, rows, batch)
-
+    odds = CurrentOdds(workspace)
     odds.merge(newer)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(BatchTable, "write", stop_before_the_ledger)
+        patch.setattr(PartitionedTable, "append_new", stop_before_noting_files)
         odds.merge(older)
-    assert column(odds.read(), "n_files") == [1]
+    assert column(odds.read(), "n_files", "match_id") == [2, 1]
 
     odds.merge(older.union(newer))
     odds.merge(older)
@@ -206,6 +215,8 @@ def test_settings_are_typed_like_their_defaults():
         "calibration": None,
         "test_share": 0.2,
     }
+    kept = ["retention.keep=2", "retention.remove_files=false"]
+    assert cli.parse_settings(features.repair_feature_table, kept) == {"retention": Retention(2)}
     for wrong in ("colour=red", "boosting.depth=99", "boosting=5", "bins=many"):
         with pytest.raises(ValueError):
             cli.parse_settings(training.train_and_evaluate, [wrong])
