@@ -1,13 +1,13 @@
 """Queries that build, repair, profile and check the feature table."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions.sql import literal
 from oddsmith.functions.times import parse_time
 from oddsmith.jobs import features as jobs
-from oddsmith.operators import diagnostics, profiling, splits
+from oddsmith.operators import diagnostics, form, profiling, splits
 from oddsmith.operators.fixtures import dated
 from oddsmith.operators.frames import conform, project
 from oddsmith.operators.labels import filter_labeled
@@ -20,6 +20,7 @@ from oddsmith.schema import (
     REPAIRED_FEATURE_TABLE,
     SCORE_COLUMNS,
 )
+from oddsmith.sources.catalog import read_table
 from oddsmith.sources.parquet import read_parquet, write_parquet
 from oddsmith.sources.scratch import checkpoint
 from oddsmith.sources.workspace import Workspace
@@ -81,6 +82,14 @@ def standardize_features(
     return splits.standardize(rows, scales).select(KEY, "is_training", *MEASURES)
 
 
+def team_form_features(
+    spark: SparkSession, data_dir: str, span: timedelta = form.FORM_WINDOW
+) -> DataFrame:
+    """Give both sides of every match their results and expected goals of the weeks before it."""
+    fixtures, xg = (read_table(spark, data_dir, name) for name in ("fixtures", "xg_stats"))
+    return form.team_form(form.match_sides(fixtures, xg), span)
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two measures, to find those that add nothing."""
     return diagnostics.feature_correlations(feature_rows(spark, data_dir), MEASURES)

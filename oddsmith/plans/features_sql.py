@@ -150,3 +150,30 @@ SELECT a.feature, a.week_start, e.n AS n_base, a.n AS n_current,
 FROM shares a JOIN shares e USING (feature, bin)
 WHERE a.week_start IS NOT NULL AND e.week_start IS NULL
 GROUP BY a.feature, a.week_start, e.n, a.n"""
+
+TEAM_FORM_FEATURES = f"""
+WITH matches AS (
+    SELECT match_id, {KICKOFF} AS kickoff_utc, home_team_id, away_team_id FROM fixtures
+    WHERE match_id IS NOT NULL AND home_team_id <> away_team_id AND kickoff_utc IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY match_id ORDER BY kickoff_utc, home_team_id, away_team_id
+    ) = 1
+), results AS (
+    SELECT match_id, min({LABEL}) AS result FROM fixtures GROUP BY match_id
+), xg AS (
+    SELECT match_id, avg(home_xg) FILTER (isfinite(home_xg) AND home_xg >= 0) AS home_xg,
+        avg(away_xg) FILTER (isfinite(away_xg) AND away_xg >= 0) AS away_xg
+    FROM xg_stats GROUP BY match_id
+), sides AS (
+    SELECT match_id, kickoff_utc, result, unnest(['home', 'away']) AS side,
+        unnest([home_team_id, away_team_id]) AS team_id, unnest(['H', 'A']) AS win,
+        unnest([home_xg, away_xg]) AS own, unnest([away_xg, home_xg]) AS other
+    FROM matches JOIN results USING (match_id) LEFT JOIN xg USING (match_id)
+)
+SELECT s.match_id, s.side, s.team_id, s.kickoff_utc, count(past.result) AS n_matches,
+    count(*) FILTER (past.result = past.win) AS n_wins,
+    count(*) FILTER (past.result = 'D') AS n_draws, avg(past.own) AS xg_for,
+    avg(past.other) AS xg_against
+FROM sides s LEFT JOIN sides past ON past.team_id = s.team_id AND past.result IS NOT NULL
+    AND past.kickoff_utc < s.kickoff_utc AND past.kickoff_utc > s.kickoff_utc - INTERVAL 21 DAY
+GROUP BY ALL"""
