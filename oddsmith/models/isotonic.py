@@ -58,14 +58,21 @@ def _pool(
     return tuple(map(np.array, zip(*stack)))
 
 
-def map_each(scores: np.ndarray, hits: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """Fit a map to each row of scores and hits, and apply it to that row's one asked score."""
-    order = scores.argsort(axis=1)
-    scores, hits = (np.take_along_axis(values, order, axis=1) for values in (scores, hits))
-    width = scores.shape[1]
+def map_each(
+    scores: np.ndarray, hits: np.ndarray, asked: np.ndarray, weights: np.ndarray | None = None
+) -> np.ndarray:
+    """Fit a map to each row of scores and hits, and apply it to that row's one asked score.
+
+    A score stands for so many ``weights`` of rows, by default one. With none it is no knot.
+    """
+    weights = np.ones(scores.shape) if weights is None else weights
+    highest = scores.max(axis=1, where=weights > 0, initial=-np.inf, keepdims=True)
+    scores = np.where(weights > 0, scores, highest)
+    order, width = scores.argsort(axis=1), scores.shape[1]
+    scores, *tallies = (np.take_along_axis(part, order, axis=1) for part in (scores, hits, weights))
     distinct = np.flatnonzero(np.diff(scores, prepend=-np.inf))
-    tied_hits = np.add.reduceat(hits.ravel(), distinct)
-    first, won, seen = _pool(distinct // width, tied_hits, np.diff(distinct, append=scores.size))
+    tied = (np.add.reduceat(tally.ravel(), distinct) for tally in tallies)
+    first, won, seen = _pool(distinct // width, *tied)
 
     rank = (scores <= asked[:, None]).sum(axis=1)
     around = width * np.arange(len(asked)) + np.clip([rank - 1, rank], 0, width - 1)
@@ -82,8 +89,8 @@ def pool_adjacent_violators(steps: pd.DataFrame, by: Sequence[str]) -> pd.DataFr
     return steps.iloc[first].assign(high=steps["high"].to_numpy()[last], hits=hits, weight=weight)
 
 
-def fit_isotonic(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The knots of each group's map, as ``score`` and ``value`` rows.
+def pooled_steps(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The steps of each group's map: their ``low`` and ``high`` score, ``hits`` and ``weight``.
 
     ``tallies`` has one row for each group and ``score``, with its ``hits`` and total ``weight``.
     """
@@ -97,6 +104,10 @@ def fit_isotonic(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
         ordered = partitioned.sortWithinPartitions(*by, "low")
         return ordered.mapInPandas(pool_partition, ddl(dict(steps.dtypes)))
 
-    final = pool(pool(steps.repartitionByRange(*by, "low")).repartition(*by))
+    return pool(pool(steps.repartitionByRange(*by, "low")).repartition(*by))
+
+
+def fit_isotonic(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ends of the :func:`pooled_steps` as knots, in ``score`` and ``value`` rows."""
     ends = "explode(array_distinct(array(low, high)))"
-    return project(final, *by, score=ends, value="hits / weight")
+    return project(pooled_steps(tallies, by), *by, score=ends, value="hits / weight")

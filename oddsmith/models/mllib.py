@@ -1,7 +1,7 @@
-"""Calibrating any MLlib classifier that gives class probabilities."""
+"""Calibrating and cross-validating any MLlib classifier that gives class probabilities."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -11,15 +11,20 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmith.errors import TrainingError
 from oddsmith.functions.probability import class_index, proba_names
 from oddsmith.models.base import Examples
+from oddsmith.models.blocks import partitions_for
 from oddsmith.models.calibration import fit_calibration
 from oddsmith.models.cross_calibration import Calibration, average_members
-from oddsmith.operators.frames import derive, project, union_all
+from oddsmith.operators.frames import aggregate, derive, project, union_all
+from oddsmith.operators.splits import ordered_folds
+from oddsmith.schema import CLASSES, KEY
 from oddsmith.session import concurrently
+from oddsmith.settings import require_range
 from oddsmith.sources.documents import read_document, write_document
 from oddsmith.sources.filesystem import replacing
-from oddsmith.sources.scratch import checkpoint
+from oddsmith.sources.scratch import checkpoint, materialize
 
 _COLUMNS = {
     "featuresCol": "_features",
@@ -101,3 +106,48 @@ class CalibratedPipelines:
             tuple(PipelineModel.load(f"{path}/members").stages),
             spark.read.parquet(f"{path}/maps"),
         )
+
+
+def cross_validate(
+    classifier: ProbabilisticClassifier,
+    examples: Examples,
+    folds: int = 5,
+    calibration: Calibration | None = None,
+    classes: Sequence[str] = CLASSES,
+) -> DataFrame:
+    """The examples with their ``fold``, and the forecast of a model of the other folds alone.
+
+    The fold is the remainder of the key, or 0 without one, so all rows of a match share it. The
+    calibration is nested: it cuts the other folds into folds of its own. It is an error if they
+    hold too few examples of any of the ``classes``.
+
+    A randomised learner draws by the position of a row. So each training set is laid out by its own
+    content alone, and nothing in a fold, not even its labels, can change that fold's forecasts.
+    """
+    require_range("folds", folds, 2, 20)
+    rows = derive(examples.rows, fold=f"int(coalesce(pmod({KEY}, {folds}), 0))")
+    tallies = aggregate(rows, ["fold", "label"], n="count(*)").collect()
+    others = {
+        fold: {c: sum(t.n for t in tallies if t.label == c and t.fold != fold) for c in classes}
+        for fold in {tally.fold for tally in tallies}
+    }
+    smallest = min((n for counts in others.values() for n in counts.values()), default=0)
+    if not smallest:
+        raise TrainingError("the training examples of a fold lack a class")
+    if calibration:
+        calibration.require_examples(smallest)
+
+    def forecast(fold: int) -> DataFrame:
+        rest, held = rows.where(f"fold <> {fold}").drop("fold"), rows.where(f"fold = {fold}")
+        order, inner_folds = [KEY, *examples.features], calibration.folds if calibration else 1
+        dealt = ordered_folds(rest, order, inner_folds)
+        spread = dealt.repartition(partitions_for(dealt, sum(others[fold].values())), "class_rank")
+        laid_out = checkpoint(spread.sortWithinPartitions("class_rank", "label"))
+        training = replace(examples, rows=laid_out, counts=others[fold])
+        if calibration:
+            predict = CalibratedPipelines.fit(classifier, training, calibration).predict
+        else:
+            predict = partial(with_probabilities, fit_pipeline(classifier, training))
+        return materialize(predict(held, proba_names(classes)))
+
+    return union_all(concurrently(rows.sparkSession, *(partial(forecast, fold) for fold in others)))

@@ -63,13 +63,14 @@ def stratified_split(
 
 
 def ordered_folds(labeled: DataFrame, order: Sequence[str], folds: int) -> DataFrame:
-    """Add ``fold``: each class is cut into equal runs, in an order whose first column may be null.
+    """Add ``fold`` and ``class_rank``: each class is put in order and cut into equal runs.
 
-    Those nulls come last.
+    The first column of the order may be null, and those rows come last.
     """
     marked = derive(labeled, _last=f"{quoted(order[0])} IS NULL")
-    ranked = number_rows(marked, ["label"], ["_last", *order], "_rank", total="_size")
-    return project(ranked, *labeled.columns, fold=f"int({folds} * (_rank - 1) DIV _size)")
+    ranked = number_rows(marked, ["label"], ["_last", *order], "class_rank", total="_size")
+    fold = f"int({folds} * (class_rank - 1) DIV _size)"
+    return project(ranked, *labeled.columns, "class_rank", fold=fold)
 
 
 def weeks_present(df: DataFrame, time: str) -> list[date]:

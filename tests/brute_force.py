@@ -86,6 +86,33 @@ def sigmoid(scores: np.ndarray, hits: np.ndarray) -> Callable[[np.ndarray], np.n
     return lambda new: 1 / (1 + np.exp(a * new + b))
 
 
+def noisy(n: int) -> pd.DataFrame:
+    """Made-up examples whose class follows the feature ``a`` loosely, and ``b`` not at all."""
+    rng = np.random.default_rng(0)
+    rows = pd.DataFrame(rng.normal(size=(n, 2)), columns=["a", "b"]).assign(match_id=range(n))
+    classes = np.digitize(rows.a + rng.normal(size=n), [-0.5, 0.5])
+    return rows.assign(label=np.array(CLASSES)[classes])
+
+
+def calibrated_mean(rows: pd.DataFrame, features, asked, folds: int, scorer_of) -> np.ndarray:
+    """Cut each class of the ordered rows into folds, and average the members' results."""
+    by_class = rows.groupby("match_outcome").match_outcome
+    fold = (folds * by_class.cumcount() // by_class.transform("size")).to_numpy()
+    x, labels, results = rows[features].to_numpy(), rows.match_outcome.to_numpy(), []
+    for held in (fold == number for number in range(folds)):
+        score = scorer_of(x[~held], labels[~held])
+        maps = map(isotonic, score(x[held]).T, (labels[held] == c for c in CLASSES))
+        mapped = np.column_stack([to(scores) for to, scores in zip(maps, score(asked).T)])
+        mapped[mapped.sum(axis=1) == 0] = 1
+        results.append(mapped / mapped.sum(axis=1, keepdims=True))
+    return np.mean(results, axis=0)
+
+
+def logistic_scores(x: np.ndarray, labels: np.ndarray):
+    model = Logistic(x, labels)
+    return lambda new: (model.design(new)[:, :, None] * model.weights).sum(axis=1)
+
+
 def examples_of(repaired: pd.DataFrame) -> tuple[pd.DataFrame, list[str]]:
     """The labelled rows of a repaired feature table, and its finite, varying features."""
     rows = repaired[repaired.match_outcome.isin(CLASSES)].reset_index(drop=True)

@@ -28,6 +28,7 @@ from oddsmith.schema import CLASSES
 from oddsmith.sources.csv_files import read_csv
 from oddsmith.sources.parquet import write_parquet
 from tests import brute_force
+from tests.brute_force import calibrated_mean, logistic_scores, noisy
 from tests.support import assert_same_rows, duckdb_over
 
 P = proba_names()
@@ -39,32 +40,6 @@ def examples(small_data) -> tuple[pd.DataFrame, list[str]]:
     return rows.sort_values(["match_id", *features]).reset_index(drop=True), features
 
 
-def noisy(n: int) -> pd.DataFrame:
-    rng = np.random.default_rng(0)
-    rows = pd.DataFrame(rng.normal(size=(n, 2)), columns=["a", "b"]).assign(match_id=range(n))
-    classes = np.digitize(rows.a + rng.normal(size=n), [-0.5, 0.5])
-    return rows.assign(label=np.array(CLASSES)[classes])
-
-
-def calibrated_mean(rows: pd.DataFrame, features, asked, folds: int, scorer_of) -> np.ndarray:
-    """Cut each class of the ordered rows into folds, and average the members' results."""
-    by_class = rows.groupby("match_outcome").match_outcome
-    fold = (folds * by_class.cumcount() // by_class.transform("size")).to_numpy()
-    x, labels, results = rows[features].to_numpy(), rows.match_outcome.to_numpy(), []
-    for held in (fold == number for number in range(folds)):
-        score = scorer_of(x[~held], labels[~held])
-        maps = map(brute_force.isotonic, score(x[held]).T, (labels[held] == c for c in CLASSES))
-        mapped = np.column_stack([to(scores) for to, scores in zip(maps, score(asked).T)])
-        mapped[mapped.sum(axis=1) == 0] = 1
-        results.append(mapped / mapped.sum(axis=1, keepdims=True))
-    return np.mean(results, axis=0)
-
-
-def logistic_scores(x: np.ndarray, labels: np.ndarray):
-    model = brute_force.Logistic(x, labels)
-    return lambda new: (model.design(new)[:, :, None] * model.weights).sum(axis=1)
-
-
 def naive_bayes(x: np.ndarray, labels: np.ndarray):
     def log_density(new: np.ndarray, own: np.ndarray) -> np.ndarray:
         variance = own.var(axis=0) + 1e-9 * x.var(axis=0).max()
