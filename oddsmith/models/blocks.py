@@ -137,19 +137,6 @@ class Blocks:
         if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
 
-    def fit_apart(
-        self, fit: Callable[[Rows, Sequence[Selector]], list], selectors: Sequence[Selector]
-    ) -> list:
-        """Fit each selection in a task of its own. The caller checks that all rows fit in one."""
-
-        def fit_one(numbered: tuple[int, Iterable[Block]]) -> list:
-            number, blocks = numbered[0], list(numbered[1])
-            whole = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
-            return fit(OneBlock(whole), [selectors[number]])
-
-        copies = self._blocks.flatMap(lambda block: enumerate([block] * len(selectors)))
-        return copies.groupByKey(len(selectors), int).flatMap(fit_one).collect()
-
     def _release(self) -> None:
         while self._superseded:
             self._superseded.pop().unpersist()
