@@ -5,24 +5,27 @@ fingerprints that differ in few bits. A text is read once and never moves; all t
 eight bytes for each document, and equal fingerprints enter the search as one.
 """
 
-import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from oddsmith.functions.sql import literal
 from oddsmith.llm.pigeonring import BITS, RingSearch, hamming_links
-from oddsmith.llm.ragged import list_sums, offsets_of
+from oddsmith.llm.ragged import bytes_of, list_sums, offsets_of, ranges, text_chunks
 from oddsmith.llm.tables import identified_texts, one_row_per_id, without_ids
+from oddsmith.llm.words import Words
 from oddsmith.operators.components import connected_components
 from oddsmith.operators.frames import aggregate, derive, project
 from oddsmith.settings import require_range
 from oddsmith.sources.scratch import Scratch, materialize
 
-_SEPARATORS = "\t\n\v\f\r"
+# The seed of Spark's own xxhash64, so that SQL can reproduce a shingle's hash.
+_HASH_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -43,26 +46,34 @@ def fingerprint_texts(docs: DataFrame, settings: SimHash = SimHash()) -> DataFra
     shingle. Each occurrence votes with its XXH64, and a bit is set if over half of them have it. So
     a tie leaves it clear, and a text that is null or has no word gets 0.
     """
-    width = settings.shingle_words
-    written = literal(string.ascii_uppercase + _SEPARATORS)
-    plain = literal(string.ascii_lowercase + " " * len(_SEPARATORS))
-    words = f"array_remove(split(translate(coalesce(text, ''), {written}, {plain}), ' '), '')"
-    shingle = f"concat_ws(' ', {', '.join(f'get(words, at + {i})' for i in range(width))})"
-    starts = f"sequence(0, greatest(size(words) - {width}, 0))"
-    hashes = f"IF(size(words) = 0, array(), transform({starts}, at -> xxhash64({shingle})))"
-    split = project(identified_texts(docs), "doc_id", words=words)
-    vote = F.arrow_udf(_majority_bits, "bigint")
-    return split.select("doc_id", vote(F.expr(hashes)).alias("fingerprint"))
-
-
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    voters = hashes.value_lengths().to_numpy()
-    values, offsets = hashes.flatten().to_numpy(), offsets_of(voters)
-    fingerprints = np.zeros(len(voters), np.int64)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            votes = _shingle_hashes(Words.lower_cased(chunk["text"]), settings.shingle_words)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "fingerprint": _majority(*votes)})
+
+    return identified_texts(docs).mapInArrow(vote, "doc_id bigint, fingerprint bigint")
+
+
+def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle, and how many each text has."""
+    nothing, space = (pa.scalar(part, pa.large_binary()) for part in (b"", b" "))
+    spaced = pc.binary_join_element_wise(words.vocabulary, nothing, space)
+    data, starts = bytes_of(spaced.take(words.codes))
+    counts = np.maximum(words.lengths - width + 1, words.lengths > 0)
+    first = ranges(words.offsets[:-1], counts)
+    beyond = np.minimum(first + width, np.repeat(words.offsets[1:], counts))
+    spans = map(slice, starts[first].tolist(), (starts[beyond] - 1).tolist())
+    hashes = map(xxhash.xxh64_intdigest, map(data.tobytes().__getitem__, spans), repeat(_HASH_SEED))
+    return np.fromiter(hashes, np.uint64, len(first)).view(np.int64), counts
+
+
+def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    fingerprints, offsets = np.zeros(len(counts), np.int64), offsets_of(counts)
     for bit in range(BITS):
-        carried = 2 * list_sums(values >> bit & 1, offsets) > voters
+        carried = 2 * list_sums(hashes >> bit & 1, offsets) > counts
         fingerprints |= carried.astype(np.int64) << bit
-    return pa.array(fingerprints)
+    return fingerprints
 
 
 def find_similar_fingerprints(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
