@@ -22,7 +22,7 @@ from oddsmith.operators.frames import derive, project
 from oddsmith.session import shuffle_partitions
 from oddsmith.sources.scratch import Scratch
 
-MIN_TASK_ELEMENTS = 256
+MIN_TASK_ELEMENTS = 4_096
 MAX_TASK_ELEMENTS = 500_000
 
 
@@ -36,14 +36,14 @@ def sums_before(
     """
     n = elements.count()
     worthwhile = min(math.ceil(n / MIN_TASK_ELEMENTS), shuffle_partitions(elements.sparkSession))
-    tasks = max(worthwhile, math.ceil(n / MAX_TASK_ELEMENTS), 1)
+    tasks = max(worthwhile, math.ceil(n / MAX_TASK_ELEMENTS), 1 if level else 2)
     lower_link = f"IF(xxhash64(next, {level}) < xxhash64(id, {level}), coalesce(next, id), id)"
     linked = project(elements, "id", "next", *weights, link=lower_link)
 
     sums = [f"{name}_{part} bigint" for part in ("before", "through") for name in weights]
     schema = ", ".join(["id bigint, next bigint, head bigint, is_last boolean", *sums])
-    dealt = linked.repartitionByRange(tasks, "link").drop("link")
-    runs = scratch.table(dealt.mapInArrow(partial(_rank_runs, weights), schema))
+    dealt = linked.repartitionByRange(tasks, "link") if tasks > 1 else linked.repartition(1)
+    runs = scratch.table(dealt.drop("link").mapInArrow(partial(_rank_runs, weights), schema))
     if tasks == 1:
         return project(runs, "id", **{name: f"{name}_before" for name in weights})
 

@@ -5,12 +5,12 @@ and Vishkin, 1985): every node has an arc that enters it and one that leaves it,
 list, and a subtree is the stretch between its top's two arcs. So after the list is ranked, each sum
 is a difference of two prefix sums, and the number of passes does not depend on the trie's depth.
 
-Texts are read for their digests and lengths and never move. A long conversation, and a node with
-many children, are spread over ordered slices.
+Texts are read for their digests and lengths and never move. A very long conversation, and a node
+with very many children, are spread over ordered slices, with the same result.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
@@ -18,9 +18,25 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from oddsmith.functions.sql import struct
 from oddsmith.llm.list_ranking import sums_before
-from oddsmith.operators.frames import aggregate, derive, join_groups, project, union_all
-from oddsmith.operators.ordering import ALL_ROWS, BEFORE_HERE, UP_TO_HERE, Slices, number_rows
+from oddsmith.operators.frames import (
+    aggregate,
+    derive,
+    explode_rows,
+    join_groups,
+    project,
+    union_all,
+)
+from oddsmith.operators.ordering import (
+    ALL_ROWS,
+    BEFORE_HERE,
+    SLICE,
+    UP_TO_HERE,
+    Slices,
+    number_rows,
+)
+from oddsmith.operators.skew import HOT_ROWS
 from oddsmith.sources.scratch import Scratch, materialize
 
 # A node is named by two 64-bit hashes of its turns, which for the root are 0.
@@ -54,9 +70,10 @@ def ordered_turns(turns: DataFrame) -> DataFrame:
     tidy = {name: f"coalesce(string({name}), '')" for name in ("role", "text")}
     rows = project(turns, "turn", conv_id="bigint(conv_id)", **tidy).where("conv_id IS NOT NULL")
     slot = ["conv_id", "turn"]
-    tied = materialize(aggregate(rows, slot, n="count(*)").where("n > 1").drop("n"))
+    tied = aggregate(rows, slot, n="count(*)").where("n > 1").drop("n")
     ranked = derive(rows, tie="1L")
-    if not tied.isEmpty():
+    if tied.count():
+        tied = materialize(tied)
         rivals = number_rows(join_groups(rows, tied, slot, "semi"), slot, list(tidy), "tie")
         ranked = join_groups(ranked, tied, slot, "anti").unionByName(rivals)
     return project(ranked, "conv_id", "role", "text", place="struct(turn, tie)")
@@ -75,79 +92,111 @@ def build_prefix_trie(
     length count whole. Further columns are ignored, whatever their names. Without conversations
     there are no nodes, not even a root.
     """
-    with Scratch(turns.sparkSession) as scratch:
-        steps = _steps(ordered_turns(turns), tokens, scratch)
-        last_steps = steps.where("depth = n_turns").select("conv_id", *NODE_KEY)
-        if conversations is not None:
-            listed = project(conversations, conv_id="bigint(conv_id)").dropna()
-            at_root = {name: f"coalesce(max({name}), 0)" for name in NODE_KEY}
-            last_steps = aggregate(union_all([last_steps, listed]), ["conv_id"], **at_root)
-        ends = materialize(last_steps)
-        nodes = scratch.table(_nodes(steps, ends))
-        return PrefixTrie(materialize(_with_subtrees(nodes, scratch)), ends)
-
-
-def _steps(ordered: DataFrame, tokens: str, scratch: Scratch) -> DataFrame:
+    return trie_of_ordered(ordered_turns(turns), conversations, tokens)
+
+
+def trie_of_ordered(
+    ordered: DataFrame, conversations: DataFrame | None = None, tokens: str = "length(text)"
+) -> PrefixTrie:
+    """Like :func:`build_prefix_trie`, for turns in the form that :func:`ordered_turns` gives."""
+    digest = "unhex(left(sha2(concat(length(role), ':', role, text), 256), 32))"
+    rows = project(ordered, "conv_id", "place", digest=digest, tokens=f"bigint({tokens})")
+    if conversations is not None:
+        rows = union_all([rows, project(conversations, conv_id="bigint(conv_id)").dropna()])
+    with Scratch(ordered.sparkSession) as scratch:
+        digested = scratch.table(rows)
+        lengths = aggregate(digested, ["conv_id"], n="count(*)")
+        census = {"first": "min(conv_id)", "n_convs": "count(*)", "longest": "coalesce(max(n), 0)"}
+        first, n_convs, longest = aggregate(lengths, [], **census).first()
+        steps = _steps(_sliced(digested, ["conv_id"], ["place"], longest))
+        arcs = _arcs(steps, first, n_convs)
+        tour = scratch.table(_tour(_sliced(arcs, NODE_KEY, ["id"], n_convs)))
+        nodes = materialize(_with_subtrees(tour, scratch))
+    return PrefixTrie(nodes, steps.where("depth = n_turns").select("conv_id", *NODE_KEY))
+
+
+class _WholeGroups(Slices):
+    """Groups that are known to be small, so that none needs a cut and nothing is carried."""
+
+    def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
+        self.by, self.order = list(by), list(order)
+        self.rows, self.count = derive(df, **{SLICE: "0"}), 1
+
+
+def _sliced(df: DataFrame, by: Sequence[str], order: Sequence[str], largest: int) -> Slices:
+    return (Slices if largest > HOT_ROWS else _WholeGroups)(df, by, order)
+
+
+def _steps(slices: Slices) -> DataFrame:
     """Each turn's ``depth``, the key of the node that it leads to, and a ``step`` id.
 
     A key is the exclusive or of a hash of every turn so far with its depth. So it can be carried
-    across slices, and the parent's key follows from the ``own`` hash of the last turn.
+    across slices, and the parent's key follows from the ``own`` hash of the last turn. A turnless
+    conversation has one step, to the root.
     """
-    digest = "unhex(left(sha2(concat(length(role), ':', role, text), 256), 32))"
-    digested = project(ordered, "conv_id", "place", digest=digest, tokens=f"bigint({tokens})")
-    slices = Slices(scratch.table(digested), ["conv_id"], ["place"])
+    so_far = slices.within(UP_TO_HERE)
     counted = slices.carry(
         slices.for_windows(),
-        slices.summarize(slices.rows, n="count(*)"),
+        slices.summarize(slices.rows, n="count(digest)"),
         earlier=f"sum(n) OVER {slices.across(BEFORE_HERE)}",
         n_turns=f"sum(n) OVER {slices.across(ALL_ROWS)}",
     )
     numbered = derive(
         counted,
-        depth=f"coalesce(earlier, 0) + count(*) OVER {slices.within(UP_TO_HERE)}",
-        n_turns=f"coalesce(n_turns, count(*) OVER {slices.within(ALL_ROWS)})",
-    )
-    own = {f"own_{name}": f"xxhash64('{name}', depth, digest)" for name in NODE_KEY}
-    so_far = {name: f"bit_xor(own_{name}) OVER {slices.within(UP_TO_HERE)}" for name in NODE_KEY}
-    keyed = derive(derive(numbered, **own), **so_far).drop("place", "digest", "earlier")
+        depth=f"coalesce(earlier, 0) + count(digest) OVER {so_far}",
+        n_turns=f"coalesce(n_turns, count(digest) OVER {slices.within(ALL_ROWS)})",
+        is_first=f"earlier IS NULL AND count(*) OVER {so_far} = 1",
+    ).where("depth > 0 OR n_turns = 0 AND is_first")
+    own = {f"own_{key}": f"IF(depth = 0, 0, xxhash64('{key}', depth, digest))" for key in NODE_KEY}
+    keys = {key: f"bit_xor(own_{key}) OVER {so_far}" for key in NODE_KEY}
+    kept = (SLICE, "conv_id", "depth", "n_turns", "tokens", *own)
+    keyed = project(derive(numbered, **own), *kept, **keys)
     # Ids are given out in order, which keeps the tour's neighbours close for the list ranking.
-    stored = scratch.table(derive(keyed, step="monotonically_increasing_id()"))
+    stored = materialize(derive(keyed, step="monotonically_increasing_id()"))
     carried = slices.carry(
         stored,
-        slices.summarize(stored, **{name: f"bit_xor(own_{name})" for name in NODE_KEY}),
-        **{f"in_{name}": f"bit_xor({name}) OVER {slices.across(BEFORE_HERE)}" for name in NODE_KEY},
+        slices.summarize(stored, **{key: f"bit_xor(own_{key})" for key in NODE_KEY}),
+        **{f"in_{key}": f"bit_xor({key}) OVER {slices.across(BEFORE_HERE)}" for key in NODE_KEY},
     )
-    return derive(carried, **{name: f"{name} ^ coalesce(in_{name}, 0)" for name in NODE_KEY})
+    return derive(carried, **{key: f"{key} ^ coalesce(in_{key}, 0)" for key in NODE_KEY})
 
 
-def _nodes(steps: DataFrame, ends: DataFrame) -> DataFrame:
-    """Each node with its parent's key, its members, its ``saving`` and a number as ``node``."""
-    members = {"conv_id": "min(conv_id)", "n_convs": "count(*)"}
+def _arcs(steps: DataFrame, first_conv: int | None, n_convs: int) -> DataFrame:
+    """Two arcs for each node, with the key of where they arrive: an even ``id`` enters the node.
+
+    The next odd one leaves it for its parent.
+    """
     inner = aggregate(
-        steps,
+        steps.where("depth > 0"),
         NODE_KEY,
-        **{f"parent_{name}": f"min({name} ^ own_{name})" for name in NODE_KEY},
-        **members,
+        **{f"parent_{key}": f"min({key} ^ own_{key})" for key in NODE_KEY},
         node="min(step)",
+        conv_id="min(conv_id)",
+        n_convs="count(*)",
         depth="min(depth)",
         saving="(count(*) - 1) * coalesce(min(tokens), 0)",
     )
-    everyone = aggregate(ends, [], **members).where("n_convs > 0")
-    zeros = dict.fromkeys((*NODE_KEY, "depth", "saving"), "0L")
-    return union_all([inner, derive(everyone, **zeros, node=f"{_ROOT}L")])
+    root = project(
+        steps.sparkSession.range(0, min(n_convs, 1), numPartitions=1),
+        node=f"{_ROOT}L",
+        conv_id=f"{first_conv or 0}L",
+        n_convs=f"{n_convs}L",
+        **dict.fromkeys((*NODE_KEY, "depth", "saving"), "0L"),
+    )
+    both = [
+        struct(id="2 * node", saving="saving", **{key: key for key in NODE_KEY}),
+        struct(id="2 * node + 1", saving="0L", **{key: f"parent_{key}" for key in NODE_KEY}),
+    ]
+    return explode_rows(union_all([inner, root]), ["conv_id", "depth", "n_convs"], both)
 
 
-def _tour(nodes: DataFrame) -> DataFrame:
-    """Each arc's ``id`` and the ``next``. Arc ``2 * node`` enters, and ``2 * node + 1`` leaves.
+def _tour(slices: Slices) -> DataFrame:
+    """The arcs, each with the ``next`` one of the tour.
 
     The arcs that arrive at a node, from its parent and from its children, stand in a ring. Each is
     followed by the way back along the next in that ring. A ring also tells the node's
     ``n_children``, and its smallest member as ``host``.
     """
-    parent = {name: f"parent_{name}" for name in NODE_KEY}
-    entering = project(nodes, *NODE_KEY, "conv_id", "saving", id="2 * node")
-    leaving = project(nodes, "conv_id", **parent, saving="0L", id="2 * node + 1")
-    slices = Slices(entering.unionByName(leaving), NODE_KEY, ["id"])
     ring = {"first_arc": "min(id)", "host": "min(conv_id)", "n_arcs": "count(*)"}
     rings = slices.carry(
         slices.for_windows(),
@@ -163,35 +212,30 @@ def _tour(nodes: DataFrame) -> DataFrame:
         beyond=f"coalesce(lead(id) OVER {slices.within('')}, beyond)",
         **{name: f"coalesce({name}, {sql} OVER {here})" for name, sql in ring.items()},
     )
-    return project(
+    return derive(
         whole,
-        "id",
-        "host",
-        "saving",
         next=f"IF(id = {2 * _ROOT + 1}, NULL, coalesce(beyond, first_arc) ^ 1)",
         n_children="n_arcs - 1",
         leaf="bigint(n_arcs = 1)",
-    )
+    ).drop(SLICE, "beyond", "first_arc", "n_arcs")
+
+
+def _with_subtrees(tour: DataFrame, scratch: Scratch) -> DataFrame:
+    """The nodes, with what the tour gathers between entering and leaving each."""
+    enters = "id % 2 = 0"
 
+    def on_entering(*names: str) -> dict[str, str]:
+        return {name: f"max({name}) FILTER (WHERE {enters})" for name in names}
 
-def _with_subtrees(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The nodes with what the tour gathers between entering and leaving each."""
-    arcs = scratch.table(_tour(nodes))
-    ranked = sums_before(arcs, ["leaf", "saving"], scratch)
-    gathered = {"n_leaves": "leaf", "saved_tokens": "saving"}
-    enters, node = "id % 2 = 0", "shiftright(id, 1)"
-    signed = {name: f"IF({enters}, -{sum_}, {sum_})" for name, sum_ in gathered.items()}
-    around = {
-        "parent_conv_id": f"IF({enters} OR next IS NULL, NULL, host)",
-        "n_children": f"IF({enters}, n_children, NULL)",
-    }
-    facts = [nodes, project(arcs, node=node, **around), project(ranked, node=node, **signed)]
-    single = (*NODE_KEY, "conv_id", "depth", "parent_conv_id", "n_convs", "n_children")
+    ranked = sums_before(tour, ["leaf", "saving"], scratch)
     return aggregate(
-        union_all(facts),
+        derive(union_all([tour.drop("leaf", "saving"), ranked]), node="shiftright(id, 1)"),
         ["node"],
-        **{name: f"max({name})" for name in single},
-        **{name: f"sum({name})" for name in gathered},
+        **on_entering(*NODE_KEY, "conv_id", "depth"),
+        parent_conv_id=f"max(host) FILTER (WHERE depth > 0 AND NOT {enters})",
+        **on_entering("n_convs", "n_children"),
+        n_leaves=f"sum(IF({enters}, -leaf, leaf))",
+        saved_tokens=f"sum(IF({enters}, -saving, saving))",
     ).drop("node")
 
 

@@ -11,7 +11,7 @@ from itertools import accumulate
 import pytest
 
 from oddsmith.errors import SPARK_ERRORS
-from oddsmith.llm import list_ranking
+from oddsmith.llm import list_ranking, prefix_trie
 from oddsmith.llm.prefix_trie import NODE_KEY, build_prefix_trie, with_ending_digests
 from oddsmith.operators.frames import derive, local_table
 from oddsmith.sources.scratch import Scratch
@@ -54,13 +54,17 @@ def nodes_of(spark, rows: list[tuple], listed=None) -> list[tuple]:
     return sorted(with_ending_digests(trie).drop(*NODE_KEY).collect())
 
 
-def test_a_branching_trie_with_hot_nodes_equals_the_plain_one(spark, many_slices, no_broadcasts):
+def test_a_branching_trie_with_hot_nodes_equals_the_plain_one(
+    spark, many_slices, no_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(prefix_trie, "HOT_ROWS", 50)
     rng, ids = random.Random(0), random.Random(1).sample(range(-9_000, 9_000), 260)
     talks = [rng.choices(["a", "bb", "ccc"], k=rng.randint(1, 5)) for _ in range(100)]
     talks += [["a", "bb"]] * 80 + [["a", f"child {n}"] for n in range(78)]
     talks += [["deep"] * 200, ["deep"] * 150 + ["end"]]
     rows = [(c, at, "user", text) for c, talk in zip(ids, talks) for at, text in enumerate(talk)]
-    assert nodes_of(spark, rows) == plain_trie(rows)
+    listed = text_table(spark, "conversations", [(10_000,), (ids[-1],)] * 300)
+    assert nodes_of(spark, rows, listed) == plain_trie(rows, (10_000,))
 
 
 def test_nulls_ties_repeats_and_turnless_conversations(spark):
@@ -93,6 +97,7 @@ def test_savings_worked_by_hand_in_the_callers_unit(spark):
 def test_a_list_is_ranked_in_few_passes_whatever_its_ids(
     spark, no_broadcasts, monkeypatch, scattered, most_passes
 ):
+    monkeypatch.setattr(list_ranking, "MIN_TASK_ELEMENTS", 256)
     rng, n, passes = random.Random(0), 3_000, []
     ids = rng.sample(range(-(10**15), 10**15), n) if scattered else list(range(n))
     weights = [rng.randrange(-(10**12), 10**12) for _ in ids]
