@@ -2,11 +2,14 @@
 
 A side's goal rate is ``exp(base + attack - defence)``, with one base for home sides and one for
 away sides. The fit minimises the Poisson loss plus half the squared strengths. The parameters grow
-with the teams, so they stay in a table. Given the defences the attacks do not affect each other,
-and the other way round, so the fit alternates over-relaxed Newton steps on all of one kind.
-"""
+with the teams, so they stay in a table, and the fit uses conjugate gradients on the sparse graph of
+who has played whom.
 
-import math
+One pass over that graph gives every strength's slope, and the Hessian's product with two
+directions: the scaled slope that the pass before it predicted, and the last step. The next step is
+the best mix of those two and the bases. On a quadratic that is the preconditioned method exactly,
+and since every pass measures the true slope again, it needs neither line searches nor restarts.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,8 +36,13 @@ STRENGTH_LAYOUT = {
     "defence": "double",
 }
 
-_MAX_SWEEPS = 2000
+_MAX_PASSES = 2000
+# A step that changes no log rate by more than this is sure to lower the loss.
+_MAX_CHANGE = 1.5
 _VENUES = ("at_home", "away")
+_DIRECTIONS = ("descent", "momentum")
+# How each kind of strength enters a log rate.
+_SIGNS = {"attack": 1, "defence": -1}
 
 
 def scored_matches(fixtures: DataFrame) -> DataFrame:
@@ -48,7 +56,7 @@ def fit_team_strengths(matches: DataFrame, tolerance: float = 5e-7) -> DataFrame
     """Each team's matches, ``attack`` and ``defence``; none if home or away sides never score.
 
     The fit ends when no strength has a slope above the ``tolerance``. The pairs of teams are
-    partitioned once, and a step shuffles only strengths and sums by team.
+    partitioned once, and a pass shuffles only strengths and sums by team.
     """
 
     def side(own: str, other: str) -> str:
@@ -64,82 +72,108 @@ def fit_team_strengths(matches: DataFrame, tolerance: float = 5e-7) -> DataFrame
     with Scratch(spark) as scratch:
         both = [side("home", "away"), side("away", "home")]
         sides = scratch.table(explode_rows(matches, [], both))
-        venues = aggregate(sides, ["is_home"], n="count(*)", mean="avg(scored)").collect()
-        if not venues or not all(venue.mean for venue in venues):
+        venues = aggregate(sides, ["is_home"], n="count(*)", goals="sum(scored)").collect()
+        if not venues or not all(venue.goals for venue in venues):
             return local_table(spark, [], STRENGTH_LAYOUT)
 
-        goals = {
-            "scored": "sum(scored)",
-            "conceded": "sum(conceded)",
-            "scored_at_home": "sum(IF(is_home, scored, 0D))",
-            "scored_away": "sum(IF(is_home, 0D, scored))",
-        }
+        goals = {"attack_goals": "sum(scored)", "defence_goals": "sum(conceded)"}
         teams = scratch.table(aggregate(sides, ["team_id"], n_matches="count(*)", **goals))
         counts = dict(zip(_VENUES, ("count_if(is_home)", "count_if(NOT is_home)")))
         pairs = aggregate(sides, ["rival", "team_id"], **counts)
         tasks = partitions_for(pairs, venues[0].n)
         pairs = pairs.repartition(tasks, "rival").sortWithinPartitions("rival").persist()
         try:
-            bases = np.log([venue.mean for venue in sorted(venues, reverse=True)])
-            fitted = _relax(pairs, teams, bases, tolerance, scratch)
+            totals = np.array([venue.goals for venue in sorted(venues, reverse=True)])
+            fitted = _descend(pairs, teams, totals, venues[0].n, tolerance, scratch)
             return materialize(project(fitted, *STRENGTH_LAYOUT))
         finally:
             pairs.unpersist()
 
 
-def _relax(
-    pairs: DataFrame, teams: DataFrame, bases: np.ndarray, tolerance: float, scratch: Scratch
-) -> DataFrame:
-    """Sweep until converged, with Young's relaxation for the team that a typical goal is from."""
-    (goals,) = aggregate(teams, [], goals="sum(scored * scored) / sum(scored)").first()
-    relaxation = 2 / (1 + math.sqrt(1 - (goals / (goals + 1)) ** 2))
-    teams = derive(teams, attack="0D", defence="0D")
-    for _ in range(_MAX_SWEEPS):
-        teams, bases, attack_slope = _step(pairs, teams, bases, "attack", relaxation, scratch)
-        teams, bases, defence_slope = _step(pairs, teams, bases, "defence", relaxation, scratch)
-        if max(attack_slope, defence_slope) < tolerance:
-            return teams
-    raise TrainingError(f"the team strengths did not converge in {_MAX_SWEEPS} sweeps")
-
-
-def _step(
+def _descend(
     pairs: DataFrame,
     teams: DataFrame,
-    bases: np.ndarray,
-    own: str,
-    relaxation: float,
+    goals: np.ndarray,
+    n_matches: int,
+    tolerance: float,
     scratch: Scratch,
-) -> tuple[DataFrame, np.ndarray, float]:
-    """Update one kind of strength, then the bases; also returns the steepest slope before that."""
-    # A team scores at the home base when it plays at home, and concedes at it when it is away.
-    sign, goals, effect, venues = (
-        (1, "scored", "-defence", _VENUES)
-        if own == "attack"
-        else (-1, "conceded", "attack", _VENUES[::-1])
-    )
-    faced = pairs.join(project(teams, rival="team_id", factor=f"exp({effect})"), "rival")
-    exposures = project(faced, "team_id", **{venue: f"{venue} * factor" for venue in venues})
+) -> DataFrame:
+    """Step until no slope is left. ``goals`` holds those of all home and of all away sides."""
+    directions = [f"{kind}_{name}" for kind in _SIGNS for name in _DIRECTIONS]
+    teams = derive(teams, **dict.fromkeys([*_SIGNS, *directions], "0D"))
+    bases, axes = np.log(goals / n_matches), (*_DIRECTIONS, *_VENUES)
+    for _ in range(_MAX_PASSES):
+        measured, seen = observe(_measure(pairs, teams, bases), **_inner_products())
+        stored, sums = scratch.table(measured), seen.get
+        expected = np.array([sums[venue] for venue in _VENUES])
+        if max(sums["steepest"], *(np.abs(expected - goals) - 1e-12 * goals)) < tolerance:
+            return stored
+
+        upper = np.array([[sums[f"{name}_{axis}"] for axis in axes] for name in _DIRECTIONS])
+        curvature = np.vstack([upper, np.hstack([upper[:, 2:].T, np.diag(expected)])])
+        slope = np.append([sums[f"{name}_slope"] for name in _DIRECTIONS], expected - goals)
+        scale = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
+        step = -np.linalg.lstsq(curvature / np.outer(scale, scale), slope / scale)[0] / scale
+        reach = np.abs(step[:2]) @ [sums[f"{name}_reach"] for name in _DIRECTIONS]
+        step *= _MAX_CHANGE / max(2 * reach + np.abs(step[2:]).max(), _MAX_CHANGE)
+        teams, bases = _moved(stored, dict(zip(axes, step))).select(teams.columns), bases + step[2:]
+    raise TrainingError(f"the team strengths did not converge in {_MAX_PASSES} passes")
+
+
+def _measure(pairs: DataFrame, teams: DataFrame, bases: np.ndarray) -> DataFrame:
+    """Add each strength's ``slope``, and how that ``turns`` along each direction and each base."""
+    rates, rivals, faced, found = np.exp(bases), {}, {}, {}
+    for (kind, sign), other in zip(_SIGNS.items(), reversed(_SIGNS)):
+        # A team scores at the home base when it plays at home, and concedes at it when it is away.
+        exposures = [f"{n} * {double(r)} * {kind}_factor" for n, r in zip(_VENUES[::sign], rates)]
+        own = f"exp({sign} * {kind})"
+        expected = f"{own} * {total(f'{kind}_{venue}' for venue in _VENUES)}"
+        rivals[f"{kind}_factor"] = f"exp({-sign} * {other})"
+        found[f"{kind}_slope"] = f"{kind} + {sign} * ({expected} - {kind}_goals)"
+        found[f"{kind}_scale"] = f"greatest({expected}, {kind}_goals) + 1"
+        for venue, exposure in zip(_VENUES, exposures):
+            faced[f"{kind}_{venue}"] = exposure
+            found[f"{kind}_turns_{venue}"] = f"{sign} * {own} * {kind}_{venue}"
+        for name in _DIRECTIONS:
+            pull = f"{kind}_pull_{name}"
+            rivals[pull], faced[pull] = f"{other}_{name}", f"{total(exposures)} * {pull}"
+            found[f"{kind}_turns_{name}"] = f"({expected} + 1) * {kind}_{name} - {own} * {pull}"
+    met = pairs.join(project(teams, rival="team_id", **rivals), "rival")
     gathered = aggregate(
-        union_all([teams, exposures]),
+        union_all([teams, project(met, "team_id", **faced)]),
         ["team_id"],
         **{name: f"max({name})" for name in teams.columns if name != "team_id"},
-        **{venue: f"sum({venue})" for venue in venues},
+        **{name: f"sum({name})" for name in faced},
     )
-    exposure = total(f"{venue} * {double(rate)}" for venue, rate in zip(venues, np.exp(bases)))
-    expected = f"({exposure} * exp({sign} * {own}))"
-    slope = f"({own} - {sign} * ({goals} - {expected}))"
-    change = f"greatest(least({double(relaxation)} * {slope} / ({expected} + 1), 0.5D), -0.5D)"
+    return project(gathered, *teams.columns, **found)
+
+
+def _inner_products() -> dict[str, str]:
+    """The few sums over all teams from which the next step follows."""
+
+    def dot(left: str, right: str) -> str:
+        return f"sum{total(f'{kind}_{left} * {kind}_{right}' for kind in _SIGNS)}"
+
     # The slope of a team with very many goals is known only as well as their sum can be rounded.
-    certain = f"abs({slope}) - 1e-12D * {goals}"
-    moved, seen = observe(
-        derive(gathered, slope=certain, **{own: f"{own} - {change}"}),
-        **{venue: f"sum({venue} * exp({sign} * {own}))" for venue in venues},
-        **{f"goals_{venue}": f"sum(scored_{base})" for venue, base in zip(venues, _VENUES)},
-        mean=f"avg({own})",
-        steepest="max(slope)",
-    )
-    stored, sums = scratch.table(moved), seen.get
-    # Moving the mean strength into the bases changes no rate and lowers the penalty.
-    centred = derive(stored.select(teams.columns), **{own: f"{own} - {double(sums['mean'])}"})
-    best = np.log([sums[f"goals_{venue}"] / sums[venue] for venue in venues])
-    return centred, best + sign * sums["mean"], sums["steepest"]
+    certain = (f"abs({kind}_slope) - 1e-12D * {kind}_goals" for kind in _SIGNS)
+    sums = {"steepest": f"max(greatest({', '.join(certain)}))"}
+    sums |= {venue: f"sum(attack_turns_{venue})" for venue in _VENUES}
+    for name in _DIRECTIONS:
+        sums |= {f"{name}_{axis}": dot(name, f"turns_{axis}") for axis in (*_DIRECTIONS, *_VENUES)}
+        sums[f"{name}_slope"] = dot(name, "slope")
+        sums[f"{name}_reach"] = f"max(greatest(abs(attack_{name}), abs(defence_{name})))"
+    return sums
+
+
+def _moved(measured: DataFrame, step: dict[str, float]) -> DataFrame:
+    """The teams after a step of the given length along each direction and each base."""
+    changed = {}
+    for kind in _SIGNS:
+        change = total(f"{double(step[name])} * {kind}_{name}" for name in _DIRECTIONS)
+        turn = total(f"{double(length)} * {kind}_turns_{axis}" for axis, length in step.items())
+        changed |= {
+            kind: f"{kind} + {change}",
+            f"{kind}_descent": f"({kind}_slope + {turn}) / {kind}_scale",
+            f"{kind}_momentum": change,
+        }
+    return derive(measured, **changed)

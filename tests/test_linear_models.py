@@ -174,17 +174,20 @@ def assert_team_optimum(matches: pd.DataFrame, strengths: pd.DataFrame, toleranc
     assert np.abs(slopes).max() < tolerance
 
 
-def test_team_strengths_have_no_slope_left(spark, data, database):
+def test_team_strengths_have_no_slope_left_after_few_passes(spark, data, database, monkeypatch):
+    passes, measure = [], team_strength._measure
+    monkeypatch.setattr(team_strength, "_measure", lambda *at: passes.append(1) or measure(*at))
     matches = database.sql("""
         SELECT DISTINCT match_id, home_team_id, away_team_id, home_goals, away_goals FROM fixtures
         WHERE home_team_id <> away_team_id AND least(home_goals, away_goals) >= 0""")
     found = fitting.fit_team_poisson(spark, data).toPandas()
     found = found.assign(attack=np.log(found.attack_factor), defence=np.log(found.defence_factor))
     assert_team_optimum(matches.df().dropna().astype(int), found, 1e-6)
+    assert len(passes) <= 50
 
 
 def test_teams_that_never_meet_and_sides_that_never_score(spark):
-    scores = [(1, 2, 2, 0), (2, 3, 1, 1), (3, 1, 0, 2), (1, 2, 1, 0), (4, 5, 0, 0)]
+    scores = [(1, 2, 2, 0), (2, 3, 1, 1), (3, 1, 0, 2), (1, 2, 1, 0), (4, 5, 0, 0), (6, 1, 90, 0)]
     names = ("match_id", "home_team_id", "away_team_id", "home_goals", "away_goals")
     fixtures = [dict(zip(names, (number, *score))) for number, score in enumerate(scores)]
     matches = team_strength.scored_matches(table_of(spark, "fixtures", fixtures))
