@@ -19,14 +19,16 @@ from oddsmith.llm.hashing import factorize
 from oddsmith.llm.ngrams import HashedTexts, counted_runs, merged_counts, shard_of
 from oddsmith.llm.page_probes import level_reader, probe_pages, read_block, text_blocks
 from oddsmith.llm.ragged import list_sums, offsets_of, text_chunks
-from oddsmith.llm.tables import identified_texts
+from oddsmith.llm.tables import checkpoint_alone, identified_texts
 from oddsmith.llm.words import WORD
-from oddsmith.operators.frames import aggregate
+from oddsmith.operators.frames import aggregate, union_all
 from oddsmith.session import shuffle_partitions
-from oddsmith.sources.scratch import Scratch, materialize
+from oddsmith.sources.scratch import Scratch
 
 BROADCAST_BYTES = 128 * 2**20
 _GRAMS_PER_PAGE = 1_500_000
+# Requests are over twice the size of their texts, so only a part is in the shuffle at a time.
+_WAVES = 2
 _SCORES = "doc_id bigint, score double, perplexity double"
 
 
@@ -81,7 +83,7 @@ def fit_ngram_model(
 
     runs = counted_runs(docs, smoothing.order, shards).repartitionById(shards, "shard")
     pages = runs.groupBy("shard").applyInArrow(build, "shard int, n_words bigint, words binary")
-    return NgramModel(materialize(pages), shards, n_tokens, smoothing)
+    return NgramModel(checkpoint_alone(pages), shards, n_tokens, smoothing)
 
 
 def score_texts(
@@ -139,11 +141,15 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
         chances = probabilities(keys, level_reader(keys, answers), n_tokens, smoothing)
         return pa.table(_summed(doc_ids, hashed.lengths + 1, chances))
 
-    with Scratch(texts.sparkSession) as scratch:
-        blocks = scratch.table(text_blocks(texts))
+    def scored(blocks: DataFrame) -> DataFrame:
         answers = probe_pages(blocks, model.pages, model.shards, smoothing.order)
         met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return materialize(met.applyInArrow(score, _SCORES))
+        return checkpoint_alone(met.applyInArrow(score, _SCORES))
+
+    with Scratch(texts.sparkSession) as scratch:
+        blocks = scratch.table(text_blocks(texts))
+        waves = (f"pmod(xxhash64(block), {_WAVES}) = {wave}" for wave in range(_WAVES))
+        return union_all(scored(blocks.where(wave)) for wave in waves)
 
 
 def _summed(doc_ids: pa.Array, n_tokens: np.ndarray, chances: np.ndarray) -> pa.RecordBatch:

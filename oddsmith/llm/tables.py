@@ -7,7 +7,7 @@ from oddsmith.functions.sql import listed, quoted
 from oddsmith.operators.frames import aggregate, conform, project
 from oddsmith.session import BATCH_DEFAULTS, apply_defaults
 from oddsmith.sources.catalog import table_path
-from oddsmith.sources.scratch import materialize
+from oddsmith.sources.scratch import checkpoint, materialize
 
 TEXT_TABLES = {
     "documents": {
@@ -43,6 +43,13 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def checkpoint_alone(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and free its shuffle files now, not at the next garbage collection."""
+    stored = checkpoint(df)
+    df.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
 def one_row_per_id(df: DataFrame, key: str = "doc_id", by: str = "text") -> DataFrame:
     """The rows that results can refer to: none without an id, and one for each repeated id.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from oddsmith.functions.sql import double
 from oddsmith.llm.ragged import CHUNK_BYTES, as_lists, list_sums, offsets_of, text_chunks
-from oddsmith.llm.tables import identified_texts
+from oddsmith.llm.tables import checkpoint_alone, identified_texts
 from oddsmith.llm.words import Words
 from oddsmith.operators.frames import aggregate, project
 from oddsmith.sources.scratch import Scratch, materialize
@@ -66,7 +66,7 @@ def fit_unigrams(docs: DataFrame) -> UnigramModel:
             yield pa.record_batch({"word": vocabulary, "n": np.bincount(words.codes)})
 
     tallies = docs.select("text").mapInArrow(count, "word binary, n bigint")
-    counts = materialize(aggregate(tallies, ["word"], n="sum(n)"))
+    counts = checkpoint_alone(aggregate(tallies, ["word"], n="sum(n)"))
     spectrum = aggregate(counts, ["n"], words="count(*)").toArrow().sort_by([("n", "descending")])
     return UnigramModel(counts, docs.count(), np.column_stack(spectrum.columns))
 
