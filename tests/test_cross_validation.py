@@ -54,8 +54,8 @@ def test_the_labels_of_a_fold_never_reach_its_own_forecasts(spark, calibration):
     rows, forest = noisy(120), RandomForestClassifier(numTrees=3, maxDepth=2, seed=1)
     relabelled = rows.assign(label=rows.label.where(rows.match_id % 2 == 1, rows.label.shift(-1)))
     before, after = (
-        cross_validate(forest, examples_of(spark, given), 2, calibration).sort("match_id").toPandas()
-        for given in (rows, relabelled[::-1])
+        cross_validate(forest, given, 2, calibration).orderBy("match_id").toPandas()
+        for given in (examples_of(spark, rows), examples_of(spark, relabelled[::-1]))
     )
     assert np.array_equal(before[P][::2], after[P][::2])
     assert not np.allclose(before[P][1::2], after[P][1::2])

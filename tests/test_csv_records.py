@@ -77,7 +77,8 @@ def test_a_broken_export_leaves_the_imported_table_as_it_was(split, tmp_path):
     assert imported == [(1, 2, 12, *[None] * 4), (2, 4, *[None] * 4, "rain,\nwind")]
 
     # These files are broken on purpose.
-    for content in (start + '"a\nb",1\n"never closed\n' + "x,2\n" * 300, start + '"a\nb",1,,\n', ""):
+    unclosed = start + '"a\nb",1\n"never closed\n' + "x,2\n" * 300
+    for content in (unclosed, start + '"a\nb",1,,\n', ""):
         path.write_text(content)
         with pytest.raises(BrokenInputError):
             import_export(workspace, "weather")
