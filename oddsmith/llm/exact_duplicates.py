@@ -37,6 +37,8 @@ def find_copies(
     default it deletes all spacing, so null, empty and blank texts are equal. Texts of any length
     count whole. A group keeps its text with the most characters, and on a tie the smallest id. Rows
     without an id are left out, and a repeated id counts once, with its greatest text.
+
+    No rows give no rows.
     """
     keyed = project(
         identified_texts(docs),

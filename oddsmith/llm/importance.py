@@ -51,6 +51,8 @@ def classify_quality(
     whole. One that is null or blank has no weight and is never drawn. Equal texts get noise of
     their own. Rows without an id are left out, and a repeated id counts once, with its greatest
     text. Null labels are ignored, and of a document's several labels the lowest counts.
+
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     texts = identified_texts(docs)
     with Scratch(docs.sparkSession) as scratch:

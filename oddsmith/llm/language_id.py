@@ -159,6 +159,8 @@ def identify_languages(
     on a tie. The score is that share of the letters, discounted by the doubt about each span and by
     letters of scripts that no language uses. A text that is null or has no letter is ``und``, with
     score 0 and no spans. Texts of any length count whole. Null and repeated ids stay as they are.
+
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     schema = (
         "doc_id bigint, lang_pred string, score double, "

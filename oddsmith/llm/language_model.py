@@ -8,7 +8,6 @@ larger one stays distributed and the n-grams travel to their pages instead, with
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +93,8 @@ def score_texts(
     Texts of any length count whole, and a null or empty one is a single end mark. Equal texts get
     equal scores. Rows without an id are left out, and a repeated id counts once, with its greatest
     text.
+
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     texts = identified_texts(docs)
     n_words = aggregate(model.pages, [], n="coalesce(sum(n_words), 0)").first().n

@@ -97,6 +97,8 @@ def mix_sources(docs: DataFrame, mixing: Mixing = Mixing()) -> DataFrame:
     Ties in the random order go by id. Rows without an id are left out, and a repeated id counts
     once, with its greatest text. Only ids and counts are shuffled, and a large source is spread
     over many blocks, which are ranked in even slices.
+
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     counted = project(
         one_row_per_id(docs),

@@ -66,6 +66,8 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplica
     tie with it links. A component is named after its smallest ``doc_id``, and that document is
     kept. Texts of any length count whole; one that is null or has no word is linked with nothing.
     Rows without an id are left out, and a repeated id counts once, with its greatest text.
+
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     texts = identified_texts(docs)
     schema = "doc_id bigint, n_shingles bigint, wording binary, buckets array<bigint>"

@@ -88,6 +88,8 @@ def encode(
     character that the vocabulary writes for a space. Texts of any length count whole. An empty text
     has no ids, and a null text null. Null and repeated ids stay as they are, and repeated rows get
     the same pieces.
+
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     trie, surfaces, prefix = vocabulary.trie(sharpness), vocabulary.surfaces, vocabulary.prefix
 

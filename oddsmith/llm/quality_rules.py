@@ -67,6 +67,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     those. A null language or source is a group like any other. A value on a limit passes. Rows are
     judged one by one, so null and repeated ids stay as they are. Texts of any length count whole,
     and the work on n words grows as n log n.
+
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     counts = materialize(measure(docs, rules))
     limits = materialize(adaptive_limits(sketch_signals(counts, rules), rules))

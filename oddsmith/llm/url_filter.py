@@ -262,6 +262,8 @@ def judge_urls(
     ``mined_rule`` with its ``confidence`` where one decided. A null or malformed URL has an empty
     host and path, and gets the default. URLs of any length count whole. Rows with the same id and
     URL give one result, and a null id is an id like any other.
+
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     urls = derive(
         project(pages, "page_id", url="string(url)"),

@@ -74,6 +74,8 @@ def write_archives(pages: DataFrame, folder: str, archiving: Archiving = Archivi
     its record, and spaces and control characters in a URL are percent-encoded. Records are dated by
     a ``captured_at`` column in UTC, or else by the time of writing. Rows without an id are left
     out, and a repeated id counts once, with its greatest html.
+
+    Further columns are ignored, whatever their names, and no rows give a folder without records.
     """
     spark, now = pages.sparkSession, literal(datetime.now(UTC))
     given = "try_cast(captured_at AS timestamp_ntz)" if "captured_at" in pages.columns else "NULL"
