@@ -40,7 +40,7 @@ def awkward_file(seed: int, extra: tuple[str, ...] = ()) -> str:
 
 
 def test_records_and_their_places_equal_a_sequential_reader(split, tmp_path):
-    content, path, stored = awkward_file(0, ("\r", "\0", "￿")), tmp_path / "t.csv", []
+    content, path, stored = awkward_file(0, ("\r", "\0", "\uffff")), tmp_path / "t.csv", []
     path.write_bytes(content.encode("utf-8-sig"))
     reader, line_no, expected = csv.reader(io.StringIO(content, newline="\n")), 1, []
     for cells in reader:
