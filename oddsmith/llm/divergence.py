@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddsmith.llm.count_trees import CountTrees
 from oddsmith.llm.hashing import factorize
@@ -30,6 +31,9 @@ _GROUP = ["lang", "source"]
 _PARTS = 10**9
 _PSEUDO_COUNT = 2
 _CHUNK_BYTES = 4 * CHUNK_BYTES
+# A vocabulary is broadcast up to this size, counting so many bytes a term beside its text.
+_BROADCAST_BYTES = 64 * 2**20
+_ROW_BYTES = 96
 
 # What each byte of UTF-8 becomes: A to Z lower case, and any other ASCII but letters a space.
 _TERM_BYTES = np.array(
@@ -76,7 +80,8 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         tallies = scratch.table(count_terms(texts))
         vocabulary = scratch.table(_vocabulary(tallies, audit, scratch))
-        counts = scratch.table(tallies.drop("n_docs").join(vocabulary, ["lang", "term"]))
+        kept = tallies.join(_broadcast_if_small(vocabulary), ["lang", "term"])
+        counts = scratch.table(kept.drop("n_docs"))
         groups = scratch.table(_groups(texts, counts, vocabulary, audit, scratch))
         pairs = _ranked(_divergences(counts, groups, audit), "pair")
         terms = _ranked(_surpluses(counts, groups), "term").where(f"rank <= {audit.top_terms}")
@@ -122,6 +127,13 @@ def _vocabulary(tallies: DataFrame, audit: Audit, scratch: Scratch) -> DataFrame
     return project(numbered, "lang", "term", "lang_n", term_id="place - 1")
 
 
+def _broadcast_if_small(vocabulary: DataFrame) -> DataFrame:
+    """The stored terms, marked for broadcast if they are few. Otherwise they join by a shuffle."""
+    size = f"coalesce(sum({_ROW_BYTES} + 2 * (octet_length(lang) + length(term))), 0)"
+    fits = aggregate(vocabulary, [], size=size).first().size <= _BROADCAST_BYTES
+    return F.broadcast(vocabulary) if fits else vocabulary
+
+
 def _groups(
     texts: DataFrame, counts: DataFrame, vocabulary: DataFrame, audit: Audit, scratch: Scratch
 ) -> DataFrame:
@@ -211,7 +223,9 @@ def _surpluses(counts: DataFrame, groups: DataFrame) -> DataFrame:
     """Each term that a source has more of than its language as ``item``, with its ``value``."""
 
     def share(count: str, mass: str) -> str:
-        return f"1 + CAST({count} + {_PSEUDO_COUNT} AS decimal(20)) * {_PARTS} DIV {mass}"
+        smoothed, scaled = f"({count} + {_PSEUDO_COUNT})", f"* {_PARTS} DIV {mass}"
+        wide = f"CAST({smoothed} AS decimal(20)) {scaled}"
+        return f"1 + IF({smoothed} < {2**63 // _PARTS}, {smoothed} {scaled}, {wide})"
 
     both = derive(counts.join(groups, _GROUP), p=share("n", "mass"), q=share("lang_n", "lang_mass"))
     distance = "(p - q) * (p - q) DIV (p + q)"

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from oddsmith.llm import divergence
 from oddsmith.llm.count_trees import CountTrees
 from oddsmith.llm.divergence import Audit, audit_sources, shares
 from tests.llm.support import ODD_TEXTS, prose, text_table, with_clashes
@@ -65,7 +66,10 @@ def mixed_sources() -> list[tuple]:
 
 
 @pytest.mark.parametrize("audit", [Audit(3), Audit(3, 2, 3, 2), Audit(1, 0, 0, 5)])
-def test_the_audit_equals_plain_sums_however_it_is_cut(spark, no_broadcasts, many_slices, audit):
+def test_the_audit_equals_plain_sums_however_it_is_cut(
+    spark, no_broadcasts, many_slices, monkeypatch, audit
+):
+    monkeypatch.setattr(divergence, "_BROADCAST_BYTES", 0)
     rows = mixed_sources()
     docs = with_clashes(text_table(spark, "documents", rows)).repartition(3)
     assert sorted(audit_sources(docs, audit).collect()) == plain_audit(rows, audit)
