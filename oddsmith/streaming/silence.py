@@ -2,8 +2,8 @@
 
 Each feed's state is its last sign of life, its newest beat, and whether it is stopped. The time of
 arrival is the stream's event time, so Spark's watermark is the guard's clock, and an event-time
-timeout calls on a feed that sends nothing. Pending timeouts are part of the checkpoint. They fire in
-the extra batch that Spark runs when the watermark has moved, so leave such batches switched on.
+timeout calls on a feed that sends nothing. Pending timeouts are part of the checkpoint. They fire
+in the extra batch that Spark runs when the watermark has moved, so leave such batches switched on.
 """
 
 import math

@@ -12,6 +12,7 @@ from oddsmith.jobs import features, maintenance, predictions, runs, training
 from oddsmith.jobs.refresh import CurrentFeatures, CurrentOdds
 from oddsmith.models.boosting import Boosting
 from oddsmith.plans import matches
+from oddsmith.plans.inputs import with_csv_sources
 from oddsmith.plans.training import full_training_run
 from oddsmith.schema import SOURCES
 from oddsmith.sources.audit import AuditLog
@@ -220,3 +221,19 @@ def test_settings_are_typed_like_their_defaults():
     for wrong in ("colour=red", "boosting.depth=99", "boosting=5", "bins=many"):
         with pytest.raises(ValueError):
             cli.parse_settings(training.train_and_evaluate, [wrong])
+
+
+def test_importing_chaining_and_expiring_from_the_command_line(spark, small_data, workspace, run):
+    def job(name: str, *arguments: str) -> int:
+        return run("job", name, "--workspace", workspace.root, *arguments)
+
+    with_csv_sources(spark, small_data, workspace.root)
+    assert job("import_export", "--set", "source=odds") == 0
+    assert job("score_with_model_chain") == 2
+    assert job("build_features") == job("fit_model_chain", "--set", "calibration.folds=2") == 0
+    assert job("score_with_model_chain", "--out", workspace.report("scores")) == 0
+    assert spark.read.parquet(workspace.report("scores")).where("proba_h > 0.5").count() > 0
+    assert job("repair_features") == 0
+    assert job("expire_feature_versions", "--set", "retention.keep=1") == 0
+    report = spark.read.parquet(workspace.report("feature_versions"))
+    assert column(report, "state", "version_no") == ["EXPIRED", "CURRENT"]
