@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable, Mapping, Sequence
 
+import xxhash
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from oddsmith.llm.tables import TEXT_TABLES
@@ -60,3 +61,11 @@ def by_id(df: DataFrame, key: str = "doc_id") -> Mapping[int, Row]:
     keyed = {row[key]: row for row in rows}
     assert len(keyed) == len(rows)
     return keyed
+
+
+def spark_hash(*values: bytes) -> int:
+    """What Spark's ``xxhash64`` gives for values with these little-endian bytes."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)

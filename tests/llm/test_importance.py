@@ -1,6 +1,10 @@
 """Importance weights, and the sample that is drawn by them."""
 
 import math
+import re
+from collections import Counter
+from itertools import pairwise
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +15,14 @@ from oddsmith.llm.importance import (
     Resampling,
     classify_quality,
     drop_low_quality,
+    estimate_good,
     fit_log_ratios,
     gumbel_top_k,
     hashed_grams,
     weigh,
 )
-from oddsmith.operators.frames import aggregate, derive, project
-from tests.llm.support import ODD_TEXTS, by_id, documents, text_table, with_clashes
+from oddsmith.operators.frames import aggregate, derive, local_table, project
+from tests.llm.support import ODD_TEXTS, by_id, documents, spark_hash, text_table, with_clashes
 from tests.support import assert_same_rows
 
 
@@ -66,3 +71,40 @@ def test_exactly_k_of_equal_texts_are_drawn(spark):
     labels = text_table(spark, "labels", [(0, 1), (0, 0), (1, 1)])
     verdicts = classify_quality(documents(spark, ["the same text"] * 30), labels, k=7).collect()
     assert sorted(row.draw for row in verdicts if row.kept) == list(range(1, 8))
+
+
+def plain_grams(text: str | None) -> list:
+    tokens = re.findall(r"\w+|[^\w\s]+", text or "")
+    return [*tokens, *(() if a == b else (a, b) for a, b in pairwise(tokens))]
+
+
+def test_weights_and_draws_equal_plain_counting_without_buckets(spark):
+    # The texts are made up, with so few n-grams that no two share a bucket. One spans two chunks.
+    texts = ["the cat sat.", "the dog sat, é", "buy buy now!!!", "the cat " * 150_000, None]
+    texts += ["the cat sat."] * 5
+    labels = text_table(spark, "labels", [(0, 1), (1, 1), (2, 0)])
+    settings = Resampling(buckets=2**16)
+    found = by_id(classify_quality(documents(spark, texts), labels, 4, settings))
+
+    grams, cells = list(map(plain_grams, texts)), settings.buckets + 1
+    raw, target = (Counter(gram for own in part for gram in own) for part in (grams, grams[:2]))
+    common = {gram: (n + 1) / (raw.total() + cells) for gram, n in raw.items()}
+    good = {g: (target[g] + cells * p) / (target.total() + cells) for g, p in common.items()}
+    weights = {
+        doc_id: 256 * np.mean([math.log(good[gram] / common[gram]) for gram in own])
+        for doc_id, own in enumerate(grams)
+        if own
+    }
+
+    def perturbed(doc_id: int) -> float:
+        bits = spark_hash(pack("<q", doc_id), pack("<i", settings.seed)) % 2**64 >> 12
+        return weights[doc_id] - math.log(-math.log((bits + 0.5) / 2**52))
+
+    assert tuple(found[4]) == (4, None, None, False)
+    for draw, doc_id in enumerate(sorted(weights, key=perturbed, reverse=True), start=1):
+        assert tuple(found[doc_id]) == (doc_id, pytest.approx(weights[doc_id]), draw, draw <= 4)
+
+
+def test_of_equally_good_cuts_the_middle_one_is_taken(spark):
+    rows = [(step + 0.5, {0: False, 9: True}.get(step)) for step in range(10)]
+    assert estimate_good(local_table(spark, rows, {"log_weight": "double", "good": "boolean"})) == 5
