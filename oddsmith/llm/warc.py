@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from oddsmith.errors import BrokenInputError
 from oddsmith.functions.sql import literal
 from oddsmith.llm.ragged import CHUNK_BYTES, text_chunks
 from oddsmith.llm.tables import join_ids, one_row_per_id
@@ -44,6 +45,8 @@ _RECORDS = pa.schema(
     ]
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# What Spark's writer leaves before it commits, and what it names the files that it commits.
+_UNFINISHED = re.compile(r"_temporary|part-.*\.txt")
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7F]")
 
 
@@ -151,7 +154,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     A row has ``record_type``, ``record_id``, ``captured_at`` in UTC, ``url``, ``stated_digest``,
     ``refers_to_record`` and ``page_id``, each null where the record lacks it, then its ``payload``,
     and the ``archive``, ``offset`` and ``length`` at which it lies.
+
+    A folder that :func:`write_archives` did not finish is an error too.
     """
+    names = FileSystem(spark, folder).children(folder)
+    if any(_UNFINISHED.fullmatch(name) for name in names):
+        raise BrokenInputError(f"the archives in {folder} were not written to the end")
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     files = reader.load(folder).select("path", "content")
     return derive(
