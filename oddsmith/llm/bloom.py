@@ -42,6 +42,11 @@ class Quantiser:
         return np.sqrt(np.append(0, floors[:-1] * (floors[1:] - 1))).take(levels, mode="clip")
 
 
+def most_bytes(n_occurrences: int, n_pages: int) -> int:
+    """A bound on the size of a filter and its offsets: no level exceeds the count it stands for."""
+    return n_occurrences * _BITS_PER_MEMBER // 8 + 16 * n_pages
+
+
 def build_page(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The words of a page that holds the given keys at the given levels."""
     words = np.zeros(1 + levels.sum() * _BITS_PER_MEMBER // 64, np.uint64)
@@ -66,6 +71,11 @@ def read_levels(
     return levels
 
 
+def read_page(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The level of each key on a single page."""
+    return read_levels(words, np.array([0, len(words)]), np.zeros(len(keys), int), keys)
+
+
 def _member(keys: np.ndarray, level: int, size: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word of a page, and the bits in it, that stand for each key at one level."""
     hashes = mix(keys ^ np.uint64(level << 52))

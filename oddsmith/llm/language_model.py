@@ -1,8 +1,8 @@
 """Scoring texts with an n-gram model whose counts live in a log-frequency Bloom filter.
 
 The n-grams of the whole corpus are counted exactly, shard by shard, and each shard becomes a page
-of the filter. A filter within its size limit is broadcast, and texts are scored where they lie. A
-larger one stays distributed and the n-grams travel to their pages instead, with the same scores.
+of the filter. A filter within its size limit is broadcast and probed by the tasks that score. A
+larger one stays distributed and the n-grams are probed at their pages, with the same scores.
 """
 
 import math
@@ -11,24 +11,34 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from oddsmith.llm.bloom import Quantiser, build_page, read_levels
-from oddsmith.llm.hashing import factorize
-from oddsmith.llm.ngrams import HashedTexts, counted_runs, merged_counts, shard_of
-from oddsmith.llm.page_probes import level_reader, probe_pages, read_block, text_blocks
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
+
+from oddsmith.functions.sql import double
+from oddsmith.llm.bloom import Quantiser, build_page, most_bytes, read_levels, read_page
+from oddsmith.llm.exchange import (
+    FAN_OUT,
+    PARCELS,
+    REPLIES,
+    Exchange,
+    Keys,
+    Tally,
+    answers_in,
+    reply,
+    shard_of,
+)
+from oddsmith.llm.ngrams import GRAMS, WORDS, Block, Tokens, text_blocks
 from oddsmith.llm.ragged import list_sums, offsets_of, text_chunks
-from oddsmith.llm.tables import checkpoint_alone, identified_texts
-from oddsmith.llm.words import WORD
-from oddsmith.operators.frames import aggregate, union_all
+from oddsmith.llm.tables import checkpoint_alone, identified_texts, one_row_per_id
+from oddsmith.operators.frames import aggregate, derive, project, union_all
 from oddsmith.session import shuffle_partitions
 from oddsmith.sources.scratch import Scratch
 
 BROADCAST_BYTES = 128 * 2**20
-_GRAMS_PER_PAGE = 1_500_000
-# Requests are over twice the size of their texts, so only a part is in the shuffle at a time.
-_WAVES = 2
+_KEYS_PER_SHARD = 1_500_000
 _SCORES = "doc_id bigint, score double, perplexity double"
+_WORD_SUMS = "learned boolean, n_tokens bigint, n_known bigint, logs double, types double"
 
 
 @dataclass(frozen=True)
@@ -61,28 +71,19 @@ class NgramModel:
     smoothing: Smoothing
 
 
-def fit_ngram_model(
-    docs: DataFrame, smoothing: Smoothing = Smoothing(), n_tokens: int | None = None
-) -> NgramModel:
-    """Count the n-grams of every row's whole ``text``. Knowing ``n_tokens`` saves one scan.
+def fit_ngram_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> NgramModel:
+    """Count the n-grams of every row's whole ``text``, for use with :func:`score_texts`.
 
     Tokens are the words, with A to Z in lower case, and one end mark for each text. A null text is
     empty, and repeated rows count again. A model of no texts gives every token probability 1.
     """
-    if n_tokens is None:
-        tokens = f"coalesce(sum(regexp_count(coalesce(text, ''), {WORD}) + 1), 0)"
-        n_tokens = aggregate(docs, [], n=tokens).first().n
-    needed = math.ceil(n_tokens * smoothing.order / _GRAMS_PER_PAGE)
-    shards = max(needed, shuffle_partitions(docs.sparkSession))
-
-    def build(shard: tuple[pa.Scalar], runs: pa.Table) -> pa.Table:
-        keys, counts = merged_counts(runs)
-        words = build_page(keys, smoothing.quantiser.levels(counts))
-        return pa.table({"shard": shard, "n_words": [len(words)], "words": [words.tobytes()]})
-
-    runs = counted_runs(docs, smoothing.order, shards).repartitionById(shards, "shard")
-    pages = runs.groupBy("shard").applyInArrow(build, "shard int, n_words bigint, words binary")
-    return NgramModel(checkpoint_alone(pages), shards, n_tokens, smoothing)
+    numbered = "monotonically_increasing_id()"
+    texts = project(docs, doc_id=numbered, text="string(text)", learned="true")
+    with Scratch(docs.sparkSession) as scratch:
+        blocks = scratch.table(text_blocks(texts))
+        n_tokens, _ = _sizes(blocks)
+        grams = Exchange(GRAMS, _shards(blocks, n_tokens * smoothing.order))
+        return _fit(blocks, grams, n_tokens, smoothing)
 
 
 def score_texts(
@@ -100,28 +101,127 @@ def score_texts(
     n_words = aggregate(model.pages, [], n="coalesce(sum(n_words), 0)").first().n
     if 8 * (n_words + model.shards) <= broadcast_bytes:
         return _score_by_broadcast(texts, model)
-    return _score_by_shuffle(texts, model)
+    return _score_by_exchange(texts, model)
 
 
-def _score_by_broadcast(texts: DataFrame, model: NgramModel) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(_gather_pages(model))
-    smoothing, n_tokens = model.smoothing, model.n_tokens
+def score_corpus(
+    docs: DataFrame,
+    learn_from: str = "true",
+    smoothing: Smoothing = Smoothing(),
+    broadcast_bytes: int = BROADCAST_BYTES,
+    fan_out: int = FAN_OUT,
+) -> DataFrame:
+    """Learn from the rows for which the SQL condition ``learn_from`` is true, and score all rows.
 
-    def levels_of(keys: np.ndarray) -> np.ndarray:
-        words, offsets = shared.value
-        return read_levels(words, offsets, shard_of(keys, len(offsets) - 1), keys)
+    Unlike fitting and then scoring, this splits texts into words once and shuffles n-grams once: if
+    the filter may be too large to broadcast, each page answers the parcels that it was built from,
+    and is never stored.
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            hashed = HashedTexts.of(chunk["text"])
-            keys = hashed.gram_keys(smoothing.order)
-            chances = probabilities(keys, levels_of, n_tokens, smoothing)
-            yield _summed(chunk["doc_id"], hashed.lengths + 1, chances)
+    Rows are treated as in :func:`score_texts`. Beside its columns there are ``learned``,
+    ``n_tokens``, ``n_known``, the tokens that were learned at all, ``train_tokens``, and the
+    add-one unigram baseline ``base_score``: the sum of ``log10((c + 1) / (N + V + 1))`` over the
+    tokens, each learned exactly c times among N tokens of V types.
+    """
+    learned = f"coalesce({learn_from}, false)"
+    texts = project(docs, doc_id="bigint(doc_id)", text="string(text)", learned=learned)
+    with Scratch(docs.sparkSession) as scratch:
+        blocks = scratch.table(text_blocks(one_row_per_id(texts)))
+        n_tokens, n_learned = _sizes(blocks)
+        words = Exchange(WORDS, _shards(blocks, n_tokens), fan_out)
+        grams = Exchange(GRAMS, _shards(blocks, n_tokens * smoothing.order), fan_out)
+
+        replies, shared = [derive(_word_counts(blocks, words), of_words="true")], None
+        if most_bytes(n_learned * smoothing.order, grams.shards) <= broadcast_bytes:
+            shared = _broadcast(_fit(blocks, grams, n_learned, smoothing))
+        else:
+            replies.append(derive(_gram_levels(blocks, grams, smoothing), of_words="false"))
+
+        def score(rows: pa.Table, returned: pa.Table) -> pa.Table:
+            block, of_words = Block.read(rows), pc.field("of_words")
+
+            def levels_of(keys: np.ndarray) -> np.ndarray:
+                return _probe(shared, keys) if shared else answers_in(returned.filter(~of_words))
+
+            scores = _scores(block.doc_ids, block.tokens, levels_of, n_learned, smoothing)
+            return pa.table(scores | _word_sums(block, answers_in(returned.filter(of_words))))
+
+        schema = f"{_SCORES}, {_WORD_SUMS}"
+        scored = _with_replies(blocks, union_all(replies), words.shards, score, schema)
+
+    n_types = round(aggregate(scored, [], n="coalesce(sum(types), 0)").first().n)
+    total_log = double(math.log10(n_learned + n_types + 1))
+    base_score = f"logs - n_tokens * {total_log}"
+    return derive(scored, train_tokens=f"{n_learned}L", base_score=base_score).drop("logs", "types")
+
+
+def _sizes(blocks: DataFrame) -> tuple[int, int]:
+    """How many tokens there are, and how many of them are learned from."""
+    sums = {name: f"coalesce(sum({name}), 0)" for name in ("n_tokens", "n_learned")}
+    return tuple(aggregate(blocks, [], **sums).first())
+
+
+def _shards(blocks: DataFrame, n_keys: int) -> int:
+    return max(math.ceil(n_keys / _KEYS_PER_SHARD), shuffle_partitions(blocks.sparkSession))
+
+
+def _parcels(
+    blocks: DataFrame, exchange: Exchange, counted: Callable[[Block], tuple[Keys, np.ndarray]]
+) -> DataFrame:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                block = Block.read(batch, at)
+                yield exchange.send(block.name, *counted(block))
+
+    return blocks.mapInArrow(send, PARCELS)
+
+
+def _gram_parcels(blocks: DataFrame, grams: Exchange, smoothing: Smoothing) -> DataFrame:
+    return _parcels(blocks, grams, lambda block: block.counted_grams(smoothing.order))
+
+
+def _page(tally: Tally, smoothing: Smoothing) -> np.ndarray:
+    return build_page(tally.keys, smoothing.quantiser.levels(tally.counts))
+
+
+def _fit(blocks: DataFrame, grams: Exchange, n_tokens: int, smoothing: Smoothing) -> NgramModel:
+    def build(parcels: pa.Table) -> pa.Table:
+        shard, words = parcels["node"][:1], _page(grams.tally(parcels), smoothing)
+        return pa.table({"shard": shard, "n_words": [len(words)], "words": [words.tobytes()]})
+
+    delivered = grams.deliver(_gram_parcels(blocks, grams, smoothing))
+    pages = delivered.applyInArrow(build, "shard int, n_words bigint, words binary")
+    return NgramModel(checkpoint_alone(pages), grams.shards, n_tokens, smoothing)
 
-    return texts.mapInArrow(score, _SCORES)
 
+def _word_counts(blocks: DataFrame, words: Exchange) -> DataFrame:
+    """Stored replies that tell each block how often its words are learned in all blocks."""
+    parcels = _parcels(blocks, words, Block.counted_words)
+    return checkpoint_alone(words.ask_totals(parcels, lambda tally: tally.counts))
 
-def _gather_pages(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
+
+def _gram_levels(blocks: DataFrame, grams: Exchange, smoothing: Smoothing) -> DataFrame:
+    """Stored replies that tell each block what the filter of all blocks holds for its n-grams."""
+
+    def levels(tally: Tally) -> np.ndarray:
+        return read_page(_page(tally, smoothing), tally.keys)
+
+    return checkpoint_alone(grams.ask_totals(_gram_parcels(blocks, grams, smoothing), levels))
+
+
+def _with_replies(
+    blocks: DataFrame,
+    replies: DataFrame,
+    tasks: int,
+    score: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    asked = blocks.repartition(tasks, "block").groupBy("block")
+    returned = replies.repartition(tasks, "sender").groupBy("sender")
+    return checkpoint_alone(asked.cogroup(returned).applyInArrow(score, schema))
+
+
+def _broadcast(model: NgramModel) -> Broadcast:
     """The words of all pages and their offsets, fetched one partition at a time."""
     sizes = np.zeros(model.shards, np.int64)
     listing = model.pages.select("shard", "n_words").toArrow()
@@ -130,59 +230,107 @@ def _gather_pages(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
     words = np.zeros(offsets[-1], np.uint64)
     for shard, page in model.pages.select("shard", "words").toLocalIterator():
         words[offsets[shard] : offsets[shard + 1]] = np.frombuffer(page, np.uint64)
-    return words, offsets
+    return model.pages.sparkSession.sparkContext.broadcast((words, offsets))
 
 
-def _score_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
-    smoothing, n_tokens = model.smoothing, model.n_tokens
+def _probe(shared: Broadcast, keys: np.ndarray) -> np.ndarray:
+    words, offsets = shared.value
+    return read_levels(words, offsets, shard_of(keys, len(offsets) - 1), keys)
 
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        doc_ids, hashed = read_block(block)
-        keys = hashed.gram_keys(smoothing.order)
-        chances = probabilities(keys, level_reader(keys, answers), n_tokens, smoothing)
-        return pa.table(_summed(doc_ids, hashed.lengths + 1, chances))
 
-    def scored(blocks: DataFrame) -> DataFrame:
-        answers = probe_pages(blocks, model.pages, model.shards, smoothing.order)
-        met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return checkpoint_alone(met.applyInArrow(score, _SCORES))
+def _score_by_broadcast(texts: DataFrame, model: NgramModel) -> DataFrame:
+    shared, smoothing, n_tokens = _broadcast(model), model.smoothing, model.n_tokens
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            ids, tokens = chunk["doc_id"], Tokens.of(chunk["text"])
+            yield pa.record_batch(
+                _scores(ids, tokens, lambda keys: _probe(shared, keys), n_tokens, smoothing)
+            )
+
+    return texts.mapInArrow(score, _SCORES)
+
+
+def _score_by_exchange(texts: DataFrame, model: NgramModel) -> DataFrame:
+    smoothing, n_tokens = model.smoothing, model.n_tokens
+
+    def score(rows: pa.Table, returned: pa.Table) -> pa.Table:
+        block, levels = Block.read(rows), answers_in(returned)
+        return pa.table(_scores(block.doc_ids, block.tokens, lambda _: levels, n_tokens, smoothing))
 
     with Scratch(texts.sparkSession) as scratch:
-        blocks = scratch.table(text_blocks(texts))
-        waves = (f"pmod(xxhash64(block), {_WAVES}) = {wave}" for wave in range(_WAVES))
-        return union_all(scored(blocks.where(wave)) for wave in waves)
+        blocks = scratch.table(text_blocks(derive(texts, learned="false")))
+        shards = _shards(blocks, _sizes(blocks)[0] * smoothing.order)
+        replies = _ask_pages(blocks, model, copies=math.ceil(shards / model.shards))
+        return _with_replies(blocks, replies, shards, score, _SCORES)
 
 
-def _summed(doc_ids: pa.Array, n_tokens: np.ndarray, chances: np.ndarray) -> pa.RecordBatch:
-    scores = list_sums(np.log10(chances), offsets_of(n_tokens))
-    perplexities = 10 ** (-scores / n_tokens)
-    return pa.record_batch({"doc_id": doc_ids, "score": scores, "perplexity": perplexities})
+def _ask_pages(blocks: DataFrame, model: NgramModel, copies: int) -> DataFrame:
+    """Stored replies from a model's pages, each of whose ``copies`` takes a part of its range."""
+    grams = Exchange(GRAMS, model.shards * copies)
+    nodes = f"explode(sequence(shard * {copies}, shard * {copies} + {copies - 1}))"
+    pages = project(model.pages, "words", owner=nodes).repartitionById(grams.shards, "owner")
 
+    def answer(parcels: pa.Table, page: pa.Table) -> pa.Table:
+        if len(parcels) == 0:
+            return pa.table({})
+        tally = grams.tally(parcels)
+        words = np.frombuffer(b"".join(page["words"].to_pylist()), np.uint64)
+        return reply(parcels, tally, read_page(words, tally.keys))
 
-def probabilities(
-    keys: np.ndarray,
+    def respond(owners: GroupedData) -> DataFrame:
+        return owners.cogroup(pages.groupBy("owner")).applyInArrow(answer, REPLIES)
+
+    return checkpoint_alone(grams.ask(_gram_parcels(blocks, grams, model.smoothing), respond))
+
+
+def _word_sums(block: Block, word_counts: np.ndarray) -> dict[str, np.ndarray]:
+    """What each text adds to the baseline. A learned token is its share of one of the ``types``."""
+    *_, places = WORDS.distinct(block.tokens.vocabulary)
+    counts, offsets = word_counts[places].astype(np.float64), offsets_of(block.tokens.lengths)
+
+    def summed(of_each_word: np.ndarray) -> np.ndarray:
+        return list_sums(of_each_word[block.tokens.codes], offsets)
+
+    return {
+        "learned": block.learned,
+        "n_tokens": block.tokens.lengths,
+        "n_known": summed(counts > 0),
+        "logs": summed(np.log10(counts + 1)),
+        "types": summed(1 / np.maximum(counts, 1)) * block.learned,
+    }
+
+
+def _scores(
+    doc_ids: pa.Array,
+    tokens: Tokens,
     levels_of: Callable[[np.ndarray], np.ndarray],
     n_tokens: int,
     smoothing: Smoothing,
-) -> np.ndarray:
-    """Each token's probability after those before it, given the keys of its n-grams.
+) -> dict[str, np.ndarray | pa.Array]:
+    """The scores of some texts, given a function from all their distinct keys to the levels."""
+    keys = tokens.gram_keys(smoothing.order)
+    distinct, _, codes = GRAMS.distinct(keys.ravel())
+    counts = smoothing.quantiser.counts(levels_of(distinct)[codes]).reshape(keys.shape)
+    chances = probabilities(counts, keys > 0, n_tokens, smoothing)
+    scores = list_sums(np.log10(chances), offsets_of(tokens.lengths))
+    return {"doc_id": doc_ids, "score": scores, "perplexity": 10 ** (-scores / tokens.lengths)}
 
-    An n-gram is never more frequent than the two shorter ones inside it. That spares most probes
-    for long n-grams, and corrects most of the filter's errors.
-    """
 
-    def counts_of(wanted: np.ndarray) -> np.ndarray:
-        distinct, codes = factorize(pa.array(wanted))
-        return smoothing.quantiser.counts(levels_of(distinct.to_numpy()))[codes]
+def probabilities(
+    gram_counts: np.ndarray, exists: np.ndarray, n_tokens: int, smoothing: Smoothing
+) -> np.ndarray:
+    """Each token's probability after those before it, given a row of counts for each n-gram size.
 
-    counts = counts_of(keys[0])
+    An n-gram is never more frequent than the two shorter ones inside it. That corrects most of the
+    filter's errors.
+    """
+    counts = gram_counts[0]
     # A word that was never seen counts as seen half a time.
     chances = np.minimum(np.maximum(counts, 0.5) / (n_tokens + 0.5), 1)
-    for longer in keys[1:]:
-        contexts = np.where(longer > 0, np.roll(counts, 1), 0)
-        counts = np.minimum(counts, contexts)
-        possible = counts > 0
-        counts[possible] = np.minimum(counts[possible], counts_of(longer[possible]))
+    for longer, is_there in zip(gram_counts[1:], exists[1:]):
+        contexts = np.where(is_there, np.roll(counts, 1), 0)
+        counts = np.minimum(np.minimum(counts, contexts), longer)
         share = smoothing.trust / (contexts + smoothing.half_trust_count)
         chances += share * (counts - contexts * chances)
     return chances

@@ -1,58 +1,57 @@
-"""The n-grams of texts as hash keys, and their exact counts over a corpus."""
+"""Texts as stored blocks of tokens, and their words and n-grams as keys for an exchange."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from oddsmith.llm.hashing import chain, mix
-from oddsmith.llm.packing import pack, pack_each, unpack
-from oddsmith.llm.ragged import offsets_of, text_chunks
+from oddsmith.llm.exchange import HASH_BITS, KeyKind
+from oddsmith.llm.hashing import chain, factorize, hash_strings, mix
+from oddsmith.llm.packing import narrowed, pack, pack_each, pack_words, unpack, unpack_words
+from oddsmith.llm.ragged import CHUNK_BYTES, bytes_of, offsets_of, text_chunks
 from oddsmith.llm.words import Words
 
-# Among 10^13 n-grams, keys of this many bits collide less often than a Bloom filter errs.
-KEY_BITS = 52
-# A task combines this many n-grams before it hands them to the shuffle.
-_COMBINED_KEYS = 1_500_000
+# The end mark is the empty word, which no text contains.
+_END = pa.array([b""], pa.large_binary())
+_BLOCK_BYTES = 4 * CHUNK_BYTES
+_BLOCKS = (
+    "block bigint, n_tokens bigint, n_learned bigint, doc_ids array<bigint>, "
+    "learned array<boolean>, lengths binary, codes binary, vocabulary binary"
+)
 
 
 @dataclass(frozen=True)
-class HashedTexts:
-    """All that n-grams need of some texts: their ``lengths``, and each word's code and hash."""
+class Tokens:
+    """The tokens of some texts, as ``codes`` of a ``vocabulary``, and how many each text has.
+
+    A text's tokens are its words, with A to Z in lower case, and one end mark.
+    """
 
     lengths: np.ndarray
     codes: np.ndarray
-    hashes: np.ndarray
+    vocabulary: pa.Array
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
-        """The texts' words, with A to Z in lower case."""
+        """The tokens of whole texts. A null text is empty."""
         words = Words.lower_cased(texts)
-        return cls(words.lengths, words.codes, words.vocabulary_hashes())
-
-    @classmethod
-    def unpacked(cls, parts: Iterable[bytes]) -> Self:
-        """The reverse of :meth:`packed`."""
-        return cls(*map(unpack, parts))
-
-    def packed(self) -> list[bytes]:
-        """The three arrays, compressed for one cell of a table."""
-        return [pack(self.lengths), pack(self.codes), pack(self.hashes)]
+        codes = np.insert(words.codes + 1, words.offsets[1:], 0)
+        return cls(words.lengths + 1, codes, pa.concat_arrays([_END, words.vocabulary]))
 
     def gram_keys(self, order: int) -> np.ndarray:
         """A row for each size up to ``order``, with the key of the n-gram that ends at each token.
 
-        A text's tokens are its words and one end mark. That mark also stands before its first word,
-        and n-grams that would reach back further have the key 0.
+        The end mark also stands before a text's first word, and n-grams that would reach back
+        further have the key 0.
         """
-        end, offsets = mix(np.zeros(1, np.uint64)), offsets_of(self.lengths)
-        tokens = np.insert(self.hashes[self.codes], offsets[1:], end)
-        is_first = np.zeros(len(tokens), bool)
-        is_first[offsets[:-1] + np.arange(len(self.lengths))] = True
+        word_hashes = hash_strings(*bytes_of(self.vocabulary))
+        # The end mark would otherwise have the key 0 too.
+        word_hashes[:1] = mix(word_hashes[:1])
+        tokens, is_first = word_hashes[self.codes], np.roll(self.codes == 0, 1)
 
         keys = np.empty((order, len(tokens)), np.uint64)
         hashes, too_long = tokens, np.zeros_like(is_first)
@@ -61,62 +60,108 @@ class HashedTexts:
                 hashes = chain(np.roll(hashes, 1), tokens)
             if size > 2:
                 too_long = is_first | np.roll(too_long, 1)
-            keys[size - 1] = np.where(too_long, 0, hashes >> (64 - KEY_BITS))
+            keys[size - 1] = np.where(too_long, 0, hashes >> (64 - HASH_BITS))
         return keys
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Which of so many equal ranges each key lies in."""
-    return ((keys >> (KEY_BITS - 32)) * np.uint64(shards) >> 32).view(np.int64)
+@dataclass(frozen=True)
+class Block:
+    """A few megabytes of texts: their ids, whether each is ``learned`` from, and their tokens."""
 
+    name: int
+    doc_ids: pa.Array
+    learned: np.ndarray
+    tokens: Tokens
 
-def sharded_keys(keys: np.ndarray, shards: int) -> dict[str, np.ndarray | list[bytes]]:
-    """Rising keys as the columns ``shard``, ``size`` and ``keys``, which packs a shard's gaps."""
-    owner = shard_of(keys, shards)
-    firsts = np.flatnonzero(np.diff(owner, prepend=-1))
-    gaps, sizes = np.diff(keys, prepend=np.uint64(0)), np.diff(firsts, append=len(keys))
-    gaps[firsts] = keys[firsts]
-    return {"shard": owner[firsts].astype(np.int32), "size": sizes, "keys": pack_each(gaps, sizes)}
+    @classmethod
+    def read(cls, rows: pa.Table | pa.RecordBatch, at: int = 0) -> Self:
+        """One row of :func:`text_blocks`."""
+        lengths, codes = (unpack(rows[name][at].as_py()) for name in ("lengths", "codes"))
+        tokens = Tokens(lengths, codes, unpack_words([rows["vocabulary"][at].as_py()]))
+        learned = rows["learned"][at].values.to_numpy(zero_copy_only=False)
+        return cls(rows["block"][at].as_py(), rows["doc_ids"][at].values, learned, tokens)
 
+    @property
+    def token_weights(self) -> np.ndarray:
+        """Whether each token is learned from."""
+        return np.repeat(self.learned, self.tokens.lengths)
 
-def keys_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The keys in rows of :func:`sharded_keys`, one row's after another's."""
-    return np.concatenate([unpack(gaps).cumsum() for gaps in rows["keys"].to_pylist()])
+    def counted_words(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct tokens, and how often each is learned."""
+        return self.tokens.vocabulary, np.bincount(self.tokens.codes, self.token_weights)
 
+    def counted_grams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of all n-grams, and whether each is learned."""
+        keys = self.tokens.gram_keys(order)
+        return keys.ravel(), ((keys > 0) & self.token_weights).ravel()
 
-def counted_runs(docs: DataFrame, order: int, shards: int) -> DataFrame:
-    """The n-grams of all texts, as rows of a ``shard`` and its packed ``keys`` and ``counts``.
 
-    Tasks combine their n-grams first, so the most frequent one weighs no more in its shard than one
-    entry for each run. Packing many into a row keeps the shuffle at about four bytes an entry.
+def text_blocks(texts: DataFrame) -> DataFrame:
+    """Rows of ``doc_id``, ``text`` and ``learned`` as packed blocks, each named by its first id.
+
+    Store the result, since a task that runs again may cut other blocks.
     """
-    schema = "shard int, size bigint, keys binary, counts binary"
-    return docs.select("text").mapInArrow(partial(_runs, order, shards), schema)
-
-
-def merged_counts(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of one shard's runs, and their total counts."""
-    keys = keys_of(runs)
-    counts = np.concatenate([unpack(part) for part in runs["counts"].to_pylist()])
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[firsts], np.add.reduceat(counts[order], firsts)
-
-
-def _runs(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[np.ndarray] = []
-    for chunk in text_chunks(batches):
-        keys = HashedTexts.of(chunk["text"]).gram_keys(order)
-        held.append(keys[keys > 0])
-        if sum(map(len, held)) >= _COMBINED_KEYS:
-            yield _packed_run(held, shards)
-            held = []
-    if held:
-        yield _packed_run(held, shards)
-
-
-def _packed_run(held: Iterable[np.ndarray], shards: int) -> pa.RecordBatch:
-    keys, counts = np.unique(np.concatenate(held), return_counts=True)
-    run = sharded_keys(keys, shards)
-    return pa.record_batch({**run, "counts": pack_each(counts, run["size"])})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, _BLOCK_BYTES):
+            ids, tokens = chunk["doc_id"].to_numpy(), Tokens.of(chunk["text"])
+            learned = chunk["learned"].to_numpy(zero_copy_only=False)
+            yield pa.record_batch(
+                {
+                    "block": ids[:1],
+                    "n_tokens": [len(tokens.codes)],
+                    "n_learned": [tokens.lengths[learned].sum()],
+                    "doc_ids": [ids],
+                    "learned": [learned],
+                    "lengths": [pack(tokens.lengths)],
+                    "codes": [pack(narrowed(tokens.codes))],
+                    "vocabulary": [pack_words(tokens.vocabulary)],
+                }
+            )
+
+    return texts.mapInArrow(cut, _BLOCKS)
+
+
+def _distinct_grams(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    # Sorting numbers is several times faster than sorting positions by them. So each position takes
+    # the place of its key's lowest bits, and a second sort mends the few that this misplaces.
+    bits = len(keys).bit_length()
+    rough = keys << (64 - HASH_BITS) >> bits << bits | np.arange(len(keys), dtype=np.uint64)
+    rough.sort()
+    order = (rough & (2**bits - 1)).view(np.int64)
+    nearly = keys[order]
+    mended = np.argsort(nearly, kind="stable")
+    ordered = nearly[mended]
+    is_new = np.append(True, ordered[1:] != ordered[:-1])
+    codes = np.empty(len(keys), np.int32)
+    codes[order[mended]] = is_new.cumsum(dtype=np.int32) - 1
+    distinct = ordered[is_new]
+    return distinct, distinct, codes
+
+
+def _pack_gaps(keys: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    gaps, firsts = np.diff(keys, prepend=np.uint64(0)), offsets_of(sizes)[:-1]
+    gaps[firsts] = keys[firsts]
+    return pack_each(gaps, sizes)
+
+
+def _unpack_gaps(parts: list[bytes]) -> np.ndarray:
+    return np.concatenate([unpack(gaps).cumsum() for gaps in parts])
+
+
+def _distinct_words(words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    distinct, codes = factorize(words)
+    hashes = hash_strings(*bytes_of(distinct)) >> (64 - HASH_BITS)
+    order = np.argsort(hashes, kind="stable")
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return distinct.take(order), hashes[order], places[codes]
+
+
+def _pack_word_parts(words: pa.Array, sizes: np.ndarray) -> list[bytes]:
+    return [pack_words(words[start:stop]) for start, stop in pairwise(offsets_of(sizes))]
+
+
+# An n-gram travels as its hash, in about four bytes. A word travels whole, so its count is exact.
+GRAMS = KeyKind(_distinct_grams, _pack_gaps, _unpack_gaps)
+WORDS = KeyKind(_distinct_words, _pack_word_parts, unpack_words)

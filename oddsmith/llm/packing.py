@@ -1,9 +1,12 @@
-"""Arrays of small numbers as compressed bytes, so that many of them travel in one row."""
+"""Arrays of numbers or words as compressed bytes, so that many of them travel in one row."""
 
 import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from oddsmith.llm.ragged import bytes_of
 
 # The array's type code and its size in bytes.
 _HEADER = "<cQ"
@@ -27,3 +30,25 @@ def unpack(packed: bytes) -> np.ndarray:
     kind, body = np.dtype(code.decode()), packed[struct.calcsize(_HEADER) :]
     planes = np.frombuffer(pa.decompress(body, n_bytes, "zstd"), np.uint8)
     return planes.reshape(kind.itemsize, -1).T.ravel().view(kind)
+
+
+def unpack_all(parts: list[bytes]) -> np.ndarray:
+    """The numbers of several packed arrays, one after another."""
+    return np.concatenate([unpack(part) for part in parts])
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Numbers of at least 0 in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def pack_words(words: pa.Array) -> bytes:
+    """At least one word, none with a space, compressed."""
+    data, offsets = bytes_of(words)
+    return pack(np.insert(data, offsets[1:-1], ord(" ")))
+
+
+def unpack_words(parts: list[bytes]) -> pa.Array:
+    """The words of several results of :func:`pack_words`, one after another."""
+    spaced = pa.array([b" ".join(map(unpack, parts))], pa.large_binary())
+    return pc.split_pattern(spaced, b" ").flatten()

@@ -7,7 +7,7 @@ from oddsmith.llm.divergence import audit_sources
 from oddsmith.llm.exact_duplicates import WITHOUT_SPACES, mark_copies
 from oddsmith.llm.importance import classify_quality
 from oddsmith.llm.language_id import fit_languages, identify_languages
-from oddsmith.llm.language_model import fit_ngram_model, score_texts
+from oddsmith.llm.language_model import score_corpus
 from oddsmith.llm.mixing import mix_sources
 from oddsmith.llm.near_duplicates import find_near_duplicates
 from oddsmith.llm.pieces import encode, load_vocabulary
@@ -15,7 +15,6 @@ from oddsmith.llm.prefix_trie import NODE_KEY, build_prefix_trie, with_ending_di
 from oddsmith.llm.quality_rules import judge_quality
 from oddsmith.llm.simhash import SimHash, find_similar_fingerprints
 from oddsmith.llm.tables import read_text_table
-from oddsmith.llm.unigrams import fit_unigrams, score_unigrams
 from oddsmith.llm.url_filter import ALLOW, BLOCK, judge_urls, mine_rules, rule_list
 from oddsmith.llm.urls import path_of
 from oddsmith.llm.warc import read_archives, write_archives
@@ -80,13 +79,7 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text by a trigram model and a unigram baseline that have not seen a seventh."""
     docs = read_text_table(spark, data_dir, "documents")
-    training = docs.where(f"NOT {_held_out(7)}")
-    unigrams = fit_unigrams(training)
-    baseline = score_unigrams(docs, unigrams)
-    scores = score_texts(docs, fit_ngram_model(training, n_tokens=unigrams.n_tokens))
-    both = derive(
-        baseline.join(scores, "doc_id"), held_out=_held_out(7), train_tokens=f"{unigrams.n_tokens}L"
-    )
+    both = derive(score_corpus(docs, f"NOT {_held_out(7)}"), held_out="NOT learned")
     counts = ("n_tokens", "n_known", "train_tokens")
     return both.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
 

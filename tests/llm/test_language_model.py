@@ -5,19 +5,22 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from oddsmith.llm.bloom import Quantiser, build_page, read_levels
+from oddsmith.llm.bloom import Quantiser, build_page, most_bytes, read_levels
+from oddsmith.llm.exchange import PARCELS, Exchange, answers_in
 from oddsmith.llm.hashing import mix
-from oddsmith.llm.language_model import Smoothing, fit_ngram_model, score_texts
-from oddsmith.llm.ngrams import counted_runs, merged_counts
+from oddsmith.llm.language_model import Smoothing, fit_ngram_model, score_corpus, score_texts
+from oddsmith.llm.ngrams import GRAMS, Block, text_blocks
 from oddsmith.llm.packing import pack, unpack
-from oddsmith.llm.page_probes import probe_pages, text_blocks
-from oddsmith.llm.unigrams import fit_unigrams, score_unigrams
+from oddsmith.operators.frames import derive
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, text_table, with_clashes
 from tests.support import assert_same_rows
 
 _END = b" "
+_BASELINE = ("doc_id", "n_tokens", "n_known", "base_score")
 
 
 def chatter(seed: int, n_texts: int) -> list[str]:
@@ -61,6 +64,12 @@ def plain_score(text: str | None, smoothing: Smoothing) -> float:
     return score
 
 
+def parcels_of(docs, exchange: Exchange, order: int) -> pa.Table:
+    rows = text_blocks(derive(docs, learned="true")).toArrow()
+    blocks = (Block.read(rows, at) for at in range(len(rows)))
+    return pa.Table.from_batches([exchange.send(b.name, *b.counted_grams(order)) for b in blocks])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_ngram_model(with_clashes(documents(spark, TRAINING)))
@@ -83,8 +92,43 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
 
 
 def test_ngrams_are_counted_exactly(spark):
-    _, counts = merged_counts(counted_runs(documents(spark, TRAINING), 3, 5).toArrow())
-    assert sorted(counts.tolist()) == sorted(COUNTS.values())
+    exchange = Exchange(GRAMS, 5)
+    tally = exchange.tally(parcels_of(documents(spark, TRAINING), exchange, 3))
+    assert sorted(tally.counts[tally.keys > 0].tolist()) == sorted(COUNTS.values())
+
+
+def test_keys_that_differ_only_in_their_lowest_bits_stay_apart():
+    keys = np.random.default_rng(1).integers(2**51, 2**51 + 300, 70_000).astype(np.uint64)
+    distinct, _, codes = GRAMS.distinct(keys)
+    assert np.array_equal(distinct, np.unique(keys)) and np.array_equal(distinct[codes], keys)
+
+
+def test_the_filter_is_within_its_bound(model):
+    n_words = sum(row.n_words for row in model.pages.collect())
+    assert 8 * (n_words + model.shards) <= most_bytes(3 * model.n_tokens, model.shards)
+
+
+@pytest.mark.parametrize("shards", [7, 600, 23_100, 231_000, 20_000_000])
+def test_a_sender_makes_few_small_parcels_however_large_the_corpus(shards):
+    exchange, keys = Exchange(GRAMS, shards), mix(np.arange(10**6, dtype=np.uint64)) >> 12
+    parcels = exchange.send(-5, keys, np.ones(len(keys)))
+    assert len(parcels) <= exchange.fan_out and len(exchange.spans) <= 3
+    assert parcels.nbytes < 5 * len(keys)
+
+
+def test_relays_bring_every_sender_the_totals_of_its_keys(spark):
+    exchange, rng = Exchange(GRAMS, 11, fan_out=3), np.random.default_rng(2)
+    sent = {n: mix(rng.zipf(1.3, 400).astype(np.uint64)) >> 12 for n in range(-3, 30)}
+    batches = [exchange.send(n, keys, np.ones(len(keys))) for n, keys in sent.items()]
+    parcels = spark.createDataFrame(pa.Table.from_batches(batches), PARCELS)
+    assert exchange.spans == [9, 3, 1]
+    assert max(row["count"] for row in exchange.deliver(parcels).count().collect()) <= 3
+
+    replies = exchange.ask_totals(parcels, lambda tally: tally.counts).toArrow()
+    totals = Counter(np.concatenate(list(sent.values())).tolist())
+    for sender, keys in sent.items():
+        answers = answers_in(replies.filter(pc.field("sender") == sender))
+        assert answers.tolist() == [totals[key] for key in sorted(set(keys.tolist()))]
 
 
 def test_scores_equal_plain_counting_but_for_false_positives(spark, model):
@@ -122,10 +166,10 @@ def test_a_distributed_filter_copes_without_pages_and_without_texts(spark, model
 
 
 def test_a_block_asks_once_for_an_ngram_however_often_it_occurs(spark, model):
-    blocks = text_blocks(documents(spark, ["again " * 5_000] * 20).coalesce(1))
-    answers = probe_pages(blocks, model.pages, model.shards, order=2).collect()
+    docs = documents(spark, ["again " * 5_000] * 20).coalesce(1)
+    parcels = parcels_of(docs, Exchange(GRAMS, model.shards), order=2)
     # The word and the end mark, and the three pairs that they form.
-    assert sum(len(unpack(row.levels)) for row in answers) == 5
+    assert sum(parcels["size"].to_pylist()) == 5
 
 
 @pytest.mark.parametrize("kind", [np.int16, np.int32, np.int64, np.uint64])
@@ -157,17 +201,24 @@ def test_ngrams_of_every_size_count_though_seen_once(spark):
 def test_models_of_no_texts_give_every_token_probability_one(spark):
     docs, nothing = documents(spark, ["two words", None]), documents(spark, [])
     assert [row.score for row in score_texts(docs, fit_ngram_model(nothing)).collect()] == [0, 0]
-    baseline = by_id(score_unigrams(docs, fit_unigrams(nothing)))
-    assert [tuple(baseline[n]) for n in (0, 1)] == [(0, 3, 0, 0), (1, 1, 0, 0)]
+    for limit in (0, 2**20):
+        found = by_id(score_corpus(docs, "NULL", broadcast_bytes=limit).select(*_BASELINE, "score"))
+        assert [tuple(found[n]) for n in (0, 1)] == [(0, 3, 0, 0, 0), (1, 1, 0, 0, 0)]
+        assert score_corpus(nothing, broadcast_bytes=limit).isEmpty()
 
 
-@pytest.mark.parametrize("shared_words", [0, 12])
-def test_the_baseline_is_exact_however_few_words_are_shared(spark, no_broadcasts, shared_words):
+@pytest.mark.parametrize(
+    "route", [{}, {"broadcast_bytes": 0}, {"broadcast_bytes": 0, "fan_out": 3}]
+)
+def test_a_corpus_gets_an_exact_baseline_and_the_scores_of_its_model(spark, model, route):
     counts = Counter(token for text in TRAINING for token in tokens_of(text))
     total = counts.total() + len(counts) + 1
-    texts = [*chatter(5, 10), "words never seen", *ODD_TEXTS]
-    unigrams = fit_unigrams(documents(spark, TRAINING))
-    scores = by_id(score_unigrams(documents(spark, texts), unigrams, shared_words))
+    longer_than_a_block = "unheard-of " * 400_000
+    texts = [*TRAINING, *chatter(5, 10), "words never seen", *ODD_TEXTS, longer_than_a_block]
+    docs = with_clashes(documents(spark, texts))
+    scored = score_corpus(docs, f"doc_id < {len(TRAINING)}", **route)
+    assert_same_rows(scored.select("doc_id", "score", "perplexity"), score_texts(docs, model))
+    scores = by_id(scored.select(*_BASELINE))
     for doc_id, tokens in enumerate(map(tokens_of, texts)):
         score = sum(math.log10((counts[token] + 1) / total) for token in tokens)
         known = sum(token in counts for token in tokens)
