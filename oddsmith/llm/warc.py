@@ -1,9 +1,11 @@
 """Writing pages as WARC archives, with revisit records for repeated payloads, and reading them.
 
 Files go through Spark's own writer and reader, so they may lie on any file system that Spark
-reaches, and a lost task leaves no partial file behind.
+reaches, and a lost task leaves no partial file behind. That writer names them ``part-*.txt``, and
+:func:`name_archives` gives them the usual suffix for tools that need it.
 """
 
+import fnmatch
 import re
 import uuid
 from collections.abc import Iterator
@@ -45,8 +47,8 @@ _RECORDS = pa.schema(
     ]
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# What Spark's writer leaves before it commits, and what it names the files that it commits.
-_UNFINISHED = re.compile(r"_temporary|part-.*\.txt")
+_FINISHED = "_FINISHED"
+_ARCHIVE_NAMES = "{*.warc,*.warc.gz,part-*.txt}"
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7F]")
 
 
@@ -56,12 +58,14 @@ class Archiving:
 
     Record ids derive from ``collection`` and the page's id. A payload under ``min_revisit_bytes``
     is stored again, since pointing at its first copy would save nothing. An archive holds at most
-    ``records_per_file`` records and never more than one task's pages, so one task can read it.
+    ``records_per_file`` records and ``bytes_per_file`` bytes, so one task can read it. A record
+    that is larger than that gets a file of its own.
     """
 
     collection: str = "pages"
     min_revisit_bytes: int = 100
     records_per_file: int = 20_000
+    bytes_per_file: int = 64 * 2**20
     gzip_level: int = 3
 
     def record_id(self, page_id: int) -> str:
@@ -70,7 +74,7 @@ class Archiving:
 
 
 def write_archives(pages: DataFrame, folder: str, archiving: Archiving = Archiving()) -> None:
-    """Write a record for each ``page_id``, ``url`` and ``html`` into a new folder of ``.warc.gz``.
+    """Write a record for each ``page_id``, ``url`` and ``html`` into a new folder of archives.
 
     Of the pages with one payload, that with the smallest id is a response and the others revisit
     it. Payloads of any length are stored whole, and a null one is empty. A null URL is left out of
@@ -96,15 +100,24 @@ def write_archives(pages: DataFrame, folder: str, archiving: Archiving = Archivi
         revisits = _revisits(digested, archiving, scratch)
         responses = join_ids(digested, revisits.select("page_id"), "anti", "page_id")
         captures = union_all([responses, revisits])
-        records = captures.mapInArrow(partial(_format, archiving), "record binary")
+        records = captures.mapInArrow(partial(_format, archiving), "volume bigint, record binary")
         # The text writer passes bytes through, and its separator supplies each record's last byte.
-        writer = project(records, value="string(substr(record, 1, length(record) - 1))").write
+        lines = project(records, "volume", value="string(substr(record, 1, length(record) - 1))")
+        writer = lines.write.partitionBy("volume")
         writer.option("maxRecordsPerFile", archiving.records_per_file).text(folder, "none", "\0")
+    FileSystem(spark, folder).write_text(f"{folder}/{_FINISHED}", "")
 
+
+def name_archives(spark: SparkSession, folder: str) -> None:
+    """Rename the files of :func:`write_archives` to ``.warc.gz``, one by one.
+
+    :func:`read_archives` takes both names, so this may be left out, or stop and run again.
+    """
     files = FileSystem(spark, folder)
-    for name in files.children(folder):
-        if name.endswith(".txt"):
-            files.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    for volume in fnmatch.filter(files.children(folder), "volume=*"):
+        for name in fnmatch.filter(files.children(f"{folder}/{volume}"), "part-*.txt"):
+            path = f"{folder}/{volume}/{name}"
+            files.move(path, f"{path.removesuffix('.txt')}.warc.gz")
 
 
 def _revisits(digested: DataFrame, archiving: Archiving, scratch: Scratch) -> DataFrame:
@@ -116,8 +129,16 @@ def _revisits(digested: DataFrame, archiving: Archiving, scratch: Scratch) -> Da
 
 
 def _format(archiving: Archiving, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's records, each with its ``volume``; a new one begins when the last is full."""
+    volume, filled = 0, 0
     for chunk in text_chunks(batches):
-        yield pa.record_batch({"record": [_record(archiving, **row) for row in chunk.to_pylist()]})
+        records, volumes = [_record(archiving, **row) for row in chunk.to_pylist()], []
+        for record in records:
+            if filled and filled + len(record) > archiving.bytes_per_file:
+                volume, filled = volume + 1, 0
+            filled += len(record)
+            volumes.append(volume)
+        yield pa.record_batch({"volume": volumes, "record": records})
 
 
 def _record(
@@ -149,7 +170,7 @@ def _record(
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of a folder's ``.warc`` and ``.warc.gz`` files. A damaged file is an error.
+    """Every record of the archives under a folder, plain or gzipped. A damaged file is an error.
 
     A row has ``record_type``, ``record_id``, ``captured_at`` in UTC, ``url``, ``stated_digest``,
     ``refers_to_record`` and ``page_id``, each null where the record lacks it, then its ``payload``,
@@ -157,11 +178,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     A folder that :func:`write_archives` did not finish is an error too.
     """
-    names = FileSystem(spark, folder).children(folder)
-    if any(_UNFINISHED.fullmatch(name) for name in names):
+    if _is_unfinished(FileSystem(spark, folder), folder):
         raise BrokenInputError(f"the archives in {folder} were not written to the end")
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    files = reader.load(folder).select("path", "content")
+    options = {"pathGlobFilter": _ARCHIVE_NAMES, "recursiveFileLookup": True}
+    files = spark.read.load(folder, "binaryFile", **options).select("path", "content")
     return derive(
         files.mapInArrow(_parse, from_arrow_schema(_RECORDS)),
         captured_at="try_cast(captured_at AS timestamp_ntz)",
@@ -169,6 +189,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _is_unfinished(files: FileSystem, folder: str) -> bool:
+    has_begun = any(files.exists(f"{folder}/{name}") for name in ("_temporary", "volume=0"))
+    return has_begun and not files.exists(f"{folder}/{_FINISHED}")
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
