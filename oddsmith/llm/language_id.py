@@ -35,11 +35,10 @@ from oddsmith.operators.frames import aggregate, project
 
 UNDETERMINED = "und"
 
-# The model has one weight for each language and bucket, so it never exceeds 64 MB.
-MAX_LANGUAGES = 256
-_BUCKET_BITS = 16
-_BUCKETS = 2**_BUCKET_BITS
-_NO_GRAM = _BUCKETS
+# The model has one weight for each language and bucket, and so many weights take 64 MB.
+MAX_WEIGHTS = 2**24
+_MOST_BUCKETS = 2**16
+_FEWEST_BUCKETS = 2**8
 _GRAM_LETTERS = 3
 
 # A language is written in a script if that has this share of its letters.
@@ -58,12 +57,17 @@ class LanguageModel:
     log_probabilities: np.ndarray
     uses_script: np.ndarray
 
+    @property
+    def buckets(self) -> int:
+        """How many buckets n-grams fall into. A last column of zeros stands for no n-gram."""
+        return self.log_probabilities.shape[1] - 1
+
     @classmethod
     def from_counts(cls, languages: tuple[str, ...], counts: np.ndarray) -> Self:
         """From a row for each language with its counts of n-gram buckets, and then of scripts."""
-        grams, letters = np.hsplit(counts, [_BUCKETS])
+        grams, letters = np.hsplit(counts, [-len(SCRIPTS)])
         shares = grams / np.maximum(grams.sum(axis=1, keepdims=True), 1)
-        background = (shares.mean(axis=0) + 1 / _BUCKETS) / 2
+        background = (shares.mean(axis=0) + 1 / grams.shape[1]) / 2
         smoothed = np.log((1 - _SMOOTHING) * shares + _SMOOTHING * background)
         uses_script = letters > _MIN_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)
         return cls(languages, np.pad(smoothed, [(0, 0), (0, 1)]).astype(np.float32), uses_script)
@@ -83,7 +87,7 @@ class _Spellings:
     grams: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: pa.Array) -> Self:
+    def of(cls, vocabulary: pa.Array, buckets: int) -> Self:
         closed = pc.binary_join_element_wise(pc.utf8_lower(vocabulary.cast(pa.string())), "", " ")
         encoded = bytes_of(closed)[0].tobytes().decode().encode("utf-32-le")
         alphabet, codes = factorize(pa.array(np.frombuffer(encoded, np.uint32)))
@@ -97,7 +101,7 @@ class _Spellings:
         for size in range(1, _GRAM_LETTERS + 1):
             hashes = (np.roll(hashes ^ hashes >> 29, 1) + symbols + 1) * GOLDEN
             valid = np.any(inside[:size], axis=0) & np.all(inside[1 : size - 1], axis=0)
-            grams[size - 1] = np.where(valid, hashes >> (64 - _BUCKET_BITS), _NO_GRAM)
+            grams[size - 1] = np.where(valid, (hashes >> 32) * buckets >> 32, buckets)
         return cls(
             offsets_of(pc.utf8_length(closed).to_numpy()),
             is_letter[codes],
@@ -106,47 +110,53 @@ class _Spellings:
         )
 
 
-def fit_languages(docs: DataFrame) -> LanguageModel:
+def fit_languages(docs: DataFrame, max_weights: int = MAX_WEIGHTS) -> LanguageModel:
     """Learn from the whole ``text`` of every row that has a ``lang``; repeated rows count again.
 
     Each task adds up its own counts, so a language's size has no bearing on the shuffle. Without
     any such row the model knows only ``und``.
+
+    The model goes to every task, so it keeps to ``max_weights``: by default, beyond 256 languages
+    each gets fewer buckets. That leaves room for 65,536 labels, far more than there are languages,
+    and a column with more is an error.
     """
     labelled = project(docs, lang="string(lang)", text=_TEXT).dropna()
-    found = project(docs, lang="string(lang)").dropna().distinct().take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
-        raise TrainingError(f"there are more than {MAX_LANGUAGES} languages")
+    room = max_weights // _FEWEST_BUCKETS
+    found = project(docs, lang="string(lang)").dropna().distinct().take(room + 1)
+    if len(found) > room:
+        raise TrainingError(f"{max_weights} weights are too few for over {room} languages")
     languages = tuple(sorted(row.lang for row in found)) or (UNDETERMINED,)
+    buckets = min(_MOST_BUCKETS, max_weights // len(languages))
 
-    tallies = labelled.mapInArrow(partial(_count, languages), "cell bigint, n bigint")
+    tallies = labelled.mapInArrow(partial(_count, languages, buckets), "cell bigint, n bigint")
     totals = aggregate(tallies, ["cell"], n="sum(n)").toArrow()
-    counts = np.zeros((len(languages), _BUCKETS + len(SCRIPTS)))
+    counts = np.zeros((len(languages), buckets + len(SCRIPTS)))
     counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     return LanguageModel.from_counts(languages, counts)
 
 
 def _count(
-    languages: tuple[str, ...], batches: Iterator[pa.RecordBatch]
+    languages: tuple[str, ...], buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    width = _BUCKETS + len(SCRIPTS)
+    width = buckets + len(SCRIPTS)
     counts = defaultdict(lambda: np.zeros(width))
     for batch in batches:
         for language in batch["lang"].unique():
             own = batch.filter(pc.equal(batch["lang"], language))
             for chunk in text_chunks([own], 2 * CHUNK_BYTES):
-                counts[language.as_py()] += _counts_of(Words.of(chunk["text"]))
+                counts[language.as_py()] += _counts_of(Words.of(chunk["text"]), buckets)
     for language, row in counts.items():
         cells = np.flatnonzero(row)
         offset = languages.index(language) * width
         yield pa.record_batch({"cell": offset + cells, "n": row[cells].astype(np.int64)})
 
 
-def _counts_of(words: Words) -> np.ndarray:
-    spellings = _Spellings.of(words.vocabulary)
+def _counts_of(words: Words, buckets: int) -> np.ndarray:
+    spellings = _Spellings.of(words.vocabulary, buckets)
     uses = np.repeat(np.bincount(words.codes).astype(float), np.diff(spellings.offsets))
-    grams = sum(np.bincount(row, uses, _NO_GRAM + 1) for row in spellings.grams)
+    grams = sum(np.bincount(row, uses, buckets + 1) for row in spellings.grams)
     letters = np.bincount(spellings.scripts, uses * spellings.is_letter, len(SCRIPTS))
-    return np.concatenate([grams[:_BUCKETS], letters])
+    return np.concatenate([grams[:buckets], letters])
 
 
 def identify_languages(
@@ -179,7 +189,7 @@ def identify_languages(
 
 def _word_scores(vocabulary: pa.Array, model: LanguageModel) -> tuple[np.ndarray, ...]:
     """For each word: its score in every language, its letters, and those of a known script."""
-    spellings = _Spellings.of(vocabulary)
+    spellings = _Spellings.of(vocabulary, model.buckets)
     scores = np.stack(
         [
             list_sums(weights[spellings.grams].sum(axis=0), spellings.offsets) / _GRAM_LETTERS

@@ -1,12 +1,15 @@
 """Scripts, the Viterbi search and the spans that they give."""
 
-from itertools import pairwise, product
+import math
+import random
+from collections import Counter
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
 
 from oddsmith.errors import TrainingError
-from oddsmith.llm.language_id import MAX_LANGUAGES, fit_languages, identify_languages
+from oddsmith.llm.language_id import fit_languages, identify_languages
 from oddsmith.llm.ragged import offsets_of
 from oddsmith.llm.scripts import SCRIPTS, scripts_of
 from oddsmith.llm.viterbi import best_labels
@@ -84,6 +87,58 @@ def test_odd_texts_and_ids(spark, model):
 def test_models_of_no_language_and_of_too_many(spark):
     docs = documents(spark, ["some words"])
     assert identify_languages(docs, fit_languages(docs)).first().lang_pred == "und"
-    rows = [(n, "word", str(n)) for n in range(MAX_LANGUAGES + 1)]
+    rows = [(n, "word", str(n)) for n in range(5)]
     with pytest.raises(TrainingError):
-        fit_languages(text_table(spark, "documents", rows))
+        fit_languages(text_table(spark, "documents", rows), max_weights=1_024)
+
+
+def test_a_thousand_languages_are_told_apart(spark):
+    # Made-up languages, each with six letters of its own choice.
+    alphabets = [random.Random(n).sample("abcdefghijklmnopqrstuvwxyz", 6) for n in range(1_000)]
+    rows = [(n, " ".join(prose(n, 200, own)), str(n)) for n, own in enumerate(alphabets)]
+    model = fit_languages(text_table(spark, "documents", rows), max_weights=2**21)
+    assert len(model.languages) * model.buckets <= 2**21
+    unseen = documents(spark, [" ".join(prose(-1, 20, own)) for own in alphabets])
+    found = by_id(identify_languages(unseen, model))
+    assert sum(row.lang_pred == str(n) for n, row in found.items()) > 980
+
+
+def test_spans_equal_those_of_plain_counting_and_trying_every_path(spark, model):
+    def grams(word: str) -> list[str]:
+        padded = f" {word} "
+        return [*word, *(padded[i : i + n] for n in (2, 3) for i in range(len(padded) - n + 1))]
+
+    counts = {
+        lang: Counter(g for n in range(20) for w in speech(lang, n, 200).split() for g in grams(w))
+        for lang in _LETTERS
+    }
+    totals = {lang: seen.total() for lang, seen in counts.items()}
+
+    def word_score(word: str, lang: str) -> float:
+        if (word[0] in _LETTERS["cy"]) != (lang == "cy"):
+            return -math.inf
+        score = 0.0
+        for gram in grams(word):
+            shares = {other: counts[other][gram] / totals[other] for other in counts}
+            background = (sum(shares.values()) / len(shares) + 1 / model.buckets) / 2
+            score += math.log(0.99 * shares[lang] + 0.01 * background) / 3
+        return score
+
+    def best_path(words: list[str]) -> tuple[str, ...]:
+        scores = [{lang: word_score(word, lang) for lang in _LETTERS} for word in words]
+        return max(
+            product(_LETTERS, repeat=len(words)),
+            key=lambda path: sum(score[lang] for score, lang in zip(scores, path))
+            - 12 * sum(a != b for a, b in pairwise(path)),
+        )
+
+    rng, alphabets = random.Random(3), [*_LETTERS.values(), "aefghi"]
+    texts = [[prose((n, at), 1, rng.choice(alphabets))[0] for at in range(6)] for n in range(60)]
+    found = by_id(identify_languages(documents(spark, map(" ".join, texts)), model))
+    agreeing = 0
+    for doc_id, words in enumerate(texts):
+        text, runs = " ".join(words), groupby(best_path(words))
+        spans = [(s.lang, len(text[s.start : s.stop].split())) for s in found[doc_id].spans]
+        agreeing += spans == [(lang, len(list(run))) for lang, run in runs]
+    # N-grams that share a bucket can tip a close call.
+    assert agreeing >= 57
