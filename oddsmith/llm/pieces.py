@@ -6,7 +6,7 @@ partitioned, and another seed gives the next epoch's.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from oddsmith.errors import MissingInputError
+from oddsmith.functions.sql import quoted
 from oddsmith.llm.lattice import PieceTrie, sample_pieces
 from oddsmith.llm.ragged import as_lists, bytes_of, offsets_of, text_chunks
 from oddsmith.operators.frames import derive, project
@@ -51,6 +53,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     A unigram model's scores are log probabilities. Those of a BPE model are only ranks, so its
     pieces get the probabilities that Zipf's law gives their order.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise MissingInputError(f"name a model file, or set TOKENIZER_DIR to find {DEFAULT_MODEL}")
     model = SentencePieceProcessor(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     surfaces, fallback, plain = [], {}, {}
     for piece_id in range(len(model)):
@@ -78,7 +82,11 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, sharpness: float = 0.5, seed: int = SEED
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    sharpness: float = 0.5,
+    seed: int = SEED,
+    key: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """For every row: ``doc_id``, sampled piece ``ids``, ``n_pieces`` and ``lossless``.
 
@@ -86,8 +94,8 @@ def encode(
     probable ones are drawn equally often. ``lossless`` confirms that the ids decode to the text.
     Nothing is normalised: spacing is kept, and what has no piece is spelled in bytes, as is the
     character that the vocabulary writes for a space. Texts of any length count whole. An empty text
-    has no ids, and a null text null. Null and repeated ids stay as they are, and repeated rows get
-    the same pieces.
+    has no ids, and a null text null. Null and repeated ids stay as they are, and equal texts get
+    the same pieces if their integer ``key`` columns are equal.
 
     Further columns are ignored, whatever their names, and no rows give no rows.
     """
@@ -109,10 +117,11 @@ def encode(
                 }
             )
 
+    row_key = ", ".join(f"bigint({quoted(name)})" for name in key)
     keyed = project(
         docs,
         doc_id="bigint(doc_id)",
-        seed=f"xxhash64(bigint(doc_id), {seed})",
+        seed=f"xxhash64({row_key}, {seed})",
         text="binary(string(text))",
     )
     schema = "doc_id bigint, ids array<int>, n_pieces bigint, lossless boolean"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.functions.sql import listed, quoted
-from oddsmith.operators.frames import aggregate, conform, project
-from oddsmith.session import BATCH_DEFAULTS, apply_defaults
+from oddsmith.operators.frames import aggregate, conform, derive, project
+from oddsmith.session import BATCH_DEFAULTS, apply_defaults, shuffle_partitions
 from oddsmith.sources.catalog import table_path
 from oddsmith.sources.scratch import checkpoint, materialize
 
@@ -27,6 +27,7 @@ TEXT_DEFAULTS = {**BATCH_DEFAULTS, "spark.sql.execution.arrow.maxBytesPerBatch":
 
 # A million rows of a few numbers make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
+_COPIES_PER_SLICE = 256
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +91,20 @@ def join_ids(df: DataFrame, ids: DataFrame, how: str = "inner", key: str = "doc_
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in another table, with their columns in order."""
     return join_ids(docs, dropped.select("doc_id"), "anti")
+
+
+def numbered_copies(docs: DataFrame) -> DataFrame:
+    """Every row's ``doc_id`` and ``text``, with a ``copy_no`` from 0 among the rows equal in both.
+
+    Only the texts of repeated ids are shuffled. Their copies are counted and then made anew in
+    slices, so no task gets all copies of one. Rows without an id all have the number 0.
+    """
+    texts = project(docs, doc_id="bigint(doc_id)", text="string(text)")
+    times = aggregate(texts, ["doc_id"], n="count(doc_id)")
+    repeated = materialize(times.where("n > 1").select("doc_id"))
+    counted = aggregate(join_ids(texts, repeated, "semi"), texts.columns, n="count(*)")
+    slices = derive(counted, low=f"explode(sequence(0L, n - 1, {_COPIES_PER_SLICE}))")
+    spread = slices.repartition(shuffle_partitions(docs.sparkSession), "doc_id", "low")
+    numbers = f"explode(sequence(low, least(low + {_COPIES_PER_SLICE}, n) - 1))"
+    singles = derive(without_ids(texts, repeated), copy_no="0L")
+    return singles.unionByName(project(spread, *texts.columns, copy_no=numbers))
