@@ -13,7 +13,7 @@ from oddsmith.llm.importance import drop_low_quality
 from oddsmith.llm.mixing import mixed_documents
 from oddsmith.llm.near_duplicates import drop_near_duplicates
 from oddsmith.llm.pieces import encode, load_vocabulary
-from oddsmith.llm.tables import read_text_table
+from oddsmith.llm.tables import numbered_copies, read_text_table
 from oddsmith.sources.scratch import Scratch, materialize
 
 
@@ -38,8 +38,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeated ones too, as sampled pieces. A null text has null ids."""
-    return encode(docs, load_vocabulary())
+    """Encode every row as sampled pieces, drawn anew for each repeat. A null text has null ids."""
+    return encode(numbered_copies(docs), load_vocabulary(), key=("doc_id", "copy_no"))
 
 
 STAGES = [
