@@ -7,6 +7,7 @@ from itertools import combinations, compress, product
 
 import pytest
 
+from oddsmith.llm.queries import url_verdicts
 from oddsmith.llm.url_filter import RuleMining, judge_urls, mine_rules, rule_list
 from oddsmith.operators.frames import local_table
 from tests.llm.support import by_id, prose, text_table, with_clashes
@@ -164,3 +165,39 @@ def test_every_token_of_a_long_url_counts_for_support_and_confidence(spark):
         exact = (backing / len(verdicts), backing / len(rows))
         assert (rule.confidence, rule.support) == pytest.approx(exact), rule
     assert {(f"host:{word}",) for word in filler} <= {tuple(rule.tokens) for rule in rules}
+
+
+def test_the_winning_mined_rule_equals_brute_force_also_among_ties(spark):
+    rng, words = random.Random(8), sorted(prose(8, 7))
+    bodies = [body for size in (1, 2, 3) for body in combinations(words, size)]
+    rules = [
+        ([f"path:{word}" for word in body], verdict, rng.choice([0.8, 0.9]), rng.choice([0.1, 0.2]))
+        for body in rng.sample(bodies, 30)
+        for verdict in rng.sample(["allow", "block"], rng.randint(1, 2))
+    ]
+    layout = {"key": "string", "tokens": "array<string>", "verdict": "string"}
+    layout |= {"confidence": "double", "support": "double"}
+    table = local_table(spark, [(rng.choice(rule[0]), *rule) for rule in rules], layout)
+    paths = [list(compress(words, held)) for held in product([False, True], repeat=len(words))]
+    pages = text_table(spark, "pages", enumerate(f"https://a/{'/'.join(p)}" for p in paths))
+
+    verdicts = by_id(judge_urls(pages, rule_list(spark, {}), table), "page_id")
+    for page_id, path in enumerate(paths):
+        fitting = [
+            (confidence, support, -len(tokens), verdict == "block", " ".join(tokens))
+            for tokens, verdict, confidence, support in rules
+            if {token.removeprefix("path:") for token in tokens} <= set(path)
+        ]
+        found = verdicts[page_id]
+        assert (found.verdict == "block", found.mined_rule) == max(fitting, default=(0, None))[-2:]
+
+
+def test_the_query_blocks_unlabelled_pages_by_what_it_mined(spark, tmp_path):
+    urls, expected = zip(*made_up_urls(9, 900))
+    pages = [(n, f"{url.removesuffix('7')}{n}") for n, url in enumerate(urls)]
+    labels = [(n, 1, int(verdict == "block")) for n, verdict in enumerate(expected[:700])]
+    for name, rows in {"pages": pages, "labels": labels}.items():
+        text_table(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    verdicts = by_id(url_verdicts(spark, str(tmp_path)), "page_id")
+    assert tuple(verdicts[n].verdict for n in range(900)) == expected
+    assert "block" in expected[700:]
