@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from oddsmith.functions.sql import all_of, array, quoted, total
-from oddsmith.operators.frames import aggregate, derive, join_groups, project, union_all
+from oddsmith.operators.frames import aggregate, derive, join_groups, observe, project, union_all
 from oddsmith.operators.ordering import with_row_ids
 from oddsmith.session import shuffle_partitions
 from oddsmith.sources.scratch import materialize
@@ -52,10 +52,13 @@ def left_join_all(base: DataFrame, sides: Sequence[DataFrame], keys: Sequence[st
     """Left-join several tables on the same keys, each shuffled once. A key may repeat in any."""
     keyed = all_of(f"{quoted(key)} IS NOT NULL" for key in keys)
     tables = [base, *(side.where(keyed) for side in sides)]
-    hot = _hot_keys(tables, keys)
-    if not sides or hot.count() == 0:
+    if not sides:
+        return base
+    crowded, seen = observe(_crowded_keys(tables, keys), n="count(*)")
+    crowded = materialize(crowded)
+    if seen.get["n"] == 0:
         return _chain(tables, keys)
-    hot = materialize(hot)
+    hot = _with_parts(crowded, keys)
     cool = [join_groups(table, hot, keys, "left_anti") for table in tables]
     return _chain(cool, keys).unionByName(_join_in_cells(tables, hot, keys))
 
@@ -67,17 +70,23 @@ def _chain(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     return joined
 
 
-def _hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The keys whose counts multiply to too many rows, with the ``_parts`` for each table.
+def _crowded_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The keys whose counts multiply to too many rows, with each table's count, at least 1."""
+    named = union_all(project(table, *keys, _table=str(i)) for i, table in enumerate(tables))
+    counts = {f"_n_{i}": f"greatest(count_if(_table = {i}), 1D)" for i in range(len(tables))}
+    return aggregate(named, keys, **counts).where(f"{' * '.join(counts)} > {HOT_ROWS}")
+
+
+def _with_parts(crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The crowded keys with the ``_parts`` for each table.
 
     A table's n rows of a key are cut into parts of ``n ** power`` rows, with the one power at which
     a part of each table makes ``HOT_ROWS`` together.
     """
-    named = union_all(project(table, *keys, _table=str(i)) for i, table in enumerate(tables))
-    logs = [f"ln(greatest(count_if(_table = {i}), 1))" for i in range(len(tables))]
-    power = f"ln({HOT_ROWS}) / greatest({total(logs)}, ln({HOT_ROWS}))"
+    logs = [f"ln({count})" for count in crowded.columns[len(keys) :]]
+    power = f"ln({HOT_ROWS}) / ({total(logs)})"
     parts = array(f"bigint(round(exp({log} * (1 - {power}))))" for log in logs)
-    return aggregate(named, keys, _parts=parts).where("array_max(_parts) > 1")
+    return project(crowded, *keys, _parts=parts)
 
 
 def _join_in_cells(tables: Sequence[DataFrame], hot: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -95,6 +95,14 @@ def test_a_hot_key_and_null_keys_from_one_partition_are_joined_by_many_tasks(spa
     assert max(task_sizes(joined.where("key IS NULL"))) < 250_000
 
 
+def test_joins_of_empty_tables_have_no_hot_keys(spark):
+    some = spark.range(3).toDF("key")
+    for none in (some.limit(0), some.where("key % 5 = 4")):
+        assert skew.left_join_all(none, [none], ["key"]).count() == 0
+        assert skew.left_join_all(some, [none], ["key"]).count() == 3
+    assert skew.left_join_all(some, [], ["key"]).count() == 3
+
+
 def test_a_lookup_in_an_aggregate_lets_spark_split_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
