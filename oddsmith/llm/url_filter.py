@@ -3,8 +3,14 @@
 FP-growth finds combinations of URL tokens that go with a verdict, and the most confident rule that
 fits a URL decides it (Liu, Hsu and Ma, 1998). Both kinds of rule are looked up in inverted indexes,
 so a URL meets only the rules that share a token or a domain with it.
+
+FP-growth lists every frequent subset of a basket, and a recurring URL of forty tokens has a
+trillion. So the baskets are first divided into conditional bases until none is long, which is the
+database projection of Han, Pei, Yin and Mao (2004). The base of a *stem* of tokens holds all URLs
+with that stem, cut down to the tokens that could still make a better rule of it.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -21,8 +27,13 @@ ALLOW, BLOCK = "allow", "block"
 
 _HAS_VERDICT = one_of("verdict", (ALLOW, BLOCK))
 _UNDECIDED = "n_blocked NOT IN (0, n)"
-_BLOCKED_SHARE = "n_blocked / n"
 _TALLY = {"n": "count(*)", "n_blocked": f"count_if(verdict = '{BLOCK}')"}
+_SUMS = {name: f"sum({name})" for name in _TALLY}
+_RAREST_FIRST = "sort_array(collect_list(item))"
+
+# FP-growth sends every task its list of frequent items, so one run takes bases with about so many.
+_ITEMS_PER_RUN = 100_000
+_COPIES_PER_SLICE = 10_000
 
 
 @dataclass(frozen=True)
@@ -30,8 +41,8 @@ class RuleMining:
     """Which mined rules are kept.
 
     A rule must hold for ``min_support`` of the labelled URLs, and for ``min_urls`` at least.
-    FP-growth lists every frequent subset of a basket, so it takes those of up to ``basket_tokens``
-    tokens, and longer ones are searched size by size. The rules are the same for any such limit.
+    A base is divided until none of its baskets has over ``basket_tokens`` tokens. That leaves no
+    token out, and the rules are the same for any such number.
     """
 
     min_support: float = 0.002
@@ -79,94 +90,107 @@ def mine_rules(labelled: DataFrame, mining: RuleMining = RuleMining()) -> DataFr
         held = project(urls, "url_no", "verdict", token="explode(tokens)")
         counted = aggregate(held, ["token"], **_TALLY, holders="bit_xor(xxhash64(url_no))")
         frequent = scratch.table(counted.where(f"n >= {double(least)}"))
-        baskets = scratch.table(_baskets(held, frequent.where(f"n < {n_urls}"), mining))
-        from_long = _long_combinations(baskets, least, mining, scratch)
-        proposed = union_all([_short_combinations(baskets, least, mining), *from_long])
-        spelled = derive(proposed, token="explode(tokens)").join(frequent, "token")
-        keyed = aggregate(spelled, ["tokens"], key="min_by(token, struct(n, token))")
-        index = scratch.table(project(keyed, "key", mined="struct(key, tokens)"))
-
-        matches = _combined_matches(held, index).select("verdict", "mined.*")
-        singles = project(frequent, *_TALLY, key="token", tokens="array(token)")
-        tallies = singles.unionByName(aggregate(matches, ["key", "tokens"], **_TALLY))
+        baskets = scratch.table(_baskets(held, frequent.where(f"n < {n_urls}")))
+        singles = project(frequent, *_TALLY, tokens="array(token)")
+        tallies = union_all([singles, *_combinations(baskets, least, mining, scratch)])
+
         overall = {BLOCK: totals.n_blocked, ALLOW: n_urls - totals.n_blocked}
-        rules = scratch.table(_strong_rules(tallies, overall, least, mining.min_confidence))
+        strong = scratch.table(_strong_rules(tallies, overall, least, mining.min_confidence))
+        rules = scratch.table(_keyed(_better_than_parts(strong), frequent))
         return materialize(_without_redundant(rules))
 
 
-def _baskets(held: DataFrame, frequent: DataFrame, mining: RuleMining) -> DataFrame:
-    """The ``items`` of each labelled URL: the tokens worth combining, each with its count.
+def _baskets(held: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The base of the empty ``stem``: each distinct basket of ``items``, and its tally of URLs.
 
-    An item's ``low`` and ``high`` span the shares of blocked URLs of itself and what it grew from.
-    A token that always has the same verdict stays out, since no combination can improve on it.
+    An item is a token worth combining, with its count in the base. A token that always has the same
+    verdict stays out, since no combination can improve on it.
     """
     distinct = aggregate(frequent.where(_UNDECIDED), [*_TALLY, "holders"], token="min(token)")
-    item = struct(token="token", n="n", low=_BLOCKED_SHARE, high=_BLOCKED_SHARE)
-    items = f"sort_array(collect_list({item}))"
-    baskets = aggregate(held.join(distinct, "token"), ["url_no", "verdict"], items=items)
-    return derive(baskets, is_long=f"size(items) > {mining.basket_tokens}")
+    items = held.join(project(distinct, "token", item="struct(n, token)"), "token")
+    each = aggregate(items, ["url_no", "verdict"], items=_RAREST_FIRST).where("size(items) > 1")
+    return derive(aggregate(each, ["items"], **_TALLY), stem="CAST(array() AS array<string>)")
 
 
-def _short_combinations(baskets: DataFrame, least: float, mining: RuleMining) -> DataFrame:
-    """The sets of several ``tokens`` that predict a verdict in ``least`` or more short baskets."""
-    short = project(baskets.where("NOT is_long"), items="array_append(items.token, verdict)")
-    # FP-growth rounds its count up, and measures support against the baskets that it is given.
-    miner = FPGrowth(
-        minSupport=min((least - 1e-6) / max(short.count(), 1), 1.0),
-        minConfidence=mining.min_confidence,
-        numPartitions=shuffle_partitions(baskets.sparkSession),
+def _combinations(
+    bases: DataFrame, least: float, mining: RuleMining, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The tally of every set of several ``tokens`` that could make a rule, each of them once."""
+    is_long, short = f"size(items) > {mining.basket_tokens}", []
+    while not bases.where(is_long).isEmpty():
+        wide = bases.where(is_long).select("stem").distinct()
+        short.append(bases.join(wide, "stem", "anti"))
+        headers, bases = _divide(bases.join(wide, "stem", "semi"), least, scratch)
+        yield project(headers, *_TALLY, tokens="sort_array(array_append(stem, token))")
+    if short:
+        bases = scratch.table(union_all([bases, *short]))
+
+    n_items = project(bases, "stem", token="explode(items.token)").distinct().count()
+    n_runs = math.ceil(n_items / _ITEMS_PER_RUN)
+    dealt = derive(bases, run=f"pmod(xxhash64(stem), {max(n_runs, 1)})")
+    for run, n_baskets in aggregate(dealt, ["run"], n="sum(n)").collect():
+        yield _fp_growth(dealt.where(f"run = {run}"), n_baskets, least)
+
+
+def _divide(bases: DataFrame, least: float, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """A base for every item, of the items after it: the tallies of its tokens, and its baskets.
+
+    A token leaves a base if it is rare there, has a single verdict, or with the stem fits the same
+    URLs as a smaller set does. No larger set with both could then be kept.
+    """
+    # Spark sizes tasks by bytes, but each of these rows grows to the square of its items.
+    spread = bases.repartition(shuffle_partitions(bases.sparkSession), "stem", "items")
+    named = derive(spread, basket="unhex(sha2(array_join(items.token, ' '), 256))")
+    firsts = named.selectExpr("*", "posexplode(items) AS (at, added)")
+    grown = project(
+        derive(firsts, item="explode(slice(items, at + 2, size(items)))"),
+        "basket",
+        *_TALLY,
+        stem="array_append(stem, added.token)",
+        token="item.token",
+        n_of_part="least(added.n, item.n)",
     )
-    rules = miner.fit(short).associationRules
-    found = project(rules, tokens="sort_array(antecedent)", verdict="consequent[0]")
-    return found.where(f"{_HAS_VERDICT} AND size(tokens) > 1").select("tokens")
+    tallies = aggregate(grown, ["stem", "token", "n_of_part"], **_SUMS)
+    backed = f"greatest(n_blocked, n - n_blocked) >= {double(least)}"
+    headers = scratch.table(tallies.where(f"n < n_of_part AND {backed}"))
 
+    growing = project(headers.where(_UNDECIDED), "stem", "token", item="struct(n, token)")
+    held = grown.join(growing, ["stem", "token"])
+    each = aggregate(held, ["stem", "basket", *_TALLY], items=_RAREST_FIRST)
+    merged = aggregate(each.where("size(items) > 1"), ["stem", "items"], **_SUMS)
+    return headers, scratch.table(merged)
 
-def _long_combinations(
-    baskets: DataFrame, least: float, mining: RuleMining, scratch: Scratch
-) -> Iterator[DataFrame]:
-    """For each size, the sets of ``tokens`` in any long basket that predict a verdict in all.
 
-    Each set is a ``stem`` and one more token, and two sets of one stem make the next size. A set
-    stops growing once it is rare, has a single verdict, or fits the same URLs as a part of it,
-    since no larger one could then be kept. One that is no more confident than a set it grew from
-    grows on, but would be redundant itself. Equal baskets are searched once.
+def _fp_growth(bases: DataFrame, n_baskets: int, least: float) -> DataFrame:
+    """The tally of each stem with any several of its items that ``least`` URLs of a verdict have.
+
+    Every item is spelled with its stem, so that the bases share one run and no item.
     """
-    basket = ["url_no", "is_long", *_TALLY]
-    backing = "greatest(n_blocked, n - n_blocked)"
-    distinct = aggregate(baskets, ["items", "is_long"], url_no="min(url_no)", **_TALLY)
-    stems = derive(distinct, stem="CAST(array() AS array<string>)")
-    while not stems.where("is_long").isEmpty():
-        # Spark sizes tasks by bytes, but each of these rows grows to the square of its items.
-        spread = stems.repartition(shuffle_partitions(baskets.sparkSession), "url_no", "stem")
-        firsts = spread.selectExpr("*", "posexplode(items) AS (at, added)")
-        grown = project(
-            derive(firsts, item="explode(slice(items, at + 2, size(items)))"),
-            *basket,
-            stem="array_append(stem, added.token)",
-            token="item.token",
-            n_of_part="least(added.n, item.n)",
-            low="least(added.low, item.low)",
-            high="greatest(added.high, item.high)",
-        )
-        tallies = aggregate(
-            grown,
-            ["stem", "token", "n_of_part", "low", "high"],
-            n="sum(n)",
-            n_blocked="sum(n_blocked)",
-            in_long="bool_or(is_long)",
-        )
-        promising = f"in_long AND n < n_of_part AND {backing} >= {double(least)}"
-        sets = scratch.table(tallies.where(promising))
-        confident = sets.where(f"{backing} / n >= {double(mining.min_confidence)}")
-        better = confident.where(f"{_BLOCKED_SHARE} NOT BETWEEN low AND high")
-        yield project(better, tokens="array_append(stem, token)")
-
-        low, high = f"least(low, {_BLOCKED_SHARE})", f"greatest(high, {_BLOCKED_SHARE})"
-        item = struct(token="token", n="n", low=low, high=high)
-        growing = project(sets.where(_UNDECIDED), "stem", "token", item=item)
-        held = grown.join(growing, ["stem", "token"])
-        stems = aggregate(held, [*basket, "stem"], items="sort_array(collect_list(item))")
-        stems = scratch.table(stems.where("size(items) > 1"))
+    partitions = shuffle_partitions(bases.sparkSession)
+    # FP-growth takes no weights. Equal baskets are made anew in slices, so no task makes them all.
+    slices = derive(bases, low=f"explode(sequence(0L, n - 1, {_COPIES_PER_SLICE}))")
+    numbers = f"explode(sequence(low, least(low + {_COPIES_PER_SLICE}, n) - 1))"
+    copies = derive(slices.repartition(partitions, "stem", "items", "low"), copy_no=numbers)
+    judged = f"array_append(items.token, IF(copy_no < n_blocked, '{BLOCK}', '{ALLOW}'))"
+    spelled = project(copies, items=f"transform({judged}, item -> concat_ws(' ', stem, item))")
+
+    # FP-growth rounds its count up, and measures support against the baskets that it is given.
+    support = min(max(math.ceil(least) - 0.5, 0) / n_baskets, 1.0)
+    itemsets = FPGrowth(minSupport=support, numPartitions=partitions).fit(spelled).freqItemsets
+    words = derive(itemsets, words="array_distinct(split(array_join(items, ' '), ' '))")
+    verdicts = literal([ALLOW, BLOCK])
+    split = derive(
+        words,
+        tokens=f"sort_array(array_except(words, {verdicts}))",
+        verdict=f"get(array_intersect(words, {verdicts}), 0)",
+    )
+    counts = aggregate(
+        split.where("size(items) > IF(verdict IS NULL, 1, 2)"),
+        ["tokens"],
+        n="max(freq)",
+        **{side: f"max(IF(verdict = '{side}', freq, NULL))" for side in (ALLOW, BLOCK)},
+    )
+    return project(counts, "tokens", "n", n_blocked=f"coalesce({BLOCK}, n - {ALLOW})").dropna()
 
 
 def _strong_rules(
@@ -178,10 +202,26 @@ def _strong_rules(
         struct(verdict=literal(verdict), backing=backing[verdict], share=double(n / n_urls))
         for verdict, n in overall.items()
     )
-    rated = derive(explode_rows(tallies, ["key", "tokens", "n"], sides), confidence="backing / n")
+    rated = derive(explode_rows(tallies, ["tokens", "n"], sides), confidence="backing / n")
     confident = f"confidence >= {double(min_confidence)} AND confidence > share"
     strong = rated.where(f"backing >= {double(least)} AND {confident}")
-    return project(strong, "confidence", "tokens", "verdict", "key", support=f"backing / {n_urls}")
+    return project(strong, "confidence", "tokens", "verdict", support=f"backing / {n_urls}")
+
+
+def _better_than_parts(rules: DataFrame) -> DataFrame:
+    """Drop each rule that loses to one with a token less, which takes most redundant ones cheaply.
+
+    Whatever a dropped rule would have beaten also loses to the rule that beat it.
+    """
+    parts = derive(rules, part="explode(transform(tokens, token -> array_remove(tokens, token)))")
+    rivals = parts.join(project(rules, part="tokens", rival="confidence"), "part")
+    return rules.join(rivals.where("rival >= confidence"), ["tokens", "verdict"], "anti")
+
+
+def _keyed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The rules, each with its rarest token as ``key``."""
+    spelled = derive(rules, token="explode(tokens)").join(frequent, "token")
+    return aggregate(spelled, rules.columns, key="min_by(token, struct(n, token))")
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:

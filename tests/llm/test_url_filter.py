@@ -7,6 +7,7 @@ from itertools import combinations, compress, product
 
 import pytest
 
+from oddsmith.llm import url_filter
 from oddsmith.llm.queries import url_verdicts
 from oddsmith.llm.url_filter import RuleMining, judge_urls, mine_rules, rule_list
 from oddsmith.operators.frames import local_table
@@ -80,8 +81,10 @@ def test_long_urls_lose_no_rule(spark, basket_tokens):
     assert max(len(tokens) for tokens, _ in found) > 4
 
 
-@pytest.mark.parametrize("basket_tokens", [0, 10])
-def test_a_rule_has_as_many_tokens_as_it_needs(spark, basket_tokens):
+@pytest.mark.parametrize("basket_tokens", [0, 4, 10])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, monkeypatch, basket_tokens):
+    monkeypatch.setattr(url_filter, "_ITEMS_PER_RUN", 7)
+    monkeypatch.setattr(url_filter, "_COPIES_PER_SLICE", 3)
     # Made-up URLs, which are bad only with all six words.
     words = ["ant", "bee", "cat", "dog", "eel", "fox"]
     rows = 10 * [
@@ -96,6 +99,18 @@ def test_a_rule_has_as_many_tokens_as_it_needs(spark, basket_tokens):
     assert found[tuple(f"path:{word}" for word in words), "block"] == 1
 
 
+def test_the_subsets_of_a_recurring_long_url_are_not_listed(spark):
+    # Made-up URLs: forty words that are mostly bad together, and each harmless on its own.
+    words = sorted(prose(7, 40))
+    long_url = f"https://a/{'/'.join(words)}"
+    rows = [(long_url, "block")] * 18 + [(long_url, "allow")] * 2
+    rows += [(f"https://a/{word}", "allow") for word in words] * 5
+    rules = mine_rules(local_table(spark, rows, _LAYOUT)).collect()
+    pairs = combinations([f"path:{word}" for word in words], 2)
+    assert sorted(tuple(rule.tokens) for rule in rules) == list(pairs)
+    assert {(rule.verdict, rule.confidence) for rule in rules} == {("block", 0.9)}
+
+
 def test_tokens_that_always_go_together_combine_as_one(spark):
     words = prose(6, 2_000)
     path = "/".join(words)
