@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from oddsmith.errors import TrainingError
-from oddsmith.models import blocks
+from oddsmith.models import blocks, boosting
 from oddsmith.models.base import Examples
 from oddsmith.models.boosting import Boosting, rows_of_round
 from oddsmith.models.store import load_model, save_model
@@ -122,3 +122,49 @@ def test_it_needs_a_feature_and_a_second_class(spark):
     for unfit in (replace(examples, features=()), replace(examples, counts={"H": 20})):
         with pytest.raises(TrainingError):
             Boosting().fit(unfit)
+
+
+class CountedBlocks:
+    """Rows in blocks of one size, which count how often they are cached anew."""
+
+    def __init__(self, rows: blocks.Block, size: int) -> None:
+        starts = range(0, len(rows["y"]), size)
+        self.blocks = [{name: v[at : at + size] for name, v in rows.items()} for at in starts]
+        self.n_updates = 0
+
+    def reduce(self, measure):
+        return [sum(parts) for parts in zip(*map(measure, self.blocks))]
+
+    def update(self, change):
+        self.blocks, self.n_updates = list(map(change, self.blocks)), self.n_updates + 1
+
+
+def test_a_round_reads_its_rows_at_most_twice_and_large_blocks_change_no_tree(monkeypatch):
+    rng, n, settings = np.random.default_rng(0), 30_000, Boosting(rounds=9)
+    x = rng.normal(size=(n, 5))
+    y = (x[:, 2:] + rng.gumbel(size=(n, 3))).argmax(axis=1)
+    rows = {"x": x, "y": y, "weight": 1 + y / 7, "draw": rng.integers(2**63, size=n)}
+    edges = np.quantile(x, np.arange(1, 63) / 63, axis=0).T
+    small, large = CountedBlocks(rows, 3_000), CountedBlocks(rows, n)
+    ((_, expected),) = settings._grow(edges, 3, small, [blocks.every_row])
+    assert small.n_updates == 3
+
+    read, values = [], boosting._values
+    monkeypatch.setattr(boosting, "_values", lambda *at: read.append(len(at[1])) or values(*at))
+    ((_, found),) = settings._grow(edges, 3, large, [blocks.every_row])
+    assert sum(read) < 2 * n * settings.rounds
+    assert all(map(np.array_equal, vars(found).values(), vars(expected).values()))
+
+
+def test_lost_scores_come_back_from_a_checkpoint_and_the_trees_since(spark, monkeypatch):
+    settings, examples = Boosting(rounds=11, depth=1), examples_of(spark, interacting(400, 0))
+    expected, update = settings.fit(examples), blocks.Blocks.update
+
+    def update_after_losing_every_cache(self, change):
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+        update(self, change)
+
+    monkeypatch.setattr(blocks.Blocks, "update", update_after_losing_every_cache)
+    monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 2)
+    assert np.array_equal(settings.fit(examples).trees.leaves, expected.trees.leaves)
