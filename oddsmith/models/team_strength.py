@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from oddsmith.errors import TrainingError
-from oddsmith.functions.sql import double, struct, total
+from oddsmith.functions.sql import double, listed, struct, total
 from oddsmith.models.blocks import partitions_for
 from oddsmith.operators.frames import (
     aggregate,
@@ -26,6 +26,8 @@ from oddsmith.operators.frames import (
     project,
     union_all,
 )
+from oddsmith.operators.ordering import number_rows
+from oddsmith.operators.skew import look_up
 from oddsmith.schema import KEY
 from oddsmith.sources.scratch import Scratch, materialize
 
@@ -43,6 +45,8 @@ _VENUES = ("at_home", "away")
 _DIRECTIONS = ("descent", "momentum")
 # How each kind of strength enters a log rate.
 _SIGNS = {"attack": 1, "defence": -1}
+_TEAMS_PER_BUNDLE = 256
+_HOPS = 3
 
 
 def scored_matches(fixtures: DataFrame) -> DataFrame:
@@ -56,7 +60,8 @@ def fit_team_strengths(matches: DataFrame, tolerance: float = 5e-7) -> DataFrame
     """Each team's matches, ``attack`` and ``defence``; none if home or away sides never score.
 
     The fit ends when no strength has a slope above the ``tolerance``. The pairs of teams are
-    partitioned once, and a pass shuffles only strengths and sums by team.
+    partitioned once, and a pass shuffles only strengths and sums by team. Teams that play each
+    other are bundled, so a team's sums mostly come from one task and not from one for each rival.
     """
 
     def side(own: str, other: str) -> str:
@@ -77,11 +82,11 @@ def fit_team_strengths(matches: DataFrame, tolerance: float = 5e-7) -> DataFrame
             return local_table(spark, [], STRENGTH_LAYOUT)
 
         goals = {"attack_goals": "sum(scored)", "defence_goals": "sum(conceded)"}
-        teams = scratch.table(aggregate(sides, ["team_id"], n_matches="count(*)", **goals))
+        teams = aggregate(sides, ["team_id"], n_matches="count(*)", **goals)
         counts = dict(zip(_VENUES, ("count_if(is_home)", "count_if(NOT is_home)")))
-        pairs = aggregate(sides, ["rival", "team_id"], **counts)
-        tasks = partitions_for(pairs, venues[0].n)
-        pairs = pairs.repartition(tasks, "rival").sortWithinPartitions("rival").persist()
+        pairs = scratch.table(aggregate(sides, ["rival", "team_id"], **counts))
+        teams = scratch.table(teams.join(_places(pairs), "team_id"))
+        pairs = _bundled(pairs, teams, partitions_for(pairs, venues[0].n)).persist()
         try:
             totals = np.array([venue.goals for venue in sorted(venues, reverse=True)])
             fitted = _descend(pairs, teams, totals, venues[0].n, tolerance, scratch)
@@ -90,6 +95,28 @@ def fit_team_strengths(matches: DataFrame, tolerance: float = 5e-7) -> DataFrame
             pairs.unpersist()
 
 
+def _places(pairs: DataFrame) -> DataFrame:
+    """Each team's ``place`` from 0, in order of the smallest id within a few matches of it."""
+    nearest = "least(team_id, min({}))".format
+    circles = aggregate(pairs, ["team_id"], circle=nearest("rival"))
+    for _ in range(_HOPS - 1):
+        met = look_up(pairs, project(circles, "circle", rival="team_id"), ["rival"])
+        circles = aggregate(met, ["team_id"], circle=nearest("circle"))
+    numbered = number_rows(circles, [], ["circle", "team_id"], "place")
+    return project(numbered, "team_id", place="place - 1")
+
+
+def _bundled(pairs: DataFrame, teams: DataFrame, tasks: int) -> DataFrame:
+    """The pairs, partitioned by the ``bundle`` in which their rival has a ``slot``."""
+    placed = project(
+        look_up(pairs, project(teams, "place", rival="team_id"), ["rival"]),
+        *("team_id", *_VENUES),
+        bundle=f"place DIV {_TEAMS_PER_BUNDLE}",
+        slot=f"int(place % {_TEAMS_PER_BUNDLE})",
+    )
+    return placed.repartition(tasks, "bundle").sortWithinPartitions("bundle")
+
+
 def _descend(
     pairs: DataFrame,
     teams: DataFrame,
@@ -138,7 +165,11 @@ def _measure(pairs: DataFrame, teams: DataFrame, bases: np.ndarray) -> DataFrame
             pull = f"{kind}_pull_{name}"
             rivals[pull], faced[pull] = f"{other}_{name}", f"{total(exposures)} * {pull}"
             found[f"{kind}_turns_{name}"] = f"({expected} + 1) * {kind}_{name} - {own} * {pull}"
-    met = pairs.join(project(teams, rival="team_id", **rivals), "rival")
+    offered = project(teams, "place", bundle=f"place DIV {_TEAMS_PER_BUNDLE}", **rivals)
+    in_slots = f"sort_array(collect_list(struct(place, {listed(rivals)})))"
+    bundles = aggregate(offered, ["bundle"], rivals=in_slots)
+    met = project(pairs.join(bundles, "bundle"), "team_id", *_VENUES, rival="rivals[slot]")
+    met = met.select("team_id", *_VENUES, "rival.*")
     gathered = aggregate(
         union_all([teams, project(met, "team_id", **faced)]),
         ["team_id"],

@@ -194,3 +194,21 @@ def test_teams_that_never_meet_and_sides_that_never_score(spark):
     fitted = team_strength.fit_team_strengths(matches)
     assert_team_optimum(matches.toPandas(), fitted.toPandas(), 1e-6)
     assert team_strength.fit_team_strengths(matches.where("away_goals = 0")).isEmpty()
+
+
+def test_the_rivals_of_a_team_lie_in_few_tasks(spark, monkeypatch):
+    divisions = np.random.default_rng(0).permutation(2_000).reshape(-1, 8).tolist()
+    games = [(home, away) for teams in divisions for home in teams for away in teams if home < away]
+    names = ("match_id", "home_team_id", "away_team_id", "home_goals", "away_goals")
+    fixtures = [dict(zip(names, (n, *game, 1, 1))) for n, game in enumerate(games)]
+    sent, measure = [], team_strength._measure
+
+    def count_sums(pairs, *rest):
+        sent.append(pairs.selectExpr("team_id", "spark_partition_id()").distinct().count())
+        return measure(pairs, *rest)
+
+    monkeypatch.setattr(team_strength, "_measure", count_sums)
+    matches = table_of(spark, "fixtures", fixtures).select(*names)
+    fitted = team_strength.fit_team_strengths(matches)
+    assert_team_optimum(matches.toPandas(), fitted.toPandas(), 1e-6)
+    assert max(sent) < 2_100
