@@ -45,3 +45,13 @@ def quotes_in_largest_task(spark, monkeypatch, operator) -> int:
 
 def test_opening_and_last_prices(spark, monkeypatch):
     assert quotes_in_largest_task(spark, monkeypatch, quotes.open_close_last) < 2 * ROWS
+
+
+def test_joins_of_several_large_tables(spark):
+    base, *sides = (
+        spark.range(10 * ROWS, numPartitions=2).selectExpr("id AS key", f"id AS {name}")
+        for name in "abc"
+    )
+    joined = skew.left_join_all(base, sides, ["key"])
+    assert joined.where("a = b AND b = c").count() == 10 * ROWS
+    assert largest_task(joined) < ROWS / 2
