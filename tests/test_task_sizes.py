@@ -55,3 +55,7 @@ def test_joins_of_several_large_tables(spark):
     joined = skew.left_join_all(base, sides, ["key"])
     assert joined.where("a = b AND b = c").count() == 10 * ROWS
     assert largest_task(joined) < ROWS / 2
+
+
+def test_late_line_moves(spark, monkeypatch):
+    assert quotes_in_largest_task(spark, monkeypatch, quotes.late_line_moves) < 2 * ROWS
