@@ -12,7 +12,9 @@ from oddsmith.operators.fixtures import with_kickoff
 from oddsmith.operators.frames import aggregate, derive, explode_rows, project
 from oddsmith.operators.ordering import running_sums
 from oddsmith.schema import CLASSES, KEY, LABEL
+from oddsmith.session import tasks_for
 from oddsmith.settings import require_range
+from oddsmith.sources.scratch import materialize
 
 FORM_WINDOW = 3 * WEEK
 
@@ -64,11 +66,12 @@ def team_form(sides: DataFrame, span: timedelta = FORM_WINDOW) -> DataFrame:
 
     Time is cut into periods as long as the span, so every window is the end of one period and the
     start of the next. Those two are running sums, one backwards and one forwards. No matches are
-    paired, a team with any number of them is spread over slices, and since nothing is subtracted,
-    an absurd value spoils only the windows that hold it.
+    paired, a team with any number of them is spread over slices of bounded size, and since nothing
+    is subtracted, an absurd value spoils only the windows that hold it.
     """
     length = span // MICROSECOND
     require_range("span", length, 1)
+    sides = materialize(sides)
     timed = derive(sides, t=micros_between(literal(datetime.min), "kickoff_utc"))
     period = f"t DIV {length}"
     roles = [
@@ -82,6 +85,7 @@ def team_form(sides: DataFrame, span: timedelta = FORM_WINDOW) -> DataFrame:
         line,
         ["team_id", "period", "forwards"],
         ["position", "adds", KEY],
+        tasks_for(sides.sparkSession, len(roles) * sides.count()),
         **{name: f"IF(adds, {value}, 0)" for name, value in _TALLIES.items()},
     )
     both = aggregate(summed.where("NOT adds"), _SIDE, **{name: f"sum({name})" for name in _TALLIES})

@@ -3,7 +3,7 @@
 import pytest
 
 from oddsmith import session
-from oddsmith.operators import quotes, skew
+from oddsmith.operators import form, ordering, quotes, skew
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
 
@@ -59,3 +59,14 @@ def test_joins_of_several_large_tables(spark):
 
 def test_late_line_moves(spark, monkeypatch):
     assert quotes_in_largest_task(spark, monkeypatch, quotes.late_line_moves) < 2 * ROWS
+
+
+def test_team_form(spark, monkeypatch):
+    sides = spark.range(5 * ROWS).selectExpr(
+        *("id AS match_id", "'home' AS side", "id % 7 AS team_id", "'H' AS result", "true AS won"),
+        *("1D AS xg_for", "2D AS xg_against", f"{KICKOFF} + id * INTERVAL 1 HOUR AS kickoff_utc"),
+    )
+    sliced, spread = [], ordering.Slices.for_windows
+    monkeypatch.setattr(ordering.Slices, "for_windows", lambda s: sliced.append(s) or spread(s))
+    assert form.team_form(sides).agg({"n_matches": "max"}).first()[0] == 21 * 24 // 7 - 1
+    assert largest_task(spread(sliced[0])) < 2 * ROWS
