@@ -1,5 +1,7 @@
 """Larger tables make more tasks, not larger ones."""
 
+from functools import partial
+
 import pytest
 
 from oddsmith import session
@@ -70,3 +72,9 @@ def test_team_form(spark, monkeypatch):
     monkeypatch.setattr(ordering.Slices, "for_windows", lambda s: sliced.append(s) or spread(s))
     assert form.team_form(sides).agg({"n_matches": "max"}).first()[0] == 21 * 24 // 7 - 1
     assert largest_task(spread(sliced[0])) < 2 * ROWS
+
+
+def test_closing_prices_of_positions(spark, monkeypatch):
+    line = ("id AS match_id", "'b' AS bookmaker", "'H' AS selection")
+    value = partial(quotes.closing_line_value, spark.range(9).selectExpr(*line, "3D AS taken_odds"))
+    assert quotes_in_largest_task(spark, monkeypatch, value) < 2 * ROWS
