@@ -168,3 +168,26 @@ def test_lost_scores_come_back_from_a_checkpoint_and_the_trees_since(spark, monk
     monkeypatch.setattr(blocks.Blocks, "update", update_after_losing_every_cache)
     monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 2)
     assert np.array_equal(settings.fit(examples).trees.leaves, expected.trees.leaves)
+
+
+def test_features_that_follow_one_another_share_their_additions(monkeypatch):
+    rng, n = np.random.default_rng(0), 20_000
+    price, other, cards = (rng.integers(n_bins, size=n) for n_bins in (64, 64, 3))
+    bins = np.array([price, other, cards, 63 - price, other // 2], np.uint8)
+    bundles, added, add_at = boosting._bundled(bins), [], boosting._add_at
+    monkeypatch.setattr(boosting, "_add_at", lambda *at: added.append(len(at[1])) or add_at(*at))
+    for rows in (np.arange(n), np.arange(7), np.arange(0)):
+        values = rng.integers(-99, 99, size=(2, len(rows))) * (1 + 2j)
+        expected = [values @ (line[rows, None] == np.arange(64)) for line in bins]
+        found = boosting._sum_by_bin(values, bundles, rows, len(bins), 64)
+        assert np.array_equal(found, np.stack(expected, axis=1))
+    assert sum(added) < 2.1 * n
+
+
+def test_large_blocks_are_cached_as_small_records_and_come_back_whole(spark):
+    n = 200_000
+    with blocks.Blocks(spark.range(n).selectExpr("id", "array(id, 1L) AS x"), 1, n) as held:
+        held.update(lambda block: {**block, "lines": block["x"].T, "none": np.empty(0)})
+        sums = held.reduce(lambda block: [(block["lines"][0] == block["id"]).sum(), 1])
+        assert sums == [n, 2]
+        assert held._pieces.map(len).max() == blocks._PIECE_BYTES
