@@ -5,7 +5,9 @@ import pandas as pd
 import pytest
 
 from oddsmith.functions.probability import proba_names
-from oddsmith.models import calibration
+from oddsmith.models import calibration, cross_calibration
+from oddsmith.models.base import Examples
+from oddsmith.models.boosting import Boosting
 from oddsmith.models.sigmoid import fit_sigmoid
 from oddsmith.operators.forecasts import settled
 from oddsmith.operators.frames import local_table
@@ -97,3 +99,24 @@ def test_the_method_is_chosen_on_later_weeks(spark, data, logged):
             expected = (len(early), len(late), *score, score == min(scores.values()))
             assert found.pop((model, method)) == pytest.approx(expected, rel=1e-7)
     assert not found
+
+
+def test_members_get_exact_isotonic_maps_from_few_shuffled_rows(spark, monkeypatch):
+    rows = brute_force.noisy(3_000).assign(fold=np.arange(3_000) % 2)
+    examples = Examples.of(spark.createDataFrame(rows).coalesce(2), ["a", "b"], keep=["fold"])
+    shuffled, fit = [], cross_calibration.fit_isotonic_runs
+
+    def noted(runs, *arguments):
+        shuffled.extend(row.range_no for row in runs.collect())
+        return fit(runs, *arguments)
+
+    monkeypatch.setattr(cross_calibration, "fit_isotonic_runs", noted)
+    monkeypatch.setattr(cross_calibration, "TASK_ROWS", 300)
+    settings = cross_calibration.Calibration("isotonic", 2)
+    model = cross_calibration.fit_calibrated(Boosting(rounds=4), examples, settings)
+    assert len(shuffled) <= 60 and set(shuffled) == set(range(5))
+    for fold, (member, maps) in enumerate(zip(model.members, model.maps)):
+        held = (rows.fold == fold).to_numpy()
+        for label, scores, to in zip("ADH", member.scores(rows[["a", "b"]].to_numpy()).T, maps):
+            expected = brute_force.isotonic(scores[held], (rows.label == label).to_numpy()[held])
+            assert np.allclose(to(scores), expected(scores), 0, 1e-12)
