@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import ProbabilisticClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -33,19 +33,32 @@ _COLUMNS = {
     "rawPredictionCol": "_raw",
     "predictionCol": "_prediction",
 }
+# Every running fit caches its own copy of its rows. Too many at once push each other out of memory.
+_FITTED_ROWS_PER_CORE = 500_000
+
+
+def _fits_at_once(spark: SparkSession, n_rows: int, least: int) -> int:
+    """How many fits of ``n_rows`` rows each should run side by side."""
+    room = _FITTED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(max(room // n_rows, least), 8)
+
+
+def _stages(
+    classifier: ProbabilisticClassifier, features: Sequence[str]
+) -> tuple[VectorAssembler, ProbabilisticClassifier]:
+    named = classifier.copy({classifier.getParam(param): name for param, name in _COLUMNS.items()})
+    return VectorAssembler(inputCols=list(features), outputCol="_features"), named
 
 
 def fit_pipeline(
     classifier: ProbabilisticClassifier, examples: Examples, where: str = "true"
 ) -> PipelineModel:
     """Fit a classifier on some of the examples, with all its settings but its column names."""
-    named = classifier.copy({classifier.getParam(param): name for param, name in _COLUMNS.items()})
-    assembler = VectorAssembler(inputCols=list(examples.features), outputCol="_features")
     rows = derive(examples.rows.where(where), y_true=class_index("label", examples.classes))
-    return Pipeline(stages=[assembler, named]).fit(rows)
+    return Pipeline(stages=list(_stages(classifier, examples.features))).fit(rows)
 
 
-def with_probabilities(model: PipelineModel, df: DataFrame, names: Sequence[str]) -> DataFrame:
+def with_probabilities(model: Transformer, df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add a fitted pipeline's probabilities under the given names."""
     scored = model.transform(df).withColumn("_probability", vector_to_array("_probability"))
     columns = {name: f"_probability[{position}]" for position, name in enumerate(names)}
@@ -66,20 +79,32 @@ class CalibratedPipelines:
     def fit(
         cls, classifier: ProbabilisticClassifier, examples: Examples, calibration: Calibration
     ) -> Self:
-        """For each ``fold`` of the examples, fit on the others and calibrate on it."""
-        fits = (
-            partial(fit_pipeline, classifier, examples, f"fold <> {fold}")
-            for fold in range(calibration.folds)
-        )
-        members, classes = concurrently(examples.rows.sparkSession, *fits), examples.classes
-        held_out = union_all(
-            with_probabilities(member, examples.rows.where(f"fold = {fold}"), proba_names(classes))
-            for fold, member in enumerate(members)
-        )
-        truth = class_index("label", classes)
-        settled = project(held_out, *proba_names(classes), member="fold", y_true=truth)
-        maps = checkpoint(fit_calibration(settled, calibration.method, ["member"], classes))
-        return cls(examples.features, classes, calibration.method, tuple(members), maps)
+        """For each ``fold`` of the examples, fit on the others and calibrate on it.
+
+        Every fit reads its rows several times, so their vectors are assembled once for all.
+        """
+        spark, classes = examples.rows.sparkSession, examples.classes
+        assembler, named = _stages(classifier, examples.features)
+        # A setting such as the weight column may name a feature.
+        unused = set(examples.features) - set(map(str, named.extractParamMap().values()))
+        vectors = derive(assembler.transform(examples.rows), y_true=class_index("label", classes))
+        # Told the number of classes, a classifier needs no pass to find it.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+        vectors = vectors.drop(*unused).withMetadata("y_true", nominal).persist()
+        try:
+            others = (vectors.where(f"fold <> {fold}") for fold in range(calibration.folds))
+            fits = (partial(named.copy().fit, rows) for rows in others)
+            models = concurrently(spark, *fits, at_once=_fits_at_once(spark, examples.n, 2))
+            held_out = union_all(
+                with_probabilities(model, vectors.where(f"fold = {fold}"), proba_names(classes))
+                for fold, model in enumerate(models)
+            )
+            settled = project(held_out, *proba_names(classes), "y_true", member="fold")
+            maps = checkpoint(fit_calibration(settled, calibration.method, ["member"], classes))
+        finally:
+            vectors.unpersist()
+        members = tuple(PipelineModel([assembler.copy(), model]) for model in models)
+        return cls(examples.features, classes, calibration.method, members, maps)
 
     def predict(self, df: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add the mean of the members' calibrated probabilities under the given names."""
@@ -150,4 +175,7 @@ def cross_validate(
             predict = partial(with_probabilities, fit_pipeline(classifier, training))
         return materialize(predict(held, proba_names(classes)))
 
-    return union_all(concurrently(rows.sparkSession, *(partial(forecast, fold) for fold in others)))
+    spark, fits = rows.sparkSession, calibration.folds if calibration else 1
+    at_once = _fits_at_once(spark, examples.n * fits, 1)
+    forecasts = (partial(forecast, fold) for fold in others)
+    return union_all(concurrently(spark, *forecasts, at_once=at_once))

@@ -8,6 +8,7 @@ from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 
 from oddsmith.errors import TrainingError
 from oddsmith.functions.probability import proba_names
+from oddsmith.models import mllib
 from oddsmith.models.base import Examples
 from oddsmith.models.cross_calibration import Calibration
 from oddsmith.models.mllib import cross_validate
@@ -69,3 +70,21 @@ def test_too_few_training_examples_of_a_class_are_an_error(spark):
         cross_validate(NaiveBayes(), examples, 5, Calibration("sigmoid", 5))
     with pytest.raises(TrainingError):
         cross_validate(NaiveBayes(), replace(examples, rows=examples.rows.where("match_id > 3")))
+
+
+def test_few_large_fits_run_at_once_and_they_share_their_vectors(spark, monkeypatch):
+    running, seen, fit = [], [], NaiveBayes._fit
+
+    def watched(self, rows):
+        running.append(self)
+        seen.append((len(running), set(FEATURES) & set(rows.columns)))
+        try:
+            return fit(self, rows)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(NaiveBayes, "_fit", watched)
+    monkeypatch.setattr(mllib, "_FITTED_ROWS_PER_CORE", 0, raising=False)
+    bayes, examples = NaiveBayes(modelType="gaussian"), examples_of(spark, noisy(90))
+    assert cross_validate(bayes, examples, 2, Calibration("isotonic", 3)).count() == 90
+    assert len(seen) == 6 and all(n <= 2 and not unassembled for n, unassembled in seen)
