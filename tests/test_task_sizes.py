@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from oddsmith import session
+from oddsmith.models import blocks
 from oddsmith.operators import form, ordering, quotes, skew
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
@@ -78,3 +79,11 @@ def test_closing_prices_of_positions(spark, monkeypatch):
     line = ("id AS match_id", "'b' AS bookmaker", "'H' AS selection")
     value = partial(quotes.closing_line_value, spark.range(9).selectExpr(*line, "3D AS taken_odds"))
     assert quotes_in_largest_task(spark, monkeypatch, value) < 2 * ROWS
+
+
+def test_the_last_wave_of_a_pass_leaves_no_core_idle(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_PARTITION_ROWS", ROWS)
+    cores = spark.sparkContext.defaultParallelism
+    n_rows = (cores + 1) * ROWS
+    with blocks.Blocks(spark.range(n_rows), n_rows) as held:
+        assert held.reduce(lambda block: [len(block["id"]), 1]) == [n_rows, 2 * cores]
