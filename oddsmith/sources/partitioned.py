@@ -1,8 +1,8 @@
 """Plain partitioned Parquet that many small runs keep current.
 
-A run reads and writes only the partitions that its rows fall in, and Spark prunes the others. Both
-ways of writing can be repeated, so a run that stopped is simply run again. Any Parquet reader can
-open these tables. Each has one writer at a time.
+A run reads and writes only the partitions that its rows fall in, and Spark prunes the others.
+Adding new keys and merging can be repeated, so a run that stopped is simply run again. Any Parquet
+reader can open these tables. Each has one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -51,11 +51,17 @@ class PartitionedTable:
         This is an exact memory of what was seen, however long ago.
         """
         touched = self._touched_by(rows)
-        distinct = conform(rows, self.layout).dropDuplicates(list(self.key))
-        unseen = join_groups(distinct, self._read(touched).select(*self.key), self.key, "anti")
-        append_periods(self._placed(unseen), self.path, *self._partitions)
+        self.append(self._unseen(rows, touched))
         return self._read(touched)
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One row for each key that the table lacks."""
+        return self._unseen(rows, self._touched_by(rows))
+
+    def append(self, unseen: DataFrame) -> None:
+        """Add rows whose keys the table is known to lack. This cannot be repeated."""
+        append_periods(self._placed(unseen), self.path, *self._partitions)
+
     def merge(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows of some ``keys`` by ``change`` of them; return the partitions concerned.
 
@@ -97,6 +103,10 @@ class PartitionedTable:
     def _placed(self, rows: DataFrame) -> DataFrame:
         return derive(conform(rows, self.layout), **self._bucket)
 
+    def _unseen(self, rows: DataFrame, touched: str) -> DataFrame:
+        distinct = conform(rows, self.layout).dropDuplicates(list(self.key))
+        return join_groups(distinct, self._read(touched).select(*self.key), self.key, "anti")
+
     def _touched_by(self, rows: DataFrame) -> str:
         """A filter for the rows' partitions, whose number the calendar and the buckets bound."""
         name = f"concat_ws('/', {listed(self._partitions)})"

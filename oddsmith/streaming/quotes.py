@@ -12,20 +12,23 @@ from oddsmith.operators.frames import derive, project
 from oddsmith.schema import KEY, TABLES
 from oddsmith.session import concurrently
 from oddsmith.settings import FRESHNESS
+from oddsmith.sources.filesystem import FileSystem
 from oddsmith.sources.partitioned import PartitionedTable
 from oddsmith.sources.scratch import Scratch
 from oddsmith.streaming.monitor import Monitor
 
 _LINE = {KEY: "bigint", "bookmaker": "string", "selection": "string"}
 _QUOTE = {"quote_id": "bigint", **_LINE, "quoted_at": "timestamp_ntz", "odds": "double"}
+_LINE_NOTES = {"days": "collect_set(quoted_on)", **quotes.OPENING_QUOTE}
 
 
 @dataclass(frozen=True)
 class QuoteBoard(Monitor):
     """The opening and latest price of every line. Stale and invalid quotes go to a quarantine.
 
-    Every accepted quote is stored once, by its day and match. The lines that a batch touches are
-    worked out again from those, and the board notes on which days each line's quotes lie.
+    Every accepted quote is stored once, by its day and match, and a batch adds its unseen quotes to
+    the board. If a run stops between the two writes, the lines of that batch are worked out again
+    from the stored quotes. For that, the board notes on which days each line's quotes lie.
     """
 
     freshness: timedelta = FRESHNESS
@@ -37,7 +40,7 @@ class QuoteBoard(Monitor):
 
     def result(self) -> DataFrame:
         """One row for each line."""
-        return self._board.read().drop("days")
+        return self._board.read().drop("days", *quotes.OPENING_QUOTE)
 
     def quarantined(self) -> DataFrame:
         """Each refused quote once, with the reason."""
@@ -58,6 +61,8 @@ class QuoteBoard(Monitor):
             "last_quoted_at": "timestamp_ntz",
             "last_quote_id": "bigint",
             "days": "array<date>",
+            "open_quoted_at": "timestamp_ntz",
+            "open_quote_id": "bigint",
         }
         return self._table("quote_board", layout, quotes.LINE, bucket_by=[KEY])
 
@@ -74,13 +79,45 @@ class QuoteBoard(Monitor):
         )
 
     def _post(self, accepted: DataFrame) -> None:
-        def requoted(lines: DataFrame) -> DataFrame:
-            earlier = project(lines, *quotes.LINE, quoted_on="explode(days)")
-            history = self._accepted.matching(earlier.union(accepted.select(earlier.columns)))
-            return quotes.quote_board(history, days="collect_set(quoted_on)")
-
-        self._accepted.append_new(accepted)
-        self._board.merge(accepted, requoted)
+        """Store the quotes and update their lines. An empty folder's name says if both agree."""
+        files = FileSystem(self.spark, self._board.path)
+        posting, posted = (f"{self._board.path}/{name}" for name in ("_posting", "_posted"))
+        is_current = files.exists(posted) or not files.exists(self._accepted.path)
+        if files.exists(posted):
+            files.move(posted, posting)
+        else:
+            files.make_folder(posting)
+        if is_current:
+            self._add_unseen(accepted)
+        else:
+            self._accepted.append_new(accepted)
+            self._board.merge(accepted, lambda known: self._requoted(known, accepted))
+        files.move(posting, posted)
+
+    def _add_unseen(self, accepted: DataFrame) -> None:
+        with Scratch(self.spark) as scratch:
+            unseen = scratch.table(self._accepted.unseen(accepted))
+            added, _ = concurrently(
+                self.spark,
+                lambda: scratch.table(quotes.quote_board(unseen, **_LINE_NOTES)),
+                lambda: self._accepted.append(unseen),
+            )
+
+            def extended(lines: DataFrame) -> DataFrame:
+                known = scratch.table(lines)
+                # A line that was stored without its opening time cannot be merged.
+                if not known.where("open_quoted_at IS NULL").isEmpty():
+                    return self._requoted(known, unseen)
+                days = "array_distinct(flatten(collect_list(days)))"
+                return quotes.merge_boards(known.unionByName(added), days=days)
+
+            self._board.merge(added, extended)
+
+    def _requoted(self, known: DataFrame, accepted: DataFrame) -> DataFrame:
+        """The lines of the accepted quotes, from all that is stored for them."""
+        earlier = project(known, *quotes.LINE, quoted_on="explode(days)")
+        history = self._accepted.matching(earlier.union(accepted.select(earlier.columns)))
+        return quotes.quote_board(history, **_LINE_NOTES)
 
 
 @dataclass(frozen=True)

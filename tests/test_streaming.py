@@ -180,3 +180,39 @@ def test_a_quote_counts_once_years_later_and_other_lines_are_not_read(workspace,
     found = board.select("match_id", "n_quotes", "open_odds", "last_odds").collect()
     assert sorted(found) == [(7, 4, 2.0, 5.0), (8, 1, 10.0, 10.0)]
     assert has_no_state(workspace, "quote_board")
+
+
+def quote_of_day(day: int) -> dict:
+    times = dict.fromkeys(("quoted_at", "received_at"), NOON + timedelta(days=day))
+    line = {"match_id": 1, "bookmaker": "b", "selection": "H"}
+    return {**times, **line, "quote_id": day, "odds": 2.0 + day}
+
+
+def test_a_line_is_extended_without_reading_its_earlier_quotes(workspace, deliver):
+    monitor = QuoteBoard(workspace, buckets=1)
+    deliver(monitor, "odds_quotes", [quote_of_day(1), quote_of_day(3)])
+    with unreadable(Path(workspace.table("accepted_quotes"))):
+        deliver(monitor, "odds_quotes", [quote_of_day(0), quote_of_day(2)])
+    board = deliver(monitor, "odds_quotes", [quote_of_day(2)])
+    assert board.select("n_quotes", "open_odds", "last_odds").collect() == [(4, 2.0, 5.0)]
+
+
+def test_quotes_stored_just_before_a_stop_reach_the_board(workspace, deliver, monkeypatch):
+    def stop(*arguments):
+        raise OSError("stopped")
+
+    monitor = QuoteBoard(workspace, buckets=1)
+    deliver(monitor, "odds_quotes", [quote_of_day(1)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(partitioned.PartitionedTable, "merge", stop)
+        deliver(monitor, "odds_quotes", [quote_of_day(0)])
+    board = deliver(monitor, "odds_quotes", [quote_of_day(2)])
+    assert board.select("n_quotes", "open_odds", "last_odds").collect() == [(3, 2.0, 4.0)]
+
+
+def test_a_board_without_opening_times_takes_an_earlier_quote(workspace, deliver):
+    monitor = QuoteBoard(workspace, buckets=1)
+    deliver(monitor, "odds_quotes", [quote_of_day(1)])
+    monitor._board.upsert(monitor._board.read().drop("open_quoted_at", "open_quote_id"))
+    board = deliver(monitor, "odds_quotes", [quote_of_day(0)])
+    assert board.select("n_quotes", "open_odds", "last_odds").collect() == [(2, 2.0, 3.0)]
