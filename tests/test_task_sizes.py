@@ -6,7 +6,7 @@ import pytest
 
 from oddsmith import session
 from oddsmith.models import blocks
-from oddsmith.operators import form, ordering, quotes, skew
+from oddsmith.operators import cleaning, form, ordering, quotes, skew
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
 
@@ -87,3 +87,15 @@ def test_the_last_wave_of_a_pass_leaves_no_core_idle(spark, monkeypatch):
     n_rows = (cores + 1) * ROWS
     with blocks.Blocks(spark.range(n_rows), n_rows) as held:
         assert held.reduce(lambda block: [len(block["id"]), 1]) == [n_rows, 2 * cores]
+
+
+def test_medians_merge_one_sketch_a_core_however_many_partitions(spark, monkeypatch):
+    cores, sketched, aggregate = spark.sparkContext.defaultParallelism, [], cleaning.aggregate
+
+    def noted(df, by, **values):
+        sketched.append(df.rdd.getNumPartitions())
+        return aggregate(df, by, **values)
+
+    monkeypatch.setattr(cleaning, "aggregate", noted)
+    medians = cleaning.exact_medians(spark.range(10 * ROWS, numPartitions=3 * cores), ["id"])
+    assert medians.collect() == [("id", 5 * ROWS - 0.5)] and sketched == [cores]
